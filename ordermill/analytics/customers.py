@@ -22,7 +22,9 @@ def top_per_country(customers: DataFrame, orders: DataFrame, n: int = views.TOP_
     spend = _order_totals(orders).join(customers, "customer_id").selectExpr(
         "country_code", "customer_id", "full_name", "lifetime_spend", "total_orders"
     )
-    return leaders_per_key(spend, ["country_code"], "lifetime_spend", "customer_id", n, "spend_rank")
+    return leaders_per_key(
+        spend, ["country_code"], "lifetime_spend", "customer_id", n, "spend_rank"
+    )
 
 
 def _order_totals(orders: DataFrame) -> DataFrame:

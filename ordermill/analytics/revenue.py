@@ -8,23 +8,38 @@ from ordermill.operators.frames import aggregate
 
 
 def net_rollup(orders: DataFrame) -> DataFrame:
-    """Orders, buyers, and gross and net revenue per currency by month, by year and overall."""
+    """Orders, buyers, and gross and net revenue per currency by month, by year and overall.
+
+    A buyer counts for a longer period in their first month within it, so months can be added up.
+    """
     amounts = ("gross_revenue", "cancelled_amount", "refunded_amount")
+    sums = [f"CAST(sum({amount}) AS {AMOUNT_SUM}) AS {amount}" for amount in amounts]
     buyer_months = aggregate(
         orders,
-        ["currency", "customer_id", f"{ORDER_MONTH} AS month"],
+        ["customer_id", "currency", f"{ORDER_MONTH} AS month"],
         "count(*) AS orders",
         "sum(total_amount) AS gross_revenue",
-        "sum(IF(status = 'cancelled', total_amount, 0)) AS cancelled_amount",
-        "sum(IF(status = 'refunded', total_amount, 0)) AS refunded_amount",
+        "sum(total_amount) FILTER (WHERE status = 'cancelled') AS cancelled_amount",
+        "sum(total_amount) FILTER (WHERE status = 'refunded') AS refunded_amount",
+    )
+    previous = "lag(month) OVER (PARTITION BY customer_id, currency ORDER BY month) AS previous"
+    months = aggregate(
+        buyer_months.selectExpr("*", previous),
+        ["currency", "month"],
+        "sum(orders) AS orders",
+        "count(*) AS in_month",
+        "count_if(NOT year(previous) <=> year(month)) AS first_in_year",
+        "count_if(previous IS NULL) AS first_ever",
+        *sums,
     )
-    periods = f"array({month_label('month')}, {year_label('month')}, 'all')"
+    periods = f"""stack(3, {month_label("month")}, in_month, {year_label("month")}, first_in_year,
+        'all', first_ever) AS (period_label, new_buyers)"""
     totals = aggregate(
-        buyer_months.selectExpr("*", f"explode({periods}) AS period_label"),
+        months.fillna(0).selectExpr("*", periods),
         ["currency", "period_label"],
         "sum(orders) AS orders_count",
-        "count(DISTINCT customer_id) AS buyers",
-        *(f"CAST(sum({amount}) AS {AMOUNT_SUM}) AS {amount}" for amount in amounts),
+        "sum(new_buyers) AS buyers",
+        *sums,
     )
     return totals.selectExpr("*", f"CAST({' - '.join(amounts)} AS {AMOUNT_SUM}) AS net_revenue")
 

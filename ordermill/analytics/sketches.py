@@ -43,11 +43,12 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of order value per UTC month and currency; each is a real amount."""
     levels = ", ".join(f"{percent / 100}D" for percent in percents)
+    cents = "bigint(total_amount * 100)"
     groups = aggregate(
         orders,
         [f"{ORDER_MONTH} AS order_month", "currency"],
         "count(*) AS orders_count",
-        f"percentile_approx(bigint(total_amount * 100), array({levels}), {_QUANTILE_ACCURACY}) AS cents",
+        f"percentile_approx({cents}, array({levels}), {_QUANTILE_ACCURACY}) AS cents",
     )
     amounts = (
         f"CAST(cents[{i}] * 0.01 AS {MONEY}) AS p{percent}" for i, percent in enumerate(percents)
@@ -64,13 +65,14 @@ def dominant_skus(raw_items: DataFrame, min_share: float = 0.005) -> DataFrame:
         "count(*) AS delivery_lines",
         f"approx_top_k(sku, {round(2 / min_share)}, {_TRACKED_SKUS}) AS top",
     )
-    return (
-        deliveries.selectExpr("batch_date", "inline(top) AS (sku, approx_lines)", "delivery_lines")
-        .where(f"approx_lines >= {cut}D * delivery_lines")
-    )
+    return deliveries.selectExpr(
+        "batch_date", "inline(top) AS (sku, approx_lines)", "delivery_lines"
+    ).where(f"approx_lines >= {cut}D * delivery_lines")
 
 
 def screen_order_ids(raw_orders: DataFrame, id_filter: DataFrame) -> DataFrame:
     """Each incoming order id, its row count, and whether it may be stored. False is certain."""
-    sent = aggregate(raw_orders.where("order_id IS NOT NULL"), ["order_id"], "count(*) AS rows_sent")
+    sent = aggregate(
+        raw_orders.where("order_id IS NOT NULL"), ["order_id"], "count(*) AS rows_sent"
+    )
     return probe_filter(sent, "order_id", id_filter, "maybe_stored")

@@ -8,7 +8,8 @@ SELECT date, count(*) FILTER (age = 0) AS orders_count,
 FROM (
     SELECT date, date - order_date AS age, customer_id, total_amount
     FROM (
-        SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS date
+        SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+            AS date
         FROM dated_orders
     ) JOIN dated_orders ON order_date <= date
 )

@@ -57,7 +57,8 @@ def replay_orphan_orders(
     data = Dataset(spark, data_dir)
     resolved = recovery.resolve_orphans(data.feeds(CUSTOMERS, ORDERS), data.stored(CUSTOMERS))
     held = Snapshot(warehouse or Warehouse.temporary(spark), ORPHAN_ORDERS)
-    held.publish(resolved.selectExpr("*", "IF(resolution = 'waiting', 'waiting', 'released') AS state"))
+    state = "IF(resolution = 'waiting', 'waiting', 'released') AS state"
+    held.publish(resolved.selectExpr("*", state))
     return held.read().selectExpr(
         "batch_date", "order_id", "customer_id", "resolution", "release_date"
     )

@@ -13,7 +13,14 @@ from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, STATUS_ALLOWED, Fee
 
 # The steps of the cascade at which an item's ancestry can end. Of several rows for one parent,
 # the one that gets furthest decides.
-_CASCADE = ["order_absent", "invalid_status", "customer_absent", "invalid_email", "duplicate_email", "kept"]
+_CASCADE = [
+    "order_absent",
+    "invalid_status",
+    "customer_absent",
+    "invalid_email",
+    "duplicate_email",
+    "kept",
+]
 
 
 def _step(cause: str) -> str:
@@ -48,13 +55,14 @@ def resolve_orphans(feeds: Feeds, stored_customers: DataFrame) -> DataFrame:
 def reassign_to_survivors(feeds: Feeds) -> DataFrame:
     """The orders of customers dropped as duplicates, with the account that kept their email."""
     survivors = clean(CUSTOMERS, feeds).selectExpr(*SAME_MAILBOX, "customer_id AS survivor")
-    displaced = lookup(acceptable(CUSTOMERS, feeds[CUSTOMERS]), survivors, SAME_MAILBOX, "inner")
-    heirs = aggregate(
-        displaced.where("customer_id <> survivor"),
+    accounts = aggregate(
+        lookup(acceptable(CUSTOMERS, feeds[CUSTOMERS]), survivors, SAME_MAILBOX),
         parent_link(ORDERS),
         "min(survivor) AS surviving_customer_id",
+        "every(survivor <> customer_id) AS displaced",
     )
-    return lookup(orphans(ORDERS, feeds), heirs, parent_link(ORDERS), "inner")
+    heirs = accounts.where("displaced").drop("displaced")
+    return lookup(acceptable(ORDERS, feeds[ORDERS]), heirs, parent_link(ORDERS), "inner")
 
 
 def orphan_item_causes(feeds: Feeds) -> DataFrame:

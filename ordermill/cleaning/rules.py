@@ -39,7 +39,8 @@ VALUES_PASS = {
     ORDER_ITEMS: f"(NOT {is_non_positive('quantity')} AND NOT {is_non_positive('unit_price')})",
 }
 
-SAME_MAILBOX = ["batch_date", "email"]
+# In keys the delivery comes last, because Spark sorts fast only on a key's first column.
+SAME_MAILBOX = ["email", "batch_date"]
 
 # Nulls sort last. The columns after the date only make the choice independent of row order.
 LATEST_SIGNUP = (
@@ -59,4 +60,4 @@ def cleaned_columns(table: Table) -> list[str]:
 
 def parent_link(table: Table) -> list[str]:
     """The columns on which a row finds its parent: only the same delivery counts."""
-    return ["batch_date", *table.parent.key]
+    return [*table.parent.key, "batch_date"]

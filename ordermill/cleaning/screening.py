@@ -1,7 +1,7 @@
 """Cleaning that drops nothing: every raw row comes back typed and with its verdict.
 
-A screened row has `batch_date`, the cleaned columns, its `raw` values as a struct, and the
-`reject_reason` of the first test it fails, which is null if it is kept.
+A screened row has `batch_date`, the cleaned columns, a struct `raw` with the text that cleaning
+may have changed, and the `reject_reason` of the first test it fails, which is null if it is kept.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,21 +15,34 @@ from ordermill.cleaning.rules import (
     SAME_MAILBOX,
     VALUES_PASS,
     cleaned_columns,
+    cleaned_value,
     parent_link,
 )
 from ordermill.operators.frames import union_all
 from ordermill.operators.joins import mark_matched
 from ordermill.operators.ranking import mark_first_per_key
-from ordermill.schema import Feeds, Table
+from ordermill.schema import Feeds, Field, Table
 
 KEPT = "reject_reason IS NULL"
 
 
+def _changed_text(table: Table) -> str:
+    """SQL on a raw row for its `raw` struct. Text that stays as it is isn't carried twice."""
+    texts = []
+    for field in table.fields:
+        name = field.name
+        if field.parsed:
+            texts.append(name)
+        elif not field.identifier:
+            texts.append(f"IF({cleaned_value(table, name)} = {name}, NULL, {name}) AS {name}")
+    return f"struct({', '.join(texts)})"
+
+
 def screen(table: Table, raw: DataFrame, screened_parents: DataFrame | None) -> DataFrame:
     """Screen one feed, given its parent feed already screened."""
     rows = raw.selectExpr(
         *cleaned_columns(table),
-        f"struct({', '.join(table.columns)}) AS raw",
+        f"{_changed_text(table)} AS raw",
         f"{VALUES_PASS[table]} AS values_pass",
     )
     if table.parent:
@@ -50,9 +63,15 @@ def screen_feeds(feeds: Feeds, stage: Callable[[DataFrame], DataFrame] | None =
     return screened
 
 
-def raw_json(columns: Sequence[str]) -> str:
-    """SQL on a screened row for some of its raw values as a JSON object."""
-    values = ", ".join(f"raw.{column}" for column in columns)
+def raw_json(table: Table, columns: Sequence[str]) -> str:
+    """SQL on a screened row for some of its values as they were sent, as a JSON object."""
+
+    def as_sent(field: Field) -> str:
+        if field.identifier:
+            return field.name
+        return f"raw.{field.name}" if field.parsed else f"coalesce(raw.{field.name}, {field.name})"
+
+    values = ", ".join(f"{as_sent(table.field(column))} AS {column}" for column in columns)
     return f"to_json(struct({values}), map('ignoreNullFields', 'false'))"
 
 
@@ -68,14 +87,14 @@ def describe(table: Table, rows: DataFrame, outcome: str, reason: str, detail: s
         f"{outcome} AS outcome",
         f"{reason} AS reject_reason",
         f"{detail} AS detail",
-        f"{raw_json(table.columns)} AS raw_values",
+        f"{raw_json(table, table.columns)} AS raw_values",
     )
 
 
 def rejection_detail(table: Table) -> str:
     """SQL on a screened row for the values it was rejected for; null if it is kept."""
     cases = (
-        f"WHEN '{rejection.reason}' THEN {raw_json(rejection.evidence)}"
+        f"WHEN '{rejection.reason}' THEN {raw_json(table, rejection.evidence)}"
         for rejection in (BY_VALUE[table], BY_RELATION[table])
     )
     return f"CASE reject_reason {' '.join(cases)} END"
@@ -84,6 +103,8 @@ def rejection_detail(table: Table) -> str:
 def rejects(screened: Feeds) -> DataFrame:
     """The rows that cleaning drops from all feeds, as `describe` shapes them."""
     return union_all(
-        describe(table, rows.where(f"NOT {KEPT}"), "'rejected'", "reject_reason", rejection_detail(table))
+        describe(
+            table, rows.where(f"NOT {KEPT}"), "'rejected'", "reject_reason", rejection_detail(table)
+        )
         for table, rows in screened.items()
     )

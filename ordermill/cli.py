@@ -1,4 +1,4 @@
-"""The command line: `python -m ordermill load ...`, `show ...`, `lint ...` and `mirror ...`."""
+"""The command line: `python -m ordermill {load,show,audit,lint,mirror,query} ...`."""
 
 import argparse
 import logging
@@ -9,11 +9,14 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from ordermill.catalog import all_queries
 from ordermill.plans.from_files import run_from_files
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import create_tables, create_views
 from ordermill.plans.tolerant import TolerantPipeline
+from ordermill.quality.integrity import audit_tables
 from ordermill.session import build_session
+from ordermill.sources.feed_files import ReadOptions
 from ordermill.sources.jsonl_files import malformed_lines
 from ordermill.sources.lines import number_lines, read_lines
 from ordermill.storage.jdbc import Database
@@ -33,7 +36,9 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     policy = TolerantPipeline if args.quarantine else StrictPipeline
     pipeline = policy(_open(spark, args))
-    run = run_from_files(args.customers, args.orders, args.order_items, pipeline, args.batch_date)
+    options = ReadOptions(args.null_word, args.multiline, args.time_format)
+    paths = (args.customers, args.orders, args.order_items)
+    run = run_from_files(*paths, pipeline, args.batch_date, options)
     return 0 if run.loaded else 1
 
 
@@ -47,6 +52,15 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = _open(spark, args)
+    tables = {table: warehouse.read(layout) for table, layout in CURATED.items()}
+    broken = audit_tables(tables).where("row_count > 0").collect()
+    for constraint in broken:
+        print(*constraint)
+    return 1 if broken else 0
+
+
 def _lint(spark: SparkSession, args: argparse.Namespace) -> int:
     found = malformed_lines(number_lines(read_lines(spark, args.orders)))
     report = found.orderBy("file_name", "file_line").select("file_name", "file_line", "line_text")
@@ -57,7 +71,9 @@ def _lint(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = _open(spark, args)
-    properties = {k: os.environ[name] for k, name in _JDBC_CREDENTIALS.items() if name in os.environ}
+    properties = {
+        k: os.environ[name] for k, name in _JDBC_CREDENTIALS.items() if name in os.environ
+    }
     database = Database(spark, args.jdbc_url, properties, args.connections)
     for table, layout in CURATED.items():
         database.create(table)
@@ -65,6 +81,15 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    result = all_queries()[args.name](spark, args.dataset)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="the folder that holds the tables")
@@ -87,6 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--quarantine", action="store_true", help="set bad rows aside instead of refusing them all"
     )
+    load.add_argument(
+        "--null-word", action="append", default=[], help="CSV text that means a missing value"
+    )
+    load.add_argument(
+        "--time-format", action="append", default=[], help="a further pattern for dates and times"
+    )
+    load.add_argument("--multiline", action="store_true", help="allow line breaks in CSV fields")
     load.set_defaults(command=_load)
 
     show = commands.add_parser("show", parents=[target], help="print a table or view")
@@ -94,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--rows", type=int, default=50)
     show.set_defaults(command=_show)
 
+    audit = commands.add_parser("audit", parents=[target], help="print the broken constraints")
+    audit.set_defaults(command=_audit)
+
     lint = commands.add_parser("lint", help="print the malformed lines of order files")
     lint.add_argument("orders", help="a JSON Lines file, folder or glob")
     lint.set_defaults(command=_lint)
@@ -102,11 +137,24 @@ def _parser() -> argparse.ArgumentParser:
     mirror.add_argument("--jdbc-url", required=True)
     mirror.add_argument("--connections", type=int, default=8)
     mirror.set_defaults(command=_mirror)
+
+    summaries = (f"{name}: {query.__doc__}" for name, query in all_queries().items())
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query on a dataset",
+        epilog="\n".join(summaries),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
+    query.add_argument("dataset", help="a folder of Parquet tables")
+    query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+    query.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
+    query.set_defaults(command=_query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The status is 1 for a refused delivery or a malformed file."""
+    """Run a command. The status is 1 if it refuses a delivery or finds a fault."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)

@@ -24,5 +24,5 @@ def _needed(name: str) -> list[str]:
 
 def crosscheck_sql(name: str) -> str:
     """One self-contained statement for a query."""
-    parts = ",\n".join(f"{part} AS (\n{statements()[part]}\n)" for part in dict.fromkeys(_needed(name)))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    parts = [f"{part} AS (\n{statements()[part]}\n)" for part in dict.fromkeys(_needed(name))]
+    return f"WITH {', '.join(parts)}\nSELECT * FROM {name}"

@@ -5,6 +5,10 @@ error. Spark's casts accept more than a feed may send (a bare time gets today's
 cast stands behind a pattern.
 """
 
+import re
+from collections.abc import Sequence
+
+from ordermill.functions.text import quoted
 from ordermill.schema import MONEY, Field
 
 # The accepted spellings of a day, a time of day, a UTC offset, a number and a flag.
@@ -37,6 +41,17 @@ def as_date(text: str) -> str:
     return f"IF({readable}, try_cast(replace(left(trim({text}), 10), '/', '-') AS date), NULL)"
 
 
+def respelled_time(text: str, formats: Sequence[str]) -> str:
+    """The text rewritten as a standard UTC time if only one of the datetime patterns reads it."""
+    attempts = []
+    for pattern in formats:
+        has_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
+        zone, shape = ("", pattern) if has_zone else (" Z", f"{pattern} X")
+        attempts.append(f"unix_micros(try_to_timestamp(trim({text}) || '{zone}', {quoted(shape)}))")
+    utc = f"timestampadd(MICROSECOND, coalesce({', '.join(attempts)}), TIMESTAMP_NTZ '1970-01-01')"
+    return f"IF({as_timestamp(text)} IS NULL, coalesce(string({utc}), {text}), {text})"
+
+
 def as_integer(text: str, sql_type: str = "int") -> str:
     """A whole number that fits `sql_type`; `2.0` is none."""
     readable = _spelled(text, r"[+-]?\d++")
@@ -70,7 +85,8 @@ def as_text(text: str) -> str:
 def is_non_positive(text: str) -> str:
     """Whether the text is a number of zero or less before any rounding. Never null."""
     pattern = rf"(?:-{_DIGITS}|\+?{_ZERO}){_EXPONENT}?"
-    return f"coalesce({_spelled(text, pattern)}, false)"
+    # Text that starts with a digit other than 0, as nearly all does, is spared the pattern.
+    return f"coalesce({text} < '1' AND {_spelled(text, pattern)}, false)"
 
 
 _READERS = {

@@ -6,7 +6,6 @@ aggregation to learn, no tuning, and tells which trait made an order stand out.
 """
 
 import math
-from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
@@ -43,16 +42,21 @@ _TRAITS = {
 def unusual_orders(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order with its `anomaly_score`, the `main_reason` for it, and its `review_rank`."""
     identity = ["order_id", "customer_id", "order_ts", "total_amount", "currency"]
-    bins = (f"int(coalesce({value}, {_UNKNOWN_BIN})) AS {trait}" for trait, value in _TRAITS.items())
+    bins = (
+        f"int(coalesce({value}, {_UNKNOWN_BIN})) AS {trait}" for trait, value in _TRAITS.items()
+    )
     binned = materialize(_with_context(customers, orders, items).selectExpr(*identity, *bins))
 
     model = _learn_surprises(binned)
     surprises = ", ".join(
-        f"struct({learned_value(model[trait], trait)} AS surprise, '{trait}' AS trait)" for trait in _TRAITS
+        f"struct({learned_value(model[trait], trait)} AS surprise, '{trait}' AS trait)"
+        for trait in _TRAITS
     )
     total = " + ".join(f"surprises[{i}].surprise" for i in range(len(_TRAITS)))
     scored = binned.selectExpr(*identity, f"array({surprises}) AS surprises").selectExpr(
-        *identity, f"rint(({total}) * 1000) / 1000 AS anomaly_score", "array_max(surprises).trait AS main_reason"
+        *identity,
+        f"rint(({total}) * 1000) / 1000 AS anomaly_score",
+        "array_max(surprises).trait AS main_reason",
     )
     return with_rank(materialize(scored), "anomaly_score", "review_rank")
 
@@ -80,10 +84,10 @@ def _learn_surprises(binned: DataFrame) -> dict[str, dict[int, float]]:
     """The surprise of each bin that occurs, by trait."""
     cells = ", ".join(f"'{trait}', {trait}" for trait in _TRAITS)
     stacked = binned.selectExpr(f"stack({len(_TRAITS)}, {cells}) AS (trait, bin)")
-    histograms = defaultdict(dict)
+    histograms = {trait: {} for trait in _TRAITS}
     for trait, bin_no, orders in aggregate(stacked, ["trait", "bin"], "count(*)").collect():
         histograms[trait][bin_no] = orders
     return {
-        trait: {b: math.log(max(histograms[trait].values()) / n) for b, n in histograms[trait].items()}
-        for trait in _TRAITS
+        trait: {bin_no: math.log(max(counts.values()) / n) for bin_no, n in counts.items()}
+        for trait, counts in histograms.items()
     }

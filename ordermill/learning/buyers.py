@@ -42,7 +42,9 @@ def repeat_scores(orders: DataFrame, horizon_days: int = HOLD_OUT_DAYS) -> DataF
     )
     known = materialize(habits.where("prior_orders > 0"))
     scored = predict_probability(
-        known.where("moment < 0"), known.where("moment = 0"), list(_HABITS), "ordered_again", "repeat_score"
+        known.where("moment < 0"), known.where("moment = 0"), list(
+            _HABITS
+        ), "ordered_again", "repeat_score"
     )
     return scored.selectExpr("customer_id", "prior_orders", "ordered_again", "repeat_score")
 

@@ -34,9 +34,12 @@ def suggestions(
     )
     listings = aggregate(bought, ["sku", "category"], "count(*) AS n")
     skus = materialize(
-        aggregate(listings, ["sku"], "max(struct(n, category)).category AS category", "sum(n) AS buyers")
+        aggregate(
+            listings, ["sku"], "max(struct(n, category)).category AS category", "sum(n) AS buyers"
+        )
     )
-    candidates = lookup(_places_to_look(bought, skus, count), _shelves(skus), ["shelf", "position"], "inner")
+    places = _places_to_look(bought, skus, count)
+    candidates = lookup(places, _shelves(skus), ["shelf", "position"], "inner")
     scores = aggregate(
         candidates.join(bought, ["customer_id", "sku"], "left_anti"),
         ["customer_id", "sku"],
@@ -52,7 +55,8 @@ def _shelves(skus: DataFrame) -> DataFrame:
     (all_buyers,) = skus.selectExpr("coalesce(sum(buyers), 1)").first()
     shelved = skus.selectExpr("sku", "buyers", "-buyers AS rarity", _SHELVES)
     totals = aggregate(shelved, ["shelf"], "sum(buyers) AS shelf_buyers")
-    return lookup(with_position(shelved, ["shelf"], ["rarity", "sku"]), totals, ["shelf"]).selectExpr(
+    placed = with_position(shelved, ["shelf"], ["rarity", "sku"])
+    return lookup(placed, totals, ["shelf"]).selectExpr(
         "shelf",
         "position",
         "sku",

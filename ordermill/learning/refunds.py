@@ -75,7 +75,7 @@ def _describe(customers: DataFrame, orders: DataFrame, items: DataFrame) -> Data
 
 
 def _category_risks(examples: DataFrame) -> dict[int, float]:
-    """Per slot, the smoothed log ratio of its orders' refunds to those expected at the mean rate."""
+    """Per slot, the smoothed log ratio of its refunds to those expected at the mean rate."""
     slots = aggregate(
         examples.selectExpr("refunded", "explode(slots) AS slot"),
         ["slot"],

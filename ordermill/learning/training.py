@@ -38,6 +38,7 @@ def predict_probability(
     vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
     training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
     model = LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4).fit(training)
-    terms = (f"{weight!r}D * ({x})" for weight, x in zip(model.coefficients.toArray().tolist(), features))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * ({feature})" for weight, feature in zip(weights, features))
     log_odds = " + ".join([f"{model.intercept!r}D", *terms])
     return rows.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS {score}")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from ordermill.operators.frames import aggregate, union_all
-from ordermill.operators.joins import lookup
 from ordermill.storage.scratch import materialize
 
 TILE_ITEMS = 64
@@ -26,8 +25,9 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
     flagged = members.selectExpr("*", f"{bit or 0} AS bit")
 
     items = aggregate(flagged, ["item"], "count(*) AS baskets", "bit_or(bit) AS bits")
-    common = lookup(flagged.where("bit = 0"), items.where(f"baskets >= {min_baskets}"), ["item"], "inner")
-    pairs = _pairs_by_tile(common.join(large, "basket", "left").fillna({"tiles": 1}))
+    common = materialize(items.where(f"baskets >= {min_baskets}"))
+    expanded = flagged.where("bit = 0").join(common, "item").join(large, "basket", "left")
+    pairs = _pairs_by_tile(expanded.fillna({"tiles": 1}))
     counted = aggregate(
         pairs,
         [
@@ -51,7 +51,11 @@ def _pairs_by_tile(members: DataFrame) -> DataFrame:
         "struct(item, baskets, bits, pmod(hash(item), tiles) AS tile) AS member",
         "explode(sequence(0, tiles - 1)) AS partner",
     )
-    cell = ["basket", "least(member.tile, partner) AS low", "greatest(member.tile, partner) AS high"]
+    cell = [
+        "basket",
+        "least(member.tile, partner) AS low",
+        "greatest(member.tile, partner) AS high",
+    ]
     return (
         aggregate(placed, cell, "sort_array(collect_list(member)) AS members")
         .selectExpr("low = high AS one_tile", "members", "posexplode(members) AS (position, a)")
@@ -88,6 +92,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
 def _grown(occurrences: DataFrame) -> DataFrame:
     """Extend each set by each of the later items of its basket."""
-    return occurrences.selectExpr("items", "rest", "posexplode(rest) AS (position, item)").selectExpr(
+    choices = occurrences.selectExpr("items", "rest", "posexplode(rest) AS (position, item)")
+    return choices.selectExpr(
         "array_append(items, item) AS items", "slice(rest, position + 2, size(rest)) AS rest"
     )

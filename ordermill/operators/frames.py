@@ -13,8 +13,9 @@ def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of the frames, by column name. With `fill`, a column that one lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, fill), frames)
 
 
 def all_present(columns: Iterable[str]) -> str:

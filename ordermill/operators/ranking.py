@@ -35,11 +35,12 @@ def mark_first_per_key(rows: DataFrame, by: Sequence[str], order: str, flag: str
     Rows first compete within their input partition, and only those winners meet. Salting by
     partition rather than by content also spreads a mass of identical copies.
     """
-    final = [*by, "IF(_won_heat, -1, _heat)"]
+    heat = _over([*by, "_heat"], order)
+    final = _over([*by, "IF(_won_heat, -1, _heat)"], order)
     return (
         rows.selectExpr("*", "spark_partition_id() AS _heat")
-        .selectExpr("*", f"row_number() {_over([*by, '_heat'], order)} = 1 AS _won_heat")
-        .selectExpr(*rows.columns, f"_won_heat AND row_number() {_over(final, order)} = 1 AS {flag}")
+        .selectExpr("*", f"row_number() {heat} = 1 AS _won_heat")
+        .selectExpr(*rows.columns, f"_won_heat AND row_number() {final} = 1 AS {flag}")
     )
 
 

@@ -21,7 +21,8 @@ def sample_per_key(rows: DataFrame, by: Sequence[str], size: int, seed: int) ->
     content = ", ".join(columns)
     counted = materialize(aggregate(rows, columns, "count(*) AS copies"))
     uniform = f"(shiftrightunsigned(xxhash64({seed}L, {content}, copy), 11) + 1) / pow(2, 53)"
-    gaps = f"transform(sequence(0, least(copies, {size}) - 1), copy -> -ln({uniform}) / (copies - copy))"
+    gap = f"-ln({uniform}) / (copies - copy)"
+    gaps = f"transform(sequence(0, least(copies, {size}) - 1), copy -> {gap})"
     timed = (
         counted.selectExpr(*columns, f"{gaps} AS gaps")
         .selectExpr("*", "explode(sequence(1, size(gaps))) AS copy")

@@ -17,7 +17,9 @@ def close_pairs(rows: DataFrame, max_edits: int) -> DataFrame:
     shared variant. The few others are compared with the texts of about their length.
     """
     sized = rows.selectExpr("id", "block", "text", "length(text) AS size")
-    crowds = aggregate(sized, ["block", "size"], f"count(*) > pow(size, {max_edits}) / 10 AS crowded")
+    crowds = aggregate(
+        sized, ["block", "size"], f"count(*) > pow(size, {max_edits}) / 10 AS crowded"
+    )
     texts = materialize(lookup(sized, crowds.where("crowded"), ["block", "size"]))
 
     candidates = _by_length(texts, max_edits).unionByName(

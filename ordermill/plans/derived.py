@@ -8,7 +8,7 @@ from ordermill.functions.dates import ORDER_DAY, month_label
 from ordermill.functions.money import LINE_REVENUE
 from ordermill.operators.ranking import first_per_key
 from ordermill.plans.deliveries import Delivery
-from ordermill.quality.validation import count_copies
+from ordermill.quality.validation import once_per_delivery
 from ordermill.schema import CUSTOMERS, ORDERS, Table
 from ordermill.storage.layouts import CURATED, DAILY_METRICS
 from ordermill.storage.snapshots import Snapshot
@@ -29,7 +29,8 @@ def merge_latest(current: DataFrame, sent: DataFrame) -> DataFrame:
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The orders after a merge, each marked as inserted, updated or unchanged."""
     values = f"struct({', '.join(ORDERS.columns)})"
-    return after.join(before.selectExpr("order_id", f"{values} AS old"), "order_id", "left").selectExpr(
+    old = before.selectExpr("order_id", f"{values} AS old")
+    return after.join(old, "order_id", "left").selectExpr(
         *ORDERS.columns,
         f"""CASE WHEN old IS NULL THEN 'inserted'
             WHEN old = {values} THEN 'unchanged' ELSE 'updated' END AS outcome""",
@@ -44,8 +45,7 @@ def customer_versions(cleaned: DataFrame) -> DataFrame:
     values = f"struct({', '.join(CUSTOMERS.columns)})"
     in_order = "OVER (PARTITION BY customer_id ORDER BY batch_date)"
     return (
-        count_copies(CUSTOMERS, cleaned)
-        .where("copies = 1")
+        once_per_delivery(CUSTOMERS, cleaned)
         .selectExpr("*", f"{values} <=> lag({values}) {in_order} AS unchanged")
         .where("NOT unchanged")
         .selectExpr(

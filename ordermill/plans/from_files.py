@@ -1,17 +1,15 @@
-"""The whole job for one delivery of raw files."""
+"""The whole job for deliveries of raw files."""
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-
 from ordermill.concurrency import concurrently
 from ordermill.operators.frames import literal_rows
-from ordermill.plans.deliveries import clean_deliveries
 from ordermill.plans.ledger import Run, Tally
 from ordermill.plans.pipeline import Pipeline
 from ordermill.schema import TABLES, Table
-from ordermill.sources.feed_files import read_feed
+from ordermill.sources.dataset import Dataset
+from ordermill.sources.feed_files import ReadOptions, read_feed, restore_feed
 
 
 def run_from_files(
@@ -20,6 +18,7 @@ def run_from_files(
     order_items: str | None,
     target: Pipeline,
     batch_date: date,
+    options: ReadOptions = ReadOptions(),
 ) -> Run:
     """Read, clean, validate and load one delivery into the pipeline's warehouse.
 
@@ -27,24 +26,29 @@ def run_from_files(
     unreadable file is refused, since its other files would lose the rows that refer to that one.
     """
     spark = target.warehouse.spark
-    paths = dict(zip(TABLES, (customers, orders, order_items)))
-    scans = concurrently(spark, *(partial(_read, spark, t, paths[t], batch_date) for t in TABLES))
-    feeds = {table: records for table, (records, _) in zip(TABLES, scans)}
-    problems = [problem for _, problem in scans if problem]
-
-    deliveries = [] if problems else clean_deliveries(feeds)
-    if deliveries:
-        return target.run(deliveries[0])
-    return target.finish(Run(batch_date, dict.fromkeys(TABLES, Tally()), "; ".join(problems) or None))
-
-
-def _read(
-    spark: SparkSession, table: Table, path: str | None, batch_date: date
-) -> tuple[DataFrame, str | None]:
-    """A feed's records, and what is wrong with its files, if anything."""
-    if path is None:
-        return literal_rows(spark, [], table.feed_schema), None
-    scan = read_feed(spark, path, table, batch_date)
-    unreadable = scan.report()
-    problem = f"{table.name}: {len(unreadable)} unreadable files, such as {unreadable[0]}" if unreadable else None
-    return scan.records, problem
+
+    def read(table: Table, path: str | None):
+        if path is None:
+            return literal_rows(spark, [], table.feed_schema), []
+        scan = read_feed(spark, path, table, batch_date, options)
+        return scan.records, scan.report()
+
+    reads = (partial(read, *feed) for feed in zip(TABLES, (customers, orders, order_items)))
+    records, reports = zip(*concurrently(spark, *reads))
+    unreadable = [finding for report in reports for finding in report]
+    if unreadable:
+        refusal = f"unreadable files: {len(unreadable)}, such as {unreadable[0]}"
+        return target.finish(Run(batch_date, dict.fromkeys(TABLES, Tally()), refusal))
+    return target.run_delivery(dict(zip(TABLES, records)), batch_date)
+
+
+def run_archive(data: Dataset, target: Pipeline) -> list[Run]:
+    """Restore a dataset's archived files and run each of their deliveries, oldest first."""
+    folders = concurrently(data.spark, *(partial(restore_feed, data, table) for table in TABLES))
+    runs = []
+    for name in sorted({name for folder in folders for name in folder.find("batch_date=*")}):
+        feeds = [folder / name for folder in folders]
+        paths = [feed.path if feed.exists() else None for feed in feeds]
+        batch_date = date.fromisoformat(name.removeprefix("batch_date="))
+        runs.append(run_from_files(*paths, target, batch_date))
+    return runs

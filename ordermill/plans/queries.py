@@ -1,23 +1,19 @@
 """The load jobs, run on a dataset's deliveries. Each works on a temporary copy of its tables."""
 
 from contextlib import suppress
-from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.cleaning.clean import clean
-from ordermill.concurrency import concurrently
 from ordermill.operators.ranking import first_per_key
 from ordermill.plans import derived, ledger, tables
 from ordermill.plans.deliveries import Delivery
-from ordermill.plans.from_files import run_from_files
+from ordermill.plans.from_files import run_archive
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tolerant import TolerantPipeline
 from ordermill.quality.validation import valid_rows
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
 from ordermill.sources.dataset import Dataset
-from ordermill.sources.feed_files import restore_feed
 from ordermill.storage import layouts
 from ordermill.storage.jdbc import Database
 from ordermill.storage.snapshots import Snapshot
@@ -45,14 +41,16 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery's files into an empty warehouse, and return its daily metrics view."""
-    data = Dataset(spark, data_dir)
-    folders = concurrently(spark, *(partial(restore_feed, data, table) for table in TABLES))
-    pipeline = StrictPipeline(Warehouse.temporary(spark))
-    for name in sorted({name for folder in folders for name in folder.find("batch_date=*")}):
-        deliveries = [folder / name for folder in folders]
-        paths = [delivery.path if delivery.exists() else None for delivery in deliveries]
-        run_from_files(*paths, pipeline, date.fromisoformat(name.removeprefix("batch_date=")))
-    return pipeline.warehouse.table("vw_daily_metrics")
+    warehouse = Warehouse.temporary(spark)
+    run_archive(Dataset(spark, data_dir), StrictPipeline(warehouse))
+    return warehouse.table("vw_daily_metrics")
+
+
+def pipeline_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the good rows of each delivery's files, and sum up what the five views then show."""
+    warehouse = Warehouse.temporary(spark)
+    run_archive(Dataset(spark, data_dir), TolerantPipeline(warehouse))
+    return tables.summarise_views(warehouse)
 
 
 def etl_run_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +79,7 @@ def _stop_after_orders(table: Table, delivery: Delivery) -> None:
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop between two table writes, restart, and list the items that were added."""
+    """A recovery drill: stop between two table writes, restart, and list the added items."""
     data = Dataset(spark, data_dir)
     warehouse = tables.working_copy(data)
     with suppress(_DrillStop):

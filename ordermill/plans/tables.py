@@ -58,7 +58,9 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
 def _describe(warehouse: Warehouse, name: str) -> DataFrame:
     rows = warehouse.table(name)
-    declared = dict(warehouse.spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(name)}").collect())
+    declared = dict(
+        warehouse.spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(name)}").collect()
+    )
     required = declared["constraint.required"].split(",")
     key = declared["constraint.primary_key"].split(",")
     columns = ", ".join(

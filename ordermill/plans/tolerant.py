@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from ordermill.cleaning.screening import KEPT, describe, raw_json, rejection_detail
 from ordermill.concurrency import concurrently
-from ordermill.operators.frames import aggregate, union_all
-from ordermill.operators.joins import lookup
+from ordermill.operators.frames import aggregate, all_present, union_all
 from ordermill.plans.deliveries import Delivery
 from ordermill.plans.ledger import Run, Tally
 from ordermill.plans.pipeline import Pipeline
-from ordermill.quality.validation import count_copies, is_valid, row_faults
+from ordermill.quality.validation import has_fault, row_faults
 from ordermill.schema import Feeds, Table
 from ordermill.storage.layouts import QUARANTINE
 from ordermill.storage.scratch import materialize
 
-_INSERTABLE = "valid AND conflict IS NULL"
-
 
 class TolerantPipeline(Pipeline):
     """Never refuses a delivery. Each raw row meets the first of these outcomes that applies:
@@ -33,16 +30,31 @@ class TolerantPipeline(Pipeline):
     """
 
     def _load(self, delivery: Delivery) -> Run:
-        new = self._new_keys(delivery)
-        inserted, set_aside = concurrently(
-            self.warehouse.spark,
-            lambda: {t: self._insert(t, rows.where(_INSERTABLE), delivery) for t, rows in new.items()},
-            lambda: self._quarantine(delivery, new),
-        )
+        held: Feeds = {}
+        inserted: dict[Table, int] = {}
+        set_aside = Observation()
+
+        def judge(table: Table) -> None:
+            held[table] = self._held_back(table, delivery.rows[table], held.get(table.parent))
+
+        def insert(table: Table) -> None:
+            rows = _keyed(table, delivery.rows[table]).join(
+                held[table], list(table.key), "left_anti"
+            )
+            inserted[table] = self._insert(table, rows, delivery)
+
+        # While a table is written the next is judged, or after the last, the quarantine written.
+        first, *others = delivery.rows
+        meanwhile = [partial(judge, table) for table in others]
+        meanwhile.append(partial(self._quarantine, delivery, held, set_aside))
+        judge(first)
+        for table, next_step in zip(delivery.rows, meanwhile):
+            concurrently(self.warehouse.spark, partial(insert, table), next_step)
+
         tallies = {}
         for table, counts in delivery.counts.items():
-            invalid = set_aside[f"{table.name}_invalid"]
-            conflicting = set_aside[f"{table.name}_conflicting"]
+            invalid = set_aside.get[f"{table.name}_invalid"]
+            conflicting = set_aside.get[f"{table.name}_conflicting"]
             tallies[table] = Tally(
                 rows_read=counts.rows_read,
                 rows_rejected=counts.rows_read - counts.rows_kept,
@@ -53,64 +65,73 @@ class TolerantPipeline(Pipeline):
             )
         return Run(delivery.batch_date, tallies)
 
-    def _new_keys(self, delivery: Delivery) -> Feeds:
-        """One row per kept key that isn't stored, with the flags `valid` and `conflict`.
+    def _held_back(self, table: Table, screened: DataFrame, parents: DataFrame | None) -> DataFrame:
+        """The kept keys that must not be inserted, flagged `repeated`, `conflict` or `is_stored`.
 
-        A kept row's parent was kept too. So it will be missing from its table exactly if it is new
-        and not insertable, and these few stand in for a join with all stored parents.
+        Only keys are shuffled to find them. A kept row's parent was kept too, so it is missing
+        exactly if it is held back and not stored: these few stand in for all stored parents.
         """
-        searches = (partial(self._unstored, table, rows) for table, rows in delivery.rows.items())
-        new = dict(zip(delivery.rows, concurrently(self.warehouse.spark, *searches)))
-        for table in new:
-            if table.parent:
-                link = list(table.parent.key)
-                missing = new[table.parent].where(f"NOT ({_INSERTABLE})")
-                new[table] = new[table].join(missing.selectExpr(*link, "true AS conflict"), link, "left")
-        return new
-
-    def _unstored(self, table: Table, screened: DataFrame) -> DataFrame:
         stored = self._stored(table)
-        keys = count_copies(table, screened.where(KEPT)).join(stored, list(table.key), "left_anti")
-        if table.unique:
-            keys = keys.join(stored.selectExpr(table.unique, "true AS conflict"), table.unique, "left")
-        return materialize(keys.selectExpr("*", f"{is_valid(table)} AS valid"))
+        key, link = list(table.key), _conflict_columns(table)
+        blockers = parents.where("is_stored IS NULL") if table.parent else stored
+        keys = aggregate(
+            _keyed(table, screened),
+            key,
+            f"any({has_fault(table)}) AS faulty",
+            "count(*) > 1 AS repeated",
+            *(f"any_value({column}) AS {column}" for column in link if column not in key),
+        )
+        return materialize(
+            keys.join(stored.selectExpr(*key, "true AS is_stored"), key, "left")
+            .join(blockers.selectExpr(*link, "true AS conflict"), link, "left")
+            .where("faulty OR repeated OR conflict OR is_stored")
+            .selectExpr(*key, "repeated", "conflict", "is_stored")
+        )
 
-    def _quarantine(self, delivery: Delivery, new: Feeds) -> dict[str, int]:
+    def _quarantine(self, delivery: Delivery, held: Feeds, counts: Observation) -> None:
         """Replace the delivery's quarantine rows, and count them as `<table>_<outcome>`."""
         rows = union_all(
-            _unfit(table, screened).unionByName(_conflicting(table, new[table]))
-            for table, screened in delivery.rows.items()
+            _set_aside(table, delivery.rows[table], keys) for table, keys in held.items()
         )
-        written = Observation()
-        counts = [
-            F.expr(f"count_if(table_name = '{t.name}' AND outcome = '{outcome}') AS {t.name}_{outcome}")
-            for t in new
+        measures = (
+            F.expr(f"count_if(table_name = '{name}' AND outcome = '{outcome}') AS {name}_{outcome}")
+            for name in (table.name for table in held)
             for outcome in ("invalid", "conflicting")
-        ]
-        self.warehouse.replace_partition(QUARANTINE, delivery.batch_date, rows.observe(written, *counts))
-        return written.get
+        )
+        observed = rows.observe(counts, *measures)
+        self.warehouse.replace_partition(QUARANTINE, delivery.batch_date, observed)
+
+
+def _keyed(table: Table, screened: DataFrame) -> DataFrame:
+    return screened.where(f"{KEPT} AND {all_present(table.key)}")
+
+
+def _conflict_columns(table: Table) -> list[str]:
+    return list(table.parent.key) if table.parent else [table.unique]
 
 
-def _unfit(table: Table, screened: DataFrame) -> DataFrame:
-    """One delivery's rejected and invalid rows, shaped for the quarantine."""
-    keys = aggregate(screened.where(KEPT), table.key, "count(*) > 1 AS repeated")
-    faults = [
+def _set_aside(table: Table, screened: DataFrame, held: DataFrame) -> DataFrame:
+    """One delivery's rejected, invalid and conflicting rows, shaped for the quarantine."""
+    conflict = "missing_parents" if table.parent else "taken_emails"
+    causes = [
         (test, kind, [column])
         for kind, tests in row_faults(table).items()
         for column, test in tests.items()
-    ] + [("repeated", "repeated_keys", table.key)]
-    kinds = " ".join(f"WHEN {test} THEN '{kind}'" for test, kind, _ in faults)
-    details = " ".join(f"WHEN {test} THEN {raw_json(columns)}" for test, _, columns in faults)
-    reason = f"coalesce(reject_reason, CASE {kinds} END)"
+    ]
+    causes.append(("repeated", "repeated_keys", table.key))
+    causes.append(("conflict", conflict, _conflict_columns(table)))
+    kinds = " ".join(f"WHEN {test} THEN '{kind}'" for test, kind, _ in causes)
+    details = " ".join(
+        f"WHEN {test} THEN {raw_json(table, columns)}" for test, _, columns in causes
+    )
+    clashes = held.where("repeated OR conflict AND is_stored IS NULL")
+    rows = screened.join(clashes, list(table.key), "left").selectExpr(
+        "*", f"coalesce(reject_reason, CASE {kinds} END) AS reason"
+    )
     return describe(
         table,
-        lookup(screened, keys.where("repeated"), table.key).where(f"{reason} IS NOT NULL"),
-        outcome=f"IF({KEPT}, 'invalid', 'rejected')",
-        reason=reason,
+        rows.where("reason IS NOT NULL"),
+        outcome=f"IF({KEPT}, IF(reason = '{conflict}', 'conflicting', 'invalid'), 'rejected')",
+        reason="reason",
         detail=f"coalesce({rejection_detail(table)}, CASE {details} END)",
     )
-
-
-def _conflicting(table: Table, new: DataFrame) -> DataFrame:
-    reason, columns = ("missing_parents", table.parent.key) if table.parent else ("taken_emails", [table.unique])
-    return describe(table, new.where("valid AND conflict"), "'conflicting'", f"'{reason}'", raw_json(columns))

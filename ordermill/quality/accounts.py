@@ -29,8 +29,8 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     """
     identified = raw_customers.where("customer_id IS NOT NULL")
     holders = acceptable(CUSTOMERS, identified).selectExpr("email", "customer_id AS a").distinct()
-    shared = aggregate(holders, ["email"], "min(a) AS b", "count(*) AS holders").where("holders > 1")
-    edges = lookup(holders, shared, ["email"], "inner").selectExpr("a", "b")
+    emails = aggregate(holders, ["email"], "min(a) AS b", "count(*) > 1 AS shared")
+    edges = lookup(holders, emails.where("shared"), ["email"], "inner").selectExpr("a", "b")
     clusters = connected_components(edges).withColumnRenamed("node", "customer_id")
     return (
         identified.selectExpr("customer_id")

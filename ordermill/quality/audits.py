@@ -11,6 +11,7 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import first_per_key, lower_medians
 from ordermill.operators.sequences import with_previous
 from ordermill.schema import ORDER_STATUSES, ORDERS, STATUS_ALLOWED
+from ordermill.storage.scratch import materialize
 
 
 def total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -30,11 +31,41 @@ def total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def line_gaps(items: DataFrame) -> DataFrame:
+    """The orders with fewer lines than their highest line number, counting from 1."""
+    orders = aggregate(
+        items.where("line_no > 0"),
+        ["order_id"],
+        "count(*) AS line_count",
+        "max(line_no) - count(*) AS missing_lines",
+    )
+    return orders.where("missing_lines > 0")
+
+
+def sku_variants(items: DataFrame) -> DataFrame:
+    """The SKUs that differ from a commoner one only in case or padding, with their sales."""
+    spellings = materialize(
+        aggregate(
+            items,
+            ["sku"],
+            "upper(trim(sku)) AS product",
+            "count(*) AS line_count",
+            f"sum({LINE_REVENUE}) AS total_revenue",
+        )
+    )
+    usual = aggregate(spellings, ["product"], "min(struct(-line_count, sku)).sku AS usual_sku")
+    return (
+        lookup(spellings, usual, ["product"])
+        .where("sku <> usual_sku")
+        .selectExpr("sku", "usual_sku", "line_count", "total_revenue")
+    )
+
+
 def price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5) -> DataFrame:
     """The lines priced `factor` times above or below the median of a SKU with enough lines."""
     medians = lower_medians(items, "unit_price", ["sku"]).where(f"group_size >= {min_lines}")
     return (
-        lookup(items, medians, ["sku"], "inner")
+        items.join(materialize(medians), "sku")
         .where(f"unit_price >= {factor} * median OR {factor} * unit_price <= median")
         .selectExpr("order_id", "line_no", "sku", "unit_price", "median AS median_price")
     )
@@ -101,7 +132,9 @@ def status_transitions(raw_orders: DataFrame, stored: DataFrame) -> DataFrame:
 
 def late_arrivals(raw_orders: DataFrame, stored: DataFrame) -> DataFrame:
     """Per order month and delivery: the new orders, their longest delay, the share in by then."""
-    dated = raw_orders.selectExpr("order_id", "batch_date", f"{utc_day(as_timestamp('order_ts'))} AS day")
+    dated = raw_orders.selectExpr(
+        "order_id", "batch_date", f"{utc_day(as_timestamp('order_ts'))} AS day"
+    )
     arrivals = first_per_key(dated.dropna(), ["order_id"], "batch_date, day")
     months = aggregate(
         arrivals.join(stored, "order_id", "left_anti"),

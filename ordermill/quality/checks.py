@@ -8,7 +8,9 @@ from ordermill.operators.frames import aggregate, all_present
 from ordermill.schema import Field, Table
 
 
-def _violations(table: Table, raw: DataFrame, tests: list[tuple[str, str, str]], label: str) -> DataFrame:
+def _violations(
+    table: Table, raw: DataFrame, tests: list[tuple[str, str, str]], label: str
+) -> DataFrame:
     """One row per raw row and failed test. A test is its name, SQL for failing, and a column.
 
     The tests see the typed values under their plain names and the text as `raw_<column>`.
@@ -23,7 +25,7 @@ def _violations(table: Table, raw: DataFrame, tests: list[tuple[str, str, str]],
         *(f"{field.name} AS raw_{field.name}" for field in table.fields),
         *(f"{is_missing(field)} AS missing_{field.name}" for field in table.fields),
     )
-    return both.selectExpr(
+    return both.where(" OR ".join(f"({fails})" for _, fails, _ in tests)).selectExpr(
         "batch_date",
         f"'{table.name}' AS table_name",
         f"{table.row_key} AS row_key",
@@ -56,7 +58,10 @@ def repeated_keys(table: Table, raw: DataFrame) -> DataFrame:
     keyed = raw.where(all_present(table.key))
     versions = aggregate(keyed, ["batch_date", *table.columns], "count(*) AS copies")
     keys = aggregate(
-        versions, ["batch_date", *table.key], "sum(copies) AS row_count", "count(*) AS distinct_rows"
+        versions, [
+            "batch_date",
+            *table.key,
+        ], "sum(copies) AS row_count", "count(*) AS distinct_rows"
     )
     return keys.where("row_count > 1").selectExpr(
         "batch_date",
@@ -84,7 +89,9 @@ def missing_parents(
     return (
         wanted.where("undelivered")
         .join(stored_parents, key, "left_anti")
-        .selectExpr("batch_date", f"'{table.name}' AS table_name", f"{key} AS parent_id", "child_rows")
+        .selectExpr(
+            "batch_date", f"'{table.name}' AS table_name", f"{key} AS parent_id", "child_rows"
+        )
     )
 
 

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import views
-from ordermill.cleaning.clean import acceptable, clean, orphans
-from ordermill.cleaning.screening import screen_feeds
+from ordermill.cleaning.clean import acceptable, clean, clean_feeds, orphans
 from ordermill.operators.frames import union_all
 from ordermill.quality import accounts, audits, checks, validation
+from ordermill.quality.integrity import audit_tables
 from ordermill.quality.profile import column_profile
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
 from ordermill.sources.dataset import Dataset
@@ -69,12 +69,14 @@ def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_before_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cleaned delivery meets every constraint, with the violations counted."""
     data = Dataset(spark, data_dir)
-    return validation.validate(screen_feeds(data.feeds()), data.stored(CUSTOMERS))
+    feeds = data.feeds()
+    return validation.validate(feeds, clean_feeds(feeds), data.stored(CUSTOMERS))
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows read, kept and dropped by cleaning, per delivery and table."""
-    return validation.row_counts(screen_feeds(Dataset(spark, data_dir).feeds()))
+    feeds = Dataset(spark, data_dir).feeds()
+    return validation.row_counts(feeds, clean_feeds(feeds))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,22 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.total_mismatches(data.stored(ORDERS), data.stored(ORDER_ITEMS))
 
 
+def stored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each declared constraint with the number of stored rows that break it."""
+    data = Dataset(spark, data_dir)
+    return audit_tables({table: data.stored(table) for table in TABLES})
+
+
+def order_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders whose line numbers show that earlier loads dropped some of their lines."""
+    return audits.line_gaps(Dataset(spark, data_dir).stored(ORDER_ITEMS))
+
+
+def sku_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled SKUs that take revenue away from a product in the rankings."""
+    return audits.sku_variants(Dataset(spark, data_dir).stored(ORDER_ITEMS))
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely price entry errors, such as a misplaced decimal point."""
     return audits.price_outliers(Dataset(spark, data_dir).stored(ORDER_ITEMS))

@@ -1,6 +1,7 @@
 SELECT batch_date, from_status, status AS to_status, count(*) AS orders_count
 FROM (
-    SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY batch_date NULLS FIRST) AS from_status
+    SELECT *,
+        lag(status) OVER (PARTITION BY order_id ORDER BY batch_date NULLS FIRST) AS from_status
     FROM (
         SELECT order_id, batch_date, min(status) AS status
         FROM filter_valid_status WHERE order_id IS NOT NULL

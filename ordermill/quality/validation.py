@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.cleaning.screening import KEPT
-from ordermill.functions.text import code_length, fixed_width
+from ordermill.functions.text import code_length, fixed_width, text_array
 from ordermill.operators.frames import aggregate, all_present, union_all
+from ordermill.operators.ranking import top_per_key
 from ordermill.schema import CUSTOMERS, TABLES, Feeds, Table
 
 VIOLATIONS = ("bad_values", "repeated_keys", "too_wide", "broken_rules", "taken_emails")
@@ -34,28 +34,20 @@ def stored_columns(table: Table) -> list[str]:
     ]
 
 
-def count_copies(table: Table, cleaned: DataFrame) -> DataFrame:
-    """One row per delivery and complete key, with the number of `copies` of that key.
+def once_per_delivery(table: Table, cleaned: DataFrame) -> DataFrame:
+    """The rows whose key is complete and occurs exactly once in their delivery.
 
-    The other columns are meaningful only where there is one copy.
+    Two copies prove a repeat, so no task sends on more than two.
     """
-    key = ["batch_date", *table.key]
-    return aggregate(
-        cleaned.where(all_present(table.key)),
-        key,
-        *(f"any_value({column}) AS {column}" for column in cleaned.columns if column not in key),
-        "count(*) AS copies",
-    )
-
-
-def is_valid(table: Table) -> str:
-    """SQL on a row of `count_copies` for having neither a fault nor a repeated key."""
-    return f"(copies = 1 AND NOT {has_fault(table)})"
+    key = [*table.key, "batch_date"]
+    copies = top_per_key(cleaned.where(all_present(table.key)), key, "batch_date", 2)
+    counted = copies.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(key)}) AS copies")
+    return counted.where("copies = 1").drop("place", "copies")
 
 
 def valid_rows(table: Table, cleaned: DataFrame) -> DataFrame:
     """The cleaned rows without a fault or a repeated key, as their table would hold them."""
-    sound = count_copies(table, cleaned).where(is_valid(table))
+    sound = once_per_delivery(table, cleaned).where(f"NOT {has_fault(table)}")
     return sound.selectExpr("batch_date", *stored_columns(table))
 
 
@@ -70,65 +62,62 @@ def taken_emails(customers: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def per_delivery_and_table(tallies: DataFrame) -> DataFrame:
-    """Sum the other columns per `batch_date` and `table_name`, with zeros for an absent table."""
-    counts = [column for column in tallies.columns if column not in ("batch_date", "table_name")]
-
-    def sums(table: Table) -> str:
-        own = f"FILTER (WHERE table_name = '{table.name}')"
-        totals = ", ".join(f"coalesce(sum({count}) {own}, 0) AS {count}" for count in counts)
-        return f"struct('{table.name}' AS table_name, {totals})"
-
-    deliveries = aggregate(tallies, ["batch_date"], f"array({', '.join(map(sums, TABLES))}) AS tables")
-    return deliveries.selectExpr("batch_date", "inline(tables)")
+def _tally(table: Table, rows: DataFrame, *counts: str) -> DataFrame:
+    return rows.selectExpr("batch_date", f"{TABLES.index(table)} AS table_no", *counts)
 
 
-def row_counts(screened: Feeds) -> DataFrame:
-    """Per delivery and table, the rows read, kept and rejected."""
-    return per_delivery_and_table(
-        union_all(
-            rows.selectExpr(
-                "batch_date",
-                f"'{table.name}' AS table_name",
-                "1 AS rows_read",
-                f"int({KEPT}) AS rows_kept",
-                f"int(NOT {KEPT}) AS rows_rejected",
-            )
-            for table, rows in screened.items()
+def _totals(tallies: list[DataFrame]) -> DataFrame:
+    """Sum tallies per delivery and table, with zeros for a table that a delivery lacks."""
+    rows = union_all(tallies, fill=True)
+    counts = rows.columns[2:]
+    sums = ", ".join(f"sum({count}) AS {count}" for count in counts)
+    found = aggregate(rows, ["batch_date", "table_no"], f"struct({sums}) AS sums")
+    names = text_array([table.name for table in TABLES])
+    return (
+        aggregate(found, ["batch_date"], "map_from_entries(collect_list((table_no, sums))) AS sums")
+        .selectExpr("*", f"posexplode({names}) AS (table_no, table_name)")
+        .selectExpr(
+            "batch_date",
+            "table_name",
+            *(f"coalesce(sums[table_no].{count}, 0) AS {count}" for count in counts),
         )
     )
 
 
-def fault_tallies(screened: Feeds) -> DataFrame:
-    """Per delivery, table and key: the rows read and kept, and the kept ones with each fault."""
-    kinds = list(row_faults(CUSTOMERS))
-    flagged = union_all(
-        rows.selectExpr(
-            "batch_date",
-            f"'{table.name}' AS table_name",
-            f"IF({all_present(table.key)}, {table.row_key}, NULL) AS row_key",
-            f"{KEPT} AS kept",
-            *(f"{has_fault(table, kind)} AS {kind}" for kind in kinds),
-        )
-        for table, rows in screened.items()
+def _read_tallies(feeds: Feeds) -> list[DataFrame]:
+    return [_tally(table, rows, "1 AS rows_read") for table, rows in feeds.items()]
+
+
+def _fault_tally(table: Table, cleaned: DataFrame) -> DataFrame:
+    kinds = [kind for kind, tests in row_faults(table).items() if tests]
+    keys = aggregate(
+        cleaned,
+        [*table.key, "batch_date"],
+        "count(*) AS rows_kept",
+        *(f"sum(int({has_fault(table, kind)})) AS {kind}" for kind in kinds),
     )
-    return aggregate(
-        flagged,
-        ["batch_date", "table_name", "row_key"],
-        "count(*) AS rows_read",
-        "count_if(kept) AS rows_kept",
-        "IF(row_key IS NOT NULL AND count_if(kept) > 1, count_if(kept), 0) AS repeated_keys",
-        *(f"count_if(kept AND {kind}) AS {kind}" for kind in kinds),
-    ).drop("row_key")
-
-
-def validate(screened: Feeds, stored_customers: DataFrame) -> DataFrame:
-    """Per delivery and table, the kept rows with each violation, and whether none has any."""
-    clashes = taken_emails(screened[CUSTOMERS].where(KEPT), stored_customers).selectExpr(
-        "batch_date", f"'{CUSTOMERS.name}' AS table_name", "1 AS taken_emails"
+    repeated = f"IF(rows_kept > 1 AND {all_present(table.key)}, rows_kept, 0) AS repeated_keys"
+    return _tally(table, keys, "rows_kept", repeated, *kinds)
+
+
+def row_counts(feeds: Feeds, cleaned: Feeds) -> DataFrame:
+    """Per delivery and table, the rows read, kept and rejected."""
+    kept = [_tally(table, rows, "1 AS rows_kept") for table, rows in cleaned.items()]
+    return _totals(_read_tallies(feeds) + kept).selectExpr(
+        "*", "rows_read - rows_kept AS rows_rejected"
     )
-    tallies = fault_tallies(screened).unionByName(clashes, allowMissingColumns=True)
-    return per_delivery_and_table(tallies).selectExpr(
+
+
+def fault_counts(feeds: Feeds, cleaned: Feeds, *further: DataFrame) -> DataFrame:
+    """Per delivery and table, the rows read and kept, and the violations within the delivery."""
+    faults = [_fault_tally(table, rows) for table, rows in cleaned.items()]
+    return _totals([*_read_tallies(feeds), *faults, *further])
+
+
+def validate(feeds: Feeds, cleaned: Feeds, stored_customers: DataFrame) -> DataFrame:
+    """Per delivery and table, the cleaned rows with each violation, and whether none has any."""
+    clashes = taken_emails(cleaned[CUSTOMERS], stored_customers)
+    return fault_counts(feeds, cleaned, _tally(CUSTOMERS, clashes, "1 AS taken_emails")).selectExpr(
         "batch_date",
         "table_name",
         *VIOLATIONS,

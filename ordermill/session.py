@@ -18,7 +18,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("ordermill").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

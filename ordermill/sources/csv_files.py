@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.parsing import feed_value
 from ordermill.functions.text import text_array
 from ordermill.operators.frames import aggregate
+from ordermill.operators.sequences import with_position
 from ordermill.schema import Table
-from ordermill.sources.lines import FileScan, read_lines
+from ordermill.sources.lines import FileScan, number_lines, read_lines
 from ordermill.storage.scratch import materialize
 
 _QUOTED = '"(?:[^"]++|"")*+"'
@@ -26,6 +27,12 @@ def _cells(line: str) -> str:
         regexp_extract_all({line} || ',', '({_QUOTED}|[^,]*+),'), split({line}, ','))"""
 
 
+def _is_misquoted(line: str) -> str:
+    """SQL for a line having a quoted field that does not end in its closing quote."""
+    fields = f'(?:(?:{_QUOTED}|(?!")[^,]*+),)*+'
+    return rf"""(contains({line}, '"') AND {line} || ',' NOT RLIKE r'^{fields}\z')"""
+
+
 def _unquoted(cell: str) -> str:
     inner = f"substring({cell}, 2, length({cell}) - 2)"
     return f"""IF({cell} LIKE '"%"', replace({inner}, '""', '"'), {cell})"""
@@ -49,13 +56,15 @@ def file_layouts(lines: DataFrame, table: Table) -> DataFrame:
         "min(struct(file_line, line_text)) AS first",
         "count(*) AS lines",
         f"max(size({_cells('line_text')})) AS width",
+        f"any({_is_misquoted('line_text')}) AS misquoted",
     )
     files = aggregate(
         kinds,
         ["file_name", "batch_date"],
         "min(struct(first, lines)) FILTER (WHERE filled) AS top",
-        "sum(lines) FILTER (WHERE filled) - 1 AS data_lines",
+        "coalesce(sum(lines) FILTER (WHERE filled) - 1, 0) AS data_lines",
         "max(width) AS width",
+        "any(misquoted) AS misquoted",
     )
     header = r"regexp_replace(top.first.line_text, '^\uFEFF', '')"
     lacking = f"array_except({text_array(table.columns)}, names)"
@@ -68,6 +77,7 @@ def file_layouts(lines: DataFrame, table: Table) -> DataFrame:
         f"transform({_cells(header)}, cell -> {_unquoted('cell')}) AS names",
         f"""CASE WHEN names IS NULL THEN 'it has no header'
             WHEN size({lacking}) > 0 THEN 'its header lacks ' || array_join({lacking}, ', ')
+            WHEN misquoted THEN 'a quoted field does not end in its closing quote'
             WHEN width > size(names) THEN 'a line has more fields than the header'
         END AS problem""",
     )
@@ -103,16 +113,49 @@ def parse_csv(lines: DataFrame, table: Table, null_words: Sequence[str] = ()) ->
     if null_words:
         fields = fields.replace(list(null_words), None, table.columns)
     values = (f"{feed_value(field, field.name)} AS {field.name}" for field in table.fields)
-    unreadable = layouts.where("problem IS NOT NULL").selectExpr("file_name", "batch_date", "problem")
+    unreadable = layouts.where("problem IS NOT NULL").selectExpr(
+        "file_name", "batch_date", "problem"
+    )
     return FileScan(fields.selectExpr("batch_date", *values), unreadable)
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines, with those that a line break inside quotes cut apart joined up again.
+
+    Such a record runs from a line with an odd number of quotes to the next one. Unlike Spark's
+    `multiLine` option, finding these does not take a file through a single task.
+    """
+    place = ["file_name", "file_line"]
+    odd = lines.where("""regexp_count(line_text, '"') % 2 = 1""").selectExpr(*place)
+    spans = aggregate(
+        with_position(odd, ["file_name"], ["file_line"]),
+        ["file_name", "(position + 1) div 2 AS record"],
+        "sequence(min(file_line), max(file_line)) AS span",
+    )
+    members = spans.selectExpr("file_name", "record", "explode(span) AS file_line")
+    marked = materialize(lines.join(members, place, "left"))
+    joined = aggregate(
+        marked.where("record IS NOT NULL"),
+        ["file_name", "batch_date", "record"],
+        "min(file_line) AS file_line",
+        r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY file_line) AS line_text",
+    )
+    return marked.where("record IS NULL").unionByName(joined).drop("record")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     table: Table,
     batch_date: date | None = None,
     null_words: Sequence[str] = (),
+    multiline: bool = False,
 ) -> FileScan:
-    """Read a CSV file, folder or glob as a raw feed."""
-    return parse_csv(read_lines(spark, path, batch_date), table, null_words)
+    """Read a CSV file, folder or glob as a raw feed.
+
+    With `multiline`, quoted fields may hold line breaks, and unquoted ones must hold no quotes.
+    """
+    lines = read_lines(spark, path, batch_date)
+    if multiline:
+        lines = join_quoted_lines(number_lines(lines))
+    return parse_csv(lines, table, null_words)

@@ -1,24 +1,68 @@
 """Each feed in the format it is delivered in: orders as JSON Lines, the others as CSV."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.functions.parsing import respelled_time
 from ordermill.schema import ORDERS, Table
-from ordermill.sources.csv_files import read_csv
+from ordermill.sources import csv_files, jsonl_files
 from ordermill.sources.dataset import Dataset
-from ordermill.sources.jsonl_files import read_jsonl
 from ordermill.sources.lines import FileScan, restore_files
 from ordermill.storage.files import Folder
 from ordermill.storage.scratch import scratch_folder
 
 
+@dataclass(frozen=True)
+class ReadOptions:
+    """A sender's habits.
+
+    - `null_words`: CSV fields that mean a missing value, besides the empty one.
+    - `multiline`: whether quoted CSV fields may hold line breaks.
+    - `time_formats`: Spark datetime patterns to try on dates and times of no standard shape.
+    """
+
+    null_words: Sequence[str] = ()
+    multiline: bool = False
+    time_formats: Sequence[str] = ()
+
+
 def read_feed(
-    spark: SparkSession, path: str, table: Table, batch_date: date | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    batch_date: date | None = None,
+    options: ReadOptions = ReadOptions(),
 ) -> FileScan:
     """Read a feed's file, folder or glob."""
-    read = read_jsonl if table is ORDERS else read_csv
-    return read(spark, path, table, batch_date)
+    if table is ORDERS:
+        scan = jsonl_files.read_jsonl(spark, path, table, batch_date)
+    else:
+        scan = csv_files.read_csv(
+            spark, path, table, batch_date, options.null_words, options.multiline
+        )
+    if not options.time_formats:
+        return scan
+    times = {
+        field.name: F.expr(respelled_time(field.name, options.time_formats))
+        for field in table.fields
+        if field.type in ("date", "timestamp")
+    }
+    return FileScan(scan.records.withColumns(times), scan.unreadable)
+
+
+def file_report(lines: DataFrame, table: Table) -> DataFrame:
+    """Each of a feed's files with its number of data lines and its `problem`, if it has one."""
+    if table is ORDERS:
+        files = jsonl_files.file_states(lines)
+    else:
+        files = csv_files.file_layouts(lines, table)
+    return files.selectExpr(
+        f"'{table.name}' AS feed", "file_name", "batch_date", "data_lines", "problem"
+    )
 
 
 def restore_feed(data: Dataset, table: Table) -> Folder:

@@ -38,10 +38,11 @@ def parse_json_lines(lines: DataFrame, table: Table) -> DataFrame:
     Numbers are put in quotes first, as `from_json` would pass their digits through a double.
     """
     exact = f"""regexp_replace(line_text, r'{_NUMBER_VALUE}', '$1"$2"')"""
+    record = f"IF({IS_OBJECT}, from_json({exact}, '{_text_schema(table)}'), NULL) AS record"
     values = (f"{feed_value(f, f'record.{f.name}')} AS {f.name}" for f in table.fields)
     return (
         lines.where(f"NOT {IS_BLANK}")
-        .selectExpr("*", f"IF({IS_OBJECT}, from_json({exact}, '{_text_schema(table)}'), NULL) AS record")
+        .selectExpr("*", record)
         .selectExpr(*lines.columns, "record IS NULL AS malformed", *values)
     )
 
@@ -51,22 +52,32 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     malformed = materialize(lines.where(IS_MALFORMED))
     firsts = aggregate(malformed, ["file_name"], "min(file_line) AS first_line")
     return lookup(malformed, firsts, ["file_name"]).selectExpr(
-        "file_name", "file_line", "batch_date", "line_text", "file_line = first_line AS first_in_file"
+        "file_name",
+        "file_line",
+        "batch_date",
+        "line_text",
+        "file_line = first_line AS first_in_file",
     )
 
 
+def file_states(lines: DataFrame) -> DataFrame:
+    """One row per file: its number of `data_lines`, and the `problem` that makes it unreadable."""
+    return aggregate(
+        lines,
+        ["file_name", "batch_date"],
+        f"count_if(NOT {IS_BLANK}) AS data_lines",
+        f"count_if({IS_MALFORMED}) AS malformed",
+    ).selectExpr("*", "IF(malformed > 0, 'malformed lines: ' || malformed, NULL) AS problem")
+
+
 def read_jsonl(
     spark: SparkSession, path: str, table: Table, batch_date: date | None = None
 ) -> FileScan:
     """Read a JSON Lines file, folder or glob as a raw feed. One malformed line refuses its file."""
-    unreadable = materialize(
-        aggregate(
-            read_lines(spark, path, batch_date).where(IS_MALFORMED),
-            ["file_name", "batch_date"],
-            "concat(count(*), ' of its lines are malformed') AS problem",
-        )
-    )
+    states = file_states(read_lines(spark, path, batch_date)).where("malformed > 0")
+    unreadable = materialize(states.selectExpr("file_name", "batch_date", "problem"))
     files = spark.read.schema(_text_schema(table)).json(str(path))
     values = (f"{feed_value(field, field.name)} AS {field.name}" for field in table.fields)
     records = files.selectExpr(*origin_columns(files, batch_date), *values)
-    return FileScan(records.join(unreadable, "file_name", "left_anti").drop("file_name"), unreadable)
+    readable = records.join(unreadable, "file_name", "left_anti")
+    return FileScan(readable.drop("file_name"), unreadable)

@@ -1,4 +1,8 @@
-"""Text files as rows of lines, and back."""
+"""Text files as rows of lines, and back.
+
+Two folder names carry meaning. Files under `batch_date=<day>/` belong to that delivery, and those
+under `file=<name>/part=<n>/` are the consecutive parts of one file.
+"""
 
 import logging
 from datetime import date
@@ -12,6 +16,8 @@ from ordermill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+LINES_PER_PART = 200_000
+
 
 class FileScan(NamedTuple):
     """The `records` of the readable files; `file_name`, `batch_date`, `problem` of the others."""
@@ -27,13 +33,15 @@ class FileScan(NamedTuple):
         return findings
 
 
+def _from_folder(files: DataFrame, column: str, otherwise: str) -> str:
+    return column if column in files.columns else otherwise
+
+
 def origin_columns(files: DataFrame, batch_date: date | None) -> list[str]:
-    """SQL for a row's `file_name` and `batch_date`: as given, or from a `batch_date=...` folder."""
-    if batch_date is None and "batch_date" not in files.columns:
-        delivery = "NULL"
-    else:
-        delivery = f"'{batch_date}'" if batch_date else "batch_date"
-    return ["_metadata.file_path AS file_name", f"CAST({delivery} AS date) AS batch_date"]
+    """SQL on a file source for a row's `file_name` and, unless it is given, its `batch_date`."""
+    delivery = f"'{batch_date}'" if batch_date else _from_folder(files, "batch_date", "NULL")
+    name = _from_folder(files, "file", "_metadata.file_path")
+    return [f"string({name}) AS file_name", f"date({delivery}) AS batch_date"]
 
 
 def read_lines(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
@@ -43,32 +51,39 @@ def read_lines(spark: SparkSession, path: str, batch_date: date | None = None) -
     of a file within one scan. `number_lines` turns it into one.
     """
     files = spark.read.text(str(path))
+    place = f"""struct({_from_folder(files, "part", "0")} AS part,
+        _metadata.file_block_start AS block, monotonically_increasing_id() AS row)"""
     return files.selectExpr(
-        *origin_columns(files, batch_date),
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS file_line",
-        "value AS line_text",
+        *origin_columns(files, batch_date), f"{place} AS file_line", "value AS line_text"
     )
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """The result of `read_lines`, with `file_line` counting from 1 in each file."""
+    block = ["file_name", "part", "block"]
     placed = materialize(lines.selectExpr("file_name", "file_line.*", "line_text", "batch_date"))
-    blocks = aggregate(placed, ["file_name", "block"], "min(row) AS first", "count(*) AS size")
-    shift = "sum(size) OVER (PARTITION BY file_name ORDER BY block) - size - first + 1 AS shift"
-    shifts = blocks.selectExpr("file_name", "block", shift)
-    return lookup(placed, shifts, ["file_name", "block"]).selectExpr(
+    shifts = aggregate(placed, block, "min(row) AS first", "count(*) AS size").selectExpr(
+        *block,
+        "sum(size) OVER (PARTITION BY file_name ORDER BY part, block) - size - first + 1 AS shift",
+    )
+    return lookup(placed, shifts, block).selectExpr(
         "file_name", "row + shift AS file_line", "line_text", "batch_date"
     )
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines back out as one text file each, under `batch_date=.../file=.../`."""
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write numbered lines back out as text files. A long file's parts are written in parallel."""
     readable = "right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '_'), 80)"
+    place = ["file", "part", "batch_date"]
     (
-        lines.selectExpr("*", f"concat({readable}, '-', hex(xxhash64(file_name))) AS file")
-        .repartition("batch_date", "file")
-        .sortWithinPartitions("batch_date", "file", "file_line")
-        .selectExpr("batch_date", "file", "line_text")
-        .write.partitionBy("batch_date", "file")
+        lines.selectExpr(
+            "*",
+            f"concat(hex(xxhash64(file_name)), '_', {readable}) AS file",
+            f"file_line div {lines_per_part} AS part",
+        )
+        .repartition(*place)
+        .sortWithinPartitions("batch_date", "file", "part", "file_line")
+        .selectExpr(*place, "line_text")
+        .write.partitionBy("batch_date", "file", "part")
         .text(folder)
     )

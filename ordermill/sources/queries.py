@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import as_money
 from ordermill.operators.frames import union_all
-from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, Table
+from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
 from ordermill.sources.dataset import Dataset
 from ordermill.sources.drift import csv_drift, json_drift
-from ordermill.sources.feed_files import read_feed, restore_feed
+from ordermill.sources.feed_files import file_report, read_feed, restore_feed
 from ordermill.sources.jsonl_files import malformed_lines
 
 
@@ -46,3 +46,9 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         drift(data.lines(table), table)
         for table, drift in ((CUSTOMERS, csv_drift), (ORDERS, json_drift), (ORDER_ITEMS, csv_drift))
     )
+
+
+def delivered_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file with its number of data lines and the reason it is unreadable, if so."""
+    data = Dataset(spark, data_dir)
+    return union_all(file_report(data.lines(table), table) for table in TABLES)

@@ -1,15 +1,11 @@
 WITH shapes AS (
     SELECT feed, file_name, names FROM csv_lines WHERE is_data
     UNION ALL SELECT 'orders', file_name, json_keys(line_text) FROM order_lines WHERE NOT malformed
-), expected (feed, wanted) AS (VALUES
-    ('customers', ['customer_id', 'email', 'full_name', 'signup_date', 'country_code', 'is_active']),
-    ('orders', ['order_id', 'customer_id', 'order_ts', 'status', 'total_amount', 'currency']),
-    ('order_items', ['order_id', 'line_no', 'sku', 'quantity', 'unit_price', 'category'])
 )
 SELECT feed, file_name, field_name,
     IF(field_name IN wanted, 'missing', 'unexpected') AS problem, count(*) AS lines_affected
 FROM (
     SELECT *, unnest(list_distinct(names || wanted)) AS field_name
-    FROM shapes JOIN expected USING (feed)
+    FROM shapes JOIN feed_columns USING (feed)
 )
 WHERE (field_name IN wanted) <> (field_name IN names) GROUP BY ALL

@@ -1,10 +1,4 @@
 SELECT batch_date,
     IF(regexp_full_match(v[1], ' *[+-]?\d+ *'), TRY_CAST(v[1] AS BIGINT), NULL) AS customer_id,
     v[2] AS email, v[3] AS full_name, v[4] AS signup_date, v[5] AS country_code, v[6] AS is_active
-FROM (
-    SELECT batch_date,
-        ['customer_id', 'email', 'full_name', 'signup_date', 'country_code', 'is_active'] AS wanted,
-        list_transform(wanted, lambda name: nullif(cells[list_position(names, name)], '')) AS v
-    FROM csv_lines
-    WHERE feed = 'customers' AND is_data AND width = len(names) AND list_has_all(names, wanted)
-)
+FROM csv_records WHERE feed = 'customers'

@@ -2,10 +2,4 @@ SELECT batch_date,
     IF(regexp_full_match(v[1], ' *[+-]?\d+ *'), TRY_CAST(v[1] AS BIGINT), NULL) AS order_id,
     IF(regexp_full_match(v[2], ' *[+-]?\d+ *'), TRY_CAST(v[2] AS INTEGER), NULL) AS line_no,
     v[3] AS sku, v[4] AS quantity, v[5] AS unit_price, v[6] AS category
-FROM (
-    SELECT batch_date,
-        ['order_id', 'line_no', 'sku', 'quantity', 'unit_price', 'category'] AS wanted,
-        list_transform(wanted, lambda name: nullif(cells[list_position(names, name)], '')) AS v
-    FROM csv_lines
-    WHERE feed = 'order_items' AND is_data AND width = len(names) AND list_has_all(names, wanted)
-)
+FROM csv_records WHERE feed = 'order_items'

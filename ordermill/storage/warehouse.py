@@ -79,7 +79,7 @@ class Warehouse:
             return
         folder = self.folder / layout.name
         had_files = folder.exists()
-        clauses = [f"LOCATION {quoted(folder.make().path)}"]
+        clauses = ["USING parquet", f"LOCATION {quoted(folder.make().path)}"]
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY ({layout.partition_by})")
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
@@ -90,9 +90,7 @@ class Warehouse:
             pairs = (f"{quoted(k)} = {quoted(v)}" for k, v in layout.properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         name = self.qualified(layout.name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) USING parquet {' '.join(clauses)}"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) {' '.join(clauses)}")
         if layout.partition_by and had_files:
             self.spark.catalog.recoverPartitions(name)
         self._created.add(layout.name)
@@ -122,9 +120,10 @@ class Warehouse:
 
     def replace_partition(self, layout: Layout, value: object, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, even if there are none."""
+        name = self.qualified(layout.name)
         partition = f"{layout.partition_by} = {quoted(str(value))}"
         self.spark.sql(
-            f"INSERT OVERWRITE {self.qualified(layout.name)} PARTITION ({partition}) TABLE {{rows}}",
+            f"INSERT OVERWRITE {name} PARTITION ({partition}) TABLE {{rows}}",
             rows=self._arranged(layout, rows).drop(layout.partition_by),
         )
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.frames import aggregate
-from ordermill.operators.ranking import first_per_key
 from ordermill.storage.warehouse import Layout, Warehouse
 
 
@@ -55,13 +54,10 @@ def first_seen_layout(name: str, columns: str, key: Sequence[str]) -> Layout:
     return Layout(name, f"{columns}, batch_no bigint", partition_by="batch_no", bucket_by=key)
 
 
-def admit_new(
-    warehouse: Warehouse, layout: Layout, batch: DataFrame, batch_no: int, order: str
-) -> DataFrame:
-    """Store and return the batch's first row, by `order`, of each key that no earlier batch had."""
-    key = list(layout.bucket_by)
+def admit_new(warehouse: Warehouse, layout: Layout, rows: DataFrame, batch_no: int) -> DataFrame:
+    """Store and return those of a batch's rows, one per key, whose key no earlier batch had."""
     earlier = warehouse.read(layout).where(f"batch_no < {batch_no}")
-    new = first_per_key(batch, key, order).join(earlier, key, "left_anti")
+    new = rows.join(earlier, list(layout.bucket_by), "left_anti")
     warehouse.replace_partitions(layout, new.selectExpr("*", f"{batch_no}L AS batch_no"))
     return warehouse.read(layout).where(f"batch_no = {batch_no}")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from ordermill.cleaning.clean import acceptable
 from ordermill.cleaning.rules import cleaned_columns
 from ordermill.operators.frames import aggregate
+from ordermill.operators.ranking import first_per_key
 from ordermill.quality.validation import row_faults, stored_columns
 from ordermill.schema import CUSTOMERS, ORDERS
 from ordermill.sources.dataset import LINE_SCHEMA
@@ -15,7 +16,7 @@ from ordermill.streaming.job import StreamJob, admit_new, first_seen_layout
 
 
 class OrderLoadStream(StreamJob):
-    """Loads the lines of order files into `live_orders`, where an order's first usable record stays.
+    """Loads order files' lines into `live_orders`, where an order's first usable record stays.
 
     Malformed lines and unusable records go to `live_orders_quarantine`, each on its own.
     """
@@ -54,7 +55,8 @@ class OrderLoadStream(StreamJob):
                 self._QUARANTINE, unusable.selectExpr("*", f"{batch_no}L AS batch_no")
             )
             usable = batch.where("reject_reason IS NULL")
-            admit_new(self.warehouse, self._ORDERS, usable, batch_no, "batch_date, file_name, file_line")
+            firsts = first_per_key(usable, ORDERS.key, "batch_date, file_name, file_line")
+            admit_new(self.warehouse, self._ORDERS, firsts, batch_no)
         finally:
             batch.unpersist()
 
@@ -81,7 +83,9 @@ class LatestCustomersStream(StreamJob):
         self._winners = Snapshot(warehouse, self._WINNERS)
 
     def prepare(self, customers: DataFrame) -> DataFrame:
-        return acceptable(CUSTOMERS, customers).selectExpr("email", *self._PRECEDENCE, "1 AS rows_seen")
+        return acceptable(CUSTOMERS, customers).selectExpr(
+            "email", *self._PRECEDENCE, "1 AS rows_seen"
+        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         merged = aggregate(

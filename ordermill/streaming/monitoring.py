@@ -20,7 +20,8 @@ class RejectRateStream(StreamJob):
     output_mode = "complete"
     _RATES = Layout(
         name,
-        "table_name string, batch_date date, rows_read bigint, rows_failed bigint, fail_rate double",
+        "table_name string, batch_date date, rows_read bigint, rows_failed bigint, "
+        "fail_rate double",
     )
 
     def __init__(self, warehouse: Warehouse):
@@ -29,7 +30,9 @@ class RejectRateStream(StreamJob):
 
     def prepare(self, customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
         verdicts = union_all(
-            rows.selectExpr(f"'{table.name}' AS table_name", "batch_date", f"{VALUES_PASS[table]} AS passes")
+            rows.selectExpr(
+                f"'{table.name}' AS table_name", "batch_date", f"{VALUES_PASS[table]} AS passes"
+            )
             for table, rows in zip(TABLES, (customers, orders, items))
         )
         return aggregate(

@@ -6,7 +6,7 @@ from ordermill.analytics import views
 from ordermill.cleaning.clean import acceptable
 from ordermill.functions.dates import ORDER_DAY
 from ordermill.functions.money import AMOUNT_SUM, LINE_REVENUE, REVENUE_SUM, mean_amount
-from ordermill.operators.frames import all_present
+from ordermill.operators.ranking import first_per_key
 from ordermill.quality.validation import has_fault
 from ordermill.schema import MONEY, ORDER_ITEMS, ORDERS
 from ordermill.storage.snapshots import Snapshot
@@ -32,11 +32,11 @@ class DailyMetricsStream(StreamJob):
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         needed = ["order_id", "order_ts", "total_amount"]
-        return acceptable(ORDERS, orders).where(all_present(needed)).selectExpr("batch_date", *needed)
+        return acceptable(ORDERS, orders).selectExpr("batch_date", *needed).dropna()
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        first = "batch_date, order_ts, total_amount"
-        new = admit_new(self.warehouse, self._COUNTED, batch, batch_no, first).selectExpr(
+        firsts = first_per_key(batch, ORDERS.key, "batch_date, order_ts, total_amount")
+        new = admit_new(self.warehouse, self._COUNTED, firsts, batch_no).selectExpr(
             f"{ORDER_DAY} AS date", "1 AS orders_count", "total_amount AS total_revenue"
         )
         mean = f"{mean_amount('total_revenue', 'orders_count')} AS average_order_value"
@@ -65,8 +65,9 @@ class TopSkusStream(StreamJob):
         return acceptable(ORDER_ITEMS, items).where(f"NOT {has_fault(ORDER_ITEMS)}")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        first = "batch_date, sku, category, quantity, unit_price"
-        new = admit_new(self.warehouse, self._COUNTED, batch, batch_no, first).selectExpr(
+        precedence = "batch_date, sku, category, quantity, unit_price"
+        firsts = first_per_key(batch, ORDER_ITEMS.key, precedence)
+        new = admit_new(self.warehouse, self._COUNTED, firsts, batch_no).selectExpr(
             "sku", "category", "quantity AS total_units_sold", f"{LINE_REVENUE} AS total_revenue"
         )
         self._sales.publish(add_up(self._sales.read(), new, ["sku", "category"]), batch_no)
@@ -86,7 +87,8 @@ class CustomerSpendStream(StreamJob):
     )
     _SPEND = Layout(
         name,
-        f"customer_id bigint, lifetime_spend {AMOUNT_SUM}, total_orders bigint, streamed_orders bigint",
+        f"customer_id bigint, lifetime_spend {AMOUNT_SUM}, total_orders bigint, "
+        "streamed_orders bigint",
     )
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, orders: DataFrame):
@@ -99,16 +101,18 @@ class CustomerSpendStream(StreamJob):
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         needed = ["order_id", "customer_id", "total_amount"]
-        return acceptable(ORDERS, orders).where(all_present(needed)).selectExpr("batch_date", *needed)
+        return acceptable(ORDERS, orders).selectExpr("batch_date", *needed).dropna()
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         # Joined here and not in the streaming plan, so that a hot customer's rows get split.
-        usable = batch.join(self._customers, "customer_id", "left_semi").join(
-            self._orders, "order_id", "left_anti"
-        )
-        first = "batch_date, customer_id, total_amount"
-        new = admit_new(self.warehouse, self._COUNTED, usable, batch_no, first).selectExpr(
-            "customer_id", "total_amount AS lifetime_spend", "1 AS total_orders", "1 AS streamed_orders"
+        known = batch.join(self._customers, "customer_id", "left_semi")
+        firsts = first_per_key(known, ORDERS.key, "batch_date, customer_id, total_amount")
+        unstored = firsts.join(self._orders, "order_id", "left_anti")
+        new = admit_new(self.warehouse, self._COUNTED, unstored, batch_no).selectExpr(
+            "customer_id",
+            "total_amount AS lifetime_spend",
+            "1 AS total_orders",
+            "1 AS streamed_orders",
         )
         self._spend.publish(add_up(self._spend.read(), new, ["customer_id"]), batch_no)
 

@@ -37,7 +37,14 @@ _ODD = {
     "customer_id": [None, -3, 2**62],
     "order_id": [None, -3, 2**62],
     "line_no": [None, 0],
-    "email": [*_MISSING, "nobody", "a@b", "\u00a0P1@SHOP.test\t", "\x1fp2@shop.test", "é@shop.test"],
+    "email": [
+        *_MISSING,
+        "nobody",
+        "a@b",
+        "\u00a0P1@SHOP.test\t",
+        "\x1fp2@shop.test",
+        "é@shop.test",
+    ],
     "full_name": [*_MISSING, 'Ann "Bo", Jr', "back\\slash", "\U0001f600", "\uff21"],
     "signup_date": [*_MISSING, "2023-02-30", "2024/01/05", " 2024-01-05T23:00:00-05:00 ", "soon"],
     "country_code": [*_MISSING, "NA", "D", "DEU", "DE  ", " DE", "\U0001f600\U0001f600"],
@@ -106,7 +113,11 @@ def _stored(rng: random.Random) -> dict[str, list[tuple]]:
     orders = [
         (n, rng.choice([0, rng.randrange(32)]))
         + (start + timedelta(rng.choice([0, 1, 2, 9, 12, 13, 80, 150]), 0, rng.choice(offsets)),)
-        + (rng.choice(ORDER_STATUSES), Decimal(rng.choice([-5, 0, 5, 10])), rng.choice(["EUR", "€  "]))
+        + (
+            rng.choice(ORDER_STATUSES),
+            Decimal(rng.choice([-5, 0, 5, 10])),
+            rng.choice(["EUR", "€  "]),
+        )
         for n in range(120)
     ]
     items = [
@@ -115,6 +126,7 @@ def _stored(rng: random.Random) -> dict[str, list[tuple]]:
         for order in range(5, 123)
         for line in range(1, 90 if order == 7 else rng.randrange(2, 6))
     ]
+    items += [(9, 20, "s1", 1, Decimal(5), "Toys"), (10, 9, "S1 ", 1, Decimal(5), "Toys")]
     return {"stored_customers": customers, "stored_orders": orders, "stored_order_items": items}
 
 
@@ -134,7 +146,11 @@ def _delivery(rng: random.Random, number: int, dirty: bool) -> dict[Table, list[
         ],
         ORDERS: [
             (n, rng.choice([*customer_ids, 3, 41, 70]), f"2024-03-0{rng.randrange(1, 5)} 23:00:00")
-            + (rng.choice(ORDER_STATUSES), rng.choice(["10", "0.01", "-2.50"]), rng.choice(["EUR", "€"]))
+            + (
+                rng.choice(ORDER_STATUSES),
+                rng.choice(["10", "0.01", "-2.50"]),
+                rng.choice(["EUR", "€"]),
+            )
             for n in order_ids
         ],
         ORDER_ITEMS: [(*key, f"S{rng.randrange(14)}", "2", "5.00", "Toys") for key in lines],
@@ -143,7 +159,9 @@ def _delivery(rng: random.Random, number: int, dirty: bool) -> dict[Table, list[
         return feeds
     spoiled = {
         table: [
-            tuple(rng.choice(_ODD[c]) if rng.random() < 0.1 else v for c, v in zip(table.columns, row))
+            tuple(
+                rng.choice(_ODD[c]) if rng.random() < 0.1 else v for c, v in zip(table.columns, row)
+            )
             for row in rows
         ]
         for table, rows in feeds.items()
@@ -169,5 +187,7 @@ def _json_lines(rng: random.Random, table: Table, rows: list[tuple], broken: boo
     for row in rows:
         pairs = [pair for pair in zip(table.columns, row) if pair[1] or rng.random() < 0.5]
         pairs += rng.choice([[], [], [("gift", {"status": "ready", "tags": ["}"]})]])
-        lines.append(json.dumps(dict(rng.sample(pairs, len(pairs))), ensure_ascii=rng.random() < 0.5))
+        lines.append(
+            json.dumps(dict(rng.sample(pairs, len(pairs))), ensure_ascii=rng.random() < 0.5)
+        )
     return rng.sample(lines, len(lines))

@@ -1,4 +1,4 @@
-"""Reading, cleaning and loading done row by row in plain Python, to check the Spark jobs against."""
+"""Reading, cleaning and loading row by row in plain Python, to check the Spark jobs against."""
 
 import re
 from collections import Counter, defaultdict
@@ -8,7 +8,11 @@ from decimal import ROUND_HALF_UP, Decimal
 from tests.support.datasets import read_rows
 
 NAMES = ("customers", "orders", "order_items")
-KEYS = {"customers": ["customer_id"], "orders": ["order_id"], "order_items": ["order_id", "line_no"]}
+KEYS = {
+    "customers": ["customer_id"],
+    "orders": ["order_id"],
+    "order_items": ["order_id", "line_no"],
+}
 WIDTHS = {"country_code": 2, "currency": 3}
 
 
@@ -93,7 +97,9 @@ def _typed(row: dict) -> dict:
 def clean(raw: dict[str, list[dict]]) -> dict[str, list[dict]]:
     """The kept rows of one delivery."""
     order = ("signup_date", "customer_id", "full_name", "country_code", "is_active")
-    ranked = sorted(map(_typed, raw["customers"]), key=lambda r: [(r[c] is not None, r[c]) for c in order])
+    ranked = sorted(
+        map(_typed, raw["customers"]), key=lambda r: [(r[c] is not None, r[c]) for c in order]
+    )
     customers = list({row["email"]: row for row in ranked if row["email"]}.values())
     customer_ids = {row["customer_id"] for row in customers} - {None}
     orders = [
@@ -120,7 +126,10 @@ def daily_metrics(orders) -> dict[date, tuple]:
     amounts = defaultdict(list)
     for order in orders:
         amounts[order["order_ts"].astimezone(timezone.utc).date()].append(order["total_amount"])
-    return {d: (d, len(found), sum(found), cents(sum(found) / len(found))) for d, found in amounts.items()}
+    return {
+        d: (d, len(found), sum(found), cents(sum(found) / len(found)))
+        for d, found in amounts.items()
+    }
 
 
 class Shop:
@@ -136,7 +145,9 @@ class Shop:
 
     @classmethod
     def of(cls, folder: str, strict: bool) -> "Shop":
-        stored, raw = ({n: read_rows(folder, f"{kind}_{n}") for n in NAMES} for kind in ("stored", "raw"))
+        stored, raw = (
+            {n: read_rows(folder, f"{kind}_{n}") for n in NAMES} for kind in ("stored", "raw")
+        )
         return cls(stored, raw, strict)
 
     def _run(self, batch_date: date, sent: dict, strict: bool) -> None:
@@ -146,16 +157,24 @@ class Shop:
         loaded = not (strict and any(o["invalid"] or o["conflicting"] for o in outcomes.values()))
         for name in NAMES:
             if loaded:
-                self.inserted_on[name] |= dict.fromkeys(after[name].keys() - self.tables[name], batch_date)
+                self.inserted_on[name] |= dict.fromkeys(
+                    after[name].keys() - self.tables[name], batch_date
+                )
                 self.tables[name] = after[name]
-            counts = {"read": len(sent[name]), "kept": len(kept[name]), "stored": len(self.tables[name])}
-            self.log.append((batch_date, name, loaded, Counter(counts | (outcomes[name] if loaded else {}))))
+            counts = {
+                "read": len(sent[name]),
+                "kept": len(kept[name]),
+                "stored": len(self.tables[name]),
+            }
+            self.log.append(
+                (batch_date, name, loaded, Counter(counts | (outcomes[name] if loaded else {})))
+            )
 
     @staticmethod
     def _load(name: str, rows: list[dict], tables: dict) -> Counter:
         copies = Counter(key(name, row) for row in rows)
         emails = {row["email"] for row in tables["customers"].values()}
-        parent = NAMES[NAMES.index(name) - 1]
+        parent = {"orders": "customers", "order_items": "orders"}.get(name)
         outcomes = Counter()
         for row in rows:
             codes = {c: row[c].rstrip(" ").ljust(n) for c, n in WIDTHS.items() if row.get(c)}
@@ -168,7 +187,7 @@ class Shop:
                 outcomes["invalid"] += 1
             elif key(name, row) in tables[name]:
                 outcomes["skipped"] += 1
-            elif row["email"] in emails if "email" in row else key(parent, row) not in tables[parent]:
+            elif row.get("email") in emails or parent and key(parent, row) not in tables[parent]:
                 outcomes["conflicting"] += 1
             else:
                 outcomes["inserted"] += 1

@@ -1,9 +1,7 @@
 """Fetching and comparing results."""
 
-import importlib
-import inspect
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -11,28 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_QUERY_MODULES = (
-    "sources.queries",
-    "cleaning.queries",
-    "cleaning.steps",
-    "quality.queries",
-    "analytics.queries",
-    "analytics.basics",
-    "plans.queries",
-    "streaming.queries",
-    "learning.queries",
-)
-
-
-def all_queries() -> dict[str, Callable]:
-    modules = [importlib.import_module(f"ordermill.{name}") for name in _QUERY_MODULES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def duckdb_result(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:

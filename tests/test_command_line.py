@@ -66,7 +66,9 @@ class Shell:
         return main([*args, f"--warehouse={self.folder}/tables", f"--database={self.database}"])
 
     def load(self, *args: str) -> int:
-        feeds = (f"--{name}={self.folder / name}" for name in ("customers", "orders", "order-items"))
+        feeds = (
+            f"--{name}={self.folder / name}" for name in ("customers", "orders", "order-items")
+        )
         return self.run("load", *feeds, "--batch-date=2024-04-01", *args)
 
     def table(self, name: str):
@@ -132,6 +134,17 @@ def test_a_rerun_from_a_catalog_that_knows_nothing_adds_nothing(spark, loaded, c
     assert "LAMP" in capsys.readouterr().out
 
 
+def test_the_audit_notices_rows_written_behind_the_jobs_back(spark, loaded, tmp_path, capsys):
+    assert loaded.run("audit") == 0
+
+    shell = Shell(spark, tmp_path)
+    shell.run("load")
+    loaded.table("orders").write.insertInto(f"{shell.database}.orders")
+
+    assert shell.run("audit") == 1
+    assert capsys.readouterr().out == "orders missing_parents customer_id 6\n"
+
+
 def test_mirroring_twice_fills_a_database_with_all_constraints_once(spark, loaded):
     database = Database.embedded(spark)
     for _ in range(2):
@@ -163,3 +176,8 @@ def test_a_feed_without_files_is_empty(spark, tmp_path):
     assert shell.run("load") == 0
     assert shell.run("load", f"--customers={tmp_path / 'customers'}") == 0
     assert shell.sizes() == [4, 0, 0]
+
+
+def test_a_ready_made_query_is_written_to_a_folder(spark, small, tmp_path):
+    assert main(["query", "vw_top_skus", small, f"--output={tmp_path}/top"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 10

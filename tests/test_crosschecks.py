@@ -2,8 +2,9 @@
 
 import pytest
 
+from ordermill.catalog import all_queries
 from ordermill.crosscheck import crosscheck_sql, statements
-from tests.support.results import all_queries, assert_same_rows, duckdb_result
+from tests.support.results import assert_same_rows, duckdb_result
 
 STATED = {name: query for name, query in all_queries().items() if name in statements()}
 

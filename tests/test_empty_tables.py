@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.results import all_queries
+from ordermill.catalog import all_queries
 
 FIXED_SIZES = {"init_tables": 18, "publish_views": 5}
 

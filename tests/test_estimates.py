@@ -26,7 +26,9 @@ def test_distinct_buyers(spark, folder):
 
     rows = queries.approx_distinct_buyers(spark, folder).collect()
 
-    assert {row.period_label: row.orders_count for row in rows} == {p: len(b) for p, b in buyers.items()}
+    assert {row.period_label: row.orders_count for row in rows} == {
+        p: len(b) for p, b in buyers.items()
+    }
     for period, _, estimate in rows:
         assert estimate == pytest.approx(len(set(buyers[period])), rel=0.03)
 
@@ -34,11 +36,15 @@ def test_distinct_buyers(spark, folder):
 def test_order_value_quantiles(spark, folder):
     amounts = defaultdict(list)
     for order in sorted(read_rows(folder, "stored_orders"), key=lambda row: row["total_amount"]):
-        amounts[order["order_ts"].date().replace(day=1), order["currency"]].append(order["total_amount"])
+        amounts[
+            order["order_ts"].date().replace(day=1), order["currency"]
+        ].append(order["total_amount"])
 
     rows = queries.approx_order_value_quantiles(spark, folder).collect()
 
-    assert {row[:2]: row.orders_count for row in rows} == {key: len(a) for key, a in amounts.items()}
+    assert {row[:2]: row.orders_count for row in rows} == {
+        key: len(a) for key, a in amounts.items()
+    }
     for month, currency, n, *estimates in rows:
         for level, estimate in zip((0.5, 0.9, 0.99), estimates):
             group = amounts[month, currency]
@@ -53,7 +59,9 @@ def test_dominant_skus(spark, folder):
 
     rows = queries.approx_frequent_skus(spark, folder).collect()
 
-    assert {row[:2] for row in rows} >= {key for key, n in counts.items() if n >= 0.005 * totals[key[0]]}
+    assert {row[:2] for row in rows} >= {
+        key for key, n in counts.items() if n >= 0.005 * totals[key[0]]
+    }
     for day, sku, estimate, total in rows:
         assert total == totals[day]
         assert counts[day, sku] >= 0.004 * total
@@ -100,7 +108,9 @@ def test_frequent_sku_sets(spark, request, dataset):
             shared = orders & holders[sku]
             if [sku] > skus[-1:] and len(shared) >= max(5, len(everyone) / 1000):
                 if skus:
-                    yield ", ".join([*skus, sku]), len(skus) + 1, len(shared), len(shared) / len(everyone)
+                    yield ", ".join([*skus, sku]), len(skus) + 1, len(shared), len(shared) / len(
+                        everyone
+                    )
                 yield from extensions([*skus, sku], shared)
 
     assert_same_rows(queries.frequent_sku_sets(spark, folder), extensions([], everyone))

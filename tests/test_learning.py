@@ -24,7 +24,9 @@ def frame(result) -> pd.DataFrame:
 
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
+    return (
+        scores.rank()[labels].sum() - positives * (positives + 1) / 2
+    ) / positives / (~labels).sum()
 
 
 def last_day(folder: str):
@@ -36,7 +38,9 @@ def held_out(folder: str, days: int) -> str:
 
 
 def assert_same_scores(first, second, key: str, score: str) -> None:
-    assert dict(first.select(key, score).collect()) == pytest.approx(dict(second.select(key, score).collect()))
+    assert dict(first.select(key, score).collect()) == pytest.approx(
+        dict(second.select(key, score).collect())
+    )
 
 
 @pytest.mark.parametrize(("dataset", "baseline_days"), [("medium", 10_000), ("large", 28)])
@@ -55,8 +59,12 @@ def test_the_forecast_beats_a_mean(spark, request, dataset, baseline_days):
 
 def test_held_out_amounts_do_not_move_the_forecast(spark, medium):
     orders = Dataset(spark, medium).stored(ORDERS)
-    changed = orders.withColumn("total_amount", F.expr(f"IF({held_out(medium, 28)}, 1, total_amount)"))
-    assert_same_scores(forecast_revenue(orders), forecast_revenue(changed), "date", "forecast_revenue")
+    changed = orders.withColumn(
+        "total_amount", F.expr(f"IF({held_out(medium, 28)}, 1, total_amount)")
+    )
+    assert_same_scores(
+        forecast_revenue(orders), forecast_revenue(changed), "date", "forecast_revenue"
+    )
 
 
 def test_refund_scores_rank_well_without_seeing_recent_statuses(spark, medium):
@@ -81,7 +89,9 @@ def test_repeat_scores_rank_well_without_seeing_recent_orders(spark, medium):
     scored = frame(result).set_index("customer_id")
     earlier = frame(orders.where(f"NOT {recent}")).customer_id
     assert scored.prior_orders.to_dict() == Counter(earlier)
-    assert set(scored.index[scored.ordered_again]) == set(earlier) & set(frame(orders.where(recent)).customer_id)
+    assert set(scored.index[scored.ordered_again]) == set(earlier) & set(
+        frame(orders.where(recent)).customer_id
+    )
     assert auc(scored.repeat_score, scored.ordered_again) >= 0.78
     assert_same_scores(result, repeat_scores(changed), "customer_id", "repeat_score")
 
@@ -103,7 +113,9 @@ def test_orders_without_lines_or_a_customer_are_scored_too(spark, awkward):
 
 def test_segments_are_tight(spark, medium):
     result = frame(queries.customer_segments(spark, medium))
-    points = np.log1p(result[["recency_days", "total_orders", "lifetime_spend"]].astype(float).clip(0))
+    points = np.log1p(
+        result[["recency_days", "total_orders", "lifetime_spend"]].astype(float).clip(0)
+    )
     points = (points - points.mean()) / points.std()
 
     spread = (points - points.groupby(result.segment).transform("mean")) ** 2
@@ -147,8 +159,12 @@ def test_suggestions_are_complete_new_and_better_than_best_sellers(spark, reques
 
 def test_planted_oddities_rank_at_the_top(spark, medium):
     customers, orders, items = map(Dataset(spark, medium).stored, TABLES)
-    overcharged, bulk = (row.order_id for row in items.where("line_no = 1").orderBy("order_id").take(2))
-    orders = orders.withColumn("total_amount", F.expr(f"IF(order_id = {overcharged}, 90000, total_amount)"))
+    overcharged, bulk = (
+        row.order_id for row in items.where("line_no = 1").orderBy("order_id").take(2)
+    )
+    orders = orders.withColumn(
+        "total_amount", F.expr(f"IF(order_id = {overcharged}, 90000, total_amount)")
+    )
     items = items.withColumn("quantity", F.expr(f"IF(order_id = {bulk}, 5000, quantity)"))
 
     result = frame(unusual_orders(customers, orders, items)).set_index("order_id")

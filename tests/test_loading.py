@@ -6,7 +6,6 @@ import pytest
 
 from ordermill.crosscheck import crosscheck_sql
 from ordermill.plans import ledger, queries
-from ordermill.plans.deliveries import clean_deliveries
 from ordermill.plans.derived import DailyMetrics
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import fill_tables, working_copy
@@ -25,12 +24,6 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def one_delivery(data, batch_date, *tables):
-    feeds = {t: raw.where(raw.batch_date == batch_date) for t, raw in data.feeds(*tables).items()}
-    (delivery,) = clean_deliveries(feeds)
-    return delivery
-
-
 def test_the_ledger_of_whole_deliveries(spark, folder):
     shop = model.Shop.of(folder, strict=True)
     assert {loaded for _, _, loaded, _ in shop.log} == {True, False}
@@ -67,27 +60,42 @@ def test_every_row_is_accounted_for(spark, folder):
 @pytest.mark.parametrize("name", model.NAMES)
 def test_the_tables_after_loading_the_good_rows(spark, awkward, name):
     load = getattr(queries, f"load_{name}")
-    assert_same_rows(load(spark, awkward), model.Shop.of(awkward, strict=False).tables[name].values())
+    assert_same_rows(
+        load(spark, awkward), model.Shop.of(awkward, strict=False).tables[name].values()
+    )
 
 
-def test_the_run_from_files(spark, folder):
-    scans = dict(zip(model.NAMES, ("scan_customers_csv", "scan_orders_jsonl", "scan_order_items_csv")))
-    raw = {name: duckdb_result(folder, crosscheck_sql(scan)).to_pylist() for name, scan in scans.items()}
+def shop_from_files(folder: str, strict: bool) -> model.Shop:
+    def stated(name: str) -> list[dict]:
+        return duckdb_result(folder, crosscheck_sql(name)).to_pylist()
+
+    refused = {file["batch_date"] for file in stated("delivered_file_report") if file["problem"]}
+    assert refused
+    scans = ("scan_customers_csv", "scan_orders_jsonl", "scan_order_items_csv")
+    raw = {
+        name: [row for row in stated(scan) if row["batch_date"] not in refused]
+        for name, scan in zip(model.NAMES, scans)
+    }
     for order in raw["orders"]:
         order["total_amount"] = str(order["total_amount"])
-    data_lines = """SELECT batch_date, count(*) - count(DISTINCT header) AS n FROM (
-        SELECT *, file_name AS header FROM customers_csv UNION ALL
-        SELECT *, file_name FROM order_items_csv UNION ALL SELECT *, NULL FROM orders_jsonl)
-        WHERE trim(line_text, E' \\t') <> '' GROUP BY ALL"""
-    read = bag((row["batch_date"],) for rows in raw.values() for row in rows)
-    whole = {day for day, lines in bag(duckdb_result(folder, data_lines)) if read[(day,)] == lines}
-    readable = {name: [row for row in rows if row["batch_date"] in whole] for name, rows in raw.items()}
-    expected = model.daily_metrics(model.Shop({}, readable, strict=True).tables["orders"].values())
-
-    assert expected and len(whole) < len(read)
+    return model.Shop({}, raw, strict)
+
+
+def test_whole_deliveries_from_files(spark, folder):
+    expected = model.daily_metrics(shop_from_files(folder, strict=True).tables["orders"].values())
+    assert expected
     assert_same_rows(queries.etl_run_from_files(spark, folder), expected.values())
 
 
+def test_good_rows_from_files(spark, small):
+    days = model.daily_metrics(shop_from_files(small, strict=False).tables["orders"].values())
+    shown = {name: rest for name, *rest in queries.pipeline_end_to_end(spark, small).collect()}
+
+    assert shown["vw_daily_metrics"] == [len(days), sum(day[2] for day in days.values())]
+    assert shown["vw_top_customers"][0] == shown["vw_top_skus"][0] == 10
+    assert shown["vw_dq_duplicate_emails"] == shown["vw_dq_orphan_orders"] == [0, 0]
+
+
 def test_daily_metrics_follow_the_loads(spark, awkward):
     shop = model.Shop.of(awkward, strict=False)
     orders = shop.tables["orders"]
@@ -95,7 +103,9 @@ def test_daily_metrics_follow_the_loads(spark, awkward):
         orders[key]["order_ts"].astimezone(timezone.utc).date(): batch_date
         for key, batch_date in shop.inserted_on["orders"].items()
     }
-    expected = [(*row, changed.get(day)) for day, row in model.daily_metrics(orders.values()).items()]
+    expected = [
+        (*row, changed.get(day)) for day, row in model.daily_metrics(orders.values()).items()
+    ]
     assert_same_rows(queries.refresh_daily_metrics(spark, awkward), expected)
 
 
@@ -134,13 +144,14 @@ def test_repeating_a_delivery_changes_nothing(spark, awkward, policy, number):
     data = Dataset(spark, awkward)
     warehouse = working_copy(data)
     pipeline = policy(warehouse, after_write=DailyMetrics(warehouse).refresh)
-    delivery = one_delivery(data, DELIVERIES[number])
 
     def state():
-        return [bag(warehouse.table(name)) for name in (*model.NAMES, "quarantine", "daily_metrics")]
+        return [
+            bag(warehouse.table(name)) for name in (*model.NAMES, "quarantine", "daily_metrics")
+        ]
 
-    first, before = pipeline.run(delivery), state()
-    second = pipeline.run(delivery)
+    first, before = pipeline.run_delivery(data.feeds(), DELIVERIES[number]), state()
+    second = pipeline.run_delivery(data.feeds(), DELIVERIES[number])
 
     assert all(tally.rows_inserted for tally in first.tallies.values())
     assert second.loaded and not any(tally.rows_inserted for tally in second.tallies.values())
@@ -148,7 +159,7 @@ def test_repeating_a_delivery_changes_nothing(spark, awkward, policy, number):
 
 
 def test_a_refusal_says_why_and_still_reports_the_dropped_rows(spark, awkward, warehouse):
-    run = StrictPipeline(warehouse).run(one_delivery(Dataset(spark, awkward), DELIVERIES[0]))
+    run = StrictPipeline(warehouse).run_delivery(Dataset(spark, awkward).feeds(), DELIVERIES[0])
 
     assert "repeated_keys" in run.refusal
     assert ledger.latest_runs(warehouse).first().refusal == run.refusal
@@ -160,7 +171,9 @@ def test_creating_the_tables_again_keeps_their_rows_and_constraints(spark, awkwa
     rows = {(r.table_name, r.column_name): r for r in queries.init_tables(spark, awkward).collect()}
 
     assert list(rows) == [(table.name, column) for table in TABLES for column in table.columns]
-    assert [name for name, row in rows.items() if not row.required] == [("customers", "country_code")]
+    assert [name for name, row in rows.items() if not row.required] == [
+        ("customers", "country_code")
+    ]
     assert [name for name, row in rows.items() if row.in_key] == [
         (table.name, column) for table in TABLES for column in table.key
     ]

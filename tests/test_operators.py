@@ -69,7 +69,9 @@ def test_ranks_hold_across_signs_magnitudes_and_ties(frame, rng):
 
 
 def test_lower_medians(frame, rng):
-    groups = {n: sorted(rng.choice([1000, rng.randrange(2000)]) for _ in range(n)) for n in range(1, 30)}
+    groups = {
+        n: sorted(rng.choice([1000, rng.randrange(2000)]) for _ in range(n)) for n in range(1, 30)
+    }
     rows = frame([(n, v) for n, values in groups.items() for v in values], "k", "v")
 
     expected = [(n, values[(n - 1) // 2], n) for n, values in groups.items()]
@@ -77,7 +79,9 @@ def test_lower_medians(frame, rng):
 
 
 def test_order_holds_in_a_group_that_spans_many_slices(frame, rng):
-    rows = sorted((rng.choice([3, 3, rng.randrange(9)]), rng.choice([5, 5, n]), n) for n in range(400))
+    rows = sorted(
+        (rng.choice([3, 3, rng.randrange(9)]), rng.choice([5, 5, n]), n) for n in range(400)
+    )
     previous, positions, seen = [], [], defaultdict(list)
     for group, *order in rows:
         previous.append((group, *order, *(seen[group][-1] if seen[group] else (None, None))))
@@ -102,7 +106,9 @@ def test_components_of_a_chain_a_hub_a_ring_and_a_loop(frame):
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_close_pairs_in_crowded_and_sparse_blocks(frame, rng, max_edits):
     def text():
-        return "".join(rng.choices("abé\U0001f600", k=rng.randrange(9))) + rng.choice(["", "@x.test"])
+        return "".join(
+            rng.choices("abé\U0001f600", k=rng.randrange(9))
+        ) + rng.choice(["", "@x.test"])
 
     rows = [(n, rng.choice(["hot", "hot", "hot", f"b{n % 20}"]), text()) for n in range(400)]
     expected = [
@@ -117,18 +123,26 @@ def test_frequent_pairs_with_several_huge_baskets(frame, rng):
     baskets = [rng.sample(range(60), size) for size in [55, 50, 40, 30, 9] + [1, 2, 3, 4] * 20]
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    members = frame([(-n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item")
+    members = frame(
+        [(-n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item"
+    )
 
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= 3]
     assert_same_rows(frequent_pairs(members, 3, tile_items=8), expected)
 
 
 def test_frequent_sets_of_any_size(frame, rng):
-    baskets = [range(11)] + [range(5)] * 3 + [rng.sample(range(11), rng.randrange(1, 5)) for _ in range(60)]
+    baskets = [range(11)] + [range(5)] * 3 + [
+        rng.sample(range(11), rng.randrange(1, 5)) for _ in range(60)
+    ]
     counts = Counter(
-        subset for basket in baskets for k in range(2, 12) for subset in combinations(sorted(basket), k)
+        subset for basket in baskets for k in range(2, 12) for subset in combinations(
+            sorted(basket), k
+        )
+    )
+    members = frame(
+        [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item"
     )
-    members = frame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item")
 
     found = {tuple(items): n for items, n in frequent_sets(members, 4).collect()}
     assert found == {subset: n for subset, n in counts.items() if n >= 4}
@@ -154,6 +168,8 @@ def test_a_sample_is_repeatable_and_gives_each_copy_an_equal_chance(frame):
     assert drawn == bag(sample_per_key(rows.orderBy("v"), ["k"], 6, seed=1))
     assert drawn != bag(sample_per_key(rows, ["k"], 6, seed=2))
     places = {(group, number, size) for group, _, number, size in drawn}
-    assert places == {(g, n, 60) for g in range(400) for n in range(1, 7)} | {(-1, 1, 2), (-1, 2, 2)}
+    assert places == {
+        (g, n, 60) for g in range(400) for n in range(1, 7)
+    } | {(-1, 1, 2), (-1, 2, 2)}
     assert sum(v == "hot" for _, v, _, _ in drawn) == pytest.approx(1200, rel=0.07)
     assert max(Counter((g, v) for g, v, _, _ in drawn if v != "hot").values()) == 2

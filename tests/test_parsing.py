@@ -25,8 +25,8 @@ TIMES = """2024-03-01|2024/03/01|2024-03/01|2024-3-1|2024-02-29|2023-02-29|0000-
 2024-03-01T10:00:00+18:01|2024-03-01T10:00:00+02:60|2024-03-01T10:00:00-00:00|2024-03-01t10:00:00|\
 2024-03-01T10:00:00+0200|2024-03-01  10:00:00|  2024-03-01 |\t2024-03-01|2024-03-01\n|2024|now|\
 ２０２４-03-01|1969-12-31T23:59:59.999999Z""".split("|")
-NUMBERS = """0|-0|+0.0|.0|0.|.|-|1|+1| 7. |.5|-.5|1.005|-1.005|1.00499999999999999999999999999999999\
-999999999|0.004|0.005|125e-2|5E-3|4.9e-3|1e|e1|1e+2|0e50|1e-999999999|1e999999999|-1e-400|1e10|\
+NUMBERS = """0|-0|+0.0|.0|0.|.|-|1|+1| 7. |.5|-.5|1.005|-1.005|1.0049999999999999999999999999999999\
+9999999999|0.004|0.005|125e-2|5E-3|4.9e-3|1e|e1|1e+2|0e50|1e-999999999|1e999999999|-1e-400|1e10|\
 9999999999.99|9999999999.994|9999999999.995|999999999999e-2|2147483647|2147483648|-2147483648|\
 000000000000000000000000000000000000000000012|2.0|1,204.50|1_000|NaN|Infinity|0x10|1d|1f|\t1|1\n|\
 ٣|1 2""".split("|")
@@ -70,14 +70,22 @@ def test_edge_spellings(spark, configure, kind, ansi):
 
 
 @pytest.mark.parametrize("kind", READINGS)
-@settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=5,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
 @given(rng=st.randoms(use_true_random=True))
 def test_spellings_with_one_character_changed(spark, kind, rng):
     expression, expected, seeds = READINGS[kind]
     texts = []
     for seed in rng.choices(seeds, k=400):
         at = rng.randrange(len(seed) + 1)
-        texts.append(seed[:at] + rng.choice([*"0159+-./:eTZ @", ""]) + seed[at + rng.randrange(2) :])
+        texts.append(
+            seed[:at] + rng.choice([*"0159+-./:eTZ @", ""]) + seed[at + rng.randrange(2) :]
+        )
     assert read(spark, expression, texts) == {text: expected(text) for text in texts}
 
 
@@ -89,7 +97,11 @@ def test_the_day_of_an_instant_is_that_of_utc(spark):
 
 
 @pytest.mark.parametrize(
-    ("total", "count", "mean"), [("100.00", 20_001, "0.00"), ("0.01", 2, "0.01"), ("-0.01", 2, "-0.01")]
+    ("total", "count", "mean"), [
+        ("100.00", 20_001, "0.00"),
+        ("0.01", 2, "0.01"),
+        ("-0.01", 2, "-0.01"),
+    ]
 )
 def test_a_mean_is_rounded_once_and_away_from_zero(spark, total, count, mean):
     assert spark.sql(f"SELECT {mean_amount(total, f'{count}L')}").first()[0] == Decimal(mean)

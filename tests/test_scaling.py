@@ -6,6 +6,7 @@ import pytest
 
 from ordermill.analytics import queries as analytics
 from ordermill.cleaning import queries as cleaning
+from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import mark_matched, matched, unmatched
 from ordermill.operators.ranking import mark_first_per_key
 from ordermill.operators.sequences import with_previous
@@ -21,12 +22,16 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
-    return spark.range(0, 240_000, 1, 24).selectExpr("IF(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    return spark.range(0, 240_000, 1, 24).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v"
+    )
 
 
 def largest_share(rows) -> float:
-    sizes = rows.selectExpr("spark_partition_id() AS task", "hash(*) AS h").groupBy("task").agg({"h": "max", "*": "count"})
-    counts = [row["count(1)"] for row in sizes.collect()]
+    """The share of the rows in the largest partition. The hash keeps every column in the plan."""
+    placed = rows.selectExpr("spark_partition_id() AS task", "hash(*) AS content")
+    tasks = aggregate(placed, ["task"], "count(*) AS n", "max(content)")
+    counts = [task.n for task in tasks.collect()]
     return max(counts) / sum(counts)
 
 

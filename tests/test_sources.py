@@ -1,16 +1,20 @@
 """Reading real files. Their content, including the broken lines, is made up."""
 
+import csv
 import gzip
 import json
 from datetime import date
 
 import pytest
 
+from ordermill.crosscheck import crosscheck_sql
 from ordermill.schema import CUSTOMERS, ORDERS
 from ordermill.sources.csv_files import read_csv
+from ordermill.sources.dataset import Dataset
+from ordermill.sources.feed_files import ReadOptions, read_feed
 from ordermill.sources.jsonl_files import malformed_lines, parse_json_lines, read_jsonl
-from ordermill.sources.lines import number_lines, read_lines
-from tests.support.results import assert_same_rows
+from ordermill.sources.lines import number_lines, read_lines, restore_files
+from tests.support.results import assert_same_rows, duckdb_result
 
 DAY = date(2024, 5, 1)
 HEADER = "customer_id,email,full_name,signup_date,country_code,is_active"
@@ -107,6 +111,39 @@ def test_csv_text_stays_as_written(spark, tmp_path):
     assert_same_rows(rows, [(n, name, "DE") for n, name in enumerate(names.values())])
 
 
+def test_quoted_fields_may_span_lines_on_request(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+    names = ["Ann", "Ann\nBo", '"Ann",\n\n"Bo"\n', "\n"]
+    rows = [(n, "a\nb" if n % 3 else None, names[n % 4]) for n in range(100)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([CUSTOMERS.columns, *rows])
+
+    scan = customers(spark, tmp_path, multiline=True)
+
+    assert_same_rows(scan.records.select("customer_id", "email", "full_name"), rows)
+
+
+def test_further_time_formats_are_respelled_and_other_text_is_left(spark, tmp_path):
+    times = {
+        " 03.11.2024 01:30 ": "2024-11-03 01:30:00",
+        "Mar 1 2024 00:30 +0200": "2024-02-29 22:30:00",
+        "2024-03-01T10:00:00+02:00": "2024-03-01T10:00:00+02:00",
+        "30.02.2024 01:30": "30.02.2024 01:30",
+    }
+    (tmp_path / "a.jsonl").write_text("\n".join(json.dumps({"order_ts": text}) for text in times))
+    options = ReadOptions(time_formats=["dd.MM.yyyy HH:mm", "MMM d yyyy HH:mm Z"])
+
+    scan = read_feed(spark, tmp_path, ORDERS, DAY, options)
+
+    assert_same_rows(scan.records.select("order_ts"), [(text,) for text in times.values()])
+
+
+def test_a_file_restored_in_parts_reads_as_one(spark, awkward, tmp_path):
+    restore_files(Dataset(spark, awkward).lines(CUSTOMERS), str(tmp_path / "in"), lines_per_part=4)
+    expected = duckdb_result(awkward, crosscheck_sql("scan_customers_csv"))
+    assert_same_rows(read_csv(spark, tmp_path / "in", CUSTOMERS).records, expected)
+
+
 def test_null_words_are_optional(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,,N/A,,NA")
     row = customers(spark, tmp_path, null_words=["N/A"]).records.first()
@@ -119,6 +156,7 @@ def test_null_words_are_optional(spark, tmp_path):
         (HEADER.replace("email", "Email") + "\n1", "its header lacks email"),
         (f"1,2\n{HEADER}", "its header lacks customer_id"),
         (f"{HEADER}\n1\n2,,,,,,", "a line has more fields"),
+        (f'{HEADER}\n1,,"Ann\nBo"', "a quoted field does not end"),
         ("\n \n", "it has no header"),
     ],
 )

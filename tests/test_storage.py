@@ -40,7 +40,9 @@ def made_up_orders(spark, start, end):
 def test_scratch_tables_live_in_the_shared_folder_and_only_as_long_as_needed(spark):
     with scratch.materialized(spark.range(3)) as table:
         file = Path(table.inputFiles()[0].removeprefix("file://"))
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get(
+            "spark.checkpoint.dir", None
+        ) or spark.sparkContext.getCheckpointDir()
         assert file.is_relative_to(local(Folder(spark, shared)))
         assert table.count() == 3
     assert not file.parent.exists()
@@ -76,7 +78,9 @@ def test_a_failed_publication_leaves_the_old_content(spark, warehouse):
     table = Snapshot(warehouse, NUMBERS)
     table.publish(spark.range(3))
     with pytest.raises(Exception, match="outage"):
-        table.publish(spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up outage')) AS id"))
+        table.publish(
+            spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up outage')) AS id")
+        )
 
     restarted = Snapshot(warehouse.reopened(), NUMBERS)
     assert (restarted.version, restarted.read().count()) == (0, 3)
@@ -94,7 +98,9 @@ def test_a_snapshot_removes_only_the_old_versions_that_it_wrote_itself(spark, wa
     assert versions == [0, 3, 4]
 
 
-@pytest.mark.parametrize("job", [rejected_rows, replay_orphan_orders, upsert_orders, export_order_details])
+@pytest.mark.parametrize(
+    "job", [rejected_rows, replay_orphan_orders, upsert_orders, export_order_details]
+)
 def test_a_repeated_job_leaves_its_table_as_it_is(spark, awkward, warehouse, job):
     first = bag(job(spark, awkward, warehouse))
     assert first and bag(job(spark, awkward, warehouse.reopened())) == first

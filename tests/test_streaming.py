@@ -66,7 +66,9 @@ def outages(monkeypatch):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, awkward, warehouse, tmp_path, outages, name):
+def test_a_stop_after_any_write_loses_and_doubles_nothing(
+    spark, awkward, warehouse, tmp_path, outages, name
+):
     make_job, feeds = JOBS[name](Dataset(spark, awkward))
     inboxes = [Inbox(feed, tmp_path / str(n)) for n, feed in enumerate(feeds)]
     stops = 0
@@ -98,21 +100,31 @@ def test_matching_allows_one_feed_to_run_far_ahead(spark, awkward, warehouse, tm
     job = ItemMatchStream(warehouse)
     query = job.start(*(inbox.stream for inbox in inboxes), every="0 seconds")
     try:
-        for side, deliveries in ((ahead, DELIVERIES), (1 - ahead, DELIVERIES[:3]), (1 - ahead, DELIVERIES[3:])):
+        for side, deliveries in (
+            (ahead, DELIVERIES),
+            (1 - ahead, DELIVERIES[:3]),
+            (1 - ahead, DELIVERIES[3:]),
+        ):
             inboxes[side].receive(deliveries)
             query.processAllAvailable()
     finally:
         query.stop()
 
-    assert_same_rows(job.result(), duckdb_result(awkward, crosscheck_sql("stream_match_items_to_orders")))
+    assert_same_rows(
+        job.result(), duckdb_result(awkward, crosscheck_sql("stream_match_items_to_orders"))
+    )
     still_open = warehouse.table("live_item_matches_open").select("batch_date").distinct()
     assert_same_rows(still_open, [(day,) for day in DELIVERIES[-2:]])
 
 
 def test_bad_lines_are_quarantined_one_by_one(spark, awkward):
-    quarantine = replay(OrderLoadStream, [Dataset(spark, awkward).lines(ORDERS)], runs=3).quarantine()
+    quarantine = replay(
+        OrderLoadStream, [Dataset(spark, awkward).lines(ORDERS)], runs=3
+    ).quarantine()
 
-    malformed = quarantine.where("reject_reason = 'malformed_line'").select("file_name", "file_line")
+    malformed = quarantine.where("reject_reason = 'malformed_line'").select(
+        "file_name", "file_line"
+    )
     expected = duckdb_result(awkward, crosscheck_sql("malformed_order_lines"))
     assert_same_rows(malformed, expected.select(["file_name", "file_line"]))
     reasons = {row.reject_reason for row in quarantine.collect()}
