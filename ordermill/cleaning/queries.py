@@ -34,7 +34,7 @@ def rejected_rows(
     """Quarantine every row that cleaning drops, with the first test it fails, and list them."""
     warehouse = warehouse or Warehouse.temporary(spark)
     screened = screen_feeds(Dataset(spark, data_dir).feeds())
-    warehouse.replace_partitions(QUARANTINE, rejects(screened))
+    warehouse.append_missing(QUARANTINE, rejects(screened))
     return warehouse.read(QUARANTINE).selectExpr(
         "batch_date", "table_name", "row_key", "reject_reason", "detail"
     )

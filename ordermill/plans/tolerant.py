@@ -1,9 +1,9 @@
 """Loads the good rows of a delivery and quarantines the others."""
 
+from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ordermill.cleaning.screening import KEPT, describe, raw_json, rejection_detail
 from ordermill.concurrency import concurrently
@@ -13,7 +13,6 @@ from ordermill.plans.ledger import Run, Tally
 from ordermill.plans.pipeline import Pipeline
 from ordermill.quality.validation import has_fault, row_faults
 from ordermill.schema import Feeds, Table
-from ordermill.storage.layouts import QUARANTINE
 from ordermill.storage.scratch import materialize
 
 
@@ -30,43 +29,37 @@ class TolerantPipeline(Pipeline):
     """
 
     def _load(self, delivery: Delivery) -> Run:
-        held: Feeds = {}
-        inserted: dict[Table, int] = {}
-        set_aside = Observation()
-
-        def judge(table: Table) -> None:
-            held[table] = self._held_back(table, delivery.rows[table], held.get(table.parent))
-
-        def insert(table: Table) -> None:
-            rows = _keyed(table, delivery.rows[table]).join(
-                held[table], list(table.key), "left_anti"
+        spark, tables = self.warehouse.spark, list(delivery.rows)
+        held = {tables[0]: self._held_back(tables[0], delivery, None)}
+        inserted = {}
+        # Each table is judged while its parent is being written.
+        for parent, child in zip(tables, tables[1:]):
+            inserted[parent], held[child] = concurrently(
+                spark,
+                partial(self._insert_others, parent, delivery, held[parent]),
+                partial(self._held_back, child, delivery, held[parent]),
             )
-            inserted[table] = self._insert(table, rows, delivery)
-
-        # While a table is written the next is judged, or after the last, the quarantine written.
-        first, *others = delivery.rows
-        meanwhile = [partial(judge, table) for table in others]
-        meanwhile.append(partial(self._quarantine, delivery, held, set_aside))
-        judge(first)
-        for table, next_step in zip(delivery.rows, meanwhile):
-            concurrently(self.warehouse.spark, partial(insert, table), next_step)
-
-        tallies = {}
-        for table, counts in delivery.counts.items():
-            invalid = set_aside.get[f"{table.name}_invalid"]
-            conflicting = set_aside.get[f"{table.name}_conflicting"]
-            tallies[table] = Tally(
+        inserted[tables[-1]], outcomes, _ = concurrently(
+            spark,
+            partial(self._insert_others, tables[-1], delivery, held[tables[-1]]),
+            partial(_count_outcomes, held),
+            partial(self._set_aside, delivery, held),
+        )
+        tallies = {
+            table: Tally(
                 rows_read=counts.rows_read,
                 rows_rejected=counts.rows_read - counts.rows_kept,
-                rows_invalid=invalid,
-                rows_skipped=counts.rows_kept - invalid - conflicting - inserted[table],
-                rows_conflicting=conflicting,
+                rows_invalid=outcomes[table.name, "invalid"],
+                rows_skipped=outcomes[table.name, "skipped"],
+                rows_conflicting=outcomes[table.name, "conflicting"],
                 rows_inserted=inserted[table],
             )
+            for table, counts in delivery.counts.items()
+        }
         return Run(delivery.batch_date, tallies)
 
-    def _held_back(self, table: Table, screened: DataFrame, parents: DataFrame | None) -> DataFrame:
-        """The kept keys that must not be inserted, flagged `repeated`, `conflict` or `is_stored`.
+    def _held_back(self, table: Table, delivery: Delivery, parents: DataFrame | None) -> DataFrame:
+        """The kept keys that must not be inserted, with `outcome`, `copies` and `is_stored`.
 
         Only keys are shuffled to find them. A kept row's parent was kept too, so it is missing
         exactly if it is held back and not stored: these few stand in for all stored parents.
@@ -75,63 +68,61 @@ class TolerantPipeline(Pipeline):
         key, link = list(table.key), _conflict_columns(table)
         blockers = parents.where("is_stored IS NULL") if table.parent else stored
         keys = aggregate(
-            _keyed(table, screened),
+            delivery.rows[table].where(KEPT),
             key,
+            "count(*) AS copies",
             f"any({has_fault(table)}) AS faulty",
-            "count(*) > 1 AS repeated",
             *(f"any_value({column}) AS {column}" for column in link if column not in key),
         )
+        outcome = """CASE WHEN faulty OR copies > 1 THEN 'invalid' WHEN is_stored THEN 'skipped'
+            WHEN conflict THEN 'conflicting' END AS outcome"""
         return materialize(
             keys.join(stored.selectExpr(*key, "true AS is_stored"), key, "left")
             .join(blockers.selectExpr(*link, "true AS conflict"), link, "left")
-            .where("faulty OR repeated OR conflict OR is_stored")
-            .selectExpr(*key, "repeated", "conflict", "is_stored")
-        )
-
-    def _quarantine(self, delivery: Delivery, held: Feeds, counts: Observation) -> None:
-        """Replace the delivery's quarantine rows, and count them as `<table>_<outcome>`."""
-        rows = union_all(
-            _set_aside(table, delivery.rows[table], keys) for table, keys in held.items()
+            .selectExpr(*key, outcome, "copies", "is_stored")
+            .where("outcome IS NOT NULL")
         )
-        measures = (
-            F.expr(f"count_if(table_name = '{name}' AND outcome = '{outcome}') AS {name}_{outcome}")
-            for name in (table.name for table in held)
-            for outcome in ("invalid", "conflicting")
-        )
-        observed = rows.observe(counts, *measures)
-        self.warehouse.replace_partition(QUARANTINE, delivery.batch_date, observed)
 
+    def _insert_others(self, table: Table, delivery: Delivery, held: DataFrame) -> int:
+        rows = delivery.rows[table].where(f"{KEPT} AND {all_present(table.key)}")
+        return self._insert(table, rows.join(held, list(table.key), "left_anti"), delivery)
 
-def _keyed(table: Table, screened: DataFrame) -> DataFrame:
-    return screened.where(f"{KEPT} AND {all_present(table.key)}")
+    def _set_aside(self, delivery: Delivery, held: Feeds) -> None:
+        rows = (_bad_rows(table, delivery.rows[table], keys) for table, keys in held.items())
+        self._quarantine(union_all(rows), delivery)
 
 
 def _conflict_columns(table: Table) -> list[str]:
     return list(table.parent.key) if table.parent else [table.unique]
 
 
-def _set_aside(table: Table, screened: DataFrame, held: DataFrame) -> DataFrame:
+def _count_outcomes(held: Feeds) -> Counter[tuple[str, str]]:
+    """The rows held back, by table name and outcome."""
+    keys = union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "outcome", "copies")
+        for table, rows in held.items()
+    )
+    totals = aggregate(keys, ["table_name", "outcome"], "sum(copies)").collect()
+    return Counter({(name, outcome): rows for name, outcome, rows in totals})
+
+
+def _bad_rows(table: Table, screened: DataFrame, held: DataFrame) -> DataFrame:
     """One delivery's rejected, invalid and conflicting rows, shaped for the quarantine."""
     conflict = "missing_parents" if table.parent else "taken_emails"
     causes = [
-        (test, kind, [column])
-        for kind, tests in row_faults(table).items()
-        for column, test in tests.items()
+        *((fault.test, fault.kind, [fault.column]) for fault in row_faults(table)),
+        ("copies > 1", "repeated_keys", table.key),
+        ("outcome = 'conflicting'", conflict, _conflict_columns(table)),
     ]
-    causes.append(("repeated", "repeated_keys", table.key))
-    causes.append(("conflict", conflict, _conflict_columns(table)))
     kinds = " ".join(f"WHEN {test} THEN '{kind}'" for test, kind, _ in causes)
-    details = " ".join(
-        f"WHEN {test} THEN {raw_json(table, columns)}" for test, _, columns in causes
-    )
-    clashes = held.where("repeated OR conflict AND is_stored IS NULL")
-    rows = screened.join(clashes, list(table.key), "left").selectExpr(
+    details = " ".join(f"WHEN {test} THEN {raw_json(table, shown)}" for test, _, shown in causes)
+    rows = screened.join(held.where("outcome <> 'skipped'"), list(table.key), "left").selectExpr(
         "*", f"coalesce(reject_reason, CASE {kinds} END) AS reason"
     )
     return describe(
         table,
         rows.where("reason IS NOT NULL"),
-        outcome=f"IF({KEPT}, IF(reason = '{conflict}', 'conflicting', 'invalid'), 'rejected')",
+        outcome=f"IF({KEPT}, coalesce(outcome, 'invalid'), 'rejected')",
         reason="reason",
         detail=f"coalesce({rejection_detail(table)}, CASE {details} END)",
     )

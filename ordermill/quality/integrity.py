@@ -23,9 +23,7 @@ def audit_tables(tables: Feeds) -> DataFrame:
 def _violations(table: Table, tables: Feeds) -> Iterator[DataFrame]:
     rows = tables[table]
     faults = ", ".join(
-        f"('{kind}', '{column}', count_if({test}))"
-        for kind, tests in row_faults(table).items()
-        for column, test in tests.items()
+        f"('{kind}', '{column}', count_if({test}))" for kind, column, test in row_faults(table)
     )
     yield rows.selectExpr(f"inline(array({faults}))")
     yield _repeats(rows, table.key, "repeated_keys")

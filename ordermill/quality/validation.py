@@ -1,5 +1,7 @@
 """Whether cleaned rows may be loaded: the constraints that cleaning does not already ensure."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from ordermill.functions.text import code_length, fixed_width, text_array
@@ -10,20 +12,29 @@ from ordermill.schema import CUSTOMERS, TABLES, Feeds, Table
 VIOLATIONS = ("bad_values", "repeated_keys", "too_wide", "broken_rules", "taken_emails")
 
 
-def row_faults(table: Table) -> dict[str, dict[str, str]]:
-    """The faults that a cleaned row shows by itself: by kind and column, SQL for having it."""
-    return {
-        "bad_values": {f.name: f"{f.name} IS NULL" for f in table.fields if f.required},
-        "too_wide": {f.name: f"{code_length(f.name)} > {f.width}" for f in table.fields if f.width},
-        "broken_rules": {rule.column: f"NOT ({rule.condition})" for rule in table.rules},
-    }
+class Fault(NamedTuple):
+    """A kind of violation in one column, and SQL for a row having it."""
+
+    kind: str
+    column: str
+    test: str
+
+
+def row_faults(table: Table) -> list[Fault]:
+    """The faults that a cleaned row can show by itself."""
+    required = [field.name for field in table.fields if field.required]
+    widths = {field.name: field.width for field in table.fields if field.width}
+    return [
+        *(Fault("bad_values", column, f"{column} IS NULL") for column in required),
+        *(Fault("too_wide", code, f"{code_length(code)} > {n}") for code, n in widths.items()),
+        *(Fault("broken_rules", rule.column, f"NOT ({rule.condition})") for rule in table.rules),
+    ]
 
 
-def has_fault(table: Table, *kinds: str) -> str:
-    """SQL for a cleaned row having a fault of one of the given kinds, or of any. Never null."""
-    faults = row_faults(table)
-    tests = [test for kind in kinds or faults for test in faults[kind].values()]
-    return f"coalesce({' OR '.join(tests) or 'false'}, false)"
+def has_fault(table: Table, kind: str | None = None) -> str:
+    """SQL for a cleaned row having a fault of the given kind, or of any. Never null."""
+    tests = [fault.test for fault in row_faults(table) if kind in (None, fault.kind)]
+    return f"coalesce({' OR '.join(tests)}, false)"
 
 
 def stored_columns(table: Table) -> list[str]:
@@ -89,7 +100,7 @@ def _read_tallies(feeds: Feeds) -> list[DataFrame]:
 
 
 def _fault_tally(table: Table, cleaned: DataFrame) -> DataFrame:
-    kinds = [kind for kind, tests in row_faults(table).items() if tests]
+    kinds = sorted({fault.kind for fault in row_faults(table)})
     keys = aggregate(
         cleaned,
         [*table.key, "batch_date"],

@@ -52,15 +52,18 @@ class Snapshot:
             self._written.pop(0).discard()
 
     def _point_at(self, folder: Folder, version: int) -> None:
-        spark, layout = self._warehouse.spark, self._layout
-        name, location = self._warehouse.qualified(layout.name), f"LOCATION {quoted(folder.path)}"
-        create = f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) USING parquet {location}"
+        warehouse, layout = self._warehouse, self._layout
+        location = f"LOCATION {quoted(folder.path)}"
+        definition = f"({layout.columns}) USING parquet {location}"
         if layout.partition_by:
-            # Partitions have locations of their own. Dropping an external table keeps its files.
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.sql(f"{create} PARTITIONED BY ({layout.partition_by})")
-            spark.catalog.recoverPartitions(name)
+            # Partitions have locations of their own, so each version is a table behind a view.
+            name = warehouse.qualified(f"{layout.name}_v{version}")
+            definition += f" PARTITIONED BY ({layout.partition_by})"
+            warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+            warehouse.spark.catalog.recoverPartitions(name)
+            warehouse.create_view(layout.name, f"TABLE {name}")
         else:
-            spark.sql(create)
-            spark.sql(f"ALTER TABLE {name} SET {location}")
+            name = warehouse.qualified(layout.name)
+            warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+            warehouse.spark.sql(f"ALTER TABLE {name} SET {location}")
         self.version = version

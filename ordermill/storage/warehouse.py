@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -38,7 +39,7 @@ class Layout:
 
 
 class Warehouse:
-    """The target of the jobs. It expects one writer at a time.
+    """The target of the jobs. Its tables only ever grow, and it expects one writer at a time.
 
     All state is in the folder: opening it from a new session, with or without a metastore, finds
     the same tables. With `buckets`, tables are bucketed by their key, so that a load finds its new
@@ -59,7 +60,10 @@ class Warehouse:
     def temporary(cls, spark: SparkSession, buckets: int = 1) -> Warehouse:
         """A new, empty warehouse that lasts until the application ends."""
         location = scratch_folder(spark, "warehouse").path
-        return cls(spark, location, f"shop_{uuid.uuid4().hex}", buckets)
+        warehouse = cls(spark, location, f"temporary_{uuid.uuid4().hex}", buckets)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._leave_catalog)
+        return warehouse
 
     def reopened(self) -> Warehouse:
         """The same warehouse, knowing only what is on storage."""
@@ -82,7 +86,6 @@ class Warehouse:
         clauses = ["USING parquet", f"LOCATION {quoted(folder.make().path)}"]
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY ({layout.partition_by})")
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
         if self._is_bucketed(layout):
             key = ", ".join(layout.bucket_by)
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
@@ -106,33 +109,24 @@ class Warehouse:
 
     def append(self, layout: Layout, rows: DataFrame) -> int:
         """Add rows, binding their columns by name, and return how many there were."""
-        written = Observation()
-        counted = self._arranged(layout, rows).observe(written, F.expr("count(*) AS rows"))
-        counted.write.insertInto(self.qualified(layout.name))
-        return written.get["rows"]
-
-    def replace_partitions(self, layout: Layout, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions they fall in, so a repeat doubles nothing."""
-        name = self.qualified(layout.name)
-        self._arranged(layout, rows).write.insertInto(name, overwrite=True)
+        name, written = self.qualified(layout.name), Observation()
+        rows = rows.selectExpr(*self.read(layout).columns)
+        if self._is_bucketed(layout):
+            rows = rows.repartition(self.buckets, *layout.bucket_by)
+        rows.observe(written, F.expr("count(*) AS rows")).write.insertInto(name)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(name)
+        return written.get["rows"]
 
-    def replace_partition(self, layout: Layout, value: object, rows: DataFrame) -> None:
-        """Make `rows` the content of one partition, even if there are none."""
-        name = self.qualified(layout.name)
-        partition = f"{layout.partition_by} = {quoted(str(value))}"
-        self.spark.sql(
-            f"INSERT OVERWRITE {name} PARTITION ({partition}) TABLE {{rows}}",
-            rows=self._arranged(layout, rows).drop(layout.partition_by),
-        )
-
-    def _arranged(self, layout: Layout, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order, spread so that each bucket gains one file."""
-        rows = rows.selectExpr(*self.read(layout).columns)
-        if self._is_bucketed(layout):
-            return rows.repartition(self.buckets, *layout.bucket_by)
-        return rows
+    def append_missing(self, layout: Layout, rows: DataFrame, among: str = "true") -> None:
+        """Add the rows that the table lacks, counting copies, so that a repeat doubles nothing.
+
+        `among` is a condition that all the rows meet. If no stored row does, none is compared.
+        """
+        present = self.read(layout).where(among)
+        if not present.isEmpty():
+            rows = rows.selectExpr(*present.columns).exceptAll(present)
+        self.append(layout, rows)
 
     def _is_bucketed(self, layout: Layout) -> bool:
         return bool(layout.bucket_by) and self.buckets > 1
@@ -145,6 +139,11 @@ class Warehouse:
         if Folder(self.spark, details["Location"]).path != self.folder.path:
             raise ValueError(f"Database {self.database} belongs to {details['Location']}.")
 
+    def _leave_catalog(self) -> None:
+        """Keep a lasting metastore free of temporary databases, if the session is still up."""
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+
     def _settle_buckets(self, wanted: int) -> int:
         markers = self.folder.find(f"{_BUCKETS_MARKER}*")
         if markers:

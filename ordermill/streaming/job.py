@@ -55,13 +55,21 @@ def first_seen_layout(name: str, columns: str, key: Sequence[str]) -> Layout:
 
 
 def admit_new(warehouse: Warehouse, layout: Layout, rows: DataFrame, batch_no: int) -> DataFrame:
-    """Store and return those of a batch's rows, one per key, whose key no earlier batch had."""
-    earlier = warehouse.read(layout).where(f"batch_no < {batch_no}")
-    new = rows.join(earlier, list(layout.bucket_by), "left_anti")
-    warehouse.replace_partitions(layout, new.selectExpr("*", f"{batch_no}L AS batch_no"))
+    """Store and return those of a batch's rows, one per key, whose key no earlier batch had.
+
+    A repeated batch finds its own rows stored, adds any that are missing, and returns them all.
+    """
+    new = rows.join(warehouse.read(layout), list(layout.bucket_by), "left_anti")
+    warehouse.append(layout, new.selectExpr("*", f"{batch_no}L AS batch_no"))
     return warehouse.read(layout).where(f"batch_no = {batch_no}")
 
 
+def append_once(warehouse: Warehouse, layout: Layout, rows: DataFrame, batch_no: int) -> None:
+    """Add a batch's rows to a table with a column `batch_no`, however often the batch is run."""
+    numbered = rows.selectExpr("*", f"{batch_no}L AS batch_no")
+    warehouse.append_missing(layout, numbered, f"batch_no = {batch_no}")
+
+
 def add_up(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The totals after adding rows that have the key and the columns to be summed."""
     sums = (f"sum({column}) AS {column}" for column in additions.columns if column not in key)

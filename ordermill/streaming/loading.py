@@ -12,7 +12,7 @@ from ordermill.sources.dataset import LINE_SCHEMA
 from ordermill.sources.jsonl_files import parse_json_lines
 from ordermill.storage.snapshots import Snapshot
 from ordermill.storage.warehouse import Layout, Warehouse
-from ordermill.streaming.job import StreamJob, admit_new, first_seen_layout
+from ordermill.streaming.job import StreamJob, admit_new, append_once, first_seen_layout
 
 
 class OrderLoadStream(StreamJob):
@@ -32,9 +32,7 @@ class OrderLoadStream(StreamJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         origin = ["file_name", "file_line", "line_text"]
         faults = " ".join(
-            f"WHEN {test} THEN '{kind}: {column}'"
-            for kind, tests in row_faults(ORDERS).items()
-            for column, test in tests.items()
+            f"WHEN {test} THEN '{kind}: {column}'" for kind, column, test in row_faults(ORDERS)
         )
         return (
             parse_json_lines(lines, ORDERS)
@@ -51,9 +49,7 @@ class OrderLoadStream(StreamJob):
         batch.persist()
         try:
             unusable = batch.where("reject_reason IS NOT NULL")
-            self.warehouse.replace_partitions(
-                self._QUARANTINE, unusable.selectExpr("*", f"{batch_no}L AS batch_no")
-            )
+            append_once(self.warehouse, self._QUARANTINE, unusable, batch_no)
             usable = batch.where("reject_reason IS NULL")
             firsts = first_per_key(usable, ORDERS.key, "batch_date, file_name, file_line")
             admit_new(self.warehouse, self._ORDERS, firsts, batch_no)

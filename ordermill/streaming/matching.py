@@ -8,7 +8,7 @@ from ordermill.schema import ORDER_ITEMS, STATUS_ALLOWED
 from ordermill.storage.scratch import materialized
 from ordermill.storage.snapshots import Snapshot
 from ordermill.storage.warehouse import Layout, Warehouse
-from ordermill.streaming.job import StreamJob
+from ordermill.streaming.job import StreamJob, append_once
 
 # Both feeds travel as one stream of these columns, an order being a row without a line number.
 _EVENT = "order_id bigint, line_no int, batch_date date"
@@ -48,9 +48,7 @@ class ItemMatchStream(StreamJob):
         events = self._open.read().union(batch)
         with materialized(self._judged(events)) as judged:
             settled = judged.where(f"closed AND NOT {_IS_ORDER}")
-            self.warehouse.replace_partitions(
-                self._SETTLED, settled.selectExpr("*", f"{batch_no}L AS batch_no")
-            )
+            append_once(self.warehouse, self._SETTLED, settled, batch_no)
             self._open.publish(judged.where("NOT closed"), batch_no)
 
     def _judged(self, events: DataFrame) -> DataFrame:

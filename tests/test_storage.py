@@ -1,6 +1,5 @@
 """Scratch folders, warehouses, snapshots, exports and databases."""
 
-from datetime import date
 from itertools import islice
 from pathlib import Path
 
@@ -65,13 +64,13 @@ def test_only_large_tables_are_bucketed(spark):
     assert [buckets_for(spark, size) for size in (2**20, 2**40, 2**50)] == [1, 2048, 100_000]
 
 
-def test_replacing_a_partition_with_nothing_empties_it(spark, warehouse):
-    layout = Layout("days", "id bigint, day date", partition_by="day")
-    rows = spark.range(4).selectExpr("id", "DATE '2024-01-01' + int(id % 2) AS day")
-    warehouse.replace_partitions(layout, rows)
-    warehouse.replace_partition(layout, date(2024, 1, 1), rows.limit(0))
+def test_completing_a_partial_write_adds_just_the_missing_copies(spark, warehouse):
+    rows = spark.range(5).selectExpr("id % 2 AS id")
+    warehouse.append_missing(NUMBERS, rows.limit(2))
+    for _ in range(2):
+        warehouse.append_missing(NUMBERS, rows)
 
-    assert_same_rows(warehouse.read(layout).select("id"), [(1,), (3,)])
+    assert_same_rows(warehouse.read(NUMBERS), rows)
 
 
 def test_a_failed_publication_leaves_the_old_content(spark, warehouse):

@@ -54,13 +54,14 @@ def outages(monkeypatch):
         method = getattr(owner, name)
 
         def failing(*args, **kwargs):
-            method(*args, **kwargs)
+            result = method(*args, **kwargs)
             if pending[:1] == [name]:
                 raise OSError(f"a made-up outage after {pending.pop(0)}")
+            return result
 
         monkeypatch.setattr(owner, name, failing)
 
-    fail_after(Warehouse, "replace_partitions")
+    fail_after(Warehouse, "append")
     fail_after(Snapshot, "publish")
     return pending
 
@@ -74,7 +75,7 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(
     stops = 0
     for deliveries, outage in (
         (DELIVERIES[:2], None),
-        (DELIVERIES[2:5], "replace_partitions"),
+        (DELIVERIES[2:5], "append"),
         (DELIVERIES[5:], "publish"),
         ([], None),
     ):
