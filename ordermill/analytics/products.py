@@ -17,7 +17,7 @@ from ordermill.storage.scratch import materialize
 def revenue_ranking(items: DataFrame) -> DataFrame:
     """Every SKU and category, ranked by revenue and units, with the cumulative revenue share."""
     sales = materialize(views.run(views.SKU_SALES, order_items=items))
-    measures = {"n": "count(*)", "revenue": "CAST(sum(total_revenue) AS decimal(28,2))"}
+    measures = {"n": "count(*)", "revenue": "sum(total_revenue)"}
     by_revenue = running_totals(sales, "total_revenue", measures, descending=True).selectExpr(
         "total_revenue",
         "n_before + 1 AS revenue_rank",

@@ -41,11 +41,8 @@ def repeat_scores(orders: DataFrame, horizon_days: int = HOLD_OUT_DAYS) -> DataF
         *(f"{value} AS {name}" for name, value in _HABITS.items()),
     )
     known = materialize(habits.where("prior_orders > 0"))
-    scored = predict_probability(
-        known.where("moment < 0"), known.where("moment = 0"), list(
-            _HABITS
-        ), "ordered_again", "repeat_score"
-    )
+    earlier, now = known.where("moment < 0"), known.where("moment = 0")
+    scored = predict_probability(earlier, now, list(_HABITS), "ordered_again", "repeat_score")
     return scored.selectExpr("customer_id", "prior_orders", "ordered_again", "repeat_score")
 
 

@@ -16,7 +16,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
     Three things keep huge baskets cheap. Items too rare to be in a result are dropped first. The
     largest baskets, fewer than `min_baskets`, are never expanded: a result must also occur in
     some other basket, so each item just carries a bit for each of them. The remaining baskets
-    are cut into tiles, and no task holds more than two tiles of a basket at a time.
+    are cut into tiles, and no group holds more than two tiles of a basket.
     """
     sizes = aggregate(members, ["basket"], f"int(ceil(count(*) / {tile_items})) AS tiles")
     large = materialize(sizes.where("tiles > 1"))

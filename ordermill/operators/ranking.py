@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ordermill.operators.frames import aggregate
+from ordermill.operators.frames import aggregate, all_present
 from ordermill.operators.joins import lookup
 
 # A band spans under 1% of its values' magnitude, and all decimals fit in 23,000 bands.
@@ -65,8 +65,8 @@ def running_totals(
 ) -> DataFrame:
     """Accumulate additive aggregates along a numeric column, per group.
 
-    Returns one row per group and different `value`. For each measure `m` it has `m` (at this
-    value), `m_before` (at all earlier values) and `m_overall`.
+    Returns one row per group and different `value`, nulls aside. For each measure `m` it has `m`
+    (at this value), `m_before` (at all earlier values) and `m_overall`.
 
     Ties are collapsed first. The values are then cut into narrow logarithmic bands that are
     accumulated side by side, and only the bands' subtotals pass through one window.
@@ -74,17 +74,19 @@ def running_totals(
     direction = "DESC" if descending else "ASC"
     band = f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_LOG_UNIT}) AS _band"
     in_band = [*by, "_band"]
-    totals = [f"{expression} AS {name}" for name, expression in measures.items()]
+    totals = (f"{expression} AS {name}" for name, expression in measures.items())
+    known = rows.where(all_present([*by, value]))
+    levels = aggregate(known, [*by, value], *totals).selectExpr("*", band)
 
     across = _over(by, f"_band {direction}")
-    bands = aggregate(rows, [*by, band], *totals).selectExpr(
+    subtotals = (f"sum({name}) AS {name}" for name in measures)
+    bands = aggregate(levels, in_band, *subtotals).selectExpr(
         *in_band,
         *(f"sum({name}) {across} - {name} AS {name}_offset" for name in measures),
         *(f"sum({name}) {_over(by)} AS {name}_overall" for name in measures),
     )
     within = _over(in_band, f"{value} {direction}")
-    levels = aggregate(rows, [*by, value], *totals).selectExpr("*", band)
-    return levels.join(bands, in_band).selectExpr(
+    return levels.join(bands, in_band, "left").selectExpr(
         *by,
         value,
         *measures,

@@ -60,8 +60,8 @@ def customer_versions(cleaned: DataFrame) -> DataFrame:
 def order_details(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order line with its order and customer, sorted for writing into monthly folders.
 
-    Rows are grouped by day and a day too large for one task is split, so every file covers a
-    narrow span of time. Unlike a global sort, this needs no sampling pass over the joins.
+    Rows are grouped by day and a day too large for one task is split, so the files of a large
+    export each cover few days. Unlike a global sort, this needs no sampling pass over the joins.
     """
     buyers = customers.selectExpr("customer_id", "email", "country_code")
     return (

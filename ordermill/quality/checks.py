@@ -5,63 +5,69 @@ from pyspark.sql import DataFrame
 from ordermill.functions.parsing import is_missing, typed_value
 from ordermill.functions.text import code_length, fixed_width
 from ordermill.operators.frames import aggregate, all_present
+from ordermill.quality.validation import Fault
 from ordermill.schema import Field, Table
 
 
-def _violations(
-    table: Table, raw: DataFrame, tests: list[tuple[str, str, str]], label: str
-) -> DataFrame:
-    """One row per raw row and failed test. A test is its name, SQL for failing, and a column.
-
-    The tests see the typed values under their plain names and the text as `raw_<column>`.
-    """
+def _violations(table: Table, raw: DataFrame, faults: list[Fault]) -> DataFrame:
+    """One row per raw row and fault, with the fault's `kind`, `column_name` and `raw_value`."""
     findings = ", ".join(
-        f"IF({fails}, struct('{name}' AS {label}, string(raw_{column}) AS raw_value), NULL)"
-        for name, fails, column in tests
+        f"IF({test}, ('{kind}' AS kind, '{column}' AS column, string({column}) AS text), NULL)"
+        for kind, column, test in faults
     )
-    both = raw.selectExpr(
-        "batch_date",
-        *(f"{typed_value(field)} AS {field.name}" for field in table.fields),
-        *(f"{field.name} AS raw_{field.name}" for field in table.fields),
-        *(f"{is_missing(field)} AS missing_{field.name}" for field in table.fields),
+    return (
+        raw.where(" OR ".join(f"({fault.test})" for fault in faults))
+        .selectExpr(
+            "batch_date",
+            f"'{table.name}' AS table_name",
+            f"{table.row_key} AS row_key",
+            f"inline(array({findings})) AS (kind, column_name, raw_value)",
+        )
+        .where("kind IS NOT NULL")
     )
-    return both.where(" OR ".join(f"({fails})" for _, fails, _ in tests)).selectExpr(
-        "batch_date",
-        f"'{table.name}' AS table_name",
-        f"{table.row_key} AS row_key",
-        f"inline(array({findings}))",
-    ).where(f"{label} IS NOT NULL")
 
 
 def missing_values(table: Table, raw: DataFrame) -> DataFrame:
     """The required values that the feed lacks. A column with a default cannot be missing."""
-    required = [field.name for field in table.fields if field.required and not field.default]
-    tests = [(column, f"missing_{column}", column) for column in required]
-    return _violations(table, raw, tests, "column_name").drop("raw_value")
+    faults = [
+        Fault("missing", field.name, is_missing(field))
+        for field in table.fields
+        if field.required and not field.default
+    ]
+    return _violations(table, raw, faults).drop("kind", "raw_value")
 
 
 def unreadable_values(table: Table, raw: DataFrame) -> DataFrame:
     """The values that are present but do not fit their column's type."""
-    parsed = [field.name for field in table.fields if field.parsed]
-    tests = [(column, f"NOT missing_{column} AND {column} IS NULL", column) for column in parsed]
-    return _violations(table, raw, tests, "column_name")
+    faults = [
+        Fault("unreadable", field.name, f"{typed_value(field)} IS NULL AND NOT {is_missing(field)}")
+        for field in table.fields
+        if field.parsed
+    ]
+    return _violations(table, raw, faults).drop("kind")
 
 
 def broken_rules(table: Table, raw: DataFrame) -> DataFrame:
     """The violations of the table's row rules. Missing and unreadable values pass."""
-    tests = [(rule.name, f"NOT ({rule.condition})", rule.column) for rule in table.rules]
-    return _violations(table, raw, tests, "rule_name")
+    faults = [
+        Fault(rule.name, rule.column, f"NOT ({rule.holds(typed_value(table.field(rule.column)))})")
+        for rule in table.rules
+    ]
+    return (
+        _violations(table, raw, faults)
+        .withColumnRenamed("kind", "rule_name")
+        .drop("column_name")
+    )
 
 
 def repeated_keys(table: Table, raw: DataFrame) -> DataFrame:
     """The keys that one delivery holds more than once, and how many different rows have them."""
     keyed = raw.where(all_present(table.key))
-    versions = aggregate(keyed, ["batch_date", *table.columns], "count(*) AS copies")
     keys = aggregate(
-        versions, [
-            "batch_date",
-            *table.key,
-        ], "sum(copies) AS row_count", "count(*) AS distinct_rows"
+        aggregate(keyed, [*table.columns, "batch_date"], "count(*) AS copies"),
+        [*table.key, "batch_date"],
+        "sum(copies) AS row_count",
+        "count(*) AS distinct_rows",
     )
     return keys.where("row_count > 1").selectExpr(
         "batch_date",

@@ -27,7 +27,7 @@ def row_faults(table: Table) -> list[Fault]:
     return [
         *(Fault("bad_values", column, f"{column} IS NULL") for column in required),
         *(Fault("too_wide", code, f"{code_length(code)} > {n}") for code, n in widths.items()),
-        *(Fault("broken_rules", rule.column, f"NOT ({rule.condition})") for rule in table.rules),
+        *(Fault("broken_rules", rule.column, f"NOT ({rule.holds()})") for rule in table.rules),
     ]
 
 

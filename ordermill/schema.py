@@ -13,7 +13,6 @@ MONEY = "decimal(12,2)"
 
 # The states an order may be in.
 ORDER_STATUSES = ("placed", "shipped", "cancelled", "refunded")
-STATUS_ALLOWED = f"status IN {ORDER_STATUSES}"
 
 
 @dataclass(frozen=True)
@@ -39,11 +38,19 @@ class Field:
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL condition on one typed column. As with a CHECK constraint, null passes."""
+    """A SQL condition, with `{value}` for a column's typed value. As with CHECK, null passes."""
 
     name: str
     column: str
-    condition: str
+    template: str
+
+    def holds(self, value: str | None = None) -> str:
+        """The condition on the given SQL expression, or on the column itself."""
+        return self.template.format(value=value or self.column)
+
+
+_STATUS_RULE = Rule("status_allowed", "status", f"{{value}} IN {ORDER_STATUSES}")
+STATUS_ALLOWED = _STATUS_RULE.holds()
 
 
 @dataclass(frozen=True)
@@ -92,7 +99,7 @@ CUSTOMERS = Table(
         Field("is_active", "boolean", default="true"),
     ),
     key=("customer_id",),
-    rules=(Rule("email_lowercase", "email", "email = lower(email)"),),
+    rules=(Rule("email_lowercase", "email", "{value} = lower({value})"),),
     unique="email",
 )
 
@@ -107,7 +114,7 @@ ORDERS = Table(
         Field("currency", "string", width=3),
     ),
     key=("order_id",),
-    rules=(Rule("status_allowed", "status", STATUS_ALLOWED),),
+    rules=(_STATUS_RULE,),
     parent=CUSTOMERS,
 )
 
@@ -123,8 +130,8 @@ ORDER_ITEMS = Table(
     ),
     key=("order_id", "line_no"),
     rules=(
-        Rule("quantity_positive", "quantity", "quantity > 0"),
-        Rule("price_positive", "unit_price", "unit_price > 0"),
+        Rule("quantity_positive", "quantity", "{value} > 0"),
+        Rule("price_positive", "unit_price", "{value} > 0"),
     ),
     parent=ORDERS,
 )

@@ -10,7 +10,7 @@ def _curated(table: Table) -> Layout:
     constraints = {
         "constraint.primary_key": ",".join(table.key),
         "constraint.required": ",".join(field.name for field in table.fields if field.required),
-        **{f"constraint.check.{rule.name}": rule.condition for rule in table.rules},
+        **{f"constraint.check.{rule.name}": rule.holds() for rule in table.rules},
         **{f"constraint.width.{f.name}": str(f.width) for f in table.fields if f.width},
     }
     if table.unique:

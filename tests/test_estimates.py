@@ -36,9 +36,8 @@ def test_distinct_buyers(spark, folder):
 def test_order_value_quantiles(spark, folder):
     amounts = defaultdict(list)
     for order in sorted(read_rows(folder, "stored_orders"), key=lambda row: row["total_amount"]):
-        amounts[
-            order["order_ts"].date().replace(day=1), order["currency"]
-        ].append(order["total_amount"])
+        month = order["order_ts"].date().replace(day=1)
+        amounts[month, order["currency"]].append(order["total_amount"])
 
     rows = queries.approx_order_value_quantiles(spark, folder).collect()
 
@@ -108,9 +107,8 @@ def test_frequent_sku_sets(spark, request, dataset):
             shared = orders & holders[sku]
             if [sku] > skus[-1:] and len(shared) >= max(5, len(everyone) / 1000):
                 if skus:
-                    yield ", ".join([*skus, sku]), len(skus) + 1, len(shared), len(shared) / len(
-                        everyone
-                    )
+                    support = len(shared) / len(everyone)
+                    yield ", ".join([*skus, sku]), len(skus) + 1, len(shared), support
                 yield from extensions([*skus, sku], shared)
 
     assert_same_rows(queries.frequent_sku_sets(spark, folder), extensions([], everyone))

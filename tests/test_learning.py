@@ -24,9 +24,8 @@ def frame(result) -> pd.DataFrame:
 
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
-    return (
-        scores.rank()[labels].sum() - positives * (positives + 1) / 2
-    ) / positives / (~labels).sum()
+    wins = scores.rank()[labels].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (~labels).sum())
 
 
 def last_day(folder: str):

@@ -106,9 +106,8 @@ def test_components_of_a_chain_a_hub_a_ring_and_a_loop(frame):
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_close_pairs_in_crowded_and_sparse_blocks(frame, rng, max_edits):
     def text():
-        return "".join(
-            rng.choices("abé\U0001f600", k=rng.randrange(9))
-        ) + rng.choice(["", "@x.test"])
+        letters = rng.choices("abé\U0001f600", k=rng.randrange(9))
+        return "".join(letters) + rng.choice(["", "@x.test"])
 
     rows = [(n, rng.choice(["hot", "hot", "hot", f"b{n % 20}"]), text()) for n in range(400)]
     expected = [
@@ -168,8 +167,7 @@ def test_a_sample_is_repeatable_and_gives_each_copy_an_equal_chance(frame):
     assert drawn == bag(sample_per_key(rows.orderBy("v"), ["k"], 6, seed=1))
     assert drawn != bag(sample_per_key(rows, ["k"], 6, seed=2))
     places = {(group, number, size) for group, _, number, size in drawn}
-    assert places == {
-        (g, n, 60) for g in range(400) for n in range(1, 7)
-    } | {(-1, 1, 2), (-1, 2, 2)}
+    full_groups = {(group, number, 60) for group in range(400) for number in range(1, 7)}
+    assert places == full_groups | {(-1, 1, 2), (-1, 2, 2)}
     assert sum(v == "hot" for _, v, _, _ in drawn) == pytest.approx(1200, rel=0.07)
     assert max(Counter((g, v) for g, v, _, _ in drawn if v != "hot").values()) == 2
