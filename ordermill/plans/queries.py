@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.cleaning.clean import clean
 from ordermill.operators.ranking import first_per_key
 from ordermill.plans import derived, ledger, tables
+from ordermill.plans.daily_metrics import DailyMetrics
 from ordermill.plans.deliveries import Delivery
 from ordermill.plans.from_files import run_archive
 from ordermill.plans.strict import StrictPipeline
@@ -127,10 +128,10 @@ def refresh_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of daily metrics, restated after each delivery for the days it touches."""
     data = Dataset(spark, data_dir)
     warehouse = tables.working_copy(data, (CUSTOMERS, ORDERS))
-    metrics = derived.DailyMetrics(warehouse)
+    metrics = DailyMetrics(warehouse)
     pipeline = TolerantPipeline(warehouse, after_write=metrics.refresh)
     pipeline.run_pending(data.feeds(CUSTOMERS, ORDERS))
-    return metrics.read()
+    return metrics.result()
 
 
 def _valid_orders(data: Dataset) -> DataFrame:

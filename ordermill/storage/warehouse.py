@@ -107,6 +107,11 @@ class Warehouse:
         self.create(layout)
         return self.table(layout.name)
 
+    def read_stream(self, layout: Layout) -> DataFrame:
+        """A table as a stream of the rows that are added to it."""
+        self.create(layout)
+        return self.spark.readStream.table(self.qualified(layout.name))
+
     def append(self, layout: Layout, rows: DataFrame) -> int:
         """Add rows, binding their columns by name, and return how many there were."""
         name, written = self.qualified(layout.name), Observation()

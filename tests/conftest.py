@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from ordermill.catalog import all_queries
 from ordermill.session import build_session
 from ordermill.storage.warehouse import Warehouse
 from tests.support.datasets import awkward_tables, write_dataset
@@ -18,8 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            # On such small data, compiling quickly pays more than compiling well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -58,6 +58,38 @@ def empty(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def folder(request, dataset) -> str:
+    """The folder of the dataset that the test's parameter `dataset` names."""
+    return request.getfixturevalue(dataset)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """Runs the queries that the module's tests will ask for, a few at a time to fill the cores."""
+
+    def run(query: str, folder: str):
+        return all_queries()[query](spark, folder).toArrow()
+
+    wanted = dict.fromkeys(
+        (test.callspec.params["query"], test.callspec.params["dataset"])
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, dataset): pool.submit(run, query, request.getfixturevalue(dataset))
+        for query, dataset in wanted
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running, query, dataset):
+    """The rows, as an Arrow table, of the test's `query` on its `dataset`."""
+    return running[query, dataset].result()
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)

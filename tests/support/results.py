@@ -17,10 +17,6 @@ def duckdb_result(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def records(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
-
-
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")

@@ -6,17 +6,13 @@ from ordermill.catalog import all_queries
 from ordermill.crosscheck import crosscheck_sql, statements
 from tests.support.results import assert_same_rows, duckdb_result
 
-STATED = {name: query for name, query in all_queries().items() if name in statements()}
-
 
 @pytest.mark.parametrize("dataset", ["awkward", "small"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, request, name, dataset):
-    folder = request.getfixturevalue(dataset)
-    expected = duckdb_result(folder, crosscheck_sql(name))
-    result = STATED[name](spark, folder)
+@pytest.mark.parametrize("query", [name for name in all_queries() if name in statements()])
+def test_query_agrees_with_its_sql(query, dataset, folder, result):
+    expected = duckdb_result(folder, crosscheck_sql(query))
 
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
     if dataset == "awkward":
         assert expected.num_rows > 0

@@ -4,9 +4,16 @@ import pytest
 
 from ordermill.catalog import all_queries
 
-FIXED_SIZES = {"init_tables": 18, "publish_views": 5}
+# These have a row per column, view or constraint, whatever the data.
+FIXED_SIZES = {
+    "init_tables": 18,
+    "publish_views": 5,
+    "pipeline_end_to_end": 5,
+    "stored_constraint_audit": 29,
+}
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty, name):
-    assert len(all_queries()[name](spark, empty).collect()) == FIXED_SIZES.get(name, 0)
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("query", all_queries())
+def test_query_on_empty_tables(query, result):
+    assert result.num_rows == FIXED_SIZES.get(query, 0)

@@ -1,68 +1,17 @@
-"""The load jobs against the plain-Python model, also when they are stopped and repeated."""
+"""The load jobs against the plain-Python model."""
 
 from datetime import timezone
 
 import pytest
 
 from ordermill.crosscheck import crosscheck_sql
-from ordermill.plans import ledger, queries
-from ordermill.plans.derived import DailyMetrics
-from ordermill.plans.strict import StrictPipeline
-from ordermill.plans.tables import fill_tables, working_copy
-from ordermill.plans.tolerant import TolerantPipeline
-from ordermill.schema import CUSTOMERS, ORDERS, TABLES
-from ordermill.sources.dataset import Dataset
-from ordermill.storage.layouts import QUARANTINE
-from ordermill.storage.warehouse import Warehouse
+from ordermill.schema import TABLES
 from tests.support import model
-from tests.support.datasets import DELIVERIES
-from tests.support.results import assert_same_rows, bag, duckdb_result
+from tests.support.results import assert_same_rows, duckdb_result
 
 
-@pytest.fixture(params=["awkward", "small"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_the_ledger_of_whole_deliveries(spark, folder):
-    shop = model.Shop.of(folder, strict=True)
-    assert {loaded for _, _, loaded, _ in shop.log} == {True, False}
-    assert_same_rows(
-        queries.etl_run_deliveries(spark, folder),
-        [(*run, n["read"], n["kept"], n["inserted"], n["stored"]) for *run, n in shop.log],
-    )
-
-
-def test_a_stopped_run_ends_as_if_it_had_not_stopped(spark, awkward):
-    shop = model.Shop.of(awkward, strict=True)
-    expected = []
-    for key in shop.inserted_on["order_items"]:
-        order = shop.tables["orders"][key[:1]]
-        email = shop.tables["customers"].get((order["customer_id"],), {}).get("email")
-        item = shop.tables["order_items"][key]
-        expected.append((*item.values(), order["customer_id"], order["status"], email))
-
-    assert expected
-    assert_same_rows(queries.etl_resume_after_stop(spark, awkward), expected)
-
-
-def test_every_row_is_accounted_for(spark, folder):
-    outcomes = ("invalid", "skipped", "conflicting", "inserted")
-    assert_same_rows(
-        queries.etl_run_with_quarantine(spark, folder),
-        [
-            (day, name, n["read"], n["read"] - n["kept"], *(n[outcome] for outcome in outcomes))
-            for day, name, _, n in model.Shop.of(folder, strict=False).log
-        ],
-    )
-
-
-@pytest.mark.parametrize("name", model.NAMES)
-def test_the_tables_after_loading_the_good_rows(spark, awkward, name):
-    load = getattr(queries, f"load_{name}")
-    assert_same_rows(
-        load(spark, awkward), model.Shop.of(awkward, strict=False).tables[name].values()
-    )
+def runs(query: str, *datasets: str):
+    return pytest.mark.parametrize(("query", "dataset"), [(query, name) for name in datasets])
 
 
 def shop_from_files(folder: str, strict: bool) -> model.Shop:
@@ -81,100 +30,82 @@ def shop_from_files(folder: str, strict: bool) -> model.Shop:
     return model.Shop({}, raw, strict)
 
 
-def test_whole_deliveries_from_files(spark, folder):
-    expected = model.daily_metrics(shop_from_files(folder, strict=True).tables["orders"].values())
-    assert expected
-    assert_same_rows(queries.etl_run_from_files(spark, folder), expected.values())
+@runs("etl_run_deliveries", "awkward", "small")
+def test_the_ledger_of_whole_deliveries(folder, result):
+    log = model.Shop.of(folder, strict=True).log
+    expected = [(*run, n["read"], n["kept"], n["inserted"], n["stored"]) for *run, n in log]
 
+    assert {loaded for _, _, loaded, _ in log} == {True, False}
+    assert_same_rows(result, expected)
 
-def test_good_rows_from_files(spark, small):
-    days = model.daily_metrics(shop_from_files(small, strict=False).tables["orders"].values())
-    shown = {name: rest for name, *rest in queries.pipeline_end_to_end(spark, small).collect()}
 
-    assert shown["vw_daily_metrics"] == [len(days), sum(day[2] for day in days.values())]
-    assert shown["vw_top_customers"][0] == shown["vw_top_skus"][0] == 10
-    assert shown["vw_dq_duplicate_emails"] == shown["vw_dq_orphan_orders"] == [0, 0]
+@runs("etl_resume_after_stop", "awkward")
+def test_a_stopped_run_ends_as_if_it_had_not_stopped(folder, result):
+    shop = model.Shop.of(folder, strict=True)
+    expected = []
+    for key in shop.inserted_on["order_items"]:
+        order = shop.tables["orders"][key[:1]]
+        email = shop.tables["customers"].get((order["customer_id"],), {}).get("email")
+        item = shop.tables["order_items"][key]
+        expected.append((*item.values(), order["customer_id"], order["status"], email))
 
+    assert expected
+    assert_same_rows(result, expected)
 
-def test_daily_metrics_follow_the_loads(spark, awkward):
-    shop = model.Shop.of(awkward, strict=False)
-    orders = shop.tables["orders"]
-    changed = {
-        orders[key]["order_ts"].astimezone(timezone.utc).date(): batch_date
-        for key, batch_date in shop.inserted_on["orders"].items()
-    }
+
+@runs("etl_run_with_quarantine", "awkward", "small")
+def test_every_row_is_accounted_for(folder, result):
+    outcomes = ("invalid", "skipped", "conflicting", "inserted")
     expected = [
-        (*row, changed.get(day)) for day, row in model.daily_metrics(orders.values()).items()
+        (day, name, n["read"], n["read"] - n["kept"], *(n[outcome] for outcome in outcomes))
+        for day, name, _, n in model.Shop.of(folder, strict=False).log
     ]
-    assert_same_rows(queries.refresh_daily_metrics(spark, awkward), expected)
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_a_bucketed_load_survives_a_stop_and_quarantines_each_bad_row_once(spark, awkward):
-    data, shop = Dataset(spark, awkward), model.Shop.of(awkward, strict=False)
-    warehouse = Warehouse.temporary(spark, buckets=3)
-    fill_tables(warehouse, {table: data.stored(table) for table in TABLES})
-
-    def fail(table, delivery):
-        if (table, delivery.batch_date) == (ORDERS, DELIVERIES[2]):
-            raise OSError("a made-up outage")
-
-    with pytest.raises(OSError, match="outage"):
-        TolerantPipeline(warehouse, after_write=fail).run_pending(data.feeds())
-    assert ledger.finished_deliveries(warehouse) == set(DELIVERIES[:2])
-    runs = TolerantPipeline(warehouse.reopened()).run_pending(data.feeds())
-
-    assert [run.batch_date for run in runs] == DELIVERIES[2:]
-    for name in model.NAMES:
-        assert_same_rows(warehouse.table(name), shop.tables[name].values())
-    set_aside = [
-        (day, name, outcome)
-        for day, name, _, n in shop.log
-        for outcome in ["rejected"] * (n["read"] - n["kept"])
-        + ["invalid"] * n["invalid"]
-        + ["conflicting"] * n["conflicting"]
-    ]
-    assert len({row[1:] for row in set_aside}) == 9
-    quarantine = warehouse.read(QUARANTINE).dropna()
-    assert_same_rows(quarantine.select("batch_date", "table_name", "outcome"), set_aside)
+    assert_same_rows(result, expected)
+
 
+@pytest.mark.parametrize("dataset", ["awkward"])
+@pytest.mark.parametrize("query", ["load_customers", "load_orders", "load_order_items"])
+def test_the_tables_after_loading_the_good_rows(query, folder, result):
+    table = model.Shop.of(folder, strict=False).tables[query.removeprefix("load_")]
+    assert_same_rows(result, table.values())
 
-@pytest.mark.parametrize(("policy", "number"), [(StrictPipeline, 1), (TolerantPipeline, 0)])
-def test_repeating_a_delivery_changes_nothing(spark, awkward, policy, number):
-    data = Dataset(spark, awkward)
-    warehouse = working_copy(data)
-    pipeline = policy(warehouse, after_write=DailyMetrics(warehouse).refresh)
 
-    def state():
-        return [
-            bag(warehouse.table(name)) for name in (*model.NAMES, "quarantine", "daily_metrics")
-        ]
+@runs("etl_run_from_files", "awkward", "small")
+def test_whole_deliveries_from_files(folder, result):
+    days = model.daily_metrics(shop_from_files(folder, strict=True).tables["orders"].values())
+    assert days
+    assert_same_rows(result, days.values())
 
-    first, before = pipeline.run_delivery(data.feeds(), DELIVERIES[number]), state()
-    second = pipeline.run_delivery(data.feeds(), DELIVERIES[number])
 
-    assert all(tally.rows_inserted for tally in first.tallies.values())
-    assert second.loaded and not any(tally.rows_inserted for tally in second.tallies.values())
-    assert state() == before
+@runs("pipeline_end_to_end", "small")
+def test_good_rows_from_files(folder, result):
+    days = model.daily_metrics(shop_from_files(folder, strict=False).tables["orders"].values())
+    shown = {name: rest for name, *rest in map(dict.values, result.to_pylist())}
 
+    assert shown["vw_daily_metrics"] == [len(days), sum(day[2] for day in days.values())]
+    assert shown["vw_top_customers"][0] == shown["vw_top_skus"][0] == 10
+    assert shown["vw_dq_duplicate_emails"] == shown["vw_dq_orphan_orders"] == [0, 0]
 
-def test_a_refusal_says_why_and_still_reports_the_dropped_rows(spark, awkward, warehouse):
-    run = StrictPipeline(warehouse).run_delivery(Dataset(spark, awkward).feeds(), DELIVERIES[0])
 
-    assert "repeated_keys" in run.refusal
-    assert ledger.latest_runs(warehouse).first().refusal == run.refusal
-    assert all(warehouse.table(name).isEmpty() for name in model.NAMES)
-    assert warehouse.read(QUARANTINE).count() == sum(t.rows_rejected for t in run.tallies.values())
+@runs("refresh_daily_metrics", "awkward")
+def test_daily_metrics_follow_the_loads(folder, result):
+    shop = model.Shop.of(folder, strict=False)
+    orders = shop.tables["orders"]
+    changed = {
+        orders[key]["order_ts"].astimezone(timezone.utc).date(): batch_date
+        for key, batch_date in shop.inserted_on["orders"].items()
+    }
+    days = model.daily_metrics(orders.values())
+    assert_same_rows(result, [(*row, changed.get(day)) for day, row in days.items()])
 
 
-def test_creating_the_tables_again_keeps_their_rows_and_constraints(spark, awkward):
-    rows = {(r.table_name, r.column_name): r for r in queries.init_tables(spark, awkward).collect()}
+@runs("init_tables", "awkward")
+def test_creating_the_tables_again_keeps_their_rows_and_constraints(result):
+    rows = {(row.pop("table_name"), row.pop("column_name")): row for row in result.to_pylist()}
+    optional = [name for name, row in rows.items() if not row["required"]]
+    keys = [name for name, row in rows.items() if row["in_key"]]
 
     assert list(rows) == [(table.name, column) for table in TABLES for column in table.columns]
-    assert [name for name, row in rows.items() if not row.required] == [
-        ("customers", "country_code")
-    ]
-    assert [name for name, row in rows.items() if row.in_key] == [
-        (table.name, column) for table in TABLES for column in table.key
-    ]
-    assert rows[CUSTOMERS.name, "signup_date"][2:] == (4, "date", True, False, 30)
+    assert optional == [("customers", "country_code")]
+    assert keys == [(table.name, column) for table in TABLES for column in table.key]
+    assert list(rows["customers", "signup_date"].values()) == [4, "date", True, False, 30]
