@@ -1,10 +1,9 @@
 """SKUs to suggest, from a mixture model: a customer picks a category, then a SKU within it.
 
 Both choices are learned from who bought what, the first smoothed towards the whole shop's taste.
-Within a category all customers then agree on the order of the SKUs. So a customer's best unbought
-SKUs lie near the top of the shelves of their categories or of the shop-wide shelf, no deeper than
-the number wanted plus the number they bought there. The work is linear in the purchases, and a
-customer who bought nearly everything still gets what is left.
+Within a category all customers then agree on the order of the SKUs. So a customer's best SKUs are
+the first unbought ones on the shelves of their categories or on the shop-wide shelf. The work is
+linear in the purchases, and a customer who bought nearly everything still gets what is left.
 """
 
 from pyspark.sql import DataFrame
@@ -18,42 +17,57 @@ from ordermill.storage.scratch import materialize
 
 # The shop's taste counts as much as this many of a customer's own purchases.
 _PRIOR_PURCHASES = 5
-# A deep look into a shelf is shared among tasks in pages of this many SKUs.
-_PAGE = 1024
 _SHOP_WIDE = "'*'"
-_SHELVES = f"explode(array({_SHOP_WIDE}, '/' || category)) AS shelf"
 
 
 def suggestions(
-    orders: DataFrame, items: DataFrame, count: int = 10, hold_out_days: int = HOLD_OUT_DAYS
+    orders: DataFrame,
+    items: DataFrame,
+    count: int = 10,
+    hold_out_days: int = HOLD_OUT_DAYS,
+    page_size: int = 65_536,
 ) -> DataFrame:
-    """For each customer with purchases by the cutoff, the likeliest SKUs they had not bought."""
+    """For each customer with purchases by the cutoff, the likeliest SKUs they had not bought.
+
+    No row gathers more than `page_size` of a customer's purchases; results do not depend on it.
+    """
     early = with_cutoff_days(orders, hold_out_days).where("day <= 0")
     bought = materialize(
         items.join(early, "order_id").selectExpr("customer_id", "sku", "category").distinct()
     )
-    listings = aggregate(bought, ["sku", "category"], "count(*) AS n")
-    skus = materialize(
-        aggregate(
-            listings, ["sku"], "max(struct(n, category)).category AS category", "sum(n) AS buyers"
+    shelves = materialize(_shelves(bought))
+    candidates = (
+        _first_unbought(bought.join(shelves, "sku"), count, page_size)
+        .join(shelves, ["position", "shelf"])
+        .selectExpr(
+            "customer_id",
+            "sku",
+            f"affinity * shelf_share + {_PRIOR_PURCHASES} * shop_share AS score",
         )
     )
-    places = _places_to_look(bought, skus, count)
-    candidates = lookup(places, _shelves(skus), ["shelf", "position"], "inner")
-    scores = aggregate(
-        candidates.join(bought, ["customer_id", "sku"], "left_anti"),
-        ["customer_id", "sku"],
-        f"max(affinity * shelf_share + {_PRIOR_PURCHASES} * shop_share) AS score",
-    )
-    return top_per_key(scores, ["customer_id"], "score DESC, sku", count).selectExpr(
+    # A SKU is on two shelves, so it may have come up twice.
+    ranking = "score DESC, sku"
+    shortlist = top_per_key(candidates, ["customer_id"], ranking, 2 * count)
+    scores = aggregate(shortlist, ["customer_id", "sku"], "max(score) AS score")
+    return top_per_key(scores, ["customer_id"], ranking, count).selectExpr(
         "customer_id", "place AS suggestion_no", "sku", "score"
     )
 
 
-def _shelves(skus: DataFrame) -> DataFrame:
+def _shelves(bought: DataFrame) -> DataFrame:
     """Each SKU on its main category's shelf and the shop-wide one, by falling popularity."""
-    (all_buyers,) = skus.selectExpr("coalesce(sum(buyers), 1)").first()
-    shelved = skus.selectExpr("sku", "buyers", "-buyers AS rarity", _SHELVES)
+    skus = aggregate(
+        aggregate(bought, ["sku", "category"], "count(*) AS n"),
+        ["sku"],
+        "max(struct(n, category)).category AS category",
+        "sum(n) AS buyers",
+    )
+    shelved = materialize(skus).selectExpr(
+        "sku",
+        "buyers",
+        "-buyers AS rarity",
+        f"explode(array({_SHOP_WIDE}, '/' || category)) AS shelf",
+    )
     totals = aggregate(shelved, ["shelf"], "sum(buyers) AS shelf_buyers")
     placed = with_position(shelved, ["shelf"], ["rarity", "sku"])
     return lookup(placed, totals, ["shelf"]).selectExpr(
@@ -61,26 +75,32 @@ def _shelves(skus: DataFrame) -> DataFrame:
         "position",
         "sku",
         "buyers / shelf_buyers AS shelf_share",
-        f"buyers / {all_buyers} AS shop_share",
+        f"try_divide(buyers, {bought.count()}) AS shop_share",
     )
 
 
-def _places_to_look(bought: DataFrame, skus: DataFrame, count: int) -> DataFrame:
-    """For each customer, the shelf positions that can hold one of their best `count` SKUs."""
-    purchases = bought.drop("category").join(skus, "sku").selectExpr("customer_id", _SHELVES)
-    visits = aggregate(
+def _first_unbought(purchases: DataFrame, count: int, page_size: int) -> DataFrame:
+    """Per customer and shelf, the first `count` positions they did not buy, and their `affinity`.
+
+    Each page of a shelf that holds purchases is searched on its own, up to the next such page.
+    """
+    visit = "PARTITION BY customer_id, shelf"
+    pages = aggregate(
         purchases,
-        ["customer_id", "shelf"],
-        f"IF(shelf = {_SHOP_WIDE}, 0, count(*)) AS affinity",
-        f"count(*) + {count} AS depth",
+        ["customer_id", "shelf", f"position - (position - 1) % {page_size} AS page"],
+        "collect_set(position) AS taken",
+    ).selectExpr(
+        "*",
+        f"IF(shelf = {_SHOP_WIDE}, 0, sum(size(taken)) OVER ({visit})) AS affinity",
+        f"sum(size(taken)) OVER ({visit} ORDER BY page) - size(taken) AS taken_before",
+        f"lead(page) OVER ({visit} ORDER BY page) - 1 AS page_end",
     )
-    return (
-        visits.selectExpr("*", f"explode(sequence(1, depth, {_PAGE})) AS page")
-        .repartition("customer_id", "page")
-        .selectExpr(
-            "customer_id",
-            "shelf",
-            "affinity",
-            f"explode(sequence(page, least(page + {_PAGE - 1}, depth))) AS position",
-        )
+    first = "IF(taken_before = 0, 1, page)"
+    wanted = f"{count} - ({first} - 1 - taken_before)"
+    stretch = f"sequence({first}, least(page_end, {count} + taken_before + size(taken)))"
+    return pages.where(f"{wanted} > 0").selectExpr(
+        "customer_id",
+        "shelf",
+        "affinity",
+        f"explode(slice(array_except({stretch}, taken), 1, int({wanted}))) AS position",
     )

@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("a <> b"))
     merges = []
     while not edges.isEmpty():
-        merges.append(materialize(_leaders(edges, seed=len(merges))))
+        # A seed serves twice: a hub's leader has the lowest hash around, and then absorbs the rest.
+        merges.append(materialize(_leaders(edges, seed=len(merges) // 2)))
         edges = materialize(_contracted(edges, merges[-1]))
 
     roots = edges.selectExpr("a AS node", "b AS root")

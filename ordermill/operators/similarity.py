@@ -52,7 +52,10 @@ def _by_variant(texts: DataFrame, max_edits: int) -> DataFrame:
 
     Every close pair does: delete the replaced and inserted characters.
     """
-    variants = texts.selectExpr("id", "xxhash64(block) AS block", "text", "1 AS cut")
+    # The texts grow several hundredfold, so they are spread out while they are still few.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = texts.repartition(tasks, "id")
+    variants = spread.selectExpr("id", "xxhash64(block) AS block", "text", "1 AS cut")
     for _ in range(max_edits):
         # Cuts go left to right, so each set of them occurs once. One past the end cuts nothing.
         variants = variants.selectExpr(

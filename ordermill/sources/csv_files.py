@@ -113,10 +113,7 @@ def parse_csv(lines: DataFrame, table: Table, null_words: Sequence[str] = ()) ->
     if null_words:
         fields = fields.replace(list(null_words), None, table.columns)
     values = (f"{feed_value(field, field.name)} AS {field.name}" for field in table.fields)
-    unreadable = layouts.where("problem IS NOT NULL").selectExpr(
-        "file_name", "batch_date", "problem"
-    )
-    return FileScan(fields.selectExpr("batch_date", *values), unreadable)
+    return FileScan(fields.selectExpr("batch_date", *values), layouts)
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def read_feed(
         for field in table.fields
         if field.type in ("date", "timestamp")
     }
-    return FileScan(scan.records.withColumns(times), scan.unreadable)
+    return FileScan(scan.records.withColumns(times), scan.files)
 
 
 def file_report(lines: DataFrame, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from ordermill.functions.parsing import feed_value
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
 from ordermill.schema import Table
-from ordermill.sources.lines import FileScan, origin_columns, read_lines
+from ordermill.sources.lines import FileScan, input_paths, origin_columns, read_lines
 from ordermill.storage.scratch import materialize
 
 IS_BLANK = r"btrim(line_text, ' \t') = ''"
@@ -74,10 +74,11 @@ def read_jsonl(
     spark: SparkSession, path: str, table: Table, batch_date: date | None = None
 ) -> FileScan:
     """Read a JSON Lines file, folder or glob as a raw feed. One malformed line refuses its file."""
-    states = file_states(read_lines(spark, path, batch_date)).where("malformed > 0")
-    unreadable = materialize(states.selectExpr("file_name", "batch_date", "problem"))
-    files = spark.read.schema(_text_schema(table)).json(str(path))
+    states = materialize(file_states(read_lines(spark, path, batch_date)))
+    files = spark.read.schema(_text_schema(table)).json(input_paths(spark, path))
     values = (f"{feed_value(field, field.name)} AS {field.name}" for field in table.fields)
-    records = files.selectExpr(*origin_columns(files, batch_date), *values)
-    readable = records.join(unreadable, "file_name", "left_anti")
-    return FileScan(readable.drop("file_name"), unreadable)
+    # Only files that passed the check count, so one that has arrived since is left out.
+    records = files.selectExpr(*origin_columns(files, batch_date), *values).join(
+        states.where("problem IS NULL"), "file_name", "left_semi"
+    )
+    return FileScan(records.drop("file_name"), states)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
+from ordermill.storage.files import Folder
 from ordermill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -20,19 +21,28 @@ LINES_PER_PART = 200_000
 
 
 class FileScan(NamedTuple):
-    """The `records` of the readable files; `file_name`, `batch_date`, `problem` of the others."""
+    """The `records` of the readable files, and all `files` with their `problem`, if any."""
 
     records: DataFrame
-    unreadable: DataFrame
+    files: DataFrame
 
     def report(self) -> list[str]:
         """Log and return a line per unreadable file; no more than Spark's own list of the files."""
-        findings = sorted(f"{file.file_name}: {file.problem}" for file in self.unreadable.collect())
+        unreadable = self.files.where("problem IS NOT NULL").selectExpr("file_name", "problem")
+        findings = sorted(f"{name}: {problem}" for name, problem in unreadable.collect())
         for finding in findings:
             log.warning("Cannot read %s", finding)
         return findings
 
 
+def input_paths(spark: SparkSession, path: str) -> list[str]:
+    """What a file, folder or glob stands for. A feed that is named but absent is an error."""
+    paths = Folder(spark, path).matches()
+    if not paths:
+        raise FileNotFoundError(f"Nothing matches {path}")
+    return paths
+
+
 def _from_folder(files: DataFrame, column: str, otherwise: str) -> str:
     return column if column in files.columns else otherwise
 
@@ -50,7 +60,7 @@ def read_lines(spark: SparkSession, path: str, batch_date: date | None = None) -
     A large file is read by many tasks, so `file_line` is not a number: it only orders the lines
     of a file within one scan. `number_lines` turns it into one.
     """
-    files = spark.read.text(str(path))
+    files = spark.read.text(input_paths(spark, path))
     place = f"""struct({_from_folder(files, "part", "0")} AS part,
         _metadata.file_block_start AS block, monotonically_increasing_id() AS row)"""
     return files.selectExpr(

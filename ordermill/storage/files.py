@@ -31,11 +31,14 @@ class Folder:
             self._made_here = self._fs.mkdirs(self._path)
         return self
 
+    def matches(self) -> list[str]:
+        """The sorted paths that match this one as a glob."""
+        return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path) or [])
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob."""
-        matches = self._fs.globStatus(self._make_path(self._path, pattern)) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+        return ["/".join(path.split("/")[-depth:]) for path in (self / pattern).matches()]
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""

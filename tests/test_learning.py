@@ -12,10 +12,12 @@ from ordermill.learning import queries
 from ordermill.learning.anomalies import unusual_orders
 from ordermill.learning.buyers import repeat_scores, segments
 from ordermill.learning.forecast import forecast_revenue
+from ordermill.learning.recommend import suggestions
 from ordermill.learning.refunds import refund_scores
 from ordermill.schema import ORDERS, TABLES
 from ordermill.sources.dataset import Dataset
 from tests.support.datasets import read_rows
+from tests.support.results import assert_same_rows
 
 
 def frame(result) -> pd.DataFrame:
@@ -156,6 +158,11 @@ def test_suggestions_are_complete_new_and_better_than_best_sellers(spark, reques
     assert hits >= gain * plain_hits
 
 
+def test_suggestions_do_not_depend_on_the_page_size(spark, small):
+    _, orders, items = map(Dataset(spark, small).stored, TABLES)
+    assert_same_rows(suggestions(orders, items, page_size=3), suggestions(orders, items))
+
+
 def test_planted_oddities_rank_at_the_top(spark, medium):
     customers, orders, items = map(Dataset(spark, medium).stored, TABLES)
     overcharged, bulk = (

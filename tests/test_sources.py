@@ -144,6 +144,11 @@ def test_a_file_restored_in_parts_reads_as_one(spark, awkward, tmp_path):
     assert_same_rows(read_csv(spark, tmp_path / "in", CUSTOMERS).records, expected)
 
 
+def test_a_path_that_matches_nothing_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        customers(spark, tmp_path / "*.csv")
+
+
 def test_null_words_are_optional(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,,N/A,,NA")
     row = customers(spark, tmp_path, null_words=["N/A"]).records.first()
