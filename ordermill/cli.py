@@ -71,9 +71,10 @@ def _lint(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = _open(spark, args)
-    properties = {
-        k: os.environ[name] for k, name in _JDBC_CREDENTIALS.items() if name in os.environ
-    }
+    properties = dict(option.split("=", 1) for option in args.jdbc_option)
+    for option, variable in _JDBC_CREDENTIALS.items():
+        if variable in os.environ:
+            properties[option] = os.environ[variable]
     database = Database(spark, args.jdbc_url, properties, args.connections)
     for table, layout in CURATED.items():
         database.create(table)
@@ -135,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
     mirror = commands.add_parser("mirror", parents=[target], help="copy new rows to a database")
     mirror.add_argument("--jdbc-url", required=True)
+    mirror.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
     mirror.add_argument("--connections", type=int, default=8)
     mirror.set_defaults(command=_mirror)
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from ordermill.concurrency import concurrently
 from ordermill.operators.frames import literal_rows
-from ordermill.plans.ledger import Run, Tally
+from ordermill.plans.ledger import Run
 from ordermill.plans.pipeline import Pipeline
 from ordermill.schema import TABLES, Table
 from ordermill.sources.dataset import Dataset
@@ -38,7 +38,7 @@ def run_from_files(
     unreadable = [finding for report in reports for finding in report]
     if unreadable:
         refusal = f"unreadable files: {len(unreadable)}, such as {unreadable[0]}"
-        return target.finish(Run(batch_date, dict.fromkeys(TABLES, Tally()), refusal))
+        return target.record_unread(batch_date, refusal)
     return target.run_delivery(dict(zip(TABLES, records)), batch_date)
 
 

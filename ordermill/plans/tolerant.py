@@ -9,8 +9,7 @@ from ordermill.cleaning.screening import KEPT, describe, raw_json, rejection_det
 from ordermill.concurrency import concurrently
 from ordermill.operators.frames import aggregate, all_present, union_all
 from ordermill.plans.deliveries import Delivery
-from ordermill.plans.ledger import Run, Tally
-from ordermill.plans.pipeline import Pipeline
+from ordermill.plans.pipeline import Pipeline, Verdict
 from ordermill.quality.validation import has_fault, row_faults
 from ordermill.schema import Feeds, Table
 from ordermill.storage.scratch import materialize
@@ -28,35 +27,23 @@ class TolerantPipeline(Pipeline):
     The rejected, invalid and conflicting rows go to the quarantine.
     """
 
-    def _load(self, delivery: Delivery) -> Run:
+    def _load(self, delivery: Delivery) -> Verdict:
         spark, tables = self.warehouse.spark, list(delivery.rows)
         held = {tables[0]: self._held_back(tables[0], delivery, None)}
-        inserted = {}
-        # Each table is judged while its parent is being written.
+        # Each table is checked while its parent is being written.
         for parent, child in zip(tables, tables[1:]):
-            inserted[parent], held[child] = concurrently(
+            held[child], _ = concurrently(
                 spark,
-                partial(self._insert_others, parent, delivery, held[parent]),
                 partial(self._held_back, child, delivery, held[parent]),
+                partial(self._insert_others, parent, delivery, held[parent]),
             )
-        inserted[tables[-1]], outcomes, _ = concurrently(
+        outcomes, *_ = concurrently(
             spark,
-            partial(self._insert_others, tables[-1], delivery, held[tables[-1]]),
             partial(_count_outcomes, held),
+            partial(self._insert_others, tables[-1], delivery, held[tables[-1]]),
             partial(self._set_aside, delivery, held),
         )
-        tallies = {
-            table: Tally(
-                rows_read=counts.rows_read,
-                rows_rejected=counts.rows_read - counts.rows_kept,
-                rows_invalid=outcomes[table.name, "invalid"],
-                rows_skipped=outcomes[table.name, "skipped"],
-                rows_conflicting=outcomes[table.name, "conflicting"],
-                rows_inserted=inserted[table],
-            )
-            for table, counts in delivery.counts.items()
-        }
-        return Run(delivery.batch_date, tallies)
+        return Verdict(held_back=outcomes)
 
     def _held_back(self, table: Table, delivery: Delivery, parents: DataFrame | None) -> DataFrame:
         """The kept keys that must not be inserted, with `outcome`, `copies` and `is_stored`.
@@ -83,9 +70,9 @@ class TolerantPipeline(Pipeline):
             .where("outcome IS NOT NULL")
         )
 
-    def _insert_others(self, table: Table, delivery: Delivery, held: DataFrame) -> int:
+    def _insert_others(self, table: Table, delivery: Delivery, held: DataFrame) -> None:
         rows = delivery.rows[table].where(f"{KEPT} AND {all_present(table.key)}")
-        return self._insert(table, rows.join(held, list(table.key), "left_anti"), delivery)
+        self._insert(table, rows.join(held, list(table.key), "left_anti"), delivery)
 
     def _set_aside(self, delivery: Delivery, held: Feeds) -> None:
         rows = (_bad_rows(table, delivery.rows[table], keys) for table, keys in held.items())

@@ -7,8 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.text import quoted
 from ordermill.storage.files import Folder
@@ -112,16 +111,15 @@ class Warehouse:
         self.create(layout)
         return self.spark.readStream.table(self.qualified(layout.name))
 
-    def append(self, layout: Layout, rows: DataFrame) -> int:
-        """Add rows, binding their columns by name, and return how many there were."""
-        name, written = self.qualified(layout.name), Observation()
+    def append(self, layout: Layout, rows: DataFrame) -> None:
+        """Add rows, binding their columns by name."""
+        name = self.qualified(layout.name)
         rows = rows.selectExpr(*self.read(layout).columns)
         if self._is_bucketed(layout):
             rows = rows.repartition(self.buckets, *layout.bucket_by)
-        rows.observe(written, F.expr("count(*) AS rows")).write.insertInto(name)
+        rows.write.insertInto(name)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(name)
-        return written.get["rows"]
 
     def append_missing(self, layout: Layout, rows: DataFrame, among: str = "true") -> None:
         """Add the rows that the table lacks, counting copies, so that a repeat doubles nothing.

@@ -46,12 +46,12 @@ class ItemMatchStream(StreamJob):
         if self._open.version >= batch_no:
             return
         events = self._open.read().union(batch)
-        with materialized(self._judged(events)) as judged:
-            settled = judged.where(f"closed AND NOT {_IS_ORDER}")
+        with materialized(self._resolved(events)) as resolved:
+            settled = resolved.where(f"closed AND NOT {_IS_ORDER}")
             append_once(self.warehouse, self._SETTLED, settled, batch_no)
-            self._open.publish(judged.where("NOT closed"), batch_no)
+            self._open.publish(resolved.where("NOT closed"), batch_no)
 
-    def _judged(self, events: DataFrame) -> DataFrame:
+    def _resolved(self, events: DataFrame) -> DataFrame:
         """The different events, with an item's match, and whether nothing more can come of them."""
         last_order, last_item = events.selectExpr(
             f"string(max(batch_date) FILTER (WHERE {_IS_ORDER}))",
