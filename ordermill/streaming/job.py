@@ -19,7 +19,6 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -41,9 +40,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.trigger(**trigger)
             .option("checkpointLocation", f"{self.warehouse.folder.path}/_checkpoints/{self.name}")
-            .trigger(**trigger)
             .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
             .start()
         )

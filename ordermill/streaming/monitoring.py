@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame
 
 from ordermill.cleaning.rules import VALUES_PASS
-from ordermill.operators.frames import aggregate, union_all
+from ordermill.operators.frames import union_all
 from ordermill.schema import TABLES
 from ordermill.storage.snapshots import Snapshot
 from ordermill.storage.warehouse import Layout, Warehouse
-from ordermill.streaming.job import StreamJob
+from ordermill.streaming.job import StreamJob, add_up
 
 
 class RejectRateStream(StreamJob):
-    """Keeps in `live_reject_rates` the share of each delivery's rows that fail their value rule.
-
-    Its state is two counters per table and delivery, which Spark's state store holds.
-    """
+    """Keeps in `live_reject_rates` the share of each delivery's rows that fail a value rule."""
 
     name = "live_reject_rates"
-    output_mode = "complete"
     _RATES = Layout(
         name,
         "table_name string, batch_date date, rows_read bigint, rows_failed bigint, "
@@ -29,22 +25,20 @@ class RejectRateStream(StreamJob):
         self._rates = Snapshot(warehouse, self._RATES)
 
     def prepare(self, customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-        verdicts = union_all(
+        return union_all(
             rows.selectExpr(
-                f"'{table.name}' AS table_name", "batch_date", f"{VALUES_PASS[table]} AS passes"
+                f"'{table.name}' AS table_name",
+                "batch_date",
+                "1 AS rows_read",
+                f"int(NOT {VALUES_PASS[table]}) AS rows_failed",
             )
             for table, rows in zip(TABLES, (customers, orders, items))
         )
-        return aggregate(
-            verdicts,
-            ["table_name", "batch_date"],
-            "count(*) AS rows_read",
-            "count_if(NOT passes) AS rows_failed",
-        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        # A repeated batch is written again, since only reading it commits the state store.
-        self._rates.publish(batch.selectExpr("*", "rows_failed / rows_read AS fail_rate"))
+        counts = add_up(self._rates.read(), batch, ["table_name", "batch_date"])
+        rates = counts.selectExpr("*", "rows_failed / rows_read AS fail_rate")
+        self._rates.publish(rates, batch_no)
 
     def result(self) -> DataFrame:
         return self._rates.read()
