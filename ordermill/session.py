@@ -1,5 +1,8 @@
 """The Spark session that the jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only make the jobs faster.
@@ -30,3 +33,16 @@ def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

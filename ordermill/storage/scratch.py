@@ -7,9 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.session import is_local
+from ordermill.session import configured, is_local
 from ordermill.storage.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,13 +31,18 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, free_shuffles: bool = False
+) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage as a checkpoint does, but readers can also prune columns and partitions,
-    and joins are planned on the table's measured size.
+    and joins are planned on the table's measured size. With `free_shuffles`, the shuffle files
+    behind the table go as soon as it is written, not at some later garbage collection.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+    spark = rows.sparkSession
+    with configured(spark, {_SHUFFLE_CLEANUP: "true"} if free_shuffles else {}):
+        return _write_and_read(rows, scratch_folder(spark, "table"), partition_by)
 
 
 @contextmanager
