@@ -30,9 +30,10 @@ def text_of(text: str | Column) -> Column:
 def document_key(id_col: str, text_col: str) -> list[Column]:
     """`id` and `variant`: never null, they identify and order documents whatever their ids."""
     doc_id = named(id_col).cast("long")
+    text_hash = F.shiftrightunsigned(F.xxhash64(text_of(text_col)), 1)
     return [
         F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"),
-        F.xxhash64(doc_id.isNull(), text_of(text_col)).alias("variant"),
+        F.when(doc_id.isNull(), text_hash).otherwise(F.bitwise_not(text_hash)).alias("variant"),
     ]
 
 

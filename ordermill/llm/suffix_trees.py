@@ -102,11 +102,15 @@ def repeated_windows(leaves: np.ndarray, text: bytes, window: int) -> np.ndarray
     mirrored = np.roll(data[::-1], -1), len(data) - bounds[::-1]
     leads = _Tree(*mirrored, firsts[-1] - anchors[deep], firsts[-1] - firsts[deep])
 
-    by_age = np.lexsort([leaves[name][deep] for name in ("start", "variant", "id")])
+    # A suffix that arrived twice has one age, and so does not count as its own repeat.
+    places = np.array([leaves["start"] + leaves["lead"], leaves["variant"], leaves["id"]])[:, deep]
+    by_age = np.lexsort(places)
+    ages = offsets((places[:, by_age[1:]] != places[:, by_age[:-1]]).any(axis=0))
     before, size = leaves["lead"][deep[by_age]], leaves["size"][deep[by_age]]
     for lead in range(repeated.shape[1]):
-        holders = by_age[(before >= lead) & (size - before >= window - lead)]
-        right, left = suffixes.nodes(window - lead)[deep[holders]], leads.nodes(lead)[holders]
-        _, earliest = np.unique(right * (len(deep) + 1) + left, return_index=True)
-        repeated[deep[np.delete(holders, earliest)], lead] = True
+        holds = (before >= lead) & (size - before >= window - lead)
+        holders, held_since = by_age[holds], ages[holds]
+        nodes = suffixes.nodes(window - lead)[deep[holders]] * len(deep) + leads.nodes(lead)[holders]
+        _, earliest, node = np.unique(nodes, return_index=True, return_inverse=True)
+        repeated[deep[holders], lead] = held_since > held_since[earliest][node]
     return repeated
