@@ -94,7 +94,7 @@ def struct_array(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
 
 
 def bounded_sample(rows: DataFrame, key: Column, stratum: Column, size: int) -> DataFrame:
-    """A repeatable sample of at most `size` rows, shared evenly among the strata.
+    """A repeatable sample of at most `size` distinct rows, shared evenly among the strata.
 
     Rows are drawn by a hash of `key`. A filter thins them to about that many first, so the final
     cut handles no more than the sample itself, however large the input is.
@@ -105,4 +105,5 @@ def bounded_sample(rows: DataFrame, key: Column, stratum: Column, size: int) ->
         return rows.limit(0)
     count_of = F.create_map(*(F.lit(value) for pair in counts for value in pair))
     expected_rank = F.pmod(F.xxhash64(key), F.lit(2**40)) / 2**40 * count_of[stratum]
-    return rows.where(expected_rank <= size / len(counts)).orderBy(expected_rank).limit(size)
+    drawn = rows.where(expected_rank <= size / len(counts)).distinct()
+    return drawn.orderBy(expected_rank).limit(size)

@@ -80,14 +80,14 @@ def train_language_model(
     few words, drawn from all over its text. Rows with a null language or without a letter are
     ignored; with no others, the model calls every text `UNDETERMINED`.
     """
-    lang, text = named(lang_col).cast("string"), text_of(text_col)
-    known = docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_PASSAGE), 0))
-    shuffled = F.sort_array(F.transform(found, lambda p: F.struct(F.xxhash64(p), p.alias("text"))))
+    known = docs.select(
+        named(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
+    ).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    found = f"array_distinct(regexp_extract_all(text, r'{_PASSAGE}', 0))"
+    shuffled = f"sort_array(transform({found}, passage -> struct(xxhash64(passage), passage AS p)))"
     sample = (
-        bounded_sample(known, text, lang, sample_size)
-        .select(lang.alias("lang"), F.slice(shuffled, 1, passages)["text"].alias("texts"))
-        .select("lang", F.explode("texts").alias("text"))
+        bounded_sample(known, F.col("text"), F.col("lang"), sample_size)
+        .selectExpr("lang", f"explode(slice({shuffled}, 1, {passages}).p) AS text")
         .toArrow()
         .sort_by([("lang", "ascending"), ("text", "ascending")])
     )
