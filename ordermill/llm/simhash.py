@@ -130,7 +130,7 @@ def near_links(
         raise ValueError("A shared byte is only guaranteed for distances from 0 to 7.")
     distinct = materialize(prints.select("fingerprint").distinct())
     key_bytes = key_bytes or max(2, math.ceil(math.log(1 + 2 * distinct.count() / block_size, 256)))
-    key_bytes = min(key_bytes, 7 - max_distance)
+    key_bytes = min(key_bytes, 8 - max_distance)
     masks = [
         int.from_bytes(bytes(255 * (n in chosen) for n in range(8)), "little", signed=True)
         for chosen in combinations(range(max_distance + key_bytes), key_bytes)
@@ -177,7 +177,9 @@ def _links_within(rows: np.ndarray, max_distance: int, key_bytes: int) -> list[n
     starts, prints = _tile_starts(rows), rows[:, -1]
     tiles = np.repeat(starts, np.diff(starts, append=len(rows)))
     key, values = (rows[:, n].astype("<i8").view(np.uint8).reshape(-1, 8) for n in (0, -1))
-    entries, positions = np.nonzero(np.cumsum(key[:, ::-1], axis=1)[:, ::-1] == 0)
+    # The key's bytes are given matches, but for the last if a pair needs no further one.
+    given = min(key_bytes, 7 - max_distance)
+    entries, positions = np.nonzero(np.cumsum(key > 0, axis=1) - (key > 0) >= given)
 
     terms = (tiles[entries] * 8 + positions) * 256 + values[entries, positions]
     postings = entries[np.argsort(terms, kind="stable")]
@@ -187,7 +189,7 @@ def _links_within(rows: np.ndarray, max_distance: int, key_bytes: int) -> list[n
     meetings = np.repeat(postings, partners) * len(rows) + postings[ranges(following, partners)]
     pairs, tallies = np.unique(meetings, return_counts=True)
 
-    first, second = np.divmod(pairs[key_bytes + tallies >= 8 - max_distance], len(rows))
+    first, second = np.divmod(pairs[given + tallies >= 8 - max_distance], len(rows))
     near = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance
     roots = _roots(len(rows), first[near], second[near])
     linked = roots != np.arange(len(rows))
