@@ -110,7 +110,8 @@ def repeated_windows(leaves: np.ndarray, text: bytes, window: int) -> np.ndarray
     for lead in range(repeated.shape[1]):
         holds = (before >= lead) & (size - before >= window - lead)
         holders, held_since = by_age[holds], ages[holds]
-        nodes = suffixes.nodes(window - lead)[deep[holders]] * len(deep) + leads.nodes(lead)[holders]
+        right, left = suffixes.nodes(window - lead)[deep[holders]], leads.nodes(lead)[holders]
+        nodes = right * len(deep) + left
         _, earliest, node = np.unique(nodes, return_index=True, return_inverse=True)
         repeated[deep[holders], lead] = held_since > held_since[earliest][node]
     return repeated

@@ -30,7 +30,7 @@ def odd_docs() -> list[Doc]:
         (3, ""),
         (4, " \t\r\n\v\f"),
         (5, "one"),
-        (6, "Grüße 世界 \U0001f600 İ\x00\x1c nul end"),
+        (6, "Grüße\u00a0世界 \U0001f600 İ\x00\x1c nul\u2003end"),
         (7, prose(3, 190_000)),
         (8, "x" * 30_000),
         (-(2**63), prose(4, 30)),

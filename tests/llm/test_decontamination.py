@@ -76,7 +76,7 @@ def test_odd_rows_with_a_benchmark_in_one_part_or_several(spark, automaton_bytes
 
 
 def test_hits_are_cut_out_and_the_limit_itself_contaminates(spark):
-    docs = [(1, "Before: RED, fox!\nAfter " + "w " * 36), (2, "w " * 39 + "red fox"), (3, "red hen")]
+    docs = [(1, "Before: RED, fox!\nAfter " + "w " * 36), (2, "w " * 39 + "red fox"), (3, "red ox")]
 
     overlap = find_benchmark_overlap(
         documents(spark, docs), benchmark_of(spark, [(1, "red fox")]), **CONTAMINATION

@@ -21,7 +21,8 @@ def windows(text: str) -> list[bytes]:
 
 
 def entropy_class(window: bytes) -> int:
-    return 1000 - sum(int(n * math.log2(n) / 160 * 4096000) for n in Counter(window).values()) // 4096
+    terms = (int(n * math.log2(n) / 160 * 4096000) for n in Counter(window).values())
+    return 1000 - sum(terms) // 4096
 
 
 def brute_force(text: str, rarity: np.ndarray) -> bytes:
@@ -32,7 +33,7 @@ def brute_force(text: str, rarity: np.ndarray) -> bytes:
     features = [found[place] for place in sorted(wins) if wins[place] >= 8]
     bits = np.zeros((math.ceil(len(features) / 160), 2048), bool)
     for n, value in enumerate(map(xxhash.xxh3_64_intdigest, features)):
-        bits[n * len(bits) // len(features), [value >> 11 * part & 2047 for part in range(5)]] = True
+        bits[n * len(bits) // len(features), [value >> 11 * k & 2047 for k in range(5)]] = True
     return np.packbits(bits).tobytes()
 
 

@@ -72,7 +72,7 @@ def test_rare_languages_in_any_script_are_learned(spark, model):
 
 def test_odd_rows(spark, model):
     late_majority = f"{sentence('c', 0)} " * 50 + f"{sentence('d', 0)} " * 5000
-    docs = [*odd_docs(), (20, "12 + 3 = ²½ ́"), (21, "ש"), (22, late_majority)]
+    docs = [*odd_docs(), (20, "12 + 3 = ²½ \u0301"), (21, "ש"), (22, late_majority)]
 
     predicted = identify_language(documents(spark, docs, clashing=True), model)
 

@@ -65,9 +65,9 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, tokenizer, librar
 
     pieces = packed.toArrow().to_pylist()
     found = Counter(
-        (piece["doc_id"], piece["doc_tokens"], place, token)
+        (piece["doc_id"], piece["doc_tokens"], piece["start"] + place, token)
         for piece in pieces
-        for place, token in enumerate(np.frombuffer(piece["token_ids"], "<u4").tolist(), piece["start"])
+        for place, token in enumerate(np.frombuffer(piece["token_ids"], "<u4").tolist())
     )
     encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in odd_docs()]
     assert found == Counter((n, len(ids), *pair) for n, ids in encoded for pair in enumerate(ids))

@@ -26,7 +26,8 @@ def test_the_sum_of_squares_equals_the_sum_over_all_pairs():
     for found, entries in zip(log_odds, (range(4), [4], [5, 6]), strict=True):
         scaled = [vectors[:, slots[n]] * values[n] for n in entries]
         singles = sum(weights[slots[n]] * values[n] for n in entries)
-        assert found == pytest.approx(0.3 + singles + sum(a @ b for a, b in combinations(scaled, 2)))
+        pairs = sum(a @ b for a, b in combinations(scaled, 2))
+        assert found == pytest.approx(0.3 + singles + pairs)
 
 
 def test_it_learns_that_a_word_is_good_only_with_certain_metadata(spark):
@@ -71,8 +72,8 @@ def test_no_rows_and_no_labels(spark):
 
 
 def test_held_out_accuracy(spark, medium):
-    scored = quality_scores(spark, medium).where("held_out")
-    verdicts = rows(scored.join(read_table(spark, medium, "labels"), "doc_id"), "predicted", "quality")
+    scored = quality_scores(spark, medium).join(read_table(spark, medium, "labels"), "doc_id")
+    verdicts = rows(scored.where("held_out"), "predicted", "quality")
 
     for label in (0, 1):
         assert np.mean([found == label for found, truth in verdicts if truth == label]) >= 0.97

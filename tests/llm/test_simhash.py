@@ -17,7 +17,7 @@ from tests.support.results import assert_same_rows
 def fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 3, 1)) if words else []
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[n : n + 4]), 42) for n in starts], "u8")
+    hashes = np.uint64([xxhash.xxh64_intdigest(b" ".join(words[n : n + 4]), 42) for n in starts])
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -31,7 +31,8 @@ def groups(nodes, links) -> set[frozenset]:
 
 
 def near_groups(prints: set[int], distance: int) -> set[frozenset]:
-    return groups(prints, ((a, b) for a in prints for b in prints if (a ^ b).bit_count() <= distance))
+    near = ((a, b) for a in prints for b in prints if (a ^ b).bit_count() <= distance)
+    return groups(prints, near)
 
 
 def brute_force(docs) -> list[tuple]:
@@ -45,7 +46,7 @@ def brute_force(docs) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("distance", "block_size", "key_bytes"),
-    [(4, 256, None), (4, 5, None), (4, 256, 1), (4, 9, 3), (4, 256, 4), (1, 256, 2), (7, 256, None)],
+    [(4, 256, None), (4, 5, None), (4, 256, 1), (4, 9, 3), (4, 256, 4), (1, 256, 2), (7, 256, 1)],
 )
 def test_the_index_loses_no_link(spark, distance, block_size, key_bytes):
     rng = random.Random(distance)

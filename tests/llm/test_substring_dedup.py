@@ -70,7 +70,8 @@ def test_prefixes_grow_until_their_groups_are_small(spark):
 
     partition = substring_dedup._partition_prefixes(corpus, window=20, groups=20)
 
-    groups = partition.groups_of(find_anchors(Words([text.encode() for text in texts]), 20)).tolist()
+    anchors = find_anchors(Words([text.encode() for text in texts]), window=20)
+    groups = partition.groups_of(anchors).tolist()
     assert [len(counters) for counters in partition.crowded.values()] == [1]
     assert set(groups) == set(range(20))
     assert max(map(groups.count, range(20))) < 1.3 * len(groups) / 20

@@ -16,10 +16,11 @@ from tests.support.datasets import read_rows
 from tests.support.results import assert_same_rows
 
 FRAGMENTS = [
-    *" \n\t\x00\x1c\x85  　'’sa1!é世²́\U0001f600",
+    *" \n\t\x00\x1c\x85\u00a0\u2003\u3000'’sa1!é世²\u0301\U0001f600",
     *("  ", "'s", "'ll", "'re", "'S", "ve", " the", "<|endoftext|>", "<|", "endoftext|>"),
 ]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=12).map("".join)
+PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=12).map("".join)
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
@@ -62,7 +63,7 @@ def test_odd_rows(spark, tokenizer, library_ids):
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tokenizer, library_ids):
     counted = count_tokens(spark.sql("SELECT CAST(X'61FF62' AS string) AS text"), tokenizer)
-    assert counted.first().n_tokens == len(library_ids("a�b"))
+    assert counted.first().n_tokens == len(library_ids("a\ufffdb"))
 
 
 def test_no_rows(spark, tokenizer):
@@ -70,7 +71,6 @@ def test_no_rows(spark, tokenizer):
 
 
 def test_the_dataset(spark, medium, library_ids):
-    counts = {doc["doc_id"]: len(library_ids(doc["text"])) for doc in read_rows(medium, "documents")}
-    assert_same_rows(
-        token_counts(spark, medium).drop("n_bytes"), [(*pair, pair[1] > 512) for pair in counts.items()]
-    )
+    counts = ((d["doc_id"], len(library_ids(d["text"]))) for d in read_rows(medium, "documents"))
+    expected = [(doc_id, tokens, tokens > 512) for doc_id, tokens in counts]
+    assert_same_rows(token_counts(spark, medium).drop("n_bytes"), expected)

@@ -47,7 +47,7 @@ def expected_segments(docs, library_ids, width: int):
         yield from ((doc_id, n, ids[n : n + width]) for n in range(0, len(ids), width))
 
 
-def test_odd_rows_come_back_whole_and_only_long_ones_are_split(spark, tokenizer, library_ids, tmp_path):
+def test_odd_rows_come_back_and_only_long_ones_are_split(spark, tokenizer, library_ids, tmp_path):
     docs = documents(spark, odd_docs(), clashing=True)
     packed = pack_matrices(docs, tokenizer, width=256, end_id=END, shard_bytes=300_000)
 
