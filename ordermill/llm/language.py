@@ -29,6 +29,7 @@ _LONGEST_GRAM = 4
 _SLOT_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 128 << 10  # Small enough to stay in the processor's cache.
+_POSITIONS_AT_ONCE = 4096
 
 _PASSAGE = r"(?s)\p{L}.{0,31}\S{0,16}"  # A few words: short enough to be hard to tell apart.
 _BATCH_ROWS = 512
@@ -109,7 +110,7 @@ def identify_language(
 
     def predict(texts: pa.Array) -> pa.Array:
         grams = _Grams(texts)
-        chances = model.decode(grams.margins(model.weights).astype(float))
+        chances = model.decode(grams.margins(model.weights))
         chances[~grams.has_letter | (model.languages == [UNDETERMINED])] = 0
         second, best = np.sort(np.pad(chances, [(0, 0), (0, 1)]))[:, -2:].T
         return struct_array(
@@ -153,10 +154,13 @@ class _Grams:
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each text's log-odds of each bit."""
-        per_position = weights.take(self.slots[0], axis=0)
-        for slots in self.slots[1:]:
-            per_position += weights.take(slots, axis=0)
-        return np.add.reduceat(per_position, self._starts) * self.scales[:, None]
+        starts, sums = self._starts, np.zeros((len(self._starts), weights.shape[1]))
+        for low in range(0, len(self.slots[0]), _POSITIONS_AT_ONCE):
+            high = low + _POSITIONS_AT_ONCE
+            texts = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high))
+            per_position = sum(weights.take(slots[low:high], axis=0) for slots in self.slots)
+            sums[texts] += np.add.reduceat(per_position, np.maximum(starts[texts] - low, 0))
+        return sums * self.scales[:, None]
 
 
 def _fit(texts: pa.Array, labels: np.ndarray, languages: list[str]) -> LanguageModel:

@@ -6,7 +6,7 @@ that are made longer until their suffixes fit in memory, and each task builds so
 """
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -186,7 +186,8 @@ def _parcels(partition: _PrefixPartition, batches: Batches) -> Batches:
         groups, starts, anchors, ends = found[:, np.argsort(found[0], kind="stable")]
         owners = np.searchsorted(words.firsts, starts, "right") - 1
         fields = [*keys[:, owners], starts - words.firsts[owners], anchors - starts, ends - starts]
-        leaves, phrases = np.asarray(np.rec.fromarrays(fields, LEAF)), words.phrases(starts, ends)
+        leaves = np.asarray(np.rec.fromarrays(fields, LEAF))
+        phrases = list(words.phrases(starts, ends))
         used, firsts = np.unique(groups, return_index=True)
         parts = list(map(slice, firsts, [*firsts[1:], None]))
         yield pa.record_batch(
@@ -198,7 +199,7 @@ def _parcels(partition: _PrefixPartition, batches: Batches) -> Batches:
         )
 
 
-def _spaced(phrases: list[bytes]) -> bytes:
+def _spaced(phrases: Iterable[bytes]) -> bytes:
     return b" ".join([*phrases, b""])
 
 

@@ -1,5 +1,7 @@
 """The words of a slice of texts as flat arrays, and array routines for working on them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -75,11 +77,11 @@ class Words:
         words = slice(self.firsts[text], self.firsts[text + 1])
         return self._word_starts[words] - self._text_starts[text]
 
-    def phrases(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words from each start up to its end, joined by spaces."""
         data = self.data
-        spans = zip(self.bounds[starts].tolist(), (self.bounds[ends] - 1).tolist())
-        return [data[start:end] for start, end in spans]
+        spans = zip(memoryview(self.bounds[starts]), memoryview(self.bounds[ends] - 1))
+        return (data[start:end] for start, end in spans)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's length and its first and last eight bytes."""
