@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
-from ordermill.storage.scratch import materialize
+from ordermill.storage.scratch import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,20 +15,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph by a constant share whatever its shape. So chains take a logarithmic number of ever
     cheaper passes, and a hub's neighbours are only ever aggregated, never gathered.
     """
-    edges = materialize(edges.where("a <> b"))
-    merges = []
-    while not edges.isEmpty():
-        # A seed serves twice: a hub's leader has the lowest hash around, and then absorbs the rest.
-        merges.append(materialize(_leaders(edges, seed=len(merges) // 2)))
-        edges = materialize(_contracted(edges, merges[-1]))
-
-    roots = edges.selectExpr("a AS node", "b AS root")
-    for leaders in reversed(merges):
-        later = roots.selectExpr("node AS leader", "root")
-        roots = leaders.join(later, "leader", "left").selectExpr(
-            "node", "coalesce(root, leader) AS root"
-        )
-    roots = materialize(roots)
+    with scratch_tables() as store:
+        edges, merges = store(edges.where("a <> b")), []
+        while not edges.isEmpty():
+            # A seed serves twice: a hub's leader has the lowest hash around, then absorbs the rest.
+            merges.append(store(_leaders(edges, seed=len(merges) // 2)))
+            edges = store(_contracted(edges, merges[-1]))
+
+        roots = edges.selectExpr("a AS node", "b AS root")
+        for leaders in reversed(merges):
+            later = roots.selectExpr("node AS leader", "root")
+            roots = leaders.join(later, "leader", "left").selectExpr(
+                "node", "coalesce(root, leader) AS root"
+            )
+        roots = materialize(roots)
     components = aggregate(roots, ["root"], "min(node) AS component", "count(*) AS component_size")
     return lookup(roots, components, ["root"]).drop("root")
 

@@ -72,6 +72,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def traced_schema(self) -> str:
+        """The schema with the delivery that each row came from."""
+        return f"{self.schema}, batch_date date"
+
     @property
     def feed_schema(self) -> str:
         """The schema of the raw feed; `batch_date` tells which delivery a row came in."""

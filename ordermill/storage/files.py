@@ -1,13 +1,21 @@
 """Folder operations on whichever file system a path names (HDFS, an object store, local disk)."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The glob that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder or file, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._make_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -16,34 +24,53 @@ class Folder:
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The path with its special characters escaped."""
+        return self._path.toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in all files below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make(self) -> "Folder":
         """Create the folder if it is absent."""
         if not self.exists():
             self._made_here = self._fs.mkdirs(self._path)
         return self
 
-    def matches(self) -> list[str]:
-        """The sorted paths that match this one as a glob."""
-        return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path) or [])
+    def statuses(self):
+        """The Java array of the entries that match this path as a glob; false if there are none."""
+        return self._fs.globStatus(self._path)
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob."""
         depth = pattern.count("/") + 1
-        return ["/".join(path.split("/")[-depth:]) for path in (self / pattern).matches()]
+        found = Folder(self.spark, f"{literal_glob(self.path)}/{pattern}").statuses() or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
         self._fs.createNewFile(self._make_path(self._path, name))
 
+    def write_text(self, text: str) -> None:
+        """Create this path as a small file, which appears whole or not at all."""
+        draft = Folder(self.spark, f"{self.path}.draft")
+        with closing(self._fs.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this path to one that does not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
     def discard(self) -> None:
         """Remove the folder if this very object created it; any other folder is left alone."""
         if self._made_here:

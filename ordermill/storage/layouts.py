@@ -22,7 +22,14 @@ def _curated(table: Table) -> Layout:
 
 CURATED = {table: _curated(table) for table in TABLES}
 
-# Every row that was set aside. `outcome` is rejected, invalid, conflicting or unreadable (a file).
+# The same files, with the delivery that inserted each row; null for a row that came another way.
+TRACED = {
+    table: Layout(f"{table.name}_traced", table.traced_schema, None, table.key, files_of=table.name)
+    for table in TABLES
+}
+
+# Everything that was set aside. `outcome` is rejected, invalid or conflicting for a row, and
+# unreadable for a file and for each of its lines that gave no row.
 QUARANTINE = Layout(
     "quarantine",
     "table_name string, row_key string, outcome string, reject_reason string, detail string, "
@@ -34,8 +41,8 @@ QUARANTINE = Layout(
 LEDGER = Layout(
     "load_runs",
     "batch_date date, table_name string, loaded boolean, refusal string, rows_read bigint, "
-    "rows_rejected bigint, rows_invalid bigint, rows_skipped bigint, rows_conflicting bigint, "
-    "rows_inserted bigint, rows_stored bigint, finished_at timestamp",
+    "rows_unreadable bigint, rows_rejected bigint, rows_invalid bigint, rows_skipped bigint, "
+    "rows_conflicting bigint, rows_inserted bigint, rows_stored bigint, finished_at timestamp",
 )
 
 # Orders dropped for an unknown customer. `state` is released or waiting.
@@ -46,7 +53,7 @@ ORPHAN_ORDERS = Layout(
 )
 
 # Each order as last sent. `batch_date` is null for a row that no delivery has replaced.
-LATEST_ORDERS = Layout("latest_orders", f"{ORDERS.schema}, batch_date date")
+LATEST_ORDERS = Layout("latest_orders", ORDERS.traced_schema, bucket_by=ORDERS.key)
 
 CUSTOMER_HISTORY = Layout(
     "customer_history", f"{CUSTOMERS.schema}, version_no int, valid_from date, valid_to date"
@@ -56,6 +63,7 @@ DAILY_METRICS = Layout(
     "daily_metrics",
     f"date date, orders_count bigint, total_revenue {AMOUNT_SUM}, average_order_value {MONEY}, "
     "last_changed date",
+    bucket_by=("date",),
 )
 
 ORDER_DETAILS = Layout(

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +46,27 @@ def materialize(
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """As `materialize`, but the table lasts only as long as the `with` block."""
-    folder = scratch_folder(rows.sparkSession, "table")
+def scratch_tables() -> Iterator[Callable[..., DataFrame]]:
+    """A `materialize` whose tables last only as long as the `with` block."""
+    folders = []
+
+    def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "table")
+        folders.append(folder)
+        return _write_and_read(rows, folder, partition_by)
+
     try:
-        yield _write_and_read(rows, folder, None)
+        yield store
     finally:
-        folder.discard()
+        for folder in folders:
+            folder.discard()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but the table lasts only as long as the `with` block."""
+    with scratch_tables() as store:
+        yield store(rows)
 
 
 def _write_and_read(rows: DataFrame, folder: Folder, partition_by: str | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables that are replaced as a whole."""
+"""Small tables of job state, replaced as a whole by numbered versions."""
 
 import uuid
 
@@ -42,7 +42,7 @@ class Snapshot:
             return
         folder = (self._root / f"{version:010d}-{uuid.uuid4().hex[:8]}").make()
         conformed = rows.to(self.read().schema)
-        conformed.write.parquet(folder.path, mode="append", partitionBy=self._layout.partition_by)
+        conformed.write.parquet(folder.path, mode="append")
         folder.mark(_COMPLETE)
         self._point_at(folder, version)
 
@@ -54,16 +54,8 @@ class Snapshot:
     def _point_at(self, folder: Folder, version: int) -> None:
         warehouse, layout = self._warehouse, self._layout
         location = f"LOCATION {quoted(folder.path)}"
+        name = warehouse.qualified(layout.name)
         definition = f"({layout.columns}) USING parquet {location}"
-        if layout.partition_by:
-            # Partitions have locations of their own, so each version is a table behind a view.
-            name = warehouse.qualified(f"{layout.name}_v{version}")
-            definition += f" PARTITIONED BY ({layout.partition_by})"
-            warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-            warehouse.spark.catalog.recoverPartitions(name)
-            warehouse.create_view(layout.name, f"TABLE {name}")
-        else:
-            name = warehouse.qualified(layout.name)
-            warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-            warehouse.spark.sql(f"ALTER TABLE {name} SET {location}")
+        warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        warehouse.spark.sql(f"ALTER TABLE {name} SET {location}")
         self.version = version

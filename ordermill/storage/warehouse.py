@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import atexit
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,51 +12,52 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.text import quoted
 from ordermill.storage.files import Folder
 from ordermill.storage.scratch import scratch_folder
+from ordermill.storage.swaps import Swap, finish_swaps
 
 _BUCKETS_MARKER = "_buckets_"
-_BUCKET_BYTES = 512 * 2**20
-_MAX_BUCKETS = 100_000
-
-
-def buckets_for(spark: SparkSession, table_bytes: int) -> int:
-    """A bucket count for a warehouse whose largest table has this size; 1 means no bucketing."""
-    if table_bytes < _BUCKET_BYTES:
-        return 1
-    enough = max(table_bytes // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
-    return min(enough, _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored. `bucket_by` must be unique, so that no bucket can be hot."""
+    """How a table is stored. `bucket_by` must be nearly unique, so that no bucket can be hot.
+
+    With `files_of`, the table shows other columns of the files of the table so named.
+    """
 
     name: str
     columns: str
     partition_by: str | None = None
     bucket_by: Sequence[str] = ()
     properties: dict[str, str] = field(default_factory=dict)
+    files_of: str | None = None
+
+    @property
+    def folder_name(self) -> str:
+        return self.files_of or self.name
 
 
 class Warehouse:
-    """The target of the jobs. Its tables only ever grow, and it expects one writer at a time.
+    """The target of the jobs. It deletes no stored file, and expects one writer at a time.
 
     All state is in the folder: opening it from a new session, with or without a metastore, finds
-    the same tables. With `buckets`, tables are bucketed by their key, so that a load finds its new
-    rows without shuffling the stored ones. The number is fixed when the folder is first opened.
+    the same tables. Tables with a key are bucketed by it, so that a job meets the stored rows of
+    its keys without shuffling them. The number of `buckets` is fixed when the folder is first
+    opened; by default there is one per core.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, database: str = "shop", buckets: int = 1
+        self, spark: SparkSession, location: str, database: str = "shop", buckets: int | None = None
     ):
         self.spark = spark
         self.database = database
         self.folder = Folder(spark, location).make()
-        self._created: set[str] = set()
+        self._created: dict[str, Layout] = {}
         self._open_database()
-        self.buckets = self._settle_buckets(buckets)
+        self.buckets = self._settle_buckets(buckets or spark.sparkContext.defaultParallelism)
+        self.recover()
 
     @classmethod
-    def temporary(cls, spark: SparkSession, buckets: int = 1) -> Warehouse:
+    def temporary(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
         """A new, empty warehouse that lasts until the application ends."""
         location = scratch_folder(spark, "warehouse").path
         warehouse = cls(spark, location, f"temporary_{uuid.uuid4().hex}", buckets)
@@ -68,6 +69,14 @@ class Warehouse:
         """The same warehouse, knowing only what is on storage."""
         return Warehouse(self.spark, self.folder.path, self.database)
 
+    def recover(self) -> None:
+        """Finish any exchange of files that a stopped job had begun."""
+        if finish_swaps(self.folder):
+            for table in self.spark.catalog.listTables(self.database):
+                if table.tableType == "EXTERNAL":
+                    self.spark.catalog.refreshTable(self.qualified(table.name))
+            self._created.clear()
+
     def qualified(self, name: str) -> str:
         """The SQL name of one of the warehouse's tables or views."""
         return f"`{self.database}`.`{name}`"
@@ -80,12 +89,12 @@ class Warehouse:
         """Create a table if it is absent, taking up any rows already in its folder."""
         if layout.name in self._created:
             return
-        folder = self.folder / layout.name
+        folder = self.folder / layout.folder_name
         had_files = folder.exists()
         clauses = ["USING parquet", f"LOCATION {quoted(folder.make().path)}"]
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY ({layout.partition_by})")
-        if self._is_bucketed(layout):
+        if layout.bucket_by:
             key = ", ".join(layout.bucket_by)
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
         if layout.properties:
@@ -93,9 +102,9 @@ class Warehouse:
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         name = self.qualified(layout.name)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) {' '.join(clauses)}")
-        if layout.partition_by and had_files:
-            self.spark.catalog.recoverPartitions(name)
-        self._created.add(layout.name)
+        self._created[layout.name] = layout
+        if had_files:
+            self._rescan(layout)
 
     def create_view(self, name: str, query: str) -> None:
         """Create or replace a view."""
@@ -111,15 +120,23 @@ class Warehouse:
         self.create(layout)
         return self.spark.readStream.table(self.qualified(layout.name))
 
+    def aligned(self, layout: Layout, rows: DataFrame) -> DataFrame:
+        """`rows` dealt like the table's buckets, so that a join on the key moves no stored row."""
+        return rows.repartition(self.buckets, *layout.bucket_by) if layout.bucket_by else rows
+
+    def new_keys(self, layout: Layout, rows: DataFrame) -> DataFrame:
+        """Those of `rows`, which differ in their key, whose key the table lacks."""
+        key = list(layout.bucket_by)
+        stored = self.read(layout).selectExpr(*key, "true AS _stored")
+        # Spark would move an anti join below the alignment, and might then shuffle the table.
+        joined = self.aligned(layout, rows).join(stored, key, "left")
+        return joined.where("_stored IS NULL").drop("_stored")
+
     def append(self, layout: Layout, rows: DataFrame) -> None:
         """Add rows, binding their columns by name."""
-        name = self.qualified(layout.name)
-        rows = rows.selectExpr(*self.read(layout).columns)
-        if self._is_bucketed(layout):
-            rows = rows.repartition(self.buckets, *layout.bucket_by)
-        rows.write.insertInto(name)
-        # A stream writes through a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(name)
+        rows = self.aligned(layout, rows.selectExpr(*self.read(layout).columns))
+        rows.write.insertInto(self.qualified(layout.name))
+        self._refresh(layout)
 
     def append_missing(self, layout: Layout, rows: DataFrame, among: str = "true") -> None:
         """Add the rows that the table lacks, counting copies, so that a repeat doubles nothing.
@@ -131,8 +148,39 @@ class Warehouse:
             rows = rows.selectExpr(*present.columns).exceptAll(present)
         self.append(layout, rows)
 
-    def _is_bucketed(self, layout: Layout) -> bool:
-        return bool(layout.bucket_by) and self.buckets > 1
+    def fill_once(self, layout: Layout, rows: DataFrame) -> None:
+        """Give a table with a key its first rows. Once that has succeeded, `rows` is not read."""
+        marker = f"_filled_{layout.name}"
+        if not (self.folder / marker).exists():
+            self.append(layout, self.new_keys(layout, rows))
+            self.folder.mark(marker)
+
+    def replace(self, layout: Layout, rows: DataFrame) -> DataFrame:
+        """Make `rows` the only content of an unbucketed table's folder, and return the table."""
+        swap, name = Swap(self.folder), layout.folder_name
+        conformed = rows.to(self.read(layout).schema)
+        conformed.write.parquet((swap.staged / name).path, partitionBy=layout.partition_by)
+        self.commit(layout, swap, [name], {name: name})
+        return self.read(layout)
+
+    def commit(
+        self, layout: Layout, swap: Swap, retire: Iterable[str], publish: Mapping[str, str]
+    ) -> None:
+        """Commit a swap of a table's files, and let the catalog show the outcome."""
+        swap.commit(retire, publish)
+        self.create(layout)
+        self._rescan(layout)
+
+    def _rescan(self, layout: Layout) -> None:
+        if layout.partition_by:
+            self.spark.sql(f"REPAIR TABLE {self.qualified(layout.name)} SYNC PARTITIONS")
+        self._refresh(layout)
+
+    def _refresh(self, layout: Layout) -> None:
+        """Spark renews only the file list of the table, and the session, that it wrote through."""
+        for other in list(self._created.values()):
+            if other.folder_name == layout.folder_name:
+                self.spark.catalog.refreshTable(self.qualified(other.name))
 
     def _open_database(self) -> None:
         if not self.spark.catalog.databaseExists(self.database):
