@@ -1,6 +1,8 @@
 """Scratch folders, warehouses, snapshots, exports and databases."""
 
-from itertools import islice
+from datetime import date
+from decimal import Decimal
+from itertools import count, islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,11 +15,14 @@ from ordermill.schema import CUSTOMERS, ORDERS
 from ordermill.storage import scratch
 from ordermill.storage.files import Folder
 from ordermill.storage.jdbc import POSTGRESQL, Database, create_statement
+from ordermill.storage.keyed import KeyedTable
+from ordermill.storage.maintenance import by_bucket, compact, data_files
 from ordermill.storage.snapshots import Snapshot
-from ordermill.storage.warehouse import Layout, Warehouse, buckets_for
+from ordermill.storage.warehouse import Layout, Warehouse
 from tests.support.results import assert_same_rows, bag
 
 NUMBERS = Layout("numbers", "id bigint")
+COUNTS = Layout("counts", "id bigint, n bigint", bucket_by=("id",))
 
 
 def local(folder: Folder) -> Path:
@@ -60,8 +65,45 @@ def test_a_warehouse_keeps_its_bucket_count_and_its_folder(spark, tmp_path):
         Warehouse(spark, tmp_path, first.database)
 
 
-def test_only_large_tables_are_bucketed(spark):
-    assert [buckets_for(spark, size) for size in (2**20, 2**40, 2**50)] == [1, 2048, 100_000]
+def test_compaction_survives_any_stop_and_deletes_nothing(spark, warehouse, monkeypatch):
+    rows = spark.range(30_000).selectExpr("id", "nullif(xxhash64(id), xxhash64(1L)) AS n")
+    for part in ("id >= 30", "id < 10", "id BETWEEN 10 AND 19", "id BETWEEN 20 AND 29"):
+        warehouse.append(COUNTS, rows.where(part))
+    before, move = dict(data_files(warehouse, COUNTS).collect()), Folder.move_to
+
+    def move_and_fail(self, target):
+        move(self, target)
+        raise OSError("a made-up outage")
+
+    monkeypatch.setattr(Folder, "move_to", move_and_fail)
+    for stops in count():
+        try:
+            compact(warehouse, COUNTS, target_bytes=50_000)
+            break
+        except OSError:
+            continue
+
+    after = dict(data_files(warehouse, COUNTS).collect())
+    assert stops > 8
+    assert [len(files) for files in by_bucket(list(after))] == [2, 2]
+    assert {name for name, size in before.items() if size > 25_000} == before.keys() & after.keys()
+    assert len(list(local(warehouse.folder).glob("_swaps/*/retired/counts/*.parquet"))) == 6
+    assert_same_rows(warehouse.read(COUNTS), rows)
+    assert warehouse.new_keys(COUNTS, rows).isEmpty()
+
+
+def test_a_keyed_table_writes_only_changed_rows_and_each_batch_once(spark, warehouse):
+    table = KeyedTable(warehouse, COUNTS)
+    for _ in range(2):
+        table.start_from(spark.range(100).selectExpr("id", "1L AS n"))
+        table.add(spark.range(99, 101).selectExpr("id", "5L AS n"), batch_no=1)
+    expected = [*((n, 1) for n in range(99)), (99, 6), (100, 5)]
+
+    assert_same_rows(table.read(), expected)
+    assert warehouse.read(table.changes).count() == 102
+    table.compact()
+    assert_same_rows(warehouse.read(table.changes).drop("batch_no"), expected)
+    assert table.next_batch_no() == 2
 
 
 def test_completing_a_partial_write_adds_just_the_missing_copies(spark, warehouse):
@@ -105,10 +147,14 @@ def test_a_repeated_job_leaves_its_table_as_it_is(spark, awkward, warehouse, job
     assert first and bag(job(spark, awkward, warehouse.reopened())) == first
 
 
-def test_the_export_has_a_folder_per_month_and_sorted_files(spark, small, warehouse):
+def test_an_export_replaces_all_earlier_ones_with_sorted_months(spark, awkward, small, warehouse):
+    for _ in range(2):
+        export_order_details(spark, awkward, warehouse.reopened())
     months = {row.order_month for row in export_order_details(spark, small, warehouse).collect()}
 
-    files = list(local(warehouse.folder).glob("order_details/*/*/*.parquet"))
+    folder = warehouse.folder / "order_details"
+    assert_same_rows(spark.read.parquet(folder.path), export_order_details(spark, small))
+    files = list(local(folder).rglob("*.parquet"))
     assert {file.parent.name for file in files} == {f"order_month={month}" for month in months}
     for file in files:
         rows = pq.ParquetFile(file).read(["order_ts", "order_id", "line_no"])
@@ -144,6 +190,36 @@ def test_a_database_with_all_constraints_refuses_an_orphan(spark):
         database.insert_missing(ORDERS, made_up_orders(spark, 0, 1), attempts=1)
 
 
+def test_a_delivery_to_a_database_is_one_commit(spark):
+    database = Database.embedded(spark)
+    database.set_up()
+    buyer = spark.createDataFrame([(1, "a@b.test", "A", date.min, None, True)], CUSTOMERS.schema)
+    orders = made_up_orders(spark, 0, 3)
+
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.deliver({CUSTOMERS: buyer, ORDERS: orders.replace(1, 2, "customer_id")})
+    assert database.read(CUSTOMERS).isEmpty()
+
+    assert list(database.deliver({CUSTOMERS: buyer, ORDERS: orders.limit(1)}).values()) == [1, 1]
+    assert list(database.deliver({CUSTOMERS: buyer, ORDERS: orders}).values()) == [0, 2]
+    assert database.first_row("SELECT count(*) FROM sys.systables WHERE tabletype = 'T'") == ["3"]
+    assert_same_rows(
+        spark.read.jdbc(database.url, "vw_daily_metrics"),
+        [(date(2024, 11, 3), 3, Decimal("-29999999999.97"), Decimal("-9999999999.99"))],
+    )
+
+
+def test_a_far_off_key_does_not_put_the_other_rows_on_one_connection(spark):
+    database = Database.embedded(spark)
+    database.create(ORDERS, all_constraints=False)
+    database.insert_missing(ORDERS, made_up_orders(spark, 0, 80).replace(79, 2**50, "order_id"))
+
+    per_task = database.read(ORDERS).selectExpr("spark_partition_id() AS task")
+
+    assert sorted(bag(per_task).values()) == [14, 22, 22, 22]
+    assert database.read(ORDERS, "order_id BETWEEN 5 AND 9").count() == 5
+
+
 def test_the_postgresql_table_has_native_types_and_all_constraints():
     assert create_statement(ORDERS, POSTGRESQL) == (
         "CREATE TABLE orders (order_id BIGINT NOT NULL, customer_id BIGINT NOT NULL, "
