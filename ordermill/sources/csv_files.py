@@ -13,12 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.parsing import feed_value
 from ordermill.functions.text import text_array
 from ordermill.operators.frames import aggregate
-from ordermill.operators.sequences import with_position
 from ordermill.schema import Table
-from ordermill.sources.lines import FileScan, number_lines, read_lines
+from ordermill.sources.lines import (
+    LOST_COLUMNS,
+    FileScan,
+    number_lines,
+    read_lines,
+    with_real_names,
+)
+from ordermill.sources.multiline import join_quoted_lines
 from ordermill.storage.scratch import materialize
 
 _QUOTED = '"(?:[^"]++|"")*+"'
+_COPIES_PER_ARRAY = 1024
+
+IS_FILLED = "trim(line_text) <> ''"
 
 
 def _cells(line: str) -> str:
@@ -38,52 +47,64 @@ def _unquoted(cell: str) -> str:
     return f"""IF({cell} LIKE '"%"', replace({inner}, '""', '"'), {cell})"""
 
 
+def header_names(line: str) -> str:
+    """SQL for the column names in a header line."""
+    cells = _cells(rf"regexp_replace({line}, '^\uFEFF', '')")
+    return f"transform({cells}, cell -> {_unquoted('cell')})"
+
+
 def file_layouts(lines: DataFrame, table: Table) -> DataFrame:
-    """One row per file, from a single pass over the lines.
+    """One row per file, from a single pass that hashes the lines and does not sort them.
 
     It has the `header` line and its `names`, the number of `data_lines`, how many of those are
-    `header_repeats`, and the `problem` that makes the file unreadable, if any.
+    `header_repeats`, and the `problem` that makes the file unreadable, if any. Only lines that
+    mention an expected name keep their text, since no other can be a header worth describing.
     """
-    names_all = " AND ".join(f"contains(line_text, '{column}')" for column in table.columns)
+    names_any = " OR ".join(f"contains(line_text, '{column}')" for column in table.columns)
+    as_field = rf"""r'(^\uFEFF?|,)"?({"|".join(table.columns)})"?(,|$)'"""
     kinds = aggregate(
         lines,
         [
             "file_name",
             "batch_date",
-            "trim(line_text) <> '' AS filled",
-            f"IF({names_all}, line_text, NULL) AS header_like",
+            "block" if "block" in lines.columns else "0L AS block",
+            f"{IS_FILLED} AS filled",
+            f"IF(({names_any}) AND line_text RLIKE {as_field}, line_text, '') AS text",
         ],
-        "min(struct(file_line, line_text)) AS first",
+        "min(file_line) AS first",
         "count(*) AS lines",
         f"max(size({_cells('line_text')})) AS width",
         f"any({_is_misquoted('line_text')}) AS misquoted",
     )
+    counted = kinds.repartition("file_name").selectExpr(
+        "*", "sum(lines) OVER (PARTITION BY file_name, text) AS copies"
+    )
     files = aggregate(
-        kinds,
+        counted,
         ["file_name", "batch_date"],
-        "min(struct(first, lines)) FILTER (WHERE filled) AS top",
-        "coalesce(sum(lines) FILTER (WHERE filled) - 1, 0) AS data_lines",
+        "min(struct(block, first, text, copies)) FILTER (WHERE filled) AS top",
+        "coalesce(sum(lines) FILTER (WHERE filled), 0) AS lines",
         "max(width) AS width",
         "any(misquoted) AS misquoted",
     )
-    header = r"regexp_replace(top.first.line_text, '^\uFEFF', '')"
     lacking = f"array_except({text_array(table.columns)}, names)"
     return files.selectExpr(
         "file_name",
         "batch_date",
-        "data_lines",
-        "top.first.line_text AS header",
-        "top.lines - 1 AS header_repeats",
-        f"transform({_cells(header)}, cell -> {_unquoted('cell')}) AS names",
+        "greatest(lines - 1, 0) AS data_lines",
+        "top.text AS header",
+        "top.copies - 1 AS header_repeats",
+        f"{header_names('top.text')} AS names",
         f"""CASE WHEN names IS NULL THEN 'it has no header'
             WHEN size({lacking}) > 0 THEN 'its header lacks ' || array_join({lacking}, ', ')
             WHEN misquoted THEN 'a quoted field does not end in its closing quote'
             WHEN width > size(names) THEN 'a line has more fields than the header'
         END AS problem""",
+        "IF(problem IS NULL, 0, lines) AS lost_lines",
     )
 
 
-def parse_csv(lines: DataFrame, table: Table, null_words: Sequence[str] = ()) -> FileScan:
+def _parse(lines: DataFrame, table: Table, null_words: Sequence[str] = ()) -> FileScan:
     """Turn the lines of CSV files into a raw feed. Only empty fields and `null_words` are null."""
     layouts = materialize(file_layouts(lines, table))
     readable = layouts.where("problem IS NULL")
@@ -91,13 +112,16 @@ def parse_csv(lines: DataFrame, table: Table, null_words: Sequence[str] = ()) ->
 
     # The header is told by its text, which unlike its position is the same in every scan.
     data = (
-        lines.where("trim(line_text) <> ''")
+        lines.where(IS_FILLED)
         .join(readable.selectExpr("file_name", "header", positions), "file_name")
         .where("line_text <> header")
         .selectExpr("batch_date", "at", "line_text")
     )
-    repeats = readable.where("header_repeats > 0").selectExpr(
-        "batch_date", positions, "explode(array_repeat(header, int(header_repeats))) AS line_text"
+    copies = f"array_repeat(header, int(least(remaining, {_COPIES_PER_ARRAY})))"
+    repeats = (
+        readable.where("header_repeats > 0")
+        .selectExpr("*", f"explode(sequence(header_repeats, 1, -{_COPIES_PER_ARRAY})) AS remaining")
+        .selectExpr("batch_date", positions, f"explode({copies}) AS line_text")
     )
     fields = (
         data.unionByName(repeats)
@@ -113,31 +137,11 @@ def parse_csv(lines: DataFrame, table: Table, null_words: Sequence[str] = ()) ->
     if null_words:
         fields = fields.replace(list(null_words), None, table.columns)
     values = (f"{feed_value(field, field.name)} AS {field.name}" for field in table.fields)
-    return FileScan(fields.selectExpr("batch_date", *values), layouts)
-
-
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Numbered lines, with those that a line break inside quotes cut apart joined up again.
-
-    Such a record runs from a line with an odd number of quotes to the next one. Unlike Spark's
-    `multiLine` option, finding these does not take a file through a single task.
-    """
-    place = ["file_name", "file_line"]
-    odd = lines.where("""regexp_count(line_text, '"') % 2 = 1""").selectExpr(*place)
-    spans = aggregate(
-        with_position(odd, ["file_name"], ["file_line"]),
-        ["file_name", "(position + 1) div 2 AS record"],
-        "sequence(min(file_line), max(file_line)) AS span",
-    )
-    members = spans.selectExpr("file_name", "record", "explode(span) AS file_line")
-    marked = materialize(lines.join(members, place, "left"))
-    joined = aggregate(
-        marked.where("record IS NOT NULL"),
-        ["file_name", "batch_date", "record"],
-        "min(file_line) AS file_line",
-        r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY file_line) AS line_text",
+    problems = layouts.where("problem IS NOT NULL").select("file_name", "problem")
+    lost = lines.where(IS_FILLED).join(problems, "file_name").select(*LOST_COLUMNS)
+    return FileScan(
+        fields.selectExpr("batch_date", *values), with_real_names(layouts), with_real_names(lost)
     )
-    return marked.where("record IS NULL").unionByName(joined).drop("record")
 
 
 def read_csv(
@@ -150,9 +154,9 @@ def read_csv(
 ) -> FileScan:
     """Read a CSV file, folder or glob as a raw feed.
 
-    With `multiline`, quoted fields may hold line breaks, and unquoted ones must hold no quotes.
+    With `multiline`, quoted fields may hold line breaks. A file without a header is unreadable.
     """
     lines = read_lines(spark, path, batch_date)
     if multiline:
         lines = join_quoted_lines(number_lines(lines))
-    return parse_csv(lines, table, null_words)
+    return _parse(lines, table, null_words)

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Feeds, Table
-from ordermill.storage.files import Folder
 
 LINE_SCHEMA = "file_name string, file_line int, line_text string, batch_date date"
+UPLOAD_SCHEMA = f"{LINE_SCHEMA}, feed string"
 LINE_TABLES = {CUSTOMERS: "customers_csv", ORDERS: "orders_jsonl", ORDER_ITEMS: "order_items_csv"}
 
 
@@ -30,15 +30,22 @@ class Dataset:
         """`stored_<table>`: the curated table as it stood before those deliveries."""
         return self._read(f"stored_{table.name}", table.schema)
 
-    def stored_bytes(self, table: Table) -> int:
-        return Folder(self.spark, self._path(f"stored_{table.name}")).size()
+    def legacy(self, table: Table) -> DataFrame:
+        """`legacy_<table>`: a curated table written by jobs that enforced no constraint."""
+        return self._read(f"legacy_{table.name}", table.schema)
 
     def lines(self, table: Table) -> DataFrame:
         """The archive of a feed's delivered files, one row per line."""
         return self._read(LINE_TABLES[table], LINE_SCHEMA)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def archives(self) -> Feeds:
+        """The `lines` of all three feeds."""
+        return {table: self.lines(table) for table in TABLES}
+
+    def uploads(self) -> Feeds:
+        """The lines of each feed's files that were uploaded by hand; a null is an empty file."""
+        lines = self._read("uploaded_lines", UPLOAD_SCHEMA)
+        return {table: lines.where(f"feed = '{table.name}'").drop("feed") for table in TABLES}
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

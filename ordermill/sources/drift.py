@@ -5,21 +5,28 @@ from pyspark.sql import DataFrame
 from ordermill.functions.text import text_array
 from ordermill.operators.frames import aggregate
 from ordermill.schema import Table
-from ordermill.sources.csv_files import file_layouts
-from ordermill.sources.jsonl_files import IS_OBJECT
+from ordermill.sources.csv_files import IS_FILLED, header_names
+from ordermill.sources.jsonl_files import judge_lines
+from ordermill.storage.scratch import materialize
 
 
 def csv_drift(lines: DataFrame, table: Table) -> DataFrame:
     """Per file, the expected names that its header lacks and the others that it has."""
-    return _drift(file_layouts(lines, table).where("data_lines > 0"), table)
+    firsts = aggregate(
+        lines.where(IS_FILLED),
+        ["file_name"],
+        "min(file_line) AS file_line",
+        "count(*) - 1 AS data_lines",
+    )
+    headers = lines.join(materialize(firsts.where("data_lines > 0")), ["file_name", "file_line"])
+    return _drift(headers.selectExpr("*", f"{header_names('line_text')} AS names"), table)
 
 
 def json_drift(lines: DataFrame, table: Table) -> DataFrame:
     """Per file, the expected top-level keys that its objects lack and the others that they have."""
+    keys = "IF(NOT malformed, coalesce(map_keys(large_fields), json_object_keys(line_text)), NULL)"
     shapes = aggregate(
-        lines.where(IS_OBJECT),
-        ["file_name", "json_object_keys(line_text) AS names"],
-        "count(*) AS data_lines",
+        judge_lines(lines), ["file_name", f"{keys} AS names"], "count(*) AS data_lines"
     )
     return _drift(shapes, table)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.parsing import respelled_time
 from ordermill.schema import ORDERS, Table
 from ordermill.sources import csv_files, jsonl_files
-from ordermill.sources.dataset import Dataset
 from ordermill.sources.lines import FileScan, restore_files
+from ordermill.sources.multiline import join_quoted_lines
 from ordermill.storage.files import Folder
 from ordermill.storage.scratch import scratch_folder
 
@@ -36,10 +36,11 @@ def read_feed(
     table: Table,
     batch_date: date | None = None,
     options: ReadOptions = ReadOptions(),
+    salvage: bool = False,
 ) -> FileScan:
-    """Read a feed's file, folder or glob."""
+    """Read a feed's file, folder or glob. `salvage` keeps the sound lines of faulty order files."""
     if table is ORDERS:
-        scan = jsonl_files.read_jsonl(spark, path, table, batch_date)
+        scan = jsonl_files.read_jsonl(spark, path, table, batch_date, salvage)
     else:
         scan = csv_files.read_csv(
             spark, path, table, batch_date, options.null_words, options.multiline
@@ -51,22 +52,22 @@ def read_feed(
         for field in table.fields
         if field.type in ("date", "timestamp")
     }
-    return FileScan(scan.records.withColumns(times), scan.files)
+    return scan._replace(records=scan.records.withColumns(times))
 
 
-def file_report(lines: DataFrame, table: Table) -> DataFrame:
+def file_report(lines: DataFrame, table: Table, multiline: bool = False) -> DataFrame:
     """Each of a feed's files with its number of data lines and its `problem`, if it has one."""
     if table is ORDERS:
-        files = jsonl_files.file_states(lines)
+        files = jsonl_files.file_states(jsonl_files.judge_lines(lines))
     else:
-        files = csv_files.file_layouts(lines, table)
+        files = csv_files.file_layouts(join_quoted_lines(lines) if multiline else lines, table)
     return files.selectExpr(
         f"'{table.name}' AS feed", "file_name", "batch_date", "data_lines", "problem"
     )
 
 
-def restore_feed(data: Dataset, table: Table) -> Folder:
+def restore_feed(lines: DataFrame) -> Folder:
     """Restore a feed's archived files into a scratch folder, with a subfolder per delivery."""
-    folder = scratch_folder(data.spark, "files") / table.name
-    restore_files(data.lines(table), folder.path)
+    folder = scratch_folder(lines.sparkSession, "files")
+    restore_files(lines, folder.path)
     return folder

@@ -3,53 +3,65 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.functions.parsing import feed_value
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
 from ordermill.schema import Table
-from ordermill.sources.lines import FileScan, input_paths, origin_columns, read_lines
+from ordermill.sources.large_json import SAFE_LENGTH, fields_of_lines
+from ordermill.sources.lines import LOST_COLUMNS, FileScan, read_lines, with_real_names
 from ordermill.storage.scratch import materialize
 
-IS_BLANK = r"btrim(line_text, ' \t') = ''"
+HAS_TEXT = r"btrim(line_text, ' \t') <> ''"
 
 # Spark stops reading at the end of the first value. To expose what follows it, the line is read
 # once inside an object and once inside an array: no trailing text fits into both.
-IS_OBJECT = r"""(line_text RLIKE r'^\s*\{'
+_IS_SMALL_OBJECT = r"""(line_text RLIKE r'^\s*\{'
     AND json_array_length('[' || line_text || ']') <=> 1
     AND from_json('{"line":' || line_text || '}', 'line struct<unused string>, error string', map(
         'allowSingleQuotes', 'false',
         'allowNonNumericNumbers', 'false',
         'columnNameOfCorruptRecord', 'error')).error IS NULL)"""
 
-IS_MALFORMED = f"NOT ({IS_BLANK} OR {IS_OBJECT})"
-
 # The end of a key, and a JSON number as its value.
 _NUMBER_VALUE = r'(\w"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
 
-def _text_schema(table: Table) -> str:
-    return ", ".join(f"{column} string" for column in table.columns)
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """All lines, with a flag `malformed` that is null for the blank ones.
+
+    Spark's parser also refuses objects that are merely large, so the long lines that it refuses get
+    a second look without limits. Those that pass have their `large_fields` as a map.
+    """
+    doubtful = F.expr(f"IF(NOT is_small AND length(line_text) > {SAFE_LENGTH}, line_text, NULL)")
+    malformed = f"IF({HAS_TEXT}, NOT is_small AND large_fields IS NULL, NULL) AS malformed"
+    # The generator keeps the optimiser from copying the costly test to each of its uses.
+    return (
+        lines.selectExpr("*", f"explode(array({_IS_SMALL_OBJECT})) AS is_small")
+        .withColumn("large_fields", F.arrow_udf(fields_of_lines, "map<string,string>")(doubtful))
+        .selectExpr(*lines.columns, "large_fields", malformed)
+    )
 
 
 def parse_json_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The lines that aren't blank, with a flag `malformed` and the raw feed's columns.
+    """The lines as `judge_lines` flags them, with the raw feed's columns.
 
     Numbers are put in quotes first, as `from_json` would pass their digits through a double.
     """
     exact = f"""regexp_replace(line_text, r'{_NUMBER_VALUE}', '$1"$2"')"""
-    record = f"IF({IS_OBJECT}, from_json({exact}, '{_text_schema(table)}'), NULL) AS record"
+    schema = ", ".join(f"{column} string" for column in table.columns)
+    large = ", ".join(f"large_fields['{column}'] AS {column}" for column in table.columns)
+    record = f"""CASE WHEN large_fields IS NOT NULL THEN struct({large})
+        WHEN NOT malformed THEN from_json({exact}, '{schema}') END AS record"""
     values = (f"{feed_value(f, f'record.{f.name}')} AS {f.name}" for f in table.fields)
-    return (
-        lines.where(f"NOT {IS_BLANK}")
-        .selectExpr("*", record)
-        .selectExpr(*lines.columns, "record IS NULL AS malformed", *values)
-    )
+    parsed = judge_lines(lines).selectExpr("*", record)
+    return parsed.selectExpr(*lines.columns, "malformed", *values)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The numbered lines that make their file unreadable, with a flag on each file's first."""
-    malformed = materialize(lines.where(IS_MALFORMED))
+    malformed = materialize(judge_lines(lines).where("malformed").drop("large_fields"))
     firsts = aggregate(malformed, ["file_name"], "min(file_line) AS first_line")
     return lookup(malformed, firsts, ["file_name"]).selectExpr(
         "file_name",
@@ -60,25 +72,39 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_states(lines: DataFrame) -> DataFrame:
-    """One row per file: its number of `data_lines`, and the `problem` that makes it unreadable."""
+def file_states(judged: DataFrame) -> DataFrame:
+    """One row per file: its number of `data_lines`, and the `problem` that makes it unreadable.
+
+    A row whose flag `malformed` is null only shows that its file exists.
+    """
     return aggregate(
-        lines,
+        judged,
         ["file_name", "batch_date"],
-        f"count_if(NOT {IS_BLANK}) AS data_lines",
-        f"count_if({IS_MALFORMED}) AS malformed",
+        "count(malformed) AS data_lines",
+        "count_if(malformed) AS malformed",
     ).selectExpr("*", "IF(malformed > 0, 'malformed lines: ' || malformed, NULL) AS problem")
 
 
 def read_jsonl(
-    spark: SparkSession, path: str, table: Table, batch_date: date | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    batch_date: date | None = None,
+    salvage: bool = False,
 ) -> FileScan:
-    """Read a JSON Lines file, folder or glob as a raw feed. One malformed line refuses its file."""
-    states = materialize(file_states(read_lines(spark, path, batch_date)))
-    files = spark.read.schema(_text_schema(table)).json(input_paths(spark, path))
-    values = (f"{feed_value(field, field.name)} AS {field.name}" for field in table.fields)
-    # Only files that passed the check count, so one that has arrived since is left out.
-    records = files.selectExpr(*origin_columns(files, batch_date), *values).join(
-        states.where("problem IS NULL"), "file_name", "left_semi"
+    """Read a JSON Lines file, folder or glob as a raw feed, in a single pass over its text.
+
+    One malformed line refuses its file, unless its other lines are to be kept by `salvage`. A file
+    without lines is readable and has no records.
+    """
+    parsed = materialize(parse_json_lines(read_lines(spark, path, batch_date), table))
+    lost = "malformed" if salvage else "IF(malformed > 0, data_lines, 0)"
+    states = materialize(file_states(parsed).selectExpr("*", f"{lost} AS lost_lines"))
+    problems = states.where("problem IS NOT NULL").select("file_name", "problem")
+    lines = lookup(parsed.where("malformed IS NOT NULL"), problems, ["file_name"])
+    is_lost = "malformed" if salvage else "problem IS NOT NULL"
+    return FileScan(
+        lines.where(f"NOT ({is_lost})").select("batch_date", *table.columns),
+        with_real_names(states),
+        with_real_names(lines.where(is_lost).select(*LOST_COLUMNS)),
     )
-    return FileScan(records.drop("file_name"), states)

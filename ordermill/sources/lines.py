@@ -1,99 +1,126 @@
 """Text files as rows of lines, and back.
 
-Two folder names carry meaning. Files under `batch_date=<day>/` belong to that delivery, and those
-under `file=<name>/part=<n>/` are the consecutive parts of one file.
+Files below a folder `batch_date=<day>/` belong to that delivery. There, the files named
+`name=<percent-encoded name>@part=<n>` are the consecutive parts of one archived file.
 """
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermill.operators.frames import aggregate
+from ordermill.operators.frames import aggregate, union_all
 from ordermill.operators.joins import lookup
+from ordermill.sources.listing import feed_glob, hidden_paths, listed_paths
+from ordermill.sources.task_files import read_files, write_files
 from ordermill.storage.files import Folder
 from ordermill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 LINES_PER_PART = 200_000
+LOST_COLUMNS = ("file_name", "batch_date", "problem", "line_text")
 
+_PATH = "url_decode(replace(file_name, '+', '%2B'))"
+_ARCHIVED = "/batch_date=[^/]*/name=(.*)"
+_REAL_NAME = f"""IF({_PATH} RLIKE '{_ARCHIVED}',
+    url_decode(replace(regexp_extract({_PATH}, '{_ARCHIVED}'), '/name=', '')), {_PATH})"""
 
-class FileScan(NamedTuple):
-    """The `records` of the readable files, and all `files` with their `problem`, if any."""
-
-    records: DataFrame
-    files: DataFrame
 
-    def report(self) -> list[str]:
-        """Log and return a line per unreadable file; no more than Spark's own list of the files."""
-        unreadable = self.files.where("problem IS NOT NULL").selectExpr("file_name", "problem")
-        findings = sorted(f"{name}: {problem}" for name, problem in unreadable.collect())
-        for finding in findings:
-            log.warning("Cannot read %s", finding)
-        return findings
+class Losses(NamedTuple):
+    """The number of unreadable `files`, their `lines` that gave no record, and one `example`."""
 
+    files: int
+    lines: int
+    example: str | None
 
-def input_paths(spark: SparkSession, path: str) -> list[str]:
-    """What a file, folder or glob stands for. A feed that is named but absent is an error."""
-    paths = Folder(spark, path).matches()
-    if not paths:
-        raise FileNotFoundError(f"Nothing matches {path}")
-    return paths
+    def __str__(self) -> str:
+        return f"unreadable files: {self.files}, such as {self.example}"
 
 
-def _from_folder(files: DataFrame, column: str, otherwise: str) -> str:
-    return column if column in files.columns else otherwise
+class FileScan(NamedTuple):
+    """The `records` read, all `files` with their `problem`, if any, and the `lost_lines`."""
 
+    records: DataFrame
+    files: DataFrame
+    lost_lines: DataFrame
 
-def origin_columns(files: DataFrame, batch_date: date | None) -> list[str]:
-    """SQL on a file source for a row's `file_name` and, unless it is given, its `batch_date`."""
-    delivery = f"'{batch_date}'" if batch_date else _from_folder(files, "batch_date", "NULL")
-    name = _from_folder(files, "file", "_metadata.file_path")
-    return [f"string({name}) AS file_name", f"date({delivery}) AS batch_date"]
+    def losses(self) -> Losses:
+        """Sum up, and log, what could not be read; `files` has the details."""
+        totals = self.files.where("problem IS NOT NULL").selectExpr(
+            "count(*)", "coalesce(sum(lost_lines), 0)", "min(file_name || ': ' || problem)"
+        )
+        losses = Losses(*totals.first())
+        if losses.files:
+            log.warning("Skipped %s", losses)
+        return losses
 
 
 def read_lines(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
-    """The lines of a file, folder or glob: `file_name`, `batch_date`, `file_line`, `line_text`.
+    """The lines of a file, folder or glob, at any depth and whatever the files are called.
 
-    A large file is read by many tasks, so `file_line` is not a number: it only orders the lines
-    of a file within one scan. `number_lines` turns it into one.
+    Returns `file_name` (see `with_real_names`), `batch_date`, `line_text` and the line's position.
+    A large file is read by many tasks, so `block` and `file_line` only order its lines within one
+    scan; `number_lines` counts them. Each file also has a row with a null text, which is no line.
     """
-    files = spark.read.text(input_paths(spark, path))
-    place = f"""struct({_from_folder(files, "part", "0")} AS part,
-        _metadata.file_block_start AS block, monotonically_increasing_id() AS row)"""
-    return files.selectExpr(
-        *origin_columns(files, batch_date), f"{place} AS file_line", "value AS line_text"
+    glob = feed_glob(spark, path)
+    source = spark.read.text(glob, recursiveFileLookup=True)
+    parts = [
+        source.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS start",
+            "monotonically_increasing_id() AS file_line",
+            "value AS line_text",
+        ),
+        listed_paths(source).coalesce(1),
+        *(
+            paths.mapInArrow(read_files, "path string, file_line long, line_text string")
+            for paths in hidden_paths(spark, glob)
+        ),
+    ]
+    folder_date = "substring_index(substring_index(path, '/batch_date=', -1), '/', 1)"
+    part = "coalesce(try_cast(substring_index(path, '@part=', -1) AS bigint), 0)"
+    return union_all(parts, fill=True).selectExpr(
+        "substring_index(path, '@part=', 1) AS file_name",
+        f"DATE '{batch_date}' AS batch_date"
+        if batch_date
+        else f"IF(contains(path, '/batch_date='), date({folder_date}), NULL) AS batch_date",
+        f"IF(contains(path, '@part='), shiftleft({part}, 44), 0) + coalesce(start, 0) AS block",
+        "file_line",
+        "line_text",
     )
 
 
+def with_real_names(rows: DataFrame) -> DataFrame:
+    """`file_name`, which `read_lines` leaves encoded, as the path or the name in the archive."""
+    return rows.withColumn("file_name", F.expr(_REAL_NAME))
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
-    """The result of `read_lines`, with `file_line` counting from 1 in each file."""
-    block = ["file_name", "part", "block"]
-    placed = materialize(lines.selectExpr("file_name", "file_line.*", "line_text", "batch_date"))
-    shifts = aggregate(placed, block, "min(row) AS first", "count(*) AS size").selectExpr(
-        *block,
-        "sum(size) OVER (PARTITION BY file_name ORDER BY part, block) - size - first + 1 AS shift",
+    """The result of `read_lines`, with `file_line` counting from 1 in each file and no `block`."""
+    block, placed = ["file_name", "block"], materialize(lines)
+    sizes = aggregate(
+        placed.where("line_text IS NOT NULL"), block, "min(file_line) AS first", "count(*) AS size"
+    )
+    shifts = sizes.selectExpr(
+        *block, "sum(size) OVER (PARTITION BY file_name ORDER BY block) - size - first + 1 AS shift"
     )
     return lookup(placed, shifts, block).selectExpr(
-        "file_name", "row + shift AS file_line", "line_text", "batch_date"
+        "file_name", "file_line + shift AS file_line", "line_text", "batch_date"
     )
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write numbered lines back out as text files. A long file's parts are written in parallel."""
-    readable = "right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '_'), 80)"
-    place = ["file", "part", "batch_date"]
+    place = ["file_name", "part", "batch_date"]
     (
-        lines.selectExpr(
-            "*",
-            f"concat(hex(xxhash64(file_name)), '_', {readable}) AS file",
-            f"file_line div {lines_per_part} AS part",
-        )
+        lines.selectExpr("*", f"floor(file_line / {lines_per_part}) AS part")
         .repartition(*place)
-        .sortWithinPartitions("batch_date", "file", "part", "file_line")
-        .selectExpr(*place, "line_text")
-        .write.partitionBy("batch_date", "file", "part")
-        .text(folder)
+        .sortWithinPartitions(F.xxhash64(*place), *place, "file_line")
+        .mapInArrow(partial(write_files, Folder(lines.sparkSession, folder).make().uri), "none int")
+        .write.format("noop")
+        .save(mode="append")
     )

@@ -13,8 +13,8 @@ from ordermill.sources.jsonl_files import malformed_lines
 
 
 def _scan(data: Dataset, table: Table) -> DataFrame:
-    scan = read_feed(data.spark, restore_feed(data, table).path, table)
-    scan.report()
+    scan = read_feed(data.spark, restore_feed(data.lines(table)).path, table)
+    scan.losses()
     return scan.records
 
 
@@ -52,3 +52,9 @@ def delivered_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file with its number of data lines and the reason it is unreadable, if so."""
     data = Dataset(spark, data_dir)
     return union_all(file_report(data.lines(table), table) for table in TABLES)
+
+
+def uploaded_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the files uploaded by hand, in which a CSV record may span several lines."""
+    uploads = Dataset(spark, data_dir).uploads()
+    return union_all(file_report(lines, table, multiline=True) for table, lines in uploads.items())

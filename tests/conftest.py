@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -92,7 +94,7 @@ def result(running, query, dataset):
 
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
-    return Warehouse.temporary(spark)
+    return Warehouse.temporary(spark, buckets=2)
 
 
 @pytest.fixture

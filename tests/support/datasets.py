@@ -12,14 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, TABLES, Table
-from ordermill.sources.dataset import LINE_SCHEMA, LINE_TABLES
+from ordermill.sources.dataset import LINE_SCHEMA, LINE_TABLES, UPLOAD_SCHEMA
 
 DELIVERIES = [date(2024, month, 1) for month in range(6, 13)]
 
 _SCHEMAS = {
     **{f"raw_{table.name}": table.feed_schema for table in TABLES},
     **{f"stored_{table.name}": table.schema for table in TABLES},
+    **{f"legacy_{table.name}": table.schema for table in TABLES},
     **dict.fromkeys(LINE_TABLES.values(), LINE_SCHEMA),
+    "uploaded_lines": UPLOAD_SCHEMA,
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -97,6 +99,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
                 tables[LINE_TABLES[table]] += [(name, n, text, batch_date) for n, text in numbered]
     for rows in tables.values():
         rng.shuffle(rows)
+    for table in TABLES:
+        rows = rng.choices(tables[f"stored_{table.name}"], k=60)
+        tables[f"legacy_{table.name}"] = [
+            tuple(value if rng.random() < 0.9 else None for value in row) for row in rows
+        ]
     return tables
 
 

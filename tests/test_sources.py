@@ -2,18 +2,29 @@
 
 import csv
 import gzip
+import io
 import json
+import random
+from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ordermill.crosscheck import crosscheck_sql
-from ordermill.schema import CUSTOMERS, ORDERS
+from ordermill.plans.queries import load_uploaded_files
+from ordermill.schema import CUSTOMERS, ORDERS, TABLES
+from ordermill.sources import queries
 from ordermill.sources.csv_files import read_csv
-from ordermill.sources.dataset import Dataset
+from ordermill.sources.dataset import LINE_SCHEMA, Dataset
 from ordermill.sources.feed_files import ReadOptions, read_feed
 from ordermill.sources.jsonl_files import malformed_lines, parse_json_lines, read_jsonl
-from ordermill.sources.lines import number_lines, read_lines, restore_files
+from ordermill.sources.large_json import top_level_fields
+from ordermill.sources.lines import number_lines, read_lines, restore_files, with_real_names
+from ordermill.sources.multiline import join_quoted_lines
+from tests.support.datasets import read_rows, write_dataset
 from tests.support.results import assert_same_rows, duckdb_result
 
 DAY = date(2024, 5, 1)
@@ -79,7 +90,7 @@ def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
 
     scan = customers(spark, tmp_path / "*.csv*")
 
-    assert scan.report() == []
+    assert scan.losses() == (0, 0, None)
     assert_same_rows(
         scan.records,
         [
@@ -163,6 +174,7 @@ def test_null_words_are_optional(spark, tmp_path):
         (f"{HEADER}\n1\n2,,,,,,", "a line has more fields"),
         (f'{HEADER}\n1,,"Ann\nBo"', "a quoted field does not end"),
         ("\n \n", "it has no header"),
+        ("", "it has no header"),
     ],
 )
 def test_an_unreadable_csv_file_is_reported_and_gives_no_rows(spark, tmp_path, content, problem):
@@ -171,8 +183,9 @@ def test_an_unreadable_csv_file_is_reported_and_gives_no_rows(spark, tmp_path, c
 
     scan = customers(spark, tmp_path)
 
-    (finding,) = scan.report()
-    assert f"bad.csv: {problem}" in finding
+    lost = [line for line in content.splitlines() if line.strip()]
+    assert scan.losses()[:2] == (1, len(lost)) and f"bad.csv: {problem}" in scan.losses().example
+    assert_same_rows(scan.lost_lines.select("line_text"), zip(lost))
     assert [row.customer_id for row in scan.records.collect()] == [7]
 
 
@@ -186,7 +199,7 @@ def test_a_file_split_over_many_tasks_keeps_its_header_and_line_numbers(spark, t
     numbered = number_lines(read_lines(spark, tmp_path)).select("file_line", "line_text")
 
     assert_same_rows(emails, [(line.split(",")[1],) for line in lines[1:]])
-    assert_same_rows(numbered, enumerate(lines, start=1))
+    assert_same_rows(numbered.dropna(), enumerate(lines, start=1))
 
 
 def test_only_one_standard_object_makes_a_json_line(spark, tmp_path):
@@ -215,6 +228,111 @@ def test_json_files_and_lines_keep_the_written_digits(spark, tmp_path):
     scan = read_jsonl(spark, tmp_path, ORDERS, DAY)
     parsed = parse_json_lines(read_lines(spark, tmp_path / "good one.jsonl"), ORDERS)
 
-    assert len(scan.report()) == 1
+    assert scan.losses()[:2] == (1, 2)
     assert_same_rows(scan.records.select(ORDERS.columns), expected)
-    assert_same_rows(parsed.select(ORDERS.columns), expected)
+    assert_same_rows(parsed.where("NOT malformed").select(ORDERS.columns), expected)
+
+
+@pytest.mark.parametrize(
+    ("path", "found"),
+    [("", range(7)), ("*.csv", [0, 1, 2, 6]), ("_late.csv", [1]), ("Kopie [2] 50%.csv", [6])],
+)
+def test_no_file_is_skipped_for_its_name_or_depth(spark, tmp_path, path, found):
+    names = ["a.csv", "_late.csv", ".dot.csv", "sub/c.csv", "sub/deep/_d.csv", "_re sent/_x/é+.csv"]
+    for n, name in enumerate([*names, "Kopie [2] 50%.csv", "sub/_temporary/0/draft.csv"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"\ufeff{HEADER}\r\n{n}\r\n", encoding="utf-8")
+    (tmp_path / "_SUCCESS").touch()
+
+    scan = customers(spark, tmp_path / path)
+
+    assert_same_rows(scan.records.select("customer_id"), zip(found))
+    assert scan.losses().files == 0
+    if not path:
+        assert f"file:{tmp_path}/{names[-1]}" in {file.file_name for file in scan.files.collect()}
+
+
+def test_archived_files_come_back_under_their_names_with_their_exact_text(spark, tmp_path):
+    names = ["a/../_b.csv", ".c+%41 [1].gz", "x@part=1/name=y", "ü" * 150]
+    lines = [(name, n, f"\ufeff{n}", DAY) for name in names for n in range(1, 6)]
+    archive = spark.createDataFrame([*lines, ("empty", 1, None, DAY)], LINE_SCHEMA)
+
+    restore_files(archive, str(tmp_path / "in box"), lines_per_part=2)
+
+    found = with_real_names(number_lines(read_lines(spark, tmp_path / "in box")))
+    assert_same_rows(found.dropna(), lines)
+    assert {line.file_name for line in found.collect()} == {*names, "empty"}
+
+
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(
+    st.sampled_from(JSON_LINES)
+    | st.lists(st.sampled_from([*"{}[]:, 1-", '"a"', '"a":', "null"]), max_size=8).map(
+        lambda tokens: '{"a":' + "".join(tokens) + "}"
+    )
+)
+def test_the_check_without_limits_accepts_exactly_the_standard_objects(line):
+    assert (top_level_fields(line) is not None) == is_object(line)
+
+
+def test_large_objects_are_read_and_all_queries_agree_on_what_is_malformed(spark, tmp_path):
+    extras = [f'"{"k" * 60_000}": 1', f'"n": {"9" * 5000}', f'"deep": {"[" * 30_000}{"]" * 30_000}']
+    large = [f'{{"order_id": {n}, {key}, "total_amount": 1.005}}' for n, key in enumerate(extras)]
+    files = {"large": large, "cut": [large[2][:-1]], "marked": ['\ufeff{"order_id": 9}']}
+    lines = [(name, n, text, DAY) for name in files for n, text in enumerate(files[name], start=1)]
+    folder = write_dataset(tmp_path, orders_jsonl=lines)
+
+    records = queries.scan_orders_jsonl(spark, folder).select("order_id", "total_amount")
+    malformed = queries.malformed_order_lines(spark, folder).select("file_name")
+    drift = queries.feed_schema_drift(spark, folder).where("problem = 'unexpected'")
+
+    assert_same_rows(records, [(n, Decimal("1.01")) for n in range(3)])
+    assert_same_rows(malformed, [("cut",), ("marked",)])
+    assert_same_rows(drift.select("field_name"), [("k" * 60_000,), ("n",), ("deep",)])
+
+
+def test_lines_are_joined_as_a_csv_reader_would_whatever_the_chunks(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices('"",,a', k=rng.randrange(6))) for _ in range(600)] + ['a"a']
+    reader, expected = csv.reader(f"{text}\n" for text in texts), []
+    while (start := reader.line_num) < len(texts):
+        next(reader)
+        expected.append((start + 1, "\n".join(texts[start : reader.line_num])))
+    lines = [("a", n, text, DAY) for n, text in enumerate(texts, start=1)]
+
+    joined = join_quoted_lines(spark.createDataFrame(lines, LINE_SCHEMA), chunk_lines=3)
+
+    assert_same_rows(joined.select("file_line", "line_text"), expected)
+
+
+def records_in(feed: str, lines: list[str]) -> int | None:
+    """The records that Python's own parsers find in a file, or None if it is unreadable."""
+    if feed == "orders":
+        filled = [line for line in lines if line.strip(" \t")]
+        return len(filled) if all(map(is_object, filled)) else None
+    text = io.StringIO("\n".join(lines).lstrip(" \n").removeprefix("\ufeff"))
+    try:
+        header, *rows = (r for r in csv.reader(text, strict=True) if ",".join(r).strip(" "))
+    except (csv.Error, ValueError):
+        return None
+    wanted = next(table.columns for table in TABLES if table.name == feed)
+    fits = set(header) >= set(wanted) and all(len(row) <= len(header) for row in rows)
+    return len(rows) if fits else None
+
+
+def test_uploaded_files_are_judged_as_python_would_and_all_their_records_booked(spark, small):
+    files = defaultdict(list)
+    for line in sorted(read_rows(small, "uploaded_lines"), key=lambda line: line["file_line"]):
+        files[line["feed"], line["file_name"]].append(line["line_text"] or "")
+
+    report = queries.uploaded_file_report(spark, small).collect()
+    runs = load_uploaded_files(spark, small).collect()
+
+    assert_same_rows(
+        [(f.feed, f.file_name, None if f.problem else f.data_lines) for f in report],
+        [(feed, name, records_in(feed, lines)) for (feed, name), lines in files.items()],
+    )
+    problems = [file.problem for file in report if file.feed != "orders"]
+    headers = sum(problem not in (None, "it has no header") for problem in problems)
+    assert sum(run.rows_read for run in runs) == sum(file.data_lines for file in report) + headers
+    assert all(run.rows_read == sum(run[3:-1]) and min(run[2:]) >= 0 for run in runs)
