@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as deliveries arrive.
 
 No row is ever too late for these jobs, so what they must remember grows with the shop's history.
-It is kept in warehouse tables, which spill and scale like any join, not in the state store.
-Deliveries must arrive whole and oldest first; several may arrive at once.
+It is kept in bucketed warehouse tables, not in the state store. A batch meets those tables in place
+and writes only the rows that it changes. Deliveries must arrive whole and oldest first; several
+may arrive at once.
 """

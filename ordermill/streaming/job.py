@@ -57,7 +57,7 @@ def admit_new(warehouse: Warehouse, layout: Layout, rows: DataFrame, batch_no: i
 
     A repeated batch finds its own rows stored, adds any that are missing, and returns them all.
     """
-    new = rows.join(warehouse.read(layout), list(layout.bucket_by), "left_anti")
+    new = warehouse.new_keys(layout, rows)
     warehouse.append(layout, new.selectExpr("*", f"{batch_no}L AS batch_no"))
     return warehouse.read(layout).where(f"batch_no = {batch_no}")
 

@@ -9,8 +9,8 @@ from ordermill.operators.ranking import first_per_key
 from ordermill.quality.validation import row_faults, stored_columns
 from ordermill.schema import CUSTOMERS, ORDERS
 from ordermill.sources.dataset import LINE_SCHEMA
-from ordermill.sources.jsonl_files import parse_json_lines
-from ordermill.storage.snapshots import Snapshot
+from ordermill.sources.jsonl_files import HAS_TEXT, parse_json_lines
+from ordermill.storage.keyed import KeyedTable, added
 from ordermill.storage.warehouse import Layout, Warehouse
 from ordermill.streaming.job import StreamJob, admit_new, append_once, first_seen_layout
 
@@ -36,6 +36,7 @@ class OrderLoadStream(StreamJob):
         )
         return (
             parse_json_lines(lines, ORDERS)
+            .where(HAS_TEXT)
             .selectExpr(*origin, "malformed", *cleaned_columns(ORDERS))
             .selectExpr(
                 *origin,
@@ -71,26 +72,29 @@ class LatestCustomersStream(StreamJob):
         name,
         "email string, customer_id bigint, signup_date date, batch_date date, full_name string, "
         "rows_seen bigint",
+        bucket_by=("email",),
     )
     _PRECEDENCE = ("signup_date", "customer_id", "batch_date", "full_name")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._winners = Snapshot(warehouse, self._WINNERS)
+        self._winners = KeyedTable(warehouse, self._WINNERS)
 
     def prepare(self, customers: DataFrame) -> DataFrame:
-        return acceptable(CUSTOMERS, customers).selectExpr(
-            "email", *self._PRECEDENCE, "1 AS rows_seen"
-        )
+        return acceptable(CUSTOMERS, customers).selectExpr("email", *self._PRECEDENCE)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        merged = aggregate(
-            self._winners.read().unionByName(batch),
-            ["email"],
-            f"max(struct({', '.join(self._PRECEDENCE)})) AS winner",
-            "sum(rows_seen) AS rows_seen",
+        columns = self._PRECEDENCE
+        bests = aggregate(
+            batch, ["email"], f"max(struct({', '.join(columns)})) AS best", "count(*) AS rows_seen"
+        )
+        winner = f"greatest(best, struct({', '.join(f'old.{column}' for column in columns)}))"
+        self._winners.merge(
+            bests,
+            batch_no,
+            *(f"{winner}.{column} AS {column}" for column in columns),
+            f"{added('rows_seen')} AS rows_seen",
         )
-        self._winners.publish(merged.selectExpr("email", "winner.*", "rows_seen"), batch_no)
 
     def result(self) -> DataFrame:
         return self._winners.read()

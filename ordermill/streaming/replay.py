@@ -1,6 +1,5 @@
 """Backfills a streaming job from past deliveries."""
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -13,15 +12,11 @@ from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.job import StreamJob
 
 
-def replay(
-    make_job: Callable[[Warehouse], StreamJob],
-    feeds: Sequence[DataFrame],
-    runs: int = 2,
-) -> StreamJob:
+def replay(make_job: Callable[[Warehouse], StreamJob], feeds: Sequence[DataFrame]) -> StreamJob:
     """Stream the feeds' deliveries, oldest first, through a job on a temporary warehouse.
 
-    The deliveries land in inbox folders in up to `runs` groups. After each group a new job resumes
-    from what is on storage, catches up and stops, just as a scheduled job would.
+    Each delivery lands in inbox folders and is one micro-batch: a new job resumes from what is on
+    storage, catches up and stops, just as a scheduled job would.
     """
     spark = feeds[0].sparkSession
     warehouse = Warehouse.temporary(spark)
@@ -29,13 +24,9 @@ def replay(
     streams = [spark.readStream.schema(f.schema).parquet(inbox) for f, inbox in zip(feeds, inboxes)]
 
     found = union_all(feed.selectExpr("batch_date") for feed in feeds).distinct().collect()
-    days = sorted(row.batch_date for row in found)
-    per_run = max(1, math.ceil(len(days) / runs))
-    for start in range(0, len(days), per_run):
-        group = days[start : start + per_run]
-        arriving = f"batch_date BETWEEN '{group[0]}' AND '{group[-1]}'"
+    for day in sorted(row.batch_date for row in found):
         landings = (
-            partial(feed.where(arriving).write.parquet, inbox, mode="append")
+            partial(feed.where(f"batch_date = '{day}'").write.parquet, inbox, mode="append")
             for feed, inbox in zip(feeds, inboxes)
         )
         concurrently(spark, *landings)

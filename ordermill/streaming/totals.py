@@ -6,12 +6,28 @@ from ordermill.analytics import views
 from ordermill.cleaning.clean import acceptable
 from ordermill.functions.dates import ORDER_DAY
 from ordermill.functions.money import AMOUNT_SUM, LINE_REVENUE, REVENUE_SUM, mean_amount
+from ordermill.operators.frames import aggregate
+from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import first_per_key
 from ordermill.quality.validation import has_fault
-from ordermill.schema import MONEY, ORDER_ITEMS, ORDERS
-from ordermill.storage.snapshots import Snapshot
+from ordermill.schema import CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS
+from ordermill.storage.keyed import KeyedTable, added
 from ordermill.storage.warehouse import Layout, Warehouse
-from ordermill.streaming.job import StreamJob, add_up, admit_new, first_seen_layout
+from ordermill.streaming.job import StreamJob, admit_new, first_seen_layout
+
+
+def add_orders(days: KeyedTable, orders: DataFrame, batch_no: int, *stamps: str) -> None:
+    """Restate the days that new orders fall on. Each `stamps` column takes its largest value."""
+    totals = aggregate(
+        orders,
+        [f"{ORDER_DAY} AS date"],
+        "count(*) AS orders_count",
+        "sum(total_amount) AS total_revenue",
+        *(f"max({stamp}) AS {stamp}" for stamp in stamps),
+    )
+    count, revenue = added("orders_count"), added("total_revenue")
+    mean = f"{mean_amount(revenue, count)} AS average_order_value"
+    days.merge(totals, batch_no, f"{count} orders_count", f"{revenue} total_revenue", mean, *stamps)
 
 
 class DailyMetricsStream(StreamJob):
@@ -24,11 +40,12 @@ class DailyMetricsStream(StreamJob):
     _DAYS = Layout(
         name,
         f"date date, orders_count bigint, total_revenue {AMOUNT_SUM}, average_order_value {MONEY}",
+        bucket_by=("date",),
     )
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._days = Snapshot(warehouse, self._DAYS)
+        self._days = KeyedTable(warehouse, self._DAYS)
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         needed = ["order_id", "order_ts", "total_amount"]
@@ -36,11 +53,7 @@ class DailyMetricsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         firsts = first_per_key(batch, ORDERS.key, "batch_date, order_ts, total_amount")
-        new = admit_new(self.warehouse, self._COUNTED, firsts, batch_no).selectExpr(
-            f"{ORDER_DAY} AS date", "1 AS orders_count", "total_amount AS total_revenue"
-        )
-        mean = f"{mean_amount('total_revenue', 'orders_count')} AS average_order_value"
-        self._days.publish(add_up(self._days.read(), new, ["date"]).selectExpr("*", mean), batch_no)
+        add_orders(self._days, admit_new(self.warehouse, self._COUNTED, firsts, batch_no), batch_no)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -54,12 +67,15 @@ class TopSkusStream(StreamJob):
     _SALES = Layout(
         "live_sku_sales",
         f"sku string, category string, total_units_sold bigint, total_revenue {REVENUE_SUM}",
+        bucket_by=("sku", "category"),
     )
     _TOP = views.leaderboard("TABLE {sales}", "total_revenue", "sku, category", "revenue_rank")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._sales = Snapshot(warehouse, self._SALES)
+        self._sales = KeyedTable(warehouse, self._SALES)
+        sales = warehouse.qualified(self._SALES.name)
+        warehouse.create_view(self.name, self._TOP.format(sales=sales))
 
     def prepare(self, items: DataFrame) -> DataFrame:
         return acceptable(ORDER_ITEMS, items).where(f"NOT {has_fault(ORDER_ITEMS)}")
@@ -67,19 +83,23 @@ class TopSkusStream(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         precedence = "batch_date, sku, category, quantity, unit_price"
         firsts = first_per_key(batch, ORDER_ITEMS.key, precedence)
-        new = admit_new(self.warehouse, self._COUNTED, firsts, batch_no).selectExpr(
-            "sku", "category", "quantity AS total_units_sold", f"{LINE_REVENUE} AS total_revenue"
+        sales = aggregate(
+            admit_new(self.warehouse, self._COUNTED, firsts, batch_no),
+            ["sku", "category"],
+            "sum(quantity) AS total_units_sold",
+            f"sum({LINE_REVENUE}) AS total_revenue",
         )
-        self._sales.publish(add_up(self._sales.read(), new, ["sku", "category"]), batch_no)
-        sales = self.warehouse.qualified(self._SALES.name)
-        self.warehouse.create_view(self.name, self._TOP.format(sales=sales))
+        self._sales.add(sales, batch_no)
 
     def result(self) -> DataFrame:
-        return views.run(self._TOP, sales=self._sales.read())
+        return self.warehouse.table(self.name)
 
 
 class CustomerSpendStream(StreamJob):
-    """Keeps `live_customer_spend` current: the stored history plus the streamed new orders."""
+    """Keeps `live_customer_spend` current: the stored history plus the streamed new orders.
+
+    The history's customers and order ids are copied into bucketed tables once, on the first start.
+    """
 
     name = "live_customer_spend"
     _COUNTED = first_seen_layout(
@@ -89,36 +109,39 @@ class CustomerSpendStream(StreamJob):
         name,
         f"customer_id bigint, lifetime_spend {AMOUNT_SUM}, total_orders bigint, "
         "streamed_orders bigint",
+        bucket_by=CUSTOMERS.key,
     )
+    _BUYERS = Layout(f"{name}_buyers", "customer_id bigint, email string", bucket_by=CUSTOMERS.key)
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, orders: DataFrame):
         super().__init__(warehouse)
-        self._customers = customers
-        self._orders = orders
-        self._spend = Snapshot(warehouse, self._SPEND)
+        self._spend = KeyedTable(warehouse, self._SPEND)
         history = views.run(views.CUSTOMER_SPEND, customers=customers, orders=orders)
-        self._spend.publish(history.selectExpr("*", "0 AS streamed_orders"), version=0)
+        self._spend.start_from(history.selectExpr("*", "0 AS streamed_orders"))
+        warehouse.fill_once(self._BUYERS, customers)
+        warehouse.fill_once(self._COUNTED, orders.selectExpr("*", "0L AS batch_no"))
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         needed = ["order_id", "customer_id", "total_amount"]
         return acceptable(ORDERS, orders).selectExpr("batch_date", *needed).dropna()
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        # Joined here and not in the streaming plan, so that a hot customer's rows get split.
-        known = batch.join(self._customers, "customer_id", "left_semi")
+        buyers = self.warehouse.aligned(self._BUYERS, batch.select("customer_id").distinct())
+        stored = buyers.join(self.warehouse.read(self._BUYERS), "customer_id")
+        known = lookup(batch, stored, ["customer_id"], "left_semi")
         firsts = first_per_key(known, ORDERS.key, "batch_date, customer_id, total_amount")
-        unstored = firsts.join(self._orders, "order_id", "left_anti")
-        new = admit_new(self.warehouse, self._COUNTED, unstored, batch_no).selectExpr(
-            "customer_id",
-            "total_amount AS lifetime_spend",
-            "1 AS total_orders",
-            "1 AS streamed_orders",
+        spend = aggregate(
+            admit_new(self.warehouse, self._COUNTED, firsts, batch_no),
+            ["customer_id"],
+            "sum(total_amount) AS lifetime_spend",
+            "count(*) AS total_orders",
+            "count(*) AS streamed_orders",
         )
-        self._spend.publish(add_up(self._spend.read(), new, ["customer_id"]), batch_no)
+        self._spend.add(spend, batch_no)
 
     def result(self) -> DataFrame:
         return (
             self._spend.read()
-            .join(self._customers, "customer_id")
+            .join(self.warehouse.read(self._BUYERS), "customer_id")
             .selectExpr("customer_id", "email", "lifetime_spend", "total_orders", "streamed_orders")
         )

@@ -5,9 +5,11 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.cleaning.clean import acceptable
 from ordermill.crosscheck import crosscheck_sql
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermill.sources.dataset import Dataset
+from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.snapshots import Snapshot
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.loading import LatestCustomersStream, OrderLoadStream
@@ -45,9 +47,22 @@ class Inbox:
         self._feed.where(self._feed.batch_date.isin(deliveries)).write.parquet(self._path, "append")
 
 
+@pytest.fixture
+def caught_up(warehouse, tmp_path):
+    """Runs a job on all deliveries of a feed at once."""
+
+    def run(make_job, feed):
+        inbox, job = Inbox(feed, tmp_path / "inbox"), make_job(warehouse)
+        inbox.receive(DELIVERIES)
+        job.start(inbox.stream).awaitTermination()
+        return job
+
+    return run
+
+
 @pytest.fixture
 def outages(monkeypatch):
-    """A list of method names. The first one's next call does its work and then fails."""
+    """Groups of method names. The next call of one in the first does its work and then fails."""
     pending = []
 
     def fail_after(owner, name):
@@ -55,13 +70,14 @@ def outages(monkeypatch):
 
         def failing(*args, **kwargs):
             method(*args, **kwargs)
-            if pending[:1] == [name]:
+            if pending and name in pending[0]:
                 raise OSError(f"a made-up outage after {pending.pop(0)}")
 
         monkeypatch.setattr(owner, name, failing)
 
     fail_after(Warehouse, "append")
     fail_after(Snapshot, "publish")
+    fail_after(KeyedTable, "merge")
     return pending
 
 
@@ -73,10 +89,10 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(
     inboxes = [Inbox(feed, tmp_path / str(n)) for n, feed in enumerate(feeds)]
     stops = 0
     for deliveries, outage in (
-        (DELIVERIES[:2], None),
-        (DELIVERIES[2:5], "append"),
-        (DELIVERIES[5:], "publish"),
-        ([], None),
+        (DELIVERIES[:2], ()),
+        (DELIVERIES[2:5], ("append",)),
+        (DELIVERIES[5:], ("publish", "merge")),
+        ([], ()),
     ):
         for inbox in inboxes:
             inbox.receive(deliveries)
@@ -117,10 +133,8 @@ def test_matching_allows_one_feed_to_run_far_ahead(spark, awkward, warehouse, tm
     assert_same_rows(still_open, [(day,) for day in DELIVERIES[-2:]])
 
 
-def test_bad_lines_are_quarantined_one_by_one(spark, awkward):
-    quarantine = replay(
-        OrderLoadStream, [Dataset(spark, awkward).lines(ORDERS)], runs=3
-    ).quarantine()
+def test_bad_lines_are_quarantined_one_by_one(spark, awkward, caught_up):
+    quarantine = caught_up(OrderLoadStream, Dataset(spark, awkward).lines(ORDERS)).quarantine()
 
     malformed = quarantine.where("reject_reason = 'malformed_line'").select(
         "file_name", "file_line"
@@ -131,6 +145,13 @@ def test_bad_lines_are_quarantined_one_by_one(spark, awkward):
     assert reasons >= {"bad_values: order_ts", "broken_rules: status"}
 
 
-def test_the_top_skus_are_published_as_a_view(spark, awkward):
-    job = replay(TopSkusStream, [Dataset(spark, awkward).raw(ORDER_ITEMS)], runs=1)
-    assert_same_rows(job.warehouse.table("live_top_skus"), job.result())
+def test_each_replayed_delivery_is_one_batch_that_writes_only_its_own_emails(spark, awkward):
+    feed = Dataset(spark, awkward).raw(CUSTOMERS).where(f"batch_date <= '{DELIVERIES[2]}'")
+
+    job = replay(LatestCustomersStream, [feed])
+
+    sent = set(acceptable(CUSTOMERS, feed).select("email", "batch_date").collect())
+    assert_same_rows(
+        job.warehouse.table("live_customers_changes").select("email", "batch_no"),
+        [(email, DELIVERIES.index(day) + 1) for email, day in sent],
+    )
