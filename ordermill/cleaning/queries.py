@@ -9,7 +9,6 @@ from ordermill.operators.sampling import sample_per_key
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.layouts import ORPHAN_ORDERS, QUARANTINE
-from ordermill.storage.snapshots import Snapshot
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -56,10 +55,9 @@ def replay_orphan_orders(
     """Store the orphan orders, apart by whether their customer has turned up, and list them."""
     data = Dataset(spark, data_dir)
     resolved = recovery.resolve_orphans(data.feeds(CUSTOMERS, ORDERS), data.stored(CUSTOMERS))
-    held = Snapshot(warehouse or Warehouse.temporary(spark), ORPHAN_ORDERS)
+    warehouse = warehouse or Warehouse.temporary(spark)
     state = "IF(resolution = 'waiting', 'waiting', 'released') AS state"
-    held.publish(resolved.selectExpr("*", state))
-    return held.read().selectExpr(
+    return warehouse.replace(ORPHAN_ORDERS, resolved.selectExpr("*", state)).selectExpr(
         "batch_date", "order_id", "customer_id", "resolution", "release_date"
     )
 

@@ -35,7 +35,7 @@ BY_RELATION = {
 # nor rejected. A missing quantity or price passes here and is caught by validation.
 VALUES_PASS = {
     CUSTOMERS: is_valid_email(normal_email("email")),
-    ORDERS: f"coalesce({STATUS_ALLOWED}, false)",
+    ORDERS: f"(status IS NOT NULL AND {STATUS_ALLOWED})",
     ORDER_ITEMS: f"(NOT {is_non_positive('quantity')} AND NOT {is_non_positive('unit_price')})",
 }
 

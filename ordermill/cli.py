@@ -1,4 +1,4 @@
-"""The command line: `python -m ordermill {load,show,audit,lint,mirror,query} ...`."""
+"""The command line: `python -m ordermill {load,show,audit,lint,compact,mirror,query} ...`."""
 
 import argparse
 import logging
@@ -18,9 +18,10 @@ from ordermill.quality.integrity import audit_tables
 from ordermill.session import build_session
 from ordermill.sources.feed_files import ReadOptions
 from ordermill.sources.jsonl_files import malformed_lines
-from ordermill.sources.lines import number_lines, read_lines
+from ordermill.sources.lines import number_lines, read_lines, with_real_names
 from ordermill.storage.jdbc import Database
-from ordermill.storage.layouts import CURATED, LEDGER, QUARANTINE
+from ordermill.storage.layouts import CURATED, LEDGER, QUARANTINE, TRACED
+from ordermill.storage.maintenance import TARGET_BYTES, compact
 from ordermill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,13 +63,21 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _lint(spark: SparkSession, args: argparse.Namespace) -> int:
-    found = malformed_lines(number_lines(read_lines(spark, args.orders)))
+    found = with_real_names(malformed_lines(number_lines(read_lines(spark, args.orders))))
     report = found.orderBy("file_name", "file_line").select("file_name", "file_line", "line_text")
     for line in report.toLocalIterator():
         print(*line, sep=":")
     return 0 if found.isEmpty() else 1
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = _open(spark, args)
+    create_tables(warehouse)
+    for layout in TRACED.values():
+        compact(warehouse, layout, args.target_mb << 20)
+    return 0
+
+
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = _open(spark, args)
     properties = dict(option.split("=", 1) for option in args.jdbc_option)
@@ -76,9 +85,9 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> int:
         if variable in os.environ:
             properties[option] = os.environ[variable]
     database = Database(spark, args.jdbc_url, properties, args.connections)
-    for table, layout in CURATED.items():
-        database.create(table)
-        database.insert_missing(table, warehouse.read(layout))
+    database.set_up()
+    tables = {table: warehouse.read(layout) for table, layout in CURATED.items()}
+    database.deliver({table: database.missing(table, rows) for table, rows in tables.items()})
     return 0
 
 
@@ -95,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     target.add_argument("--database", default="shop", help="its name in the catalog")
-    target.add_argument("--buckets", type=int, default=1, help="buckets per table, if it is new")
+    target.add_argument("--buckets", type=int, help="per table, if it is new; default: one a core")
 
     parser = argparse.ArgumentParser(prog="ordermill")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -134,6 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     lint.add_argument("orders", help="a JSON Lines file, folder or glob")
     lint.set_defaults(command=_lint)
 
+    merge = commands.add_parser("compact", parents=[target], help="merge the tables' small files")
+    merge.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20)
+    merge.set_defaults(command=_compact)
+
     mirror = commands.add_parser("mirror", parents=[target], help="copy new rows to a database")
     mirror.add_argument("--jdbc-url", required=True)
     mirror.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")

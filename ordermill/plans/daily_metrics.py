@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import ORDER_DAY
-from ordermill.functions.money import mean_amount
-from ordermill.operators.frames import aggregate
 from ordermill.plans.deliveries import Delivery
 from ordermill.schema import ORDERS, Table
+from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.layouts import CURATED, DAILY_METRICS
-from ordermill.storage.snapshots import Snapshot
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.job import StreamJob
+from ordermill.streaming.totals import add_orders
+
+_FILLED = f"_filled_{DAILY_METRICS.name}"
 
 
 class DailyMetrics(StreamJob):
@@ -27,11 +27,10 @@ class DailyMetrics(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._days = Snapshot(warehouse, DAILY_METRICS)
-        if self._days.version < 0:
+        self._days = KeyedTable(warehouse, DAILY_METRICS)
+        if not (warehouse.folder / _FILLED).exists():
             self._catch_up(batch_date=None)
-            # Without stored orders there was no batch, and the table starts empty.
-            self._days.publish(self._days.read(), version=0)
+            warehouse.folder.mark(_FILLED)
 
     def refresh(self, table: Table, delivery: Delivery) -> None:
         """Restate the days that the delivery added orders to."""
@@ -44,23 +43,10 @@ class DailyMetrics(StreamJob):
         self.start(stamped).awaitTermination()
 
     def prepare(self, orders: DataFrame) -> DataFrame:
-        return orders.selectExpr(
-            f"{ORDER_DAY} AS date",
-            "1 AS orders_count",
-            "total_amount AS total_revenue",
-            "date(last_changed) AS last_changed",
-        )
+        return orders.selectExpr("order_ts", "total_amount", "date(last_changed) AS last_changed")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        days = aggregate(
-            self._days.read().selectExpr(*batch.columns).union(batch),
-            ["date"],
-            "sum(orders_count) AS orders_count",
-            "sum(total_revenue) AS total_revenue",
-            f"{mean_amount('sum(total_revenue)', 'sum(orders_count)')} AS average_order_value",
-            "max(last_changed) AS last_changed",
-        )
-        self._days.publish(days, batch_no)
+        add_orders(self._days, batch, batch_no, "last_changed")
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -7,17 +7,22 @@ from ordermill.functions.money import LINE_REVENUE
 from ordermill.operators.ranking import first_per_key
 from ordermill.quality.validation import once_per_delivery
 from ordermill.schema import CUSTOMERS, ORDERS
+from ordermill.storage.keyed import KeyedTable
 
 
-def merge_latest(current: DataFrame, sent: DataFrame) -> DataFrame:
-    """Each order in its version with the latest `batch_date`. A row without one is the oldest.
+def merge_latest(orders: KeyedTable, sent: DataFrame) -> None:
+    """Give each order its version with the latest `batch_date`. A row without one is the oldest.
 
-    `sent` has one row per delivery and order, so no order has more versions than deliveries.
+    `sent` has one row per delivery and order. Only the orders that it changes are written.
     """
-    versions = current.selectExpr("*", "false AS is_sent").unionByName(
-        sent.selectExpr("*", "true AS is_sent"), allowMissingColumns=True
+    columns = [*ORDERS.columns[1:], "batch_date"]
+    same = " AND ".join(f"{column} <=> old.{column}" for column in columns)
+    orders.merge(
+        first_per_key(sent, ORDERS.key, "batch_date DESC"),
+        orders.next_batch_no(),
+        *columns,
+        where=f"(batch_date < old.batch_date) IS NOT TRUE AND NOT ({same})",
     )
-    return first_per_key(versions, ORDERS.key, "batch_date DESC, is_sent DESC").drop("is_sent")
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """The whole job for deliveries of raw files."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from ordermill.concurrency import concurrently
-from ordermill.operators.frames import literal_rows
+from ordermill.operators.frames import literal_rows, union_all
 from ordermill.plans.ledger import Run
 from ordermill.plans.pipeline import Pipeline
 from ordermill.schema import TABLES, Table
-from ordermill.sources.dataset import Dataset
 from ordermill.sources.feed_files import ReadOptions, read_feed, restore_feed
+from ordermill.sources.lines import FileScan, Losses
+from ordermill.storage.layouts import QUARANTINE
 
 
 def run_from_files(
@@ -22,33 +26,59 @@ def run_from_files(
 ) -> Run:
     """Read, clean, validate and load one delivery into the pipeline's warehouse.
 
-    Each path is a file, folder or glob, or None for a feed without files. A delivery with an
-    unreadable file is refused, since its other files would lose the rows that refer to that one.
+    Each path is a file, folder or glob, or None for a feed without files. Every unreadable file
+    is entered in the quarantine. A tolerant pipeline also puts the lines there that gave no row,
+    and loads the rest, the well-formed lines of a faulty order file included. Any other refuses the
+    delivery, since its other files would lose the rows that refer to the unreadable ones.
     """
     spark = target.warehouse.spark
+    paths = {table: path for table, path in zip(TABLES, (customers, orders, order_items)) if path}
+
+    def read(table: Table) -> tuple[FileScan, Losses]:
+        scan = read_feed(spark, paths[table], table, batch_date, options, salvage=target.tolerant)
+        return scan, scan.losses()
+
+    found = dict(zip(paths, concurrently(spark, *(partial(read, table) for table in paths))))
+    faulty = {table: scan for table, (scan, losses) in found.items() if losses.files}
+    unreadable = {table: losses.lines for table, (_, losses) in found.items()}
+    if faulty:
+        own = f"batch_date = '{batch_date}' AND outcome = 'unreadable'"
+        rows = union_all(_set_aside(table, scan, target.tolerant) for table, scan in faulty.items())
+        target.warehouse.append_missing(QUARANTINE, rows, own)
+    if faulty and not target.tolerant:
+        refusal = "; ".join(f"{table.name}: {found[table][1]}" for table in faulty)
+        return target.record_unread(batch_date, refusal, unreadable)
+
+    feeds = {table: literal_rows(spark, [], table.feed_schema) for table in TABLES}
+    feeds |= {table: scan.records for table, (scan, _) in found.items()}
+    return target.run_delivery(feeds, batch_date, unreadable)
 
-    def read(table: Table, path: str | None):
-        if path is None:
-            return literal_rows(spark, [], table.feed_schema), []
-        scan = read_feed(spark, path, table, batch_date, options)
-        return scan.records, scan.report()
 
-    reads = (partial(read, *feed) for feed in zip(TABLES, (customers, orders, order_items)))
-    records, reports = zip(*concurrently(spark, *reads))
-    unreadable = [finding for report in reports for finding in report]
-    if unreadable:
-        refusal = f"unreadable files: {len(unreadable)}, such as {unreadable[0]}"
-        return target.record_unread(batch_date, refusal)
-    return target.run_delivery(dict(zip(TABLES, records)), batch_date)
+def _set_aside(table: Table, scan: FileScan, with_lines: bool) -> DataFrame:
+    """Each unreadable file, and optionally each lost line, shaped for the quarantine."""
+    files = scan.files.where("problem IS NOT NULL").select("file_name", "batch_date", "problem")
+    lines = scan.lost_lines if with_lines else scan.lost_lines.limit(0)
+    return files.unionByName(lines, allowMissingColumns=True).selectExpr(
+        "batch_date",
+        f"'{table.name}' AS table_name",
+        "file_name AS row_key",
+        "'unreadable' AS outcome",
+        "IF(line_text IS NULL, 'unreadable_file', 'unreadable_line') AS reject_reason",
+        "problem AS detail",
+        "line_text AS raw_values",
+    )
 
 
-def run_archive(data: Dataset, target: Pipeline) -> list[Run]:
-    """Restore a dataset's archived files and run each of their deliveries, oldest first."""
-    folders = concurrently(data.spark, *(partial(restore_feed, data, table) for table in TABLES))
+def run_archive(
+    lines: Mapping[Table, DataFrame], target: Pipeline, options: ReadOptions = ReadOptions()
+) -> list[Run]:
+    """Restore the three feeds' archived files and run each of their deliveries, oldest first."""
+    restores = (partial(restore_feed, lines[table]) for table in TABLES)
+    folders = concurrently(target.warehouse.spark, *restores)
     runs = []
     for name in sorted({name for folder in folders for name in folder.find("batch_date=*")}):
         feeds = [folder / name for folder in folders]
         paths = [feed.path if feed.exists() else None for feed in feeds]
         batch_date = date.fromisoformat(name.removeprefix("batch_date="))
-        runs.append(run_from_files(*paths, target, batch_date))
+        runs.append(run_from_files(*paths, target, batch_date, options))
     return runs

@@ -1,23 +1,30 @@
 """The load jobs, run on a dataset's deliveries. Each works on a temporary copy of its tables."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.cleaning.clean import clean
+from ordermill.operators.frames import literal_rows, union_all
 from ordermill.operators.ranking import first_per_key
 from ordermill.plans import derived, ledger, tables
 from ordermill.plans.daily_metrics import DailyMetrics
-from ordermill.plans.deliveries import Delivery
+from ordermill.plans.deliveries import Delivery, clean_deliveries
 from ordermill.plans.from_files import run_archive
 from ordermill.plans.strict import StrictPipeline
+from ordermill.plans.to_database import DatabasePipeline
 from ordermill.plans.tolerant import TolerantPipeline
+from ordermill.plans.withdrawal import changed_rows, withdraw_delivery
 from ordermill.quality.validation import valid_rows
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
 from ordermill.sources.dataset import Dataset
+from ordermill.sources.feed_files import ReadOptions
 from ordermill.storage import layouts
 from ordermill.storage.jdbc import Database
-from ordermill.storage.snapshots import Snapshot
+from ordermill.storage.keyed import KeyedTable
+from ordermill.storage.maintenance import TARGET_BYTES, compact, data_files
+from ordermill.storage.scratch import materialize, materialized
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -43,17 +50,24 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery's files into an empty warehouse, and return its daily metrics view."""
     warehouse = Warehouse.temporary(spark)
-    run_archive(Dataset(spark, data_dir), StrictPipeline(warehouse))
+    run_archive(Dataset(spark, data_dir).archives(), StrictPipeline(warehouse))
     return warehouse.table("vw_daily_metrics")
 
 
 def pipeline_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good rows of each delivery's files, and sum up what the five views then show."""
     warehouse = Warehouse.temporary(spark)
-    run_archive(Dataset(spark, data_dir), TolerantPipeline(warehouse))
+    run_archive(Dataset(spark, data_dir).archives(), TolerantPipeline(warehouse))
     return tables.summarise_views(warehouse)
 
 
+def load_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what can be read of the files uploaded by hand, and account for all their records."""
+    warehouse, uploads = Warehouse.temporary(spark), Dataset(spark, data_dir).uploads()
+    run_archive(uploads, TolerantPipeline(warehouse), ReadOptions(multiline=True))
+    return ledger.latest_runs(warehouse).drop("loaded", "refusal", "finished_at")
+
+
 def etl_run_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery whole or not at all, and return the ledger of the runs."""
     data = Dataset(spark, data_dir)
@@ -106,7 +120,42 @@ def _load_tolerantly(data: Dataset, *loaded: Table) -> Warehouse:
 def etl_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery, quarantining its bad rows, and account for each row that was read."""
     warehouse = _load_tolerantly(Dataset(spark, data_dir), *TABLES)
-    return ledger.latest_runs(warehouse).drop("loaded", "refusal", "rows_stored", "finished_at")
+    others = ["loaded", "refusal", "rows_unreadable", "rows_stored", "finished_at"]
+    return ledger.latest_runs(warehouse).drop(*others)
+
+
+def etl_withdraw_delivery(
+    spark: SparkSession, data_dir: str, batch_date: date | None = None
+) -> DataFrame:
+    """Load every delivery, take one back (by default the oldest), and list the rows that change."""
+    data = Dataset(spark, data_dir)
+    warehouse = _load_tolerantly(data, *TABLES)
+    batch_date = batch_date or min(ledger.finished_deliveries(warehouse), default=date.max)
+
+    def at_stake(table: Table) -> DataFrame:
+        return warehouse.read(layouts.TRACED[table]).where(f"batch_date >= '{batch_date}'")
+
+    before = {table: materialize(at_stake(table)) for table in TABLES}
+    withdraw_delivery(TolerantPipeline(warehouse), data.feeds(), batch_date)
+    return union_all(changed_rows(table, before[table], at_stake(table)) for table in TABLES)
+
+
+def compact_tables(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Load every delivery, merge each table's small files, and sum up what it holds then."""
+    warehouse = _load_tolerantly(Dataset(spark, data_dir), *TABLES)
+
+    def compacted(table: Table) -> DataFrame:
+        layout = layouts.TRACED[table]
+        before = data_files(warehouse, layout).count()
+        compact(warehouse, layout, target_bytes)
+        after = data_files(warehouse, layout).count()
+        return tables.summarise(warehouse, table.name, "table_name").selectExpr(
+            "*", f"{before}L AS files_before", f"{after}L AS files_after"
+        )
+
+    return union_all(map(compacted, TABLES))
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,19 +193,40 @@ def load_jdbc(spark: SparkSession, data_dir: str, database: Database | None = No
     database = database or Database.embedded(spark)
     database.create(ORDERS, all_constraints=False)
     database.insert_missing(ORDERS, data.stored(ORDERS))
-    database.insert_missing(ORDERS, first_per_key(_valid_orders(data), ORDERS.key, "batch_date"))
+    with materialized(first_per_key(_valid_orders(data), ORDERS.key, "batch_date")) as sent:
+        database.insert_missing(ORDERS, sent)
     return database.read(ORDERS)
 
 
+def etl_run_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load each delivery into a database in one commit, then sum up its tables and views."""
+    pipeline = DatabasePipeline(Warehouse.temporary(spark), database or Database.embedded(spark))
+    schema = {
+        "batch_date": "date",
+        "object_name": "string",
+        "loaded": "boolean",
+        "row_count": "bigint",
+        "measure_total": "decimal(38,2)",
+    }
+    states = []
+    with clean_deliveries(Dataset(spark, data_dir).feeds()) as deliveries:
+        for run in map(pipeline.run, deliveries):
+            for name, totals in pipeline.summary().items():
+                states.append(dict(zip(schema, (run.batch_date, name, run.loaded, *totals))))
+    return literal_rows(spark, states, ", ".join(map(" ".join, schema.items())))
+
+
 def upsert_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge the deliveries into the orders so that the latest version wins, and show the effect."""
     data = Dataset(spark, data_dir)
     stored = data.stored(ORDERS)
-    merged = Snapshot(warehouse or Warehouse.temporary(spark), layouts.LATEST_ORDERS)
-    current = stored if merged.version < 0 else merged.read()
-    merged.publish(derived.merge_latest(current, _valid_orders(data)))
+    merged = KeyedTable(warehouse or Warehouse.temporary(spark), layouts.LATEST_ORDERS)
+    merged.start_from(stored.selectExpr("*", "date(NULL) AS batch_date"))
+    derived.merge_latest(merged, _valid_orders(data))
     return derived.merge_outcomes(stored, merged.read())
 
 
@@ -165,9 +235,8 @@ def customer_history(
 ) -> DataFrame:
     """Write a versioned customer table that shows which values held when."""
     cleaned = clean(CUSTOMERS, Dataset(spark, data_dir).feeds(CUSTOMERS))
-    history = Snapshot(warehouse or Warehouse.temporary(spark), layouts.CUSTOMER_HISTORY)
-    history.publish(derived.customer_versions(cleaned))
-    return history.read()
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return warehouse.replace(layouts.CUSTOMER_HISTORY, derived.customer_versions(cleaned))
 
 
 def export_order_details(
@@ -175,6 +244,5 @@ def export_order_details(
 ) -> DataFrame:
     """Write one wide, sorted table of order lines in monthly folders, replacing any earlier one."""
     data = Dataset(spark, data_dir)
-    export = Snapshot(warehouse or Warehouse.temporary(spark), layouts.ORDER_DETAILS)
-    export.publish(derived.order_details(*map(data.stored, TABLES)))
-    return export.read()
+    details = derived.order_details(*map(data.stored, TABLES))
+    return (warehouse or Warehouse.temporary(spark)).replace(layouts.ORDER_DETAILS, details)

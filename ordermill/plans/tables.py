@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 
 from ordermill.analytics.views import VIEWS
 from ordermill.concurrency import concurrently
+from ordermill.functions.money import LINE_REVENUE
 from ordermill.functions.text import quoted
 from ordermill.operators.frames import union_all
 from ordermill.schema import TABLES, Feeds, Table
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.layouts import CURATED
-from ordermill.storage.warehouse import Warehouse, buckets_for
+from ordermill.storage.warehouse import Warehouse
 
-# The column that sums up each view.
-_VIEW_MEASURES = {
+# The measure that sums up each table and view.
+MEASURES = {
+    "customers": "CASE WHEN is_active THEN 1 ELSE 0 END",
+    "orders": "total_amount",
+    "order_items": LINE_REVENUE,
     "vw_daily_metrics": "total_revenue",
     "vw_top_customers": "lifetime_spend",
     "vw_top_skus": "total_revenue",
@@ -45,8 +49,7 @@ def fill_tables(warehouse: Warehouse, rows: Feeds) -> None:
 
 def working_copy(data: Dataset, tables: Sequence[Table] = TABLES) -> Warehouse:
     """A temporary warehouse that starts as a copy of a dataset's stored tables."""
-    buckets = buckets_for(data.spark, max(map(data.stored_bytes, tables)))
-    warehouse = Warehouse.temporary(data.spark, buckets)
+    warehouse = Warehouse.temporary(data.spark)
     fill_tables(warehouse, {table: data.stored(table) for table in tables})
     return warehouse
 
@@ -74,13 +77,15 @@ def _describe(warehouse: Warehouse, name: str) -> DataFrame:
     )
 
 
+def summarise(warehouse: Warehouse, name: str, label: str) -> DataFrame:
+    """A table's or view's name, as the column `label`, its row count and its measure's total."""
+    return warehouse.table(name).selectExpr(
+        f"'{name}' AS {label}",
+        "count(*) AS row_count",
+        f"CAST(coalesce(sum({MEASURES[name]}), 0) AS decimal(38,2)) AS measure_total",
+    )
+
+
 def summarise_views(warehouse: Warehouse) -> DataFrame:
     """Each published view's row count and the total of its main measure."""
-    return union_all(
-        warehouse.table(view).selectExpr(
-            f"'{view}' AS view_name",
-            "count(*) AS row_count",
-            f"CAST(coalesce(sum({measure}), 0) AS decimal(38,2)) AS measure_total",
-        )
-        for view, measure in _VIEW_MEASURES.items()
-    )
+    return union_all(summarise(warehouse, view, "view_name") for view in VIEWS)

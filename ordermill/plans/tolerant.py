@@ -1,6 +1,7 @@
 """Loads the good rows of a delivery and quarantines the others."""
 
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,29 +13,37 @@ from ordermill.plans.deliveries import Delivery
 from ordermill.plans.pipeline import Pipeline, Verdict
 from ordermill.quality.validation import has_fault, row_faults
 from ordermill.schema import Feeds, Table
-from ordermill.storage.scratch import materialize
+from ordermill.storage.layouts import CURATED
+from ordermill.storage.scratch import scratch_tables
 
 
 class TolerantPipeline(Pipeline):
     """Never refuses a delivery. Each raw row meets the first of these outcomes that applies:
 
+    - unreadable: its line is malformed, or lies in a CSV file that cannot be read;
     - rejected: cleaning drops it;
     - invalid: it has a missing, unreadable or unfit value, or its key is repeated;
     - skipped: its key is stored;
     - conflicting: its email is stored, or its parent isn't;
     - inserted.
 
-    The rejected, invalid and conflicting rows go to the quarantine.
+    All but the skipped and the inserted rows go to the quarantine.
     """
 
+    tolerant = True
+
     def _load(self, delivery: Delivery) -> Verdict:
+        with scratch_tables() as store:
+            return self._sort_out(delivery, store)
+
+    def _sort_out(self, delivery: Delivery, store: Callable[[DataFrame], DataFrame]) -> Verdict:
         spark, tables = self.warehouse.spark, list(delivery.rows)
-        held = {tables[0]: self._held_back(tables[0], delivery, None)}
+        held = {tables[0]: store(self._held_back(tables[0], delivery, None))}
         # Each table is checked while its parent is being written.
         for parent, child in zip(tables, tables[1:]):
             held[child], _ = concurrently(
                 spark,
-                partial(self._held_back, child, delivery, held[parent]),
+                partial(store, self._held_back(child, delivery, held[parent])),
                 partial(self._insert_others, parent, delivery, held[parent]),
             )
         outcomes, *_ = concurrently(
@@ -63,8 +72,9 @@ class TolerantPipeline(Pipeline):
         )
         outcome = """CASE WHEN faulty OR copies > 1 THEN 'invalid' WHEN is_stored THEN 'skipped'
             WHEN conflict THEN 'conflicting' END AS outcome"""
-        return materialize(
-            keys.join(stored.selectExpr(*key, "true AS is_stored"), key, "left")
+        return (
+            self.warehouse.aligned(CURATED[table], keys)
+            .join(stored.selectExpr(*key, "true AS is_stored"), key, "left")
             .join(blockers.selectExpr(*link, "true AS conflict"), link, "left")
             .selectExpr(*key, outcome, "copies", "is_stored")
             .where("outcome IS NOT NULL")

@@ -132,6 +132,16 @@ def daily_metrics(orders) -> dict[date, tuple]:
     }
 
 
+def totals(tables: dict[str, dict]) -> dict[str, tuple]:
+    """Each table's rows, and its active customers, order amounts or line revenues."""
+    measures = {
+        "customers": lambda row: row["is_active"],
+        "orders": lambda row: row["total_amount"],
+        "order_items": lambda row: row["quantity"] * row["unit_price"],
+    }
+    return {n: (len(rows), sum(map(measures[n], rows.values()))) for n, rows in tables.items()}
+
+
 class Shop:
     """The three tables after loading raw feeds, with a `log` entry per delivery and table."""
 
@@ -144,10 +154,11 @@ class Shop:
             self._run(batch_date, sent, strict)
 
     @classmethod
-    def of(cls, folder: str, strict: bool) -> "Shop":
+    def of(cls, folder: str, strict: bool, without: date | None = None) -> "Shop":
         stored, raw = (
             {n: read_rows(folder, f"{kind}_{n}") for n in NAMES} for kind in ("stored", "raw")
         )
+        raw = {n: [row for row in rows if row["batch_date"] != without] for n, rows in raw.items()}
         return cls(stored, raw, strict)
 
     def _run(self, batch_date: date, sent: dict, strict: bool) -> None:

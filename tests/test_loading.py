@@ -1,12 +1,17 @@
 """The load jobs against the plain-Python model."""
 
+from collections import Counter
 from datetime import timezone
 
 import pytest
 
 from ordermill.crosscheck import crosscheck_sql
-from ordermill.schema import TABLES
+from ordermill.plans.from_files import run_archive
+from ordermill.plans.tolerant import TolerantPipeline
+from ordermill.schema import ORDERS, TABLES
+from ordermill.sources.dataset import Dataset
 from tests.support import model
+from tests.support.datasets import DELIVERIES, read_rows
 from tests.support.results import assert_same_rows, duckdb_result
 
 
@@ -14,19 +19,26 @@ def runs(query: str, *datasets: str):
     return pytest.mark.parametrize(("query", "dataset"), [(query, name) for name in datasets])
 
 
-def shop_from_files(folder: str, strict: bool) -> model.Shop:
-    def stated(name: str) -> list[dict]:
-        return duckdb_result(folder, crosscheck_sql(name)).to_pylist()
+def stated(folder: str, name: str) -> list[dict]:
+    return duckdb_result(folder, crosscheck_sql(name)).to_pylist()
+
 
-    refused = {file["batch_date"] for file in stated("delivered_file_report") if file["problem"]}
-    assert refused
-    scans = ("scan_customers_csv", "scan_orders_jsonl", "scan_order_items_csv")
+def shop_from_files(folder: str, strict: bool) -> model.Shop:
+    """The strict job refuses a delivery with a faulty file; the other takes every sound line."""
+    files = stated(folder, "delivered_file_report")
+    faulty = {file["batch_date"] for file in files if file["problem"]}
+    assert faulty
+    orders = [
+        {column: line[column] for column in ("batch_date", *ORDERS.columns)}
+        | {"total_amount": str(line["total_amount"])}
+        for line in stated(folder, "order_lines")
+        if not line["malformed"]
+    ]
+    feeds = (stated(folder, "scan_customers_csv"), orders, stated(folder, "scan_order_items_csv"))
     raw = {
-        name: [row for row in stated(scan) if row["batch_date"] not in refused]
-        for name, scan in zip(model.NAMES, scans)
+        name: [row for row in rows if not (strict and row["batch_date"] in faulty)]
+        for name, rows in zip(model.NAMES, feeds)
     }
-    for order in raw["orders"]:
-        order["total_amount"] = str(order["total_amount"])
     return model.Shop({}, raw, strict)
 
 
@@ -87,6 +99,74 @@ def test_good_rows_from_files(folder, result):
     assert shown["vw_dq_duplicate_emails"] == shown["vw_dq_orphan_orders"] == [0, 0]
 
 
+def test_every_delivered_line_is_loaded_skipped_or_quarantined(spark, medium, warehouse):
+    files = stated(medium, "delivered_file_report")
+
+    done = run_archive(Dataset(spark, medium).archives(), TolerantPipeline(warehouse))
+
+    tallies = [tally for run in done for tally in run.tallies.values()]
+    quarantine, is_file = warehouse.table("quarantine"), "reject_reason = 'unreadable_file'"
+    headers = sum(bool(file["problem"]) for file in files if file["feed"] != "orders")
+    lines = sum(file["data_lines"] for file in files) + headers
+    loaded = sum(warehouse.table(name).count() for name in model.NAMES)
+    skipped = sum(tally.rows_skipped for tally in tallies)
+    assert sum(tally.rows_read for tally in tallies) == lines
+    assert loaded + skipped + quarantine.where(f"NOT {is_file}").count() == lines
+    assert_same_rows(
+        quarantine.where(is_file).select("row_key", "detail"),
+        [(file["file_name"], file["problem"]) for file in files if file["problem"]],
+    )
+
+
+@runs("etl_run_to_database", "awkward")
+def test_the_database_after_each_delivery(folder, result):
+    raw, expected = {name: read_rows(folder, f"raw_{name}") for name in model.NAMES}, []
+    for day in DELIVERIES:
+        so_far = {n: [row for row in rows if row["batch_date"] <= day] for n, rows in raw.items()}
+        shop, spend, sales = model.Shop({}, so_far, strict=True), Counter(), Counter()
+        for order in shop.tables["orders"].values():
+            spend[order["customer_id"]] += order["total_amount"]
+        for item in shop.tables["order_items"].values():
+            sales[item["sku"], item["category"]] += item["quantity"] * item["unit_price"]
+        days = model.daily_metrics(shop.tables["orders"].values()).values()
+        views = {
+            "vw_daily_metrics": [revenue for _, _, revenue, _ in days],
+            "vw_top_customers": sorted(spend.values())[-10:],
+            "vw_top_skus": sorted(sales.values())[-10:],
+            "vw_dq_duplicate_emails": [],
+            "vw_dq_orphan_orders": [],
+        }
+        totals = model.totals(shop.tables) | {n: (len(v), sum(v)) for n, v in views.items()}
+        expected += [(day, name, shop.log[-1][2], *found) for name, found in totals.items()]
+
+    assert {row[2] for row in expected} == {True, False}
+    assert_same_rows(result, expected)
+
+
+@runs("etl_withdraw_delivery", "awkward")
+def test_the_rows_that_a_withdrawal_changes(folder, result):
+    shops = [model.Shop.of(folder, False), model.Shop.of(folder, False, without=DELIVERIES[0])]
+    expected = []
+    for name in model.NAMES:
+        for key in {key for shop in shops for key in shop.tables[name]}:
+            old, new = (shop.tables[name].get(key) for shop in shops)
+            if old != new:
+                change = "replaced" if old and new else "removed" if old else "added"
+                dates = (shop.inserted_on[name].get(key) for shop in shops)
+                expected.append((name, "/".join(map(str, key)), change, *dates))
+
+    assert {row[2] for row in expected} >= {"removed", "replaced"}
+    assert_same_rows(result, expected)
+
+
+@runs("compact_tables", "awkward")
+def test_compacted_tables_have_the_same_rows_in_fewer_files(folder, result):
+    totals = model.totals(model.Shop.of(folder, strict=False).tables)
+
+    assert_same_rows(result.select([0, 1, 2]), [(name, *found) for name, found in totals.items()])
+    assert all(0 < row["files_after"] < row["files_before"] for row in result.to_pylist())
+
+
 @runs("refresh_daily_metrics", "awkward")
 def test_daily_metrics_follow_the_loads(folder, result):
     shop = model.Shop.of(folder, strict=False)

@@ -1,5 +1,7 @@
 """Loads that are refused, stopped or repeated."""
 
+from itertools import count
+
 import pytest
 
 from ordermill.plans import ledger
@@ -7,12 +9,15 @@ from ordermill.plans.daily_metrics import DailyMetrics
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import fill_tables, working_copy
 from ordermill.plans.tolerant import TolerantPipeline
+from ordermill.plans.withdrawal import withdraw_delivery
 from ordermill.schema import ORDERS, TABLES
 from ordermill.sources.dataset import Dataset
-from ordermill.storage.layouts import QUARANTINE
+from ordermill.storage.files import Folder
+from ordermill.storage.layouts import QUARANTINE, TRACED
+from ordermill.storage.maintenance import compact
 from ordermill.storage.warehouse import Warehouse
 from tests.support import model
-from tests.support.datasets import DELIVERIES
+from tests.support.datasets import DELIVERIES, read_rows
 from tests.support.results import assert_same_rows, bag
 
 
@@ -40,6 +45,11 @@ def test_a_bucketed_load_survives_a_stop_and_quarantines_each_bad_row_once(spark
         assert_same_rows(warehouse.table(name), shop.tables[name].values())
     days = model.daily_metrics(shop.tables["orders"].values())
     assert_same_rows(metrics.result().drop("last_changed"), days.values())
+    touched = {(day, None) for day in model.daily_metrics(read_rows(awkward, "stored_orders"))}
+    for key, batch_date in shop.inserted_on["orders"].items():
+        touched.add((*model.daily_metrics([shop.tables["orders"][key]]), batch_date))
+    written = warehouse.table("daily_metrics_changes")
+    assert_same_rows(written.select("date", "last_changed"), touched)
     set_aside = [
         (day, name, outcome)
         for day, name, _, n in shop.log
@@ -78,3 +88,65 @@ def test_a_refusal_says_why_and_still_reports_the_dropped_rows(spark, awkward, w
     assert ledger.latest_runs(warehouse).first().refusal == run.refusal
     assert all(warehouse.table(name).isEmpty() for name in model.NAMES)
     assert warehouse.read(QUARANTINE).count() == sum(t.rows_rejected for t in run.tallies.values())
+
+
+@pytest.mark.parametrize("policy", [StrictPipeline, TolerantPipeline])
+def test_the_ledger_books_the_rows_that_stopped_attempts_wrote(spark, awkward, warehouse, policy):
+    data = Dataset(spark, awkward)
+    fill_tables(warehouse, {table: data.stored(table) for table in TABLES})
+
+    def sizes() -> list[int]:
+        return [warehouse.table(name).count() for name in model.NAMES]
+
+    for batch_date, last in zip(DELIVERIES[1::2], TABLES):
+
+        def fail(table, delivery, last=last):
+            if table is last:
+                raise OSError("a made-up outage")
+
+        before = sizes()
+        with pytest.raises(OSError, match="outage"):
+            policy(warehouse, after_write=fail).run_delivery(data.feeds(), batch_date)
+        run = policy(warehouse.reopened()).run_delivery(data.feeds(), batch_date)
+
+        booked = [(tally.rows_inserted, tally.rows_stored) for tally in run.tallies.values()]
+        assert booked == [(new - old, new) for old, new in zip(before, sizes())]
+        assert run.tallies[last].rows_inserted > 0
+
+
+def test_a_withdrawal_from_compacted_tables_survives_stops(spark, awkward, warehouse, monkeypatch):
+    data, days = Dataset(spark, awkward), DELIVERIES[:3]
+    feeds = {table: raw.where(raw.batch_date.isin(days)) for table, raw in data.feeds().items()}
+    others = {table: raw.where(raw.batch_date != days[1]) for table, raw in feeds.items()}
+    never_sent = Warehouse.temporary(spark, buckets=2)
+    TolerantPipeline(never_sent).run_pending(others)
+    TolerantPipeline(warehouse).run_pending(feeds)
+    compact(warehouse, TRACED[ORDERS])
+    moves, move = count(), Folder.move_to
+
+    def move_and_fail(self, target):
+        move(self, target)
+        if next(moves) % 5 == 2:
+            raise OSError("a made-up outage")
+
+    def withdraw(day, after_write=None):
+        return withdraw_delivery(TolerantPipeline(warehouse.reopened(), after_write), feeds, day)
+
+    def stop_reloading(table, delivery):
+        raise InterruptedError
+
+    monkeypatch.setattr(Folder, "move_to", move_and_fail)
+    stops = []
+    while InterruptedError not in stops:
+        with pytest.raises(OSError) as stop:
+            withdraw(days[1], stop_reloading)
+        stops.append(stop.type)
+
+    assert len(stops) > 3
+    assert [run.batch_date for run in withdraw(days[1])] == days[2:]
+    assert withdraw(days[1]) == withdraw(DELIVERIES[-1]) == []
+    assert TolerantPipeline(warehouse).run_pending(feeds) == []
+    for name in (*model.NAMES, "quarantine", "vw_top_skus"):
+        assert_same_rows(warehouse.table(name), never_sent.table(name))
+    for table in TABLES:
+        assert ledger.Book(warehouse).size(table) == warehouse.table(table.name).count()

@@ -3,17 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.analytics import queries as analytics
+from ordermill.analytics.basics import orders_by_amount
 from ordermill.cleaning import queries as cleaning
+from ordermill.cleaning.clean import acceptable
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import mark_matched, matched, unmatched
 from ordermill.operators.ranking import mark_first_per_key
 from ordermill.operators.sequences import with_previous
+from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import fill_tables
-from ordermill.schema import ORDERS
+from ordermill.plans.tolerant import TolerantPipeline
+from ordermill.schema import CUSTOMERS, ORDERS, TABLES
 from ordermill.sources.dataset import Dataset
-from ordermill.storage.warehouse import Warehouse
+from ordermill.streaming.totals import CustomerSpendStream
+from tests.support.datasets import DELIVERIES
 from tests.support.results import executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -66,10 +72,61 @@ def test_a_top_ten_is_cut_before_it_is_ranked_and_reads_only_its_columns(spark,
     assert "struct<customer_id:bigint,total_amount:decimal(12,2)>" in plan
 
 
-def test_a_bucketed_table_is_not_shuffled_to_find_new_keys(spark, small):
-    data, warehouse = Dataset(spark, small), Warehouse.temporary(spark, buckets=8)
-    fill_tables(warehouse, {ORDERS: data.stored(ORDERS)})
+def test_the_status_filter_reaches_the_scan(spark, small):
+    assert "In(status" in executed_plan(acceptable(ORDERS, Dataset(spark, small).raw(ORDERS)))
 
-    plan = executed_plan(data.raw(ORDERS).join(warehouse.table("orders"), "order_id", "left_anti"))
 
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_sorted_orders_come_out_in_order_across_partitions(spark, awkward):
+    orders = orders_by_amount(spark, awkward).collect()
+    found = [(-order.total_amount, order.order_id) for order in orders]
+    assert len(found) > 100 and found == sorted(found)
+
+
+def shuffled_scans(plan: str) -> set[str]:
+    """The tables and columns that a plan shuffles straight from a scan, before any join."""
+    unjoined = r"Exchange hashpartitioning\((\w+)#.*\n(?:(?!.*(?:Join|Scan)).*\n)*?"
+    found = re.findall(rf"{unjoined}.*FileScan parquet spark_catalog\.\w+\.(\w+)", plan)
+    return {f"{table}.{column}" for column, table in found}
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plans of all rows written to a table or a folder."""
+    seen, writer = [], DataFrameWriter.__init__
+
+    def record(self, rows):
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+        writer(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return seen
+
+
+@pytest.mark.parametrize("policy", [StrictPipeline, TolerantPipeline])
+def test_a_load_does_not_shuffle_the_stored_keys(spark, awkward, warehouse, plans, policy):
+    data = Dataset(spark, awkward)
+    fill_tables(warehouse, {table: data.stored(table) for table in TABLES})
+
+    assert policy(warehouse).run_delivery(data.feeds(), DELIVERIES[1]).loaded
+
+    for table in TABLES:
+        assert any(f"{warehouse.database}.{table.name}[" in plan for plan in plans)
+    shuffled = set().union(*map(shuffled_scans, plans))
+    assert shuffled == ({"customers.email"} if policy.tolerant else set())
+
+
+def test_a_one_row_batch_neither_shuffles_nor_rewrites_a_table(spark, awkward, warehouse, plans):
+    data = Dataset(spark, awkward)
+    job = CustomerSpendStream(warehouse, data.stored(CUSTOMERS), data.stored(ORDERS))
+    order = [(900, 1, "2024-01-01", "placed", "5", "EUR", DELIVERIES[0])]
+    before = warehouse.table("live_customer_spend_changes").count()
+    plans.clear()
+
+    job.apply(job.prepare(spark.createDataFrame(order, ORDERS.feed_schema)), batch_no=1)
+
+    assert warehouse.table("live_customer_spend_changes").count() == before + 1
+    keys, totals = plans
+    assert "live_customer_spend_buyers[" in keys and not shuffled_scans(keys)
+    # The only rows shuffled are the batch's own, read back from their partition.
+    assert shuffled_scans(totals) == {"live_customer_spend_orders.customer_id"}
+    assert re.search(r"PartitionFilters: .*batch_no#\d+L = 1", totals)
