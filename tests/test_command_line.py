@@ -1,4 +1,4 @@
-"""One small, made-up delivery, traced by hand from its files to the views."""
+"""A made-up delivery of a bicycle shop, traced by hand from its files to the views."""
 
 import json
 import uuid
@@ -7,47 +7,46 @@ from decimal import Decimal
 
 import pytest
 
+from ordermill.analytics.views import VIEWS
 from ordermill.cli import main
 from ordermill.schema import TABLES
 from ordermill.storage.jdbc import Database
 from tests.support.results import assert_same_rows
 
-CUSTOMERS = """\
-customer_id,email,full_name,signup_date,country_code,is_active
-1,ines@shop.test,Ines Varga,2023-11-02,PT,true
-2,Omar.Reyes@SHOP.test,Omar Reyes,2023-12-24,NA,true
-3,kit@shop.test,Kit Lund,2024-01-07,,true
-4,twins@Shop.test,Old Account,2023-06-30,PT,true
-5,twins@shop.test,New Account,2023-09-14,PT,true
-6,ask at the till,Walk In,2024-02-11,PT,true
-"""
+# Eleven riders buy five of one part each. The ninth and the tenth spend the same.
+SPEND = dict(enumerate([900, 800, 700, 600, 500, 400, 300, 200, 75, 75, 20], start=1))
+TIMES = ["2024/06/14", "2024-06-14T23:30:00-01:00"]
+
+# Three accounts of a club share a mailbox; two signed up on one day, so the greater id stays.
+CUSTOMERS = [
+    "email,customer_id,full_name,country_code,signup_date,is_active",
+    '" Club@Wheel.test ",40,"Spokes, Chains & Co",NL,2022-05-09T20:00:00,y',
+    "club@wheel.test,41,Club Treasurer,NL,2022/05/09,n",
+    "club@wheel.test,42,Club Founder,NL,2019-01-01,y",
+    *(f"rider{n}@wheel.test,{n},Rider {n},BE,2021-08-{n:02}," for n in SPEND),
+    ",50,No Mailbox,BE,2023-03-03,y",
+    "courier@depot,51,Half Address,BE,2023-03-04,y",
+]
 ORDERS = [
-    (11, 1, "2024-03-02T00:30:00+02:00", "placed", 250.5),
-    (12, 2, "2024-03-01T17:05:00Z", "shipped", 120),
-    (13, 77, "2024-03-02T07:00:00+01:00", "placed", 31),
-    (14, 3, "2024-03-03 06:45:00", "on hold", 18),
-    (15, 4, "2024/03/04 21:10:00", "cancelled", 0),
-    (16, 5, "2024-03-05T10:00:00-03:00", "refunded", 48.9),
-    (17, 6, "2024-03-05T08:20:00Z", "shipped", 4),
-    (18, 2, "2024/03/06 12:00:00", "placed", 220),
-    (19, 1, "2024-03-06T22:00:00-05:00", "refunded", 250.5),
-    (20, 3, "2024-03-07 23:59:59", "shipped", 15),
+    *((700 + n, n, TIMES[n % 2], "shipped", amount) for n, amount in SPEND.items()),
+    (780, 41, "2024-06-20 08:00:00", "placed", "100.005"),
+    (781, 41, "2024-06-21T05:00:00+09:00", "cancelled", 49.99),
+    (790, 1, "2024-06-22", "Shipped", 60),
+    (791, 40, "2024-06-22", "placed", 61),
+    (792, None, "2024-06-22", "placed", 62),
+    (793, 50, "2024-06-22", "stolen", 63),
+]
+ITEMS = [
+    "sku,category,order_id,line_no,unit_price,quantity",
+    "JERSEY,Wear,780,1,33.34,3",
+    "JERSEY,Wear,781,1,49.99,1",
+    *(f"PART-{n:02},Parts,{700 + n},1,{amount // 5},5" for n, amount in SPEND.items()),
+    "TRADE-IN,Parts,701,2,80,-1",
+    "STICKER,Wear,790,1,0e2,1",
+    "HELMET,Wear,790,2,60,1",
+    "HELMET,Wear,999,1,60,1",
 ]
-ITEMS = """\
-order_id,line_no,sku,quantity,unit_price,category
-11,1,LAMP,1,250.50,Lighting
-12,1,PAN,2,60,Kitchen
-13,1,KITE,1,31,Outdoors
-14,1,MUG,2,9,Kitchen
-14,2,JUG,0,22,Kitchen
-15,1,BULB,1,0.00,Lighting
-16,1,SOAP,3,16.30,Bath
-17,1,PEN,1,4,Office
-18,1,TENT,2,110,Outdoors
-18,2,PEG,8,0,Outdoors
-19,1,LAMP,1,250.50,Lighting
-20,1,BALL,1,15,Outdoors
-"""
+SIZES = [12, 13, 13]
 
 
 class Shell:
@@ -58,9 +57,9 @@ class Shell:
         self.database = f"shop_{uuid.uuid4().hex}"
         fields = ("order_id", "customer_id", "order_ts", "status", "total_amount")
         orders = (json.dumps(dict(zip(fields, order), currency="EUR")) for order in ORDERS)
-        (folder / "customers").write_text(CUSTOMERS)
+        (folder / "customers").write_text("\n".join(CUSTOMERS))
         (folder / "orders").write_text("\n\n".join(orders))
-        (folder / "order-items").write_text(ITEMS)
+        (folder / "order-items").write_text("\n".join(ITEMS))
 
     def run(self, *args: str) -> int:
         return main([*args, f"--warehouse={self.folder}/tables", f"--database={self.database}"])
@@ -69,7 +68,7 @@ class Shell:
         feeds = (
             f"--{name}={self.folder / name}" for name in ("customers", "orders", "order-items")
         )
-        return self.run("load", *feeds, "--batch-date=2024-04-01", *args)
+        return self.run("load", *feeds, "--batch-date=2024-07-01", *args)
 
     def table(self, name: str):
         return self.spark.table(f"{self.database}.{name}")
@@ -85,25 +84,24 @@ def loaded(spark, tmp_path_factory):
     return shell
 
 
-def test_the_views(loaded):
-    assert [tuple(row) for row in loaded.table("vw_daily_metrics").collect()] == [
-        (date(2024, 3, 1), 2, Decimal("370.50"), Decimal("185.25")),
-        (date(2024, 3, 5), 1, Decimal("48.90"), Decimal("48.90")),
-        (date(2024, 3, 6), 1, 220, 220),
-        (date(2024, 3, 7), 2, Decimal("265.50"), Decimal("132.75")),
+def test_the_views_cut_a_tie_at_tenth_place_by_the_key(loaded):
+    def rows(view: str) -> list[tuple]:
+        return [tuple(row) for row in loaded.table(view).collect()]
+
+    assert rows("vw_daily_metrics") == [
+        (date(2024, 6, 14), 5, 2075, 415),
+        (date(2024, 6, 15), 6, 2495, Decimal("415.83")),
+        (date(2024, 6, 20), 2, 150, 75),
     ]
-    assert [tuple(row) for row in loaded.table("vw_top_customers").collect()] == [
-        (1, "Ines Varga", "ines@shop.test", 501, 2, 1),
-        (2, "Omar Reyes", "omar.reyes@shop.test", 340, 2, 2),
-        (5, "New Account", "twins@shop.test", Decimal("48.90"), 1, 3),
-        (3, "Kit Lund", "kit@shop.test", 15, 1, 4),
+    assert rows("vw_top_customers") == [
+        *((n, f"Rider {n}", f"rider{n}@wheel.test", SPEND[n], 1, n) for n in range(1, 9)),
+        (41, "Club Treasurer", "club@wheel.test", 150, 2, 9),
+        (9, "Rider 9", "rider9@wheel.test", 75, 1, 10),
     ]
-    assert [tuple(row) for row in loaded.table("vw_top_skus").collect()] == [
-        ("LAMP", "Lighting", 2, 501, 1),
-        ("TENT", "Outdoors", 2, 220, 2),
-        ("PAN", "Kitchen", 2, 120, 3),
-        ("SOAP", "Bath", 3, Decimal("48.90"), 4),
-        ("BALL", "Outdoors", 1, 15, 5),
+    assert rows("vw_top_skus") == [
+        *((f"PART-0{n}", "Parts", 5, SPEND[n], n) for n in range(1, 9)),
+        ("JERSEY", "Wear", 4, Decimal("150.01"), 9),
+        ("PART-09", "Parts", 5, 75, 10),
     ]
     assert loaded.table("vw_dq_duplicate_emails").isEmpty()
     assert loaded.table("vw_dq_orphan_orders").isEmpty()
@@ -111,12 +109,12 @@ def test_the_views(loaded):
 
 def test_drops_cascade_and_the_first_failed_test_is_reported(loaded):
     reasons = {
-        "invalid_email": ["6"],
-        "duplicate_email": ["4"],
-        "invalid_status": ["14"],
-        "unknown_customer": ["13", "15", "17"],
-        "non_positive_value": ["14/2", "15/1", "18/2"],
-        "unknown_order": ["13/1", "14/1", "17/1"],
+        "invalid_email": ["50", "51"],
+        "duplicate_email": ["40", "42"],
+        "invalid_status": ["790", "793"],
+        "unknown_customer": ["791", "792"],
+        "non_positive_value": ["701/2", "790/1"],
+        "unknown_order": ["790/2", "999/1"],
     }
     assert_same_rows(
         loaded.table("quarantine").select("reject_reason", "row_key"),
@@ -128,10 +126,10 @@ def test_a_rerun_from_a_catalog_that_knows_nothing_adds_nothing(spark, loaded, c
     later = Shell(spark, loaded.folder)
 
     assert later.load() == 0
-    assert later.sizes() == [4, 6, 6]
+    assert later.sizes() == SIZES
     assert later.table("quarantine").count() == 12
     assert later.run("show", "vw_top_skus") == 0
-    assert "LAMP" in capsys.readouterr().out
+    assert "JERSEY" in capsys.readouterr().out
 
 
 def test_the_audit_notices_rows_written_behind_the_jobs_back(spark, loaded, tmp_path, capsys):
@@ -142,7 +140,7 @@ def test_the_audit_notices_rows_written_behind_the_jobs_back(spark, loaded, tmp_
     loaded.table("orders").write.insertInto(f"{shell.database}.orders")
 
     assert shell.run("audit") == 1
-    assert capsys.readouterr().out == "orders missing_parents customer_id 6\n"
+    assert capsys.readouterr().out == "orders missing_parents customer_id 13\n"
 
 
 def test_mirroring_twice_fills_a_database_with_all_constraints_once(spark, loaded):
@@ -151,14 +149,22 @@ def test_mirroring_twice_fills_a_database_with_all_constraints_once(spark, loade
         assert loaded.run("mirror", f"--jdbc-url={database.url}") == 0
     for table in TABLES:
         assert_same_rows(database.read(table), loaded.table(table.name))
+    for view in VIEWS:
+        mirrored = spark.read.jdbc(database.url, view)
+        assert [name.lower() for name in mirrored.columns] == loaded.table(view).columns
+        assert_same_rows(mirrored, loaded.table(view))
+
+
+def test_compacting_changes_no_row(loaded):
+    assert (loaded.run("compact", "--target-mb=1"), loaded.sizes()) == (0, SIZES)
 
 
 def test_one_bad_value_refuses_a_delivery_unless_it_is_quarantined(spark, tmp_path):
     shell = Shell(spark, tmp_path)
-    (tmp_path / "order-items").write_text(ITEMS + "20,2,CRUMB,1,0.004,Kitchen")
+    (tmp_path / "order-items").write_text("\n".join([*ITEMS, "VALVE-CAP,Parts,702,2,0.004,1"]))
 
     assert (shell.load(), shell.sizes()) == (1, [0, 0, 0])
-    assert (shell.load("--quarantine"), shell.sizes()) == (0, [4, 6, 6])
+    assert (shell.load("--quarantine"), shell.sizes()) == (0, SIZES)
 
 
 def test_one_malformed_line_refuses_a_delivery_and_lint_finds_it(spark, tmp_path, capsys):
@@ -171,11 +177,30 @@ def test_one_malformed_line_refuses_a_delivery_and_lint_finds_it(spark, tmp_path
     assert capsys.readouterr().out.endswith('orders:3:{"order_id": 2\n')
 
 
+def test_an_empty_file_refuses_a_delivery_unless_it_is_quarantined(spark, tmp_path):
+    shell = Shell(spark, tmp_path)
+    (tmp_path / "order-items").write_text("")
+    with open(tmp_path / "orders", "a") as file:
+        file.write("\n{cut off")
+
+    assert (shell.load(), shell.sizes()) == (1, [0, 0, 0])
+    assert (shell.load("--quarantine"), shell.sizes()) == (0, [12, 13, 0])
+    unreadable = shell.table("quarantine").where("outcome = 'unreadable'")
+    assert_same_rows(
+        unreadable.select("row_key", "reject_reason", "raw_values"),
+        [
+            (f"file:{tmp_path}/order-items", "unreadable_file", None),
+            (f"file:{tmp_path}/orders", "unreadable_file", None),
+            (f"file:{tmp_path}/orders", "unreadable_line", "{cut off"),
+        ],
+    )
+
+
 def test_a_feed_without_files_is_empty(spark, tmp_path):
     shell = Shell(spark, tmp_path)
     assert shell.run("load") == 0
     assert shell.run("load", f"--customers={tmp_path / 'customers'}") == 0
-    assert shell.sizes() == [4, 0, 0]
+    assert shell.sizes() == [12, 0, 0]
 
 
 def test_a_ready_made_query_is_written_to_a_folder(spark, small, tmp_path):
