@@ -1,9 +1,10 @@
 """Exact counts of the items that occur together, given distinct rows `(basket, item)`."""
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from ordermill.operators.frames import aggregate, union_all
-from ordermill.storage.scratch import materialize
+from ordermill.operators.frames import aggregate
+from ordermill.storage.scratch import materialize, scratch_tables
 
 TILE_ITEMS = 64
 
@@ -67,32 +68,19 @@ def _pairs_by_tile(members: DataFrame) -> DataFrame:
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """The sets of two or more items in at least `min_baskets` baskets: sorted `items`, `baskets`.
 
-    Sets grow by one item per pass, and only frequent sets are grown. Give a `min_baskets` that is
-    a fixed share of all baskets: the number of frequent items is then at most the mean basket size
-    over that share, which bounds every array here however large the data or its largest basket.
+    They are mined by parallel FP-growth, which never lists candidate sets. Give a `min_baskets`
+    that is a fixed share of all baskets: the number of frequent items is then at most the mean
+    basket size over that share, which bounds every array here however large the data is.
     """
     counts = aggregate(members, ["item"], "count(*) AS baskets")
-    common = materialize(counts.where(f"baskets >= {min_baskets}"))
-    contents = aggregate(
-        members.join(common, "item", "left_semi"),
-        ["basket"],
-        "sort_array(collect_list(item)) AS rest",
-    )
-    baskets = materialize(contents.where("size(rest) > 1").selectExpr("rest"))
-
-    occurrences = _grown(baskets.selectExpr("slice(rest, 1, 0) AS items", "rest"))
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        occurrences = _grown(occurrences)
-        counts = aggregate(occurrences, ["items"], "count(*) AS baskets")
-        levels.append(materialize(counts.where(f"baskets >= {min_baskets}")))
-        occurrences = occurrences.join(levels[-1], "items", "left_semi")
-    return union_all(levels)
-
-
-def _grown(occurrences: DataFrame) -> DataFrame:
-    """Extend each set by each of the later items of its basket."""
-    choices = occurrences.selectExpr("items", "rest", "posexplode(rest) AS (position, item)")
-    return choices.selectExpr(
-        "array_append(items, item) AS items", "slice(rest, position + 2, size(rest)) AS rest"
-    )
+    with scratch_tables() as store:
+        common = store(counts.where(f"baskets >= {min_baskets}"))
+        contents = aggregate(
+            members.join(common, "item", "left_semi"), ["basket"], "collect_list(item) AS items"
+        )
+        baskets = store(contents.where("size(items) > 1").selectExpr("items"))
+        support = (min_baskets - 0.5) / max(baskets.count(), min_baskets)
+        partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
+        sets = found.where("size(items) > 1").selectExpr("sort_array(items) items", "freq baskets")
+        return materialize(sets)
