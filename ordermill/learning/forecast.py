@@ -6,8 +6,8 @@ from ordermill.analytics.revenue import fill_calendar
 from ordermill.functions.dates import ORDER_DAY
 from ordermill.operators.frames import aggregate
 
-# With less history than this, a slope would mostly reflect the weekday pattern.
-_MIN_TREND_DAYS = 28
+# The slope of a short history mostly reflects the weekday pattern. At this length it counts half.
+_HALF_TREND_DAYS = 28
 _OUTLIER_SIGMAS = 2.5
 
 
@@ -35,8 +35,9 @@ def forecast_revenue(orders: DataFrame, horizon_days: int = 28) -> DataFrame:
 
 
 def _with_fit(days: DataFrame) -> DataFrame:
-    trend = f"""IF(count(known) OVER () < {_MIN_TREND_DAYS}, avg(known) OVER (),
-        regr_intercept(known, day) OVER () + regr_slope(known, day) OVER () * day)"""
+    spread = f"regr_sxx(known, day) OVER () + pow({_HALF_TREND_DAYS}, 3) / 12"
+    slope = f"regr_sxy(known, day) OVER () / ({spread})"
+    trend = f"avg(known) OVER () + {slope} * (day - regr_avgx(known, day) OVER ())"
     same_weekday = "OVER (PARTITION BY weekday(date))"
     factor = f"""try_divide(sum(known) {same_weekday},
         sum(IF(known IS NULL, NULL, trend)) {same_weekday})"""

@@ -1,21 +1,12 @@
 """Which recent orders will be refunded."""
 
-import math
-
 from pyspark.sql import DataFrame
 
-from ordermill.learning.training import (
-    HOLD_OUT_DAYS,
-    learned_value,
-    predict_probability,
-    with_cutoff_days,
-)
+from ordermill.learning.training import HOLD_OUT_DAYS, predict_probability, with_cutoff_days
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
 from ordermill.storage.scratch import materialize
 
-# Categories are free text. Hashed into slots, there is a bound on how many an order can have.
-_CATEGORY_SLOTS = 4096
 # A category's refunds count for little until it has about this many.
 _PRIOR_REFUNDS = 20
 
@@ -26,6 +17,8 @@ _FEATURES = {
     "active": "int(is_active IS TRUE)",
     "other_refunds": "log1p(coalesce(past_refunds, 0) - int(day <= 0 AND refunded))",
     "other_orders": "ln(10 + coalesce(past_orders, 0) - int(day <= 0))",
+    "highest_risk": "coalesce(highest_risk, 0)",
+    "mean_risk": "coalesce(mean_risk, 0)",
 }
 
 
@@ -36,16 +29,9 @@ def refund_scores(
 
     The model knows an order's size, its categories and its customer's record before the cutoff.
     """
-    described = materialize(_describe(customers, with_cutoff_days(orders, hold_out_days), items))
-    risk = learned_value(_category_risks(described.where("day <= 0")), "slot")
-    rows = described.selectExpr("*", f"transform(slots, slot -> {risk}) AS risks")
-    features = [
-        *_FEATURES,
-        "array_max(risks)",
-        "aggregate(risks, 0D, (sum, risk) -> sum + risk) / size(risks)",
-    ]
+    rows = materialize(_describe(customers, with_cutoff_days(orders, hold_out_days), items))
     scored = predict_probability(
-        rows.where("day <= 0"), rows.where("day > 0"), features, "refunded", "refund_score"
+        rows.where("day <= 0"), rows.where("day > 0"), list(_FEATURES), "refunded", "refund_score"
     )
     return scored.selectExpr("order_id", "refunded", "refund_score")
 
@@ -59,31 +45,31 @@ def _describe(customers: DataFrame, orders: DataFrame, items: DataFrame) -> Data
         "count_if(refunded) AS past_refunds",
     )
     buyers = records.join(customers.selectExpr("customer_id", "is_active"), "customer_id", "full")
-    baskets = aggregate(
-        items,
-        ["order_id"],
-        "count(*) AS lines",
-        f"sort_array(collect_set(pmod(hash(category), {_CATEGORY_SLOTS}))) AS slots",
-    )
+    baskets = _baskets(labelled, items)
     return lookup(labelled.join(baskets, "order_id", "left"), buyers, ["customer_id"]).selectExpr(
         "order_id",
         "day",
         "refunded",
-        f"coalesce(slots, array({_CATEGORY_SLOTS})) AS slots",
         *(f"{value} AS {name}" for name, value in _FEATURES.items()),
     )
 
 
-def _category_risks(examples: DataFrame) -> dict[int, float]:
-    """Per slot, the smoothed log ratio of its refunds to those expected at the mean rate."""
-    slots = aggregate(
-        examples.selectExpr("refunded", "explode(slots) AS slot"),
-        ["slot"],
-        "count(*) AS orders",
-        "count_if(refunded) AS refunds",
-    ).collect()
-    rate = sum(slot.refunds for slot in slots) / max(1, sum(slot.orders for slot in slots))
-    return {
-        slot: math.log((refunds + _PRIOR_REFUNDS) / (orders * rate + _PRIOR_REFUNDS))
-        for slot, orders, refunds in slots
-    }
+def _baskets(labelled: DataFrame, items: DataFrame) -> DataFrame:
+    """Per order: its lines, and the highest and the mean risk of its categories.
+
+    A category's risk is the smoothed log ratio of its refunds to those expected at the mean rate.
+    """
+    contents = materialize(aggregate(items, ["order_id", "category"], "count(*) AS lines"))
+    examples = contents.join(labelled.where("day <= 0"), "order_id")
+    categories = materialize(
+        aggregate(examples, ["category"], "count(*) AS orders", "count_if(refunded) AS refunds")
+    )
+    (rate,) = categories.selectExpr("coalesce(sum(refunds) / sum(orders), 0)").first()
+    risk = f"ln((refunds + {_PRIOR_REFUNDS}) / (orders * {rate!r}D + {_PRIOR_REFUNDS})) AS risk"
+    return aggregate(
+        lookup(contents, categories.selectExpr("category", risk), ["category"]),
+        ["order_id"],
+        "sum(lines) AS lines",
+        "max(coalesce(risk, 0)) AS highest_risk",
+        "avg(coalesce(risk, 0)) AS mean_risk",
+    )
