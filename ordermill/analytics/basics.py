@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import views
 from ordermill.cleaning.clean import acceptable
+from ordermill.cleaning.rules import cleaned_columns
 from ordermill.functions.dates import ORDER_DAY, ORDER_MONTH
 from ordermill.functions.money import LINE_REVENUE, mean_amount
 from ordermill.operators.frames import aggregate
 from ordermill.operators.ranking import with_rank
+from ordermill.operators.sequences import with_position
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.scratch import materialize
 
+IDS_PER_LIST = 100
+
 
 def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the UTC day that the reports count it on."""
@@ -33,9 +37,10 @@ def orders_with_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_of_unstored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's orders with an allowed status that could not be loaded before their customers."""
+    """The feed's orders, of any status, whose customer is not stored yet."""
     data = Dataset(spark, data_dir)
-    return views.orphan_orders(acceptable(ORDERS, data.raw(ORDERS)), data.stored(CUSTOMERS))
+    orders = data.raw(ORDERS).selectExpr(*cleaned_columns(ORDERS))
+    return views.orphan_orders(orders, data.stored(CUSTOMERS))
 
 
 def monthly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +97,14 @@ def first_signup_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid email in the feed, with the list of the customer ids that have used it."""
+    """Every valid email in the feed with the ids that used it, in lists of at most a hundred."""
     customers = acceptable(CUSTOMERS, Dataset(spark, data_dir).raw(CUSTOMERS))
-    holders = views.run(views.EMAIL_HOLDERS, customers=customers.where("customer_id IS NOT NULL"))
-    return holders.selectExpr("email", "customer_ids")
+    holders = customers.where("customer_id IS NOT NULL").select("email", "customer_id").distinct()
+    return aggregate(
+        with_position(holders, ["email"], ["customer_id"]),
+        ["email", f"(position - 1) div {IDS_PER_LIST} + 1 AS list_no"],
+        "listagg(string(customer_id), ', ') WITHIN GROUP (ORDER BY customer_id) AS customer_ids",
+    )
 
 
 def contested_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The five standard views.
 
 Each is defined once, as SQL over `{customers}`, `{orders}` and `{order_items}`. The functions
-here run it on DataFrames, and `plans.tables.publish_views` stores it over the catalog tables.
+here run it on DataFrames, and `plans.tables.create_views` stores it over the catalog tables.
 """
 
 from pyspark.sql import DataFrame

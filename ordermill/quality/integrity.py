@@ -4,13 +4,17 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from ordermill.operators.frames import aggregate, union_all
+from ordermill.operators.frames import aggregate, all_present, union_all
+from ordermill.operators.joins import unmatched
 from ordermill.quality.validation import row_faults
 from ordermill.schema import Feeds, Table
 
 
 def audit_tables(tables: Feeds) -> DataFrame:
-    """One row per constraint, with its `violation`, its `column_names` and the `row_count`."""
+    """One row per constraint, with its `violation`, its `column_names` and the `row_count`.
+
+    As in a database, a null breaks only the rule that its column is required.
+    """
     return union_all(
         counts.toDF("violation", "column_names", "row_count").selectExpr(
             f"'{table.name}' AS table_name", "*"
@@ -31,12 +35,13 @@ def _violations(table: Table, tables: Feeds) -> Iterator[DataFrame]:
         yield _repeats(rows, [table.unique], "taken_emails")
     if table.parent:
         link = list(table.parent.key)
-        orphans = rows.join(tables[table.parent], link, "left_anti")
+        orphans = unmatched(rows.where(all_present(link)), tables[table.parent], link)
         yield orphans.selectExpr("'missing_parents'", f"'{','.join(link)}'", "count(*)")
 
 
 def _repeats(rows: DataFrame, columns: Sequence[str], violation: str) -> DataFrame:
-    repeated = aggregate(rows, columns, "count(*) AS copies").where("copies > 1")
+    complete = rows.where(all_present(columns))
+    repeated = aggregate(complete, columns, "count(*) AS copies").where("copies > 1")
     return repeated.selectExpr(
         f"'{violation}'", f"'{','.join(columns)}'", "coalesce(sum(copies), 0)"
     )

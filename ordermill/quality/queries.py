@@ -107,6 +107,12 @@ def stored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_tables({table: data.stored(table) for table in TABLES})
 
 
+def legacy_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for tables written by unguarded jobs, to size up the repairs that they need."""
+    data = Dataset(spark, data_dir)
+    return audit_tables({table: data.legacy(table) for table in TABLES})
+
+
 def order_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders whose line numbers show that earlier loads dropped some of their lines."""
     return audits.line_gaps(Dataset(spark, data_dir).stored(ORDER_ITEMS))

@@ -9,7 +9,9 @@ FIXED_SIZES = {
     "init_tables": 18,
     "publish_views": 5,
     "pipeline_end_to_end": 5,
+    "compact_tables": 3,
     "stored_constraint_audit": 29,
+    "legacy_constraint_audit": 29,
 }
 
 
