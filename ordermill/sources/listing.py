@@ -33,6 +33,7 @@ def hidden_paths(spark: SparkSession, glob: str) -> Iterator[DataFrame]:
     """The URI, as `path`, of each file or folder that Spark's readers pass over, markers aside.
 
     There is a table for each depth that has any. What lies in a hidden folder is not listed again.
+    Spark does look into a folder that the glob itself matches, so there `descend` is false.
     """
     java, depth = spark._jvm.java.util, 0
     while entries := Folder(spark, glob + "/*" * depth).statuses():
@@ -41,7 +42,7 @@ def hidden_paths(spark: SparkSession, glob: str) -> Iterator[DataFrame]:
         others = f"^(?!.*{visible_folders}/(?!({_MARKER})$)({_HIDDEN})$)"
         uris.removeIf(java.regex.Pattern.compile(others).asPredicate())
         if uris:
-            yield _as_table(spark, uris)
+            yield _as_table(spark, uris).selectExpr("path", f"{depth > 0} AS descend")
         depth += 1
 
 

@@ -24,14 +24,15 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def read_files(paths: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`path`, `file_line` and `line_text` of the files at or below each URI in the column `path`.
+    """`path`, `file_line` and `line_text` of the file at each URI `path`, or below it if `descend`.
 
     Every file also gets a row with a null text, so that an empty one is not overlooked.
     """
-    for uri in (uri for batch in paths for uri in batch["path"].to_pylist()):
+    for uri, descend in (row.values() for batch in paths for row in batch.to_pylist()):
         system, top = _locate(uri)
-        found, tree = system.get_file_info(top), fs.FileSelector(top, recursive=True)
-        below = [found] if found.is_file else system.get_file_info(tree)
+        below = [system.get_file_info(top)]
+        if descend and not below[0].is_file:
+            below = system.get_file_info(fs.FileSelector(top, recursive=True))
         for file in (entry.path for entry in below if entry.is_file):
             name, count, lines = uri + quote(file.removeprefix(top)), 0, [None]
             with io.TextIOWrapper(system.open_input_stream(file), "utf-8-sig", "replace") as text:

@@ -235,10 +235,16 @@ def test_json_files_and_lines_keep_the_written_digits(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("path", "found"),
-    [("", range(7)), ("*.csv", [0, 1, 2, 6]), ("_late.csv", [1]), ("Kopie [2] 50%.csv", [6])],
+    [
+        ("", range(7)),
+        ("*", range(7)),
+        ("*.csv", [0, 1, 2, 6]),
+        ("_re sent", [5]),
+        ("Kopie [2] 50%.csv", [6]),
+    ],
 )
 def test_no_file_is_skipped_for_its_name_or_depth(spark, tmp_path, path, found):
-    names = ["a.csv", "_late.csv", ".dot.csv", "sub/c.csv", "sub/deep/_d.csv", "_re sent/_x/é+.csv"]
+    names = ["a.csv", "_late.csv", ".dot.csv", "sub/c.csv", "sub/deep/_d.csv", "_re sent/x/é+.csv"]
     for n, name in enumerate([*names, "Kopie [2] 50%.csv", "sub/_temporary/0/draft.csv"]):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(f"\ufeff{HEADER}\r\n{n}\r\n", encoding="utf-8")
