@@ -1,5 +1,7 @@
 """The rows that survive cleaning. Use `screening` instead to get the dropped rows as well."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ordermill.cleaning.rules import (
@@ -25,11 +27,13 @@ def clean(table: Table, feeds: Feeds) -> DataFrame:
     return clean_against(table, feeds[table], parents)
 
 
-def clean_feeds(feeds: Feeds) -> Feeds:
-    """The cleaned rows of every given feed."""
+def clean_feeds(feeds: Feeds, stage: Callable[[DataFrame], DataFrame] | None = None) -> Feeds:
+    """The cleaned rows of every given feed. `stage` may store those that a child feed needs too."""
     cleaned: Feeds = {}
+    parents = {table.parent for table in feeds}
     for table, raw in feeds.items():
-        cleaned[table] = clean_against(table, raw, cleaned.get(table.parent))
+        rows = clean_against(table, raw, cleaned.get(table.parent))
+        cleaned[table] = stage(rows) if stage and table in parents else rows
     return cleaned
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.cleaning import recovery
 from ordermill.cleaning.clean import clean
-from ordermill.cleaning.screening import rejects, screen_feeds
+from ordermill.cleaning.screening import rejects, screen, screen_feeds
 from ordermill.operators.sampling import sample_per_key
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.layouts import ORPHAN_ORDERS, QUARANTINE
+from ordermill.storage.scratch import scratch_tables
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -32,8 +33,11 @@ def rejected_rows(
 ) -> DataFrame:
     """Quarantine every row that cleaning drops, with the first test it fails, and list them."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    screened = screen_feeds(Dataset(spark, data_dir).feeds())
-    warehouse.append_missing(QUARANTINE, rejects(screened))
+    data = Dataset(spark, data_dir)
+    with scratch_tables() as store:
+        screened = screen_feeds(data.feeds(CUSTOMERS, ORDERS), store)
+        screened[ORDER_ITEMS] = screen(ORDER_ITEMS, data.raw(ORDER_ITEMS), screened[ORDERS])
+        warehouse.append_missing(QUARANTINE, rejects(screened))
     return warehouse.read(QUARANTINE).selectExpr(
         "batch_date", "table_name", "row_key", "reject_reason", "detail"
     )

@@ -12,6 +12,7 @@ from ordermill.quality.integrity import audit_tables
 from ordermill.quality.profile import column_profile
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
 from ordermill.sources.dataset import Dataset
+from ordermill.storage.scratch import materialize
 
 
 def _check_all(data: Dataset, check: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
@@ -70,7 +71,7 @@ def validate_before_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cleaned delivery meets every constraint, with the violations counted."""
     data = Dataset(spark, data_dir)
     feeds = data.feeds()
-    return validation.validate(feeds, clean_feeds(feeds), data.stored(CUSTOMERS))
+    return validation.validate(feeds, clean_feeds(feeds, materialize), data.stored(CUSTOMERS))
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
