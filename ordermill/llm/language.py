@@ -30,6 +30,7 @@ _SLOT_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 128 << 10  # Small enough to stay in the processor's cache.
 _POSITIONS_AT_ONCE = 4096
+_WEIGHT_UNIT = 2.0**-10
 
 _PASSAGE = r"(?s)\p{L}.{0,31}\S{0,16}"  # A few words: short enough to be hard to tell apart.
 _BATCH_ROWS = 512
@@ -107,10 +108,12 @@ def identify_language(
     rows all stay, ids do not matter and no rows give no rows. Columns of those names are replaced.
     """
     names = pa.array([*model.languages, UNDETERMINED])
+    # Whole numbers add up exactly, so a text's score does not depend on its neighbours.
+    units = np.rint(model.weights / _WEIGHT_UNIT).astype(np.int32)
 
     def predict(texts: pa.Array) -> pa.Array:
         grams = _Grams(texts)
-        chances = model.decode(grams.margins(model.weights))
+        chances = model.decode(grams.margins(units) * _WEIGHT_UNIT)
         chances[~grams.has_letter | (model.languages == [UNDETERMINED])] = 0
         second, best = np.sort(np.pad(chances, [(0, 0), (0, 1)]))[:, -2:].T
         return struct_array(
@@ -159,7 +162,8 @@ class _Grams:
             high = low + _POSITIONS_AT_ONCE
             texts = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high))
             per_position = sum(weights.take(slots[low:high], axis=0) for slots in self.slots)
-            sums[texts] += np.add.reduceat(per_position, np.maximum(starts[texts] - low, 0))
+            firsts = np.maximum(starts[texts] - low, 0)
+            sums[texts] += np.add.reduceat(per_position, firsts, dtype=weights.dtype)
         return sums * self.scales[:, None]
 
 

@@ -85,7 +85,7 @@ class QualityModel:
         sums = np.array([np.add.reduceat(row[slots] * values, starts) for row in self.vectors])
         squares = np.square(self.vectors).sum(axis=0)[slots] * values**2
         singles = np.add.reduceat(self.weights[slots] * values - squares / 2, starts)
-        return self.bias + singles + np.square(sums).sum(axis=0) / 2, sums
+        return self.bias + singles + np.square(sums).sum(axis=0, dtype=float) / 2, sums
 
 
 def train_quality_model(
@@ -138,7 +138,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
 
     def scores(texts: pa.Array, tags: pa.Array) -> pa.Array:
         log_odds, _ = model.log_odds(model.standardised(_features(texts, tags)))
-        return struct_array(score=_logistic(log_odds.astype(float)))
+        return struct_array(score=_logistic(log_odds))
 
     scored = text_udf(scores, pa.struct({"score": pa.float64()}))
     return with_fields(docs, scored(text_of(text_col), _tags(docs, model.metadata)))
@@ -219,7 +219,7 @@ def _fit(
         batch = model.standardised(features.rows(chosen))
         log_odds, sums = model.log_odds(batch)
         errors, sizes = (_logistic(log_odds) - labels[chosen]) / _BATCH_ROWS, np.diff(batch.bounds)
-        linear = np.repeat(errors, sizes) * batch.values
+        linear = np.repeat(errors.astype(np.float32), sizes) * batch.values
         others = np.repeat(sums, sizes, axis=1) - model.vectors[:, batch.slots] * batch.values
         gradients = _DECAY * learnt
         gradients += [np.bincount(batch.slots, g, SLOTS) for g in (linear, *(linear * others))]
