@@ -64,6 +64,8 @@ def find_benchmark_overlap(
     words but is not listed. Repeated rows all stay, and ids do not affect the result. Columns of
     those names are replaced. An empty benchmark hits nothing, and no documents give no rows.
     """
+    if window < 1:
+        raise ValueError("A window must have at least one word.")
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
     parts = count_shards(items, "text", automaton_bytes)
     coverage = Fraction(max_coverage).limit_denominator(10**6)

@@ -80,6 +80,16 @@ def parse(html: str) -> tuple[Node, list[Block]]:
     return builder.root, builder.blocks
 
 
+def _names(attrs: dict[str, str], in_article: bool) -> list[str]:
+    """The words by which an element's attributes say what it is."""
+    classes, ids, roles = (
+        _NAME.findall(_DESCRIPTIVE_CLASS.sub("", attrs.get(name, "").lower()))
+        for name in ("class", "id", "role")
+    )
+    # Within an article, an id such as "related-work" mostly just repeats a heading.
+    return classes + roles + ([] if in_article and not _FURNITURE.issuperset(ids) else ids)
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -128,8 +138,7 @@ class _Builder(HTMLParser):
 
     def _opened(self, tag: str, attrs: dict[str, str]) -> _Open:
         _, node, unseen, furniture, region = self._stack[-1]
-        named = " ".join(attrs.get(name, "") for name in ("class", "id", "role")).lower()
-        names = [tag, *_NAME.findall(_DESCRIPTIVE_CLASS.sub("", named))]
+        names = [tag, *_names(attrs, in_article=region == 2)] if attrs else [tag]
         # An article's own header holds its headline.
         marked = any(name in _FURNITURE and (name != "header" or not region) for name in names)
         hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")

@@ -37,6 +37,8 @@ def simhash(text: str | Column, shingle_words: int) -> Column:
     A-Z are lower-cased and words are split at ASCII white space. Repeated shingles count each
     time. A text shorter than a shingle is one shingle, and one without words has fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ValueError("A shingle must have at least one word.")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         words = Words([text.lower() for text in as_bytes(texts)])

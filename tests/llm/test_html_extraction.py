@@ -64,6 +64,7 @@ def test_copies_of_an_article_do_not_make_it_template():
         ("<header>h</header><nav>n</nav><p>text<aside>s</aside><footer>f", "text"),
         ("<div class='ad'>a</div><div id=cookie-notice>c</div><form><p>f</form><p>text", "text"),
         ("<article><header><h1>head</h1></header>text</article><p>elsewhere", "head\n\ntext"),
+        ("<article><h2 id=related-work>text</h2><div id=comment-7>first!</div>", "text"),
         ("<main>text</main><div id=comments><article>first!</article></div>", "text"),
         ("<form><div class='has-sidebar'><main><p>text<span class=ad>a</span></main>", "text"),
         ("<p hidden>h</p><p style='display: none'>h</p><p>text <button>b</button>", "text"),
