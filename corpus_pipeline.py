@@ -18,7 +18,10 @@ from ordermill.storage.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier rejects. If no document has a label, all of them stay."""
+    """Drop the rows that the classifier rejects. If no document has a label, all of them stay.
+
+    Null and empty texts are scored like any other, and repeated rows stay or go together.
+    """
     model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     if not model.examples:
         return docs
@@ -27,26 +30,38 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, copies and repeated rows, keep the one row with the smallest id."""
+    """Of near duplicates, copies and repeated rows, keep the one row with the smallest id.
+
+    All texts without words are one group, and a hash of the row decides between equal ids.
+    """
     return drop_near_duplicates(docs, **queries.NEAR_DUPLICATES)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each passage. Rows that lose all their words go."""
+    """Keep only the first occurrence of each passage. Rows that lose all their words go.
+
+    Texts without words stay as they are. Rows equal in id and text are one document, not repeats.
+    """
     trimmed = remove_repeats(_set_aside(docs), window=queries.REPEAT_WINDOW)
     kept = trimmed.where("n_removed = 0 OR n_removed < n_words")
     return _rewritten(kept, F.when(F.col("n_removed") > 0, F.col("kept_text")))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated rows, and cut the benchmark passages out of those with only a trace."""
+    """Drop contaminated rows, and cut the benchmark passages out of those with only a trace.
+
+    Texts without words stay as they are, and repeated rows stay or go together.
+    """
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     found = find_benchmark_overlap(_set_aside(docs), benchmark, **queries.CONTAMINATION)
     return _rewritten(found.where("NOT contaminated"), F.col("cut_text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of every row with their token ids and their places in the sequences."""
+    """Return the pieces of every row with their token ids and their places in the sequences.
+
+    An empty text is the end token alone, a repeated row is packed each time, and other columns go.
+    """
     pieces = pack_balanced(docs, queries.load_tokenizer(), **queries.SEQUENCES)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
