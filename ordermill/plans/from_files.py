@@ -14,6 +14,7 @@ from ordermill.schema import TABLES, Table
 from ordermill.sources.feed_files import ReadOptions, read_feed, restore_feed
 from ordermill.sources.lines import FileScan, Losses
 from ordermill.storage.layouts import QUARANTINE
+from ordermill.storage.scratch import scratch_tables
 
 
 def run_from_files(
@@ -33,12 +34,20 @@ def run_from_files(
     """
     spark = target.warehouse.spark
     paths = {table: path for table, path in zip(TABLES, (customers, orders, order_items)) if path}
+    with scratch_tables() as store:
 
-    def read(table: Table) -> tuple[FileScan, Losses]:
-        scan = read_feed(spark, paths[table], table, batch_date, options, salvage=target.tolerant)
-        return scan, scan.losses()
+        def read(table: Table, path: str) -> tuple[FileScan, Losses]:
+            scan = read_feed(spark, path, table, batch_date, options, target.tolerant, store)
+            return scan, scan.losses()
 
-    found = dict(zip(paths, concurrently(spark, *(partial(read, table) for table in paths))))
+        scans = concurrently(spark, *(partial(read, *feed) for feed in paths.items()))
+        return _run_scanned(dict(zip(paths, scans)), target, batch_date)
+
+
+def _run_scanned(
+    found: Mapping[Table, tuple[FileScan, Losses]], target: Pipeline, batch_date: date
+) -> Run:
+    spark = target.warehouse.spark
     faulty = {table: scan for table, (scan, losses) in found.items() if losses.files}
     unreadable = {table: losses.lines for table, (_, losses) in found.items()}
     if faulty:

@@ -1,6 +1,6 @@
 """Each feed in the format it is delivered in: orders as JSON Lines, the others as CSV."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +13,7 @@ from ordermill.sources import csv_files, jsonl_files
 from ordermill.sources.lines import FileScan, restore_files
 from ordermill.sources.multiline import join_quoted_lines
 from ordermill.storage.files import Folder
-from ordermill.storage.scratch import scratch_folder
+from ordermill.storage.scratch import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,11 @@ def read_feed(
     batch_date: date | None = None,
     options: ReadOptions = ReadOptions(),
     salvage: bool = False,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> FileScan:
-    """Read a feed's file, folder or glob. `salvage` keeps the sound lines of faulty order files."""
+    """Read a feed's file, folder or glob. `salvage` and `store` are as for `read_jsonl`."""
     if table is ORDERS:
-        scan = jsonl_files.read_jsonl(spark, path, table, batch_date, salvage)
+        scan = jsonl_files.read_jsonl(spark, path, table, batch_date, salvage, store)
     else:
         scan = csv_files.read_csv(
             spark, path, table, batch_date, options.null_words, options.multiline

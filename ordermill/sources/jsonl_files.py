@@ -1,5 +1,6 @@
 """JSON Lines files, held to exactly one standard JSON object per line."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,15 +92,16 @@ def read_jsonl(
     table: Table,
     batch_date: date | None = None,
     salvage: bool = False,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> FileScan:
     """Read a JSON Lines file, folder or glob as a raw feed, in a single pass over its text.
 
     One malformed line refuses its file, unless its other lines are to be kept by `salvage`. A file
-    without lines is readable and has no records.
+    without lines is readable and has no records. `store` keeps the parsed lines.
     """
-    parsed = materialize(parse_json_lines(read_lines(spark, path, batch_date), table))
+    parsed = store(parse_json_lines(read_lines(spark, path, batch_date), table))
     lost = "malformed" if salvage else "IF(malformed > 0, data_lines, 0)"
-    states = materialize(file_states(parsed).selectExpr("*", f"{lost} AS lost_lines"))
+    states = store(file_states(parsed).selectExpr("*", f"{lost} AS lost_lines"))
     problems = states.where("problem IS NOT NULL").select("file_name", "problem")
     lines = lookup(parsed.where("malformed IS NOT NULL"), problems, ["file_name"])
     is_lost = "malformed" if salvage else "problem IS NOT NULL"
