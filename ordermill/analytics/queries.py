@@ -6,7 +6,6 @@ from ordermill.analytics import customers, products, revenue, sketches, views
 from ordermill.operators.bloom import build_filter
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermill.sources.dataset import Dataset
-from ordermill.storage.snapshots import Snapshot
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -84,9 +83,9 @@ def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate days, months and the total from those."""
-    days = Snapshot(warehouse or Warehouse.temporary(spark), sketches.DAILY_BUYERS)
-    days.publish(sketches.daily_buyer_sketches(Dataset(spark, data_dir).stored(ORDERS)))
-    return sketches.buyers_per_period(days.read())
+    warehouse = warehouse or Warehouse.temporary(spark)
+    days = sketches.daily_buyer_sketches(Dataset(spark, data_dir).stored(ORDERS))
+    return sketches.buyers_per_period(warehouse.replace(sketches.DAILY_BUYERS, days))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def approx_stored_key_screen(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a Bloom filter of the stored order ids, and tell from it which sent ids are new."""
-    data = Dataset(spark, data_dir)
-    id_filter = Snapshot(warehouse or Warehouse.temporary(spark), sketches.ORDER_ID_FILTER)
-    id_filter.publish(build_filter(data.stored(ORDERS), "order_id"))
-    return sketches.screen_order_ids(data.raw(ORDERS), id_filter.read())
+    data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    bits = build_filter(data.stored(ORDERS), "order_id")
+    id_filter = warehouse.replace(sketches.ORDER_ID_FILTER, bits)
+    return sketches.screen_order_ids(data.raw(ORDERS), id_filter)

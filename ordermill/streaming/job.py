@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.operators.frames import aggregate
 from ordermill.storage.warehouse import Layout, Warehouse
 
 
@@ -66,9 +65,3 @@ def append_once(warehouse: Warehouse, layout: Layout, rows: DataFrame, batch_no:
     """Add a batch's rows to a table with a column `batch_no`, however often the batch is run."""
     numbered = rows.selectExpr("*", f"{batch_no}L AS batch_no")
     warehouse.append_missing(layout, numbered, f"batch_no = {batch_no}")
-
-
-def add_up(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The totals after adding rows that have the key and the columns to be summed."""
-    sums = (f"sum({column}) AS {column}" for column in additions.columns if column not in key)
-    return aggregate(totals.selectExpr(*additions.columns).union(additions), key, *sums)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from ordermill.cleaning.rules import VALUES_PASS
-from ordermill.operators.frames import union_all
+from ordermill.operators.frames import aggregate, union_all
 from ordermill.schema import TABLES
-from ordermill.storage.snapshots import Snapshot
+from ordermill.storage.keyed import KeyedTable, added
 from ordermill.storage.warehouse import Layout, Warehouse
-from ordermill.streaming.job import StreamJob, add_up
+from ordermill.streaming.job import StreamJob
 
 
 class RejectRateStream(StreamJob):
@@ -18,27 +18,29 @@ class RejectRateStream(StreamJob):
         name,
         "table_name string, batch_date date, rows_read bigint, rows_failed bigint, "
         "fail_rate double",
+        bucket_by=("table_name", "batch_date"),
     )
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._rates = Snapshot(warehouse, self._RATES)
+        self._rates = KeyedTable(warehouse, self._RATES)
 
     def prepare(self, customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
         return union_all(
             rows.selectExpr(
                 f"'{table.name}' AS table_name",
                 "batch_date",
-                "1 AS rows_read",
-                f"int(NOT {VALUES_PASS[table]}) AS rows_failed",
+                f"{VALUES_PASS[table]} AS passes",
             )
             for table, rows in zip(TABLES, (customers, orders, items))
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        counts = add_up(self._rates.read(), batch, ["table_name", "batch_date"])
-        rates = counts.selectExpr("*", "rows_failed / rows_read AS fail_rate")
-        self._rates.publish(rates, batch_no)
+        measures = ("count(*) AS rows_read", "count_if(NOT passes) AS rows_failed")
+        counts = aggregate(batch, self._RATES.bucket_by, *measures)
+        read, failed = added("rows_read"), added("rows_failed")
+        rate = f"{failed} / {read} AS fail_rate"
+        self._rates.merge(counts, batch_no, f"{read} rows_read", f"{failed} rows_failed", rate)
 
     def result(self) -> DataFrame:
         return self._rates.read()
