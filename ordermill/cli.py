@@ -20,7 +20,7 @@ from ordermill.sources.feed_files import ReadOptions
 from ordermill.sources.jsonl_files import malformed_lines
 from ordermill.sources.lines import number_lines, read_lines, with_real_names
 from ordermill.storage.jdbc import Database
-from ordermill.storage.layouts import CURATED, LEDGER, QUARANTINE, TRACED
+from ordermill.storage.layouts import CURATED, EMAILS, LEDGER, QUARANTINE, TRACED
 from ordermill.storage.maintenance import TARGET_BYTES, compact
 from ordermill.storage.warehouse import Warehouse
 
@@ -73,7 +73,7 @@ def _lint(spark: SparkSession, args: argparse.Namespace) -> int:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = _open(spark, args)
     create_tables(warehouse)
-    for layout in TRACED.values():
+    for layout in [*TRACED.values(), EMAILS, LEDGER]:
         compact(warehouse, layout, args.target_mb << 20)
     return 0
 

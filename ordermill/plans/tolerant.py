@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ordermill.cleaning.screening import KEPT, describe, raw_json, rejection_detail
 from ordermill.concurrency import concurrently
 from ordermill.operators.frames import aggregate, all_present, union_all
+from ordermill.plans import emails
 from ordermill.plans.deliveries import Delivery
 from ordermill.plans.pipeline import Pipeline, Verdict
 from ordermill.quality.validation import has_fault, row_faults
@@ -60,9 +61,7 @@ class TolerantPipeline(Pipeline):
         Only keys are shuffled to find them. A kept row's parent was kept too, so it is missing
         exactly if it is held back and not stored: these few stand in for all stored parents.
         """
-        stored = self._stored(table)
         key, link = list(table.key), _conflict_columns(table)
-        blockers = parents.where("is_stored IS NULL") if table.parent else stored
         keys = aggregate(
             delivery.rows[table].where(KEPT),
             key,
@@ -72,13 +71,14 @@ class TolerantPipeline(Pipeline):
         )
         outcome = """CASE WHEN faulty OR copies > 1 THEN 'invalid' WHEN is_stored THEN 'skipped'
             WHEN conflict THEN 'conflicting' END AS outcome"""
-        return (
-            self.warehouse.aligned(CURATED[table], keys)
-            .join(stored.selectExpr(*key, "true AS is_stored"), key, "left")
-            .join(blockers.selectExpr(*link, "true AS conflict"), link, "left")
-            .selectExpr(*key, outcome, "copies", "is_stored")
-            .where("outcome IS NOT NULL")
-        )
+        stored = self._stored(table).selectExpr(*key, "true AS is_stored")
+        keys = self.warehouse.aligned(CURATED[table], keys).join(stored, key, "left")
+        if table.parent:
+            missing = parents.where("is_stored IS NULL").selectExpr(*link, "true AS conflict")
+            keys = keys.join(missing, link, "left")
+        else:
+            keys = emails.mark_taken(self.warehouse, keys, "conflict")
+        return keys.selectExpr(*key, outcome, "copies", "is_stored").where("outcome IS NOT NULL")
 
     def _insert_others(self, table: Table, delivery: Delivery, held: DataFrame) -> None:
         rows = delivery.rows[table].where(f"{KEPT} AND {all_present(table.key)}")

@@ -9,7 +9,7 @@ from ordermill.plans import ledger
 from ordermill.plans.ledger import REOPENED, WITHDRAWN, Book, Run, Tally
 from ordermill.plans.pipeline import Pipeline
 from ordermill.schema import Feeds, Table
-from ordermill.storage.layouts import QUARANTINE, TRACED
+from ordermill.storage.layouts import EMAILS, QUARANTINE, TRACED
 from ordermill.storage.maintenance import delete_partitions, delete_rows
 
 
@@ -27,8 +27,8 @@ def withdraw_delivery(pipeline: Pipeline, feeds: Feeds, batch_date: date) -> lis
     warehouse.recover()
     book = Book(warehouse)
     if book.refusals.get(batch_date, WITHDRAWN) != WITHDRAWN:
-        for table in reversed(feeds):
-            delete_rows(warehouse, TRACED[table], f"batch_date >= '{batch_date}'")
+        for layout in [*(TRACED[table] for table in reversed(feeds)), EMAILS]:
+            delete_rows(warehouse, layout, f"batch_date >= '{batch_date}'")
         delete_partitions(warehouse, QUARANTINE, batch_date)
         ledger.record(warehouse, _reversals(book, list(feeds), batch_date))
 

@@ -28,6 +28,8 @@ TRACED = {
     for table in TABLES
 }
 
+EMAILS = Layout("customer_emails", "email string, batch_date date", bucket_by=("email",))
+
 # Everything that was set aside. `outcome` is rejected, invalid or conflicting for a row, and
 # unreadable for a file and for each of its lines that gave no row.
 QUARANTINE = Layout(

@@ -148,12 +148,14 @@ class Warehouse:
             rows = rows.selectExpr(*present.columns).exceptAll(present)
         self.append(layout, rows)
 
-    def fill_once(self, layout: Layout, rows: DataFrame) -> None:
-        """Give a table with a key its first rows. Once that has succeeded, `rows` is not read."""
+    def fill_once(self, layout: Layout, rows: DataFrame) -> bool:
+        """Give a table with a key its first rows, and tell whether that was still to be done."""
         marker = f"_filled_{layout.name}"
-        if not (self.folder / marker).exists():
-            self.append(layout, self.new_keys(layout, rows))
-            self.folder.mark(marker)
+        if (self.folder / marker).exists():
+            return False
+        self.append(layout, self.new_keys(layout, rows))
+        self.folder.mark(marker)
+        return True
 
     def replace(self, layout: Layout, rows: DataFrame) -> DataFrame:
         """Make `rows` the only content of an unbucketed table's folder, and return the table."""

@@ -4,13 +4,13 @@ from itertools import count
 
 import pytest
 
-from ordermill.plans import ledger
+from ordermill.plans import emails, ledger
 from ordermill.plans.daily_metrics import DailyMetrics
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import fill_tables, working_copy
 from ordermill.plans.tolerant import TolerantPipeline
 from ordermill.plans.withdrawal import withdraw_delivery
-from ordermill.schema import ORDERS, TABLES
+from ordermill.schema import CUSTOMERS, ORDERS, TABLES
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.files import Folder
 from ordermill.storage.layouts import QUARANTINE, TRACED
@@ -150,3 +150,18 @@ def test_a_withdrawal_from_compacted_tables_survives_stops(spark, awkward, wareh
         assert_same_rows(warehouse.table(name), never_sent.table(name))
     for table in TABLES:
         assert ledger.Book(warehouse).size(table) == warehouse.table(table.name).count()
+
+
+def test_an_email_that_a_stopped_run_stored_counts_as_taken(spark, warehouse):
+    rows = [(n, "a@b.test", "Ann", "2024-01-01", "DE", "y", DELIVERIES[n]) for n in range(3)]
+    feeds = {CUSTOMERS: spark.createDataFrame(rows[1:], CUSTOMERS.feed_schema)}
+    emails.catch_up(warehouse)
+
+    def fail(table, delivery):
+        raise OSError("a made-up outage")
+
+    with pytest.raises(OSError, match="outage"):
+        StrictPipeline(warehouse, after_write=fail).run_delivery(feeds, DELIVERIES[1])
+    run = StrictPipeline(warehouse.reopened()).run_delivery(feeds, DELIVERIES[2])
+
+    assert run.refusal == "customers: 1 taken_emails"

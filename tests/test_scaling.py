@@ -109,10 +109,10 @@ def test_a_load_does_not_shuffle_the_stored_keys(spark, awkward, warehouse, plan
 
     assert policy(warehouse).run_delivery(data.feeds(), DELIVERIES[1]).loaded
 
-    for table in TABLES:
-        assert any(f"{warehouse.database}.{table.name}[" in plan for plan in plans)
-    shuffled = set().union(*map(shuffled_scans, plans))
-    assert shuffled == ({"customers.email"} if policy.tolerant else set())
+    for name in ("customers", "customer_emails", "orders", "order_items"):
+        assert any(f"{warehouse.database}.{name}[" in plan for plan in plans)
+    # The only stored rows shuffled are those on their way into the table of emails.
+    assert set().union(*map(shuffled_scans, plans)) == {"customers_traced.email"}
 
 
 def test_a_one_row_batch_neither_shuffles_nor_rewrites_a_table(spark, awkward, warehouse, plans):
