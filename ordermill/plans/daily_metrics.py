@@ -1,52 +1,66 @@
-"""A stored table of daily metrics that follows the loads."""
+"""Stored daily metrics that follow the loads."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ordermill.functions.dates import ORDER_DAY
+from ordermill.functions.money import AMOUNT_SUM, mean_amount
+from ordermill.operators.frames import aggregate
 from ordermill.plans.deliveries import Delivery
 from ordermill.schema import ORDERS, Table
-from ordermill.storage.keyed import KeyedTable
-from ordermill.storage.layouts import CURATED, DAILY_METRICS
+from ordermill.storage.layouts import DAILY_CHANGES, TRACED
 from ordermill.storage.warehouse import Warehouse
-from ordermill.streaming.job import StreamJob
-from ordermill.streaming.totals import add_orders
 
-_FILLED = f"_filled_{DAILY_METRICS.name}"
+_VIEW = "daily_metrics"
+_FILLED = f"_filled_{DAILY_CHANGES.name}"
+_DAYS = f"""
+    SELECT date, sum(orders) AS orders_count, CAST(sum(revenue) AS {AMOUNT_SUM}) AS total_revenue,
+        {mean_amount("sum(revenue)", "sum(orders)")} AS average_order_value,
+        max(batch_date) AS last_changed
+    FROM (
+        SELECT date, batch_date, sum(orders_count) AS orders, sum(total_revenue) AS revenue
+        FROM {{changes}} GROUP BY date, batch_date HAVING orders > 0
+    ) GROUP BY date"""
 
 
-class DailyMetrics(StreamJob):
+class DailyMetrics:
     """Keeps `daily_metrics` current. Give `refresh` to a pipeline as its `after_write`.
 
-    The orders table only gains files, so it is read as a stream. A refresh then reads just the
-    new orders, and counts each exactly once wherever a run stopped and however often it repeats.
+    The table `daily_metrics_changes` holds what each delivery added to each day, and the view sums
+    that up. A refresh reads just the delivery's orders and appends what the table still lacks of
+    them. So other days are not written again, and no stop or repeat counts an order twice.
     """
 
-    name = DAILY_METRICS.name
-
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self._days = KeyedTable(warehouse, DAILY_METRICS)
+        self._warehouse = warehouse
+        warehouse.create(DAILY_CHANGES)
+        warehouse.create_view(_VIEW, _DAYS.format(changes=warehouse.qualified(DAILY_CHANGES.name)))
         if not (warehouse.folder / _FILLED).exists():
-            self._catch_up(batch_date=None)
+            self._restate("true")
             warehouse.folder.mark(_FILLED)
 
     def refresh(self, table: Table, delivery: Delivery) -> None:
         """Restate the days that the delivery added orders to."""
         if table is ORDERS:
-            self._catch_up(delivery.batch_date)
-
-    def _catch_up(self, batch_date: date | None) -> None:
-        orders = self.warehouse.read_stream(CURATED[ORDERS])
-        stamped = orders.withColumn("last_changed", F.lit(batch_date and str(batch_date)))
-        self.start(stamped).awaitTermination()
+            self._restate(f"batch_date = '{delivery.batch_date}'")
 
-    def prepare(self, orders: DataFrame) -> DataFrame:
-        return orders.selectExpr("order_ts", "total_amount", "date(last_changed) AS last_changed")
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        add_orders(self._days, batch, batch_no, "last_changed")
+    def restate_since(self, batch_date: date) -> None:
+        """Restate the days of this and all later deliveries, as is needed after a withdrawal."""
+        self._restate(f"batch_date >= '{batch_date}'")
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        return self._warehouse.table(_VIEW)
+
+    def _restate(self, deliveries: str) -> None:
+        orders, booked = (self._warehouse.read(t) for t in (TRACED[ORDERS], DAILY_CHANGES))
+        amounts = orders.selectExpr(
+            f"{ORDER_DAY} AS date", "batch_date", "1 AS orders", "total_amount AS revenue"
+        ).union(booked.selectExpr("date", "batch_date", "-orders_count", "-total_revenue"))
+        lacking = aggregate(
+            amounts.where(deliveries),
+            ["date", "batch_date"],
+            "sum(orders) AS orders_count",
+            "sum(revenue) AS total_revenue",
+        ).where("orders_count <> 0 OR total_revenue <> 0")
+        self._warehouse.append(DAILY_CHANGES, lacking)

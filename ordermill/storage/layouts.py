@@ -1,7 +1,7 @@
 """The warehouse tables that the batch jobs keep."""
 
 from ordermill.functions.money import AMOUNT_SUM
-from ordermill.schema import CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, TABLES, Table
+from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
 from ordermill.storage.warehouse import Layout
 
 
@@ -61,11 +61,10 @@ CUSTOMER_HISTORY = Layout(
     "customer_history", f"{CUSTOMERS.schema}, version_no int, valid_from date, valid_to date"
 )
 
-DAILY_METRICS = Layout(
-    "daily_metrics",
-    f"date date, orders_count bigint, total_revenue {AMOUNT_SUM}, average_order_value {MONEY}, "
-    "last_changed date",
-    bucket_by=("date",),
+# What each delivery added to each day. `batch_date` is null for orders that came another way.
+DAILY_CHANGES = Layout(
+    "daily_metrics_changes",
+    f"date date, batch_date date, orders_count bigint, total_revenue {AMOUNT_SUM}",
 )
 
 ORDER_DETAILS = Layout(

@@ -16,20 +16,6 @@ from ordermill.storage.warehouse import Layout, Warehouse
 from ordermill.streaming.job import StreamJob, admit_new, first_seen_layout
 
 
-def add_orders(days: KeyedTable, orders: DataFrame, batch_no: int, *stamps: str) -> None:
-    """Restate the days that new orders fall on. Each `stamps` column takes its largest value."""
-    totals = aggregate(
-        orders,
-        [f"{ORDER_DAY} AS date"],
-        "count(*) AS orders_count",
-        "sum(total_amount) AS total_revenue",
-        *(f"max({stamp}) AS {stamp}" for stamp in stamps),
-    )
-    count, revenue = added("orders_count"), added("total_revenue")
-    mean = f"{mean_amount(revenue, count)} AS average_order_value"
-    days.merge(totals, batch_no, f"{count} orders_count", f"{revenue} total_revenue", mean, *stamps)
-
-
 class DailyMetricsStream(StreamJob):
     """Keeps `live_daily_metrics` current. A late order counts on its own day."""
 
@@ -53,7 +39,15 @@ class DailyMetricsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         firsts = first_per_key(batch, ORDERS.key, "batch_date, order_ts, total_amount")
-        add_orders(self._days, admit_new(self.warehouse, self._COUNTED, firsts, batch_no), batch_no)
+        days = aggregate(
+            admit_new(self.warehouse, self._COUNTED, firsts, batch_no),
+            [f"{ORDER_DAY} AS date"],
+            "count(*) AS orders_count",
+            "sum(total_amount) AS total_revenue",
+        )
+        count, revenue = added("orders_count"), added("total_revenue")
+        mean = f"{mean_amount(revenue, count)} AS average_order_value"
+        self._days.merge(days, batch_no, f"{count} orders_count", f"{revenue} total_revenue", mean)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -49,7 +49,7 @@ def test_a_bucketed_load_survives_a_stop_and_quarantines_each_bad_row_once(spark
     for key, batch_date in shop.inserted_on["orders"].items():
         touched.add((*model.daily_metrics([shop.tables["orders"][key]]), batch_date))
     written = warehouse.table("daily_metrics_changes")
-    assert_same_rows(written.select("date", "last_changed"), touched)
+    assert_same_rows(written.select("date", "batch_date"), touched)
     set_aside = [
         (day, name, outcome)
         for day, name, _, n in shop.log
@@ -121,6 +121,7 @@ def test_a_withdrawal_from_compacted_tables_survives_stops(spark, awkward, wareh
     never_sent = Warehouse.temporary(spark, buckets=2)
     TolerantPipeline(never_sent).run_pending(others)
     TolerantPipeline(warehouse).run_pending(feeds)
+    metrics = DailyMetrics(warehouse)
     compact(warehouse, TRACED[ORDERS])
     moves, move = count(), Folder.move_to
 
@@ -148,6 +149,8 @@ def test_a_withdrawal_from_compacted_tables_survives_stops(spark, awkward, wareh
     assert TolerantPipeline(warehouse).run_pending(feeds) == []
     for name in (*model.NAMES, "quarantine", "vw_top_skus"):
         assert_same_rows(warehouse.table(name), never_sent.table(name))
+    metrics.restate_since(days[1])
+    assert_same_rows(metrics.result(), DailyMetrics(never_sent).result())
     for table in TABLES:
         assert ledger.Book(warehouse).size(table) == warehouse.table(table.name).count()
 
