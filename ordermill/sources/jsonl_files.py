@@ -99,14 +99,17 @@ def read_jsonl(
     One malformed line refuses its file, unless its other lines are to be kept by `salvage`. A file
     without lines is readable and has no records. `store` keeps the parsed lines.
     """
-    parsed = store(parse_json_lines(read_lines(spark, path, batch_date), table))
-    lost = "malformed" if salvage else "IF(malformed > 0, data_lines, 0)"
-    states = store(file_states(parsed).selectExpr("*", f"{lost} AS lost_lines"))
+    lines = read_lines(spark, path, batch_date)
+    faulty_text = F.expr("IF(malformed, line_text, NULL)")
+    parsed = store(parse_json_lines(lines, table).withColumn("line_text", faulty_text))
+    losses = "malformed" if salvage else "IF(malformed > 0, data_lines, 0)"
+    states = store(file_states(parsed).selectExpr("*", f"{losses} AS lost_lines"))
     problems = states.where("problem IS NOT NULL").select("file_name", "problem")
-    lines = lookup(parsed.where("malformed IS NOT NULL"), problems, ["file_name"])
-    is_lost = "malformed" if salvage else "problem IS NOT NULL"
+    records, lost = parsed.where("NOT malformed"), parsed.where("malformed")
+    if not salvage:
+        records, lost = records.join(problems, "file_name", "left_anti"), lines.where(HAS_TEXT)
     return FileScan(
-        lines.where(f"NOT ({is_lost})").select("batch_date", *table.columns),
+        records.select("batch_date", *table.columns),
         with_real_names(states),
-        with_real_names(lines.where(is_lost).select(*LOST_COLUMNS)),
+        with_real_names(lost.join(problems, "file_name").select(*LOST_COLUMNS)),
     )
