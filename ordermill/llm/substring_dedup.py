@@ -95,7 +95,7 @@ class _PrefixPartition:
     """Gives each suffix to a group by its shortest prefix that is not crowded.
 
     Prefixes share `counters` by their hashes, so a count is an upper bound. `crowded[n]` lists the
-    counters of the prefixes of `n + 1` words that are too full.
+    counters of the prefixes of `n + 1` words that are too full, in order.
     """
 
     window: int
@@ -109,7 +109,8 @@ class _PrefixPartition:
         pending = np.arange(len(groups))
         for level, prefixes in enumerate(anchors.prefixes):
             counters = _counters_of(prefixes[pending], self.counters)
-            fits = ~np.isin(counters, self.crowded.get(level, []))
+            full = self.crowded.get(level, [])
+            fits = np.searchsorted(full, counters) == np.searchsorted(full, counters, "right")
             groups[pending[fits]] = counters[fits] % self.groups
             pending = pending[~fits]
         return groups
@@ -144,6 +145,7 @@ def _partition_prefixes(corpus: DataFrame, window: int, groups: int) -> _PrefixP
     )
     suffixes = counts.where("level = 0").agg(F.sum("n")).first()[0] or 0
     full = counts.where(F.col("n") > _CROWDED_SHARE * suffixes / groups).toArrow()
+    full = full.sort_by("counter")
     levels, numbers = full["level"].to_numpy(), full["counter"].to_numpy()
     crowded = {level: numbers[levels == level] for level in np.unique(levels).tolist()}
     return _PrefixPartition(window, groups, counters, crowded)
