@@ -1,7 +1,7 @@
 """Byte-level BPE that gives the ids of the `tokenizers` library, at a fraction of its cost.
 
 A slice of texts is split into pre-tokens at once. Those that are proven to be one token are looked
-up; the others go through the library's merges, once per distinct pre-token.
+up; the others are merged, once per distinct pre-token.
 """
 
 import json
@@ -13,39 +13,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from ordermill.llm.merges import SPELLING, Merges, spelled
 from ordermill.llm.words import SPACE, as_bytes, offsets, split_at
 
 SLICE_BYTES = 4 << 20  # Large enough for most pre-tokens to recur within a slice.
-_REMEMBERED_BYTES = 64 << 20
-_ENTRY_BYTES = 140
+_REMEMBERED_BYTES = 8 << 20
 
 _LETTER, _DIGIT, _SYMBOL, _BLANK = range(4)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
-# Byte-level vocabularies spell visible bytes as themselves, and the others from U+0100 on.
-_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SPELLING = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
-
 
 def whole_tokens(library: Tokenizer) -> dict[bytes, int]:
     """The vocabulary strings that the merges turn into exactly their own token, with their ids.
 
     Being in the vocabulary is not enough: merges of higher priority may split a string otherwise.
     """
-    to_bytes = {letter: byte for byte, letter in _SPELLING.items()}
+    to_bytes = {letter: byte for byte, letter in SPELLING.items()}
     model = library.model
     return {
-        spelled.translate(to_bytes).encode("latin-1"): token_id
-        for spelled, token_id in library.get_vocab(with_added_tokens=False).items()
-        if [token.id for token in model.tokenize(spelled)] == [token_id]
+        string.translate(to_bytes).encode("latin-1"): token_id
+        for string, token_id in library.get_vocab(with_added_tokens=False).items()
+        if [token.id for token in model.tokenize(string)] == [token_id]
     }
 
 
 def _require_plain_byte_bpe(settings: dict) -> None:
-    splitter = settings["pre_tokenizer"] or {}
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     if (
-        settings["model"]["type"] != "BPE"
-        or settings["model"]["dropout"]
+        model["type"] != "BPE"
+        or any(model[key] for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        or not model["vocab"].keys() >= set(spelled(bytes(range(256))))
         or settings["normalizer"]
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
@@ -68,56 +65,56 @@ class ByteBpe:
         special = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(special, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self._whole = whole_tokens(self._library) | special
-        self._merged: dict[bytes, bytes] = {}
-        self._merged_bytes = 0
         self._ascii_kinds = bytes(map(self._kind, range(128))) + bytes(128)
         self.dtype = np.dtype("<u2" if max(self._library.get_vocab().values()) < 2**16 else "<u4")
+        self._merges = Merges(self._library, settings["model"]["merges"], self.dtype)
+
+        # The pre-tokens whose ids are known: first the whole tokens, then some merged lately.
+        whole = whole_tokens(self._library) | special
+        self._whole_tokens = len(whole)
+        self._known = pa.array(whole, pa.large_binary())
+        bounds = np.arange(len(whole) + 1) * self.dtype.itemsize
+        self._known_ids = split_at(np.fromiter(whole.values(), self.dtype).tobytes(), bounds)
 
     def token_id(self, token: str) -> int:
-        """The id of a string that is one token, such as `<|endoftext|>`."""
-        return self._whole[token.encode()]
+        """The id of a vocabulary string, such as `<|endoftext|>`."""
+        return self._library.get_vocab()[token]
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text: its tokens, and how many of them were counted without merging."""
-        distinct, uses, firsts = self._pre_tokens(texts)
-        whole = np.array([piece in self._whole for piece in distinct], bool)
-        sizes = np.ones(len(distinct), np.int64)
-        rest = np.flatnonzero(~whole)
-        sizes[rest] = [len(self._merge(distinct[n])) // self.dtype.itemsize for n in rest.tolist()]
-        return np.diff(offsets(sizes[uses])[firsts]), np.diff(offsets(whole[uses])[firsts])
+        entries, firsts = self._pre_tokens(texts)
+        sizes = pc.binary_length(self._known_ids).to_numpy() // self.dtype.itemsize
+        whole = entries < self._whole_tokens
+        return np.diff(offsets(sizes[entries])[firsts]), np.diff(offsets(whole)[firsts])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the bounds between the texts."""
-        distinct, uses, firsts = self._pre_tokens(texts)
-        whole, width = self._whole, self.dtype.itemsize
-        encoded = [
-            whole[piece].to_bytes(width, "little") if piece in whole else self._merge(piece)
-            for piece in distinct
-        ]
-        _, ends, data = pa.array(encoded, pa.large_binary()).take(uses).buffers()
-        bounds = np.frombuffer(ends, np.int64)[firsts] // width
+        entries, firsts = self._pre_tokens(texts)
+        _, ends, data = self._known_ids.take(entries).buffers()
+        bounds = np.frombuffer(ends, np.int64)[firsts] // self.dtype.itemsize
         return np.frombuffer(data, self.dtype, bounds[-1]), bounds
 
-    def _merge(self, piece: bytes) -> bytes:
-        """The ids of one pre-token as raw numbers, remembered within a memory budget."""
-        ids = self._merged.get(piece)
-        if ids is None:
-            if self._merged_bytes > _REMEMBERED_BYTES:
-                self._merged, self._merged_bytes = {}, 0
-            width = self.dtype.itemsize
-            tokens = self._library.model.tokenize(piece.decode("latin-1").translate(_SPELLING))
-            ids = self._merged[piece] = b"".join([t.id.to_bytes(width, "little") for t in tokens])
-            self._merged_bytes += _ENTRY_BYTES + len(piece) + len(ids)
-        return ids
-
-    def _pre_tokens(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The distinct pre-tokens, the order in which they occur, and each text's start in it."""
+    def _pre_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each pre-token among the known ones, and where each text's begin."""
         parts = as_bytes(texts)
         data, bounds = b"".join(parts), offsets([len(part) for part in parts])
         cuts = np.flatnonzero(self._cuts(data, bounds))
         coded = pc.dictionary_encode(split_at(data, cuts))
-        return as_bytes(coded.dictionary), coded.indices.to_numpy(), np.searchsorted(cuts, bounds)
+        entries = self._entries(coded.dictionary)
+        return entries.take(coded.indices.to_numpy()), np.searchsorted(cuts, bounds)
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Find pre-tokens among the known ones, merging and adding those that are missing."""
+        if self._known[self._whole_tokens :].nbytes > _REMEMBERED_BYTES:
+            self._known = self._known[: self._whole_tokens]
+            self._known_ids = self._known_ids[: self._whole_tokens]
+        entries = np.array(pc.index_in(distinct, self._known).fill_null(-1))
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._known) + np.arange(len(missing))
+        new = distinct.take(missing)
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._merges.apply(new)])
+        return entries
 
     def _cuts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         """For each byte position, the end included, whether pre-tokens part there."""

@@ -33,6 +33,13 @@ def test_ids_and_counts_are_the_librarys(tokenizer, library_ids, texts):
     assert tokenizer.count(pa.array(texts))[0].tolist() == [len(found) for found in expected]
 
 
+def test_forgetting_merged_pre_tokens_changes_no_id(tokenizer, library_ids, monkeypatch):
+    monkeypatch.setattr("ordermill.llm.tokenizer._REMEMBERED_BYTES", 100)
+    for length in range(1, 70):
+        text = f"{'a' * length} the {('unbelievably' * 6)[:length]} {'=' * length} qzx"
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 def test_a_vocabulary_string_that_the_merges_split_takes_no_shortcut(tmp_path):
     alphabet = [*pre_tokenizers.ByteLevel.alphabet(), "bc", "ab", "abc"]
     merges = [("b", "c"), ("a", "b"), ("ab", "c")]
