@@ -1,10 +1,11 @@
 """Extracts the main text of web pages by inducing a wrapper from the pages of each host."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import named, text_of
+from ordermill.llm.copies import number_copies
 from ordermill.llm.wrappers import extract_site
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
@@ -40,13 +41,18 @@ def extract_main_text(
         text_of(html_col).alias("html"),
         F.regexp_extract(F.lower(text_of(url_col)), _HOST, 1).alias("host"),
     )
+    cohorts = _cohorts(rows, cohort_pages, cohort_bytes)
+    return cohorts.applyInArrow(_extract_cohort, "page_id long, url string, text string")
+
+
+def _cohorts(rows: DataFrame, cohort_pages: int, cohort_bytes: int) -> GroupedData:
     load = f"greatest(count(*) / {cohort_pages}, sum(octet_length(html)) / {cohort_bytes})"
     hosts = aggregate(rows, ["host"], f"ceil({load}) AS cohorts")
+    cohort = F.expr("pmod(xxhash64(page_id, copy, url, html), coalesce(cohorts, 1))")
     return (
-        lookup(rows, materialize(hosts.where("cohorts > 1")), ["host"])
-        .withColumn("cohort", F.expr("pmod(xxhash64(page_id, url, html), coalesce(cohorts, 1))"))
+        lookup(number_copies(rows, "page_id"), materialize(hosts.where("cohorts > 1")), ["host"])
+        .withColumn("cohort", cohort)
         .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, "page_id long, url string, text string")
     )
 
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from ordermill.llm.columns import count_shards, named, struct_array, text_of, text_udf
+from ordermill.llm.copies import number_copies
 from ordermill.llm.tokenizer import SLICE_BYTES, ByteBpe
 from ordermill.llm.words import offsets, ranges, split_at
 
@@ -25,8 +26,8 @@ def sharded_pieces(
     """Each document's ids and `end_id`, cut every `capacity` tokens, grouped by `shard`.
 
     A piece has `doc_id`, `doc_tokens`, `start`, `length` and `token_ids` (raw numbers of
-    `tokenizer.dtype`). Pieces are dealt one by one, so neither a long document nor a large group of
-    copies makes its shard hold much more than the tokens of `shard_bytes` of text.
+    `tokenizer.dtype`). Pieces are dealt one by one, so no long document, group of copies or
+    repeated row makes its shard hold much more than the tokens of `shard_bytes` of text.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -44,13 +45,16 @@ def sharded_pieces(
             doc_tokens=doc_tokens, pieces=pa.ListArray.from_arrays(offsets(counts), pieces)
         )
 
-    tokens = text_udf(cut, _CUT, SLICE_BYTES)(text_of(text_col))
+    rows = docs.select(named(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     shards = count_shards(docs, text_col, shard_bytes)
     return (
-        docs.select(named(id_col).cast("long").alias("doc_id"), tokens.alias("tokens"))
-        .selectExpr("doc_id", "tokens.doc_tokens", "posexplode(tokens.pieces) AS (n, token_ids)")
+        number_copies(rows, "doc_id")
+        .select("doc_id", "copy", text_udf(cut, _CUT, SLICE_BYTES)("text").alias("tokens"))
         .selectExpr(
-            f"pmod(xxhash64(doc_id, n, token_ids), {shards}) AS shard",
+            "doc_id", "copy", "tokens.doc_tokens", "posexplode(tokens.pieces) AS (n, token_ids)"
+        )
+        .selectExpr(
+            f"pmod(xxhash64(doc_id, copy, n, token_ids), {shards}) AS shard",
             "doc_id",
             "doc_tokens",
             f"bigint(n) * {capacity} AS start",
