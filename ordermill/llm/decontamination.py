@@ -14,6 +14,7 @@ from ordermill.llm.spans import SPANS, merged, span_lists, without
 from ordermill.llm.suffix_automaton import SuffixAutomaton
 from ordermill.llm.words import as_bytes
 from ordermill.operators.frames import aggregate, union_all
+from ordermill.operators.joins import lookup
 from ordermill.storage.scratch import materialize
 
 AUTOMATON_BYTES = 2 << 20  # Of benchmark text; its automaton takes about a hundred times as much.
@@ -90,7 +91,7 @@ def find_benchmark_overlap(
         "flatten(collect_list(hit_spans)) AS spans",
         "flatten(collect_list(item_ids)) AS items",
     )
-    joined = rows.join(earlier, ["id", "variant"], "left")
+    joined = lookup(rows, earlier, ["id", "variant"])
     return unkeyed(joined, overlap(0, "longest", "spans", "items"))
 
 

@@ -29,8 +29,9 @@ from ordermill.llm.columns import (
     unkeyed,
 )
 from ordermill.llm.spans import SPANS, merged, span_lists, without
-from ordermill.llm.suffix_trees import LEAF, Anchors, find_anchors, repeated_windows
+from ordermill.llm.suffix_trees import ANCHOR_WORDS, LEAF, Anchors, find_anchors, repeated_windows
 from ordermill.llm.words import Words, as_bytes, offsets, ranges
+from ordermill.operators.joins import lookup
 from ordermill.storage.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,6 +42,7 @@ _PARCEL_BYTES = 4 << 20  # The text whose leaves are compressed together, group
 _COUNTERS_PER_GROUP = 16
 _LEAST_COUNTERS = 4096
 _CROWDED_SHARE = 0.25  # Of a group's fair number of suffixes.
+_MOST_LISTED = 1 << 20  # Crowded counters of one prefix length; they take 8 MB in every task.
 _HELD_PER_GROUP_BYTE = 6  # Leaves overlap, and take about half of this.
 
 _TRIMMED = pa.struct(
@@ -80,13 +82,13 @@ def remove_repeats(
         .groupBy("group")
         .applyInArrow(search, "id long, variant long, start long, end long")
     )
-    # A document's list of spans is bounded by its own length.
+    # A document's set of spans is bounded by its own length, however often its row is repeated.
     per_document = (
         materialize(spans, free_shuffles=True)
         .groupBy("id", "variant")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    rows = keyed(docs, id_col, text_col).join(per_document, ["id", "variant"], "left")
+    rows = lookup(keyed(docs, id_col, text_col), per_document, ["id", "variant"])
     return unkeyed(rows, text_udf(_trim, _TRIMMED)(text_of(F.col("doc")[text_col]), "spans"))
 
 
@@ -95,20 +97,22 @@ class _PrefixPartition:
     """Gives each suffix to a group by its shortest prefix that is not crowded.
 
     Prefixes share `counters` by their hashes, so a count is an upper bound. `crowded[n]` lists the
-    counters of the prefixes of `n + 1` words that are too full, in order.
+    counters of the prefixes of `n + 1` words that are too full, in order. Prefixes start out with
+    `least_words` words.
     """
 
     window: int
     groups: int
     counters: int
+    least_words: int
     crowded: dict[int, np.ndarray]
 
     def groups_of(self, anchors: Anchors) -> np.ndarray:
         """The group of each anchor's suffix, or -1 if its longest prefix is still crowded."""
         groups = np.full(len(anchors.positions), -1)
         pending = np.arange(len(groups))
-        for level, prefixes in enumerate(anchors.prefixes):
-            counters = _counters_of(prefixes[pending], self.counters)
+        for level in range(self.least_words - 1, len(anchors.prefixes)):
+            counters = _counters_of(anchors.prefixes[level][pending], self.counters)
             full = self.crowded.get(level, [])
             fits = np.searchsorted(full, counters) == np.searchsorted(full, counters, "right")
             groups[pending[fits]] = counters[fits] % self.groups
@@ -123,8 +127,9 @@ def _counters_of(prefixes: np.ndarray, counters: int) -> np.ndarray:
 def _partition_prefixes(corpus: DataFrame, window: int, groups: int) -> _PrefixPartition:
     """Count the prefixes of every length in one pass.
 
-    At most `groups / _CROWDED_SHARE` counters of a length can be crowded, whatever the data, so the
-    outcome is about as small as the bounds of a range partitioning.
+    The outcome lists at most `_MOST_LISTED` counters per length, however large the corpus. Where
+    more are crowded, all prefixes of that length grow; of the longest ones, the fullest are listed
+    and the others stay whole in their groups. Either way, equal windows still meet.
     """
     counters = max(_LEAST_COUNTERS, _COUNTERS_PER_GROUP * groups)
 
@@ -144,11 +149,17 @@ def _partition_prefixes(corpus: DataFrame, window: int, groups: int) -> _PrefixP
         .agg(F.sum("n").alias("n"))
     )
     suffixes = counts.where("level = 0").agg(F.sum("n")).first()[0] or 0
-    full = counts.where(F.col("n") > _CROWDED_SHARE * suffixes / groups).toArrow()
-    full = full.sort_by("counter")
-    levels, numbers = full["level"].to_numpy(), full["counter"].to_numpy()
-    crowded = {level: numbers[levels == level] for level in np.unique(levels).tolist()}
-    return _PrefixPartition(window, groups, counters, crowded)
+    full = counts.where(F.col("n") > _CROWDED_SHARE * suffixes / groups)
+    totals = dict(full.groupBy("level").count().collect())
+    too_short = max((level + 1 for level in totals if totals[level] > _MOST_LISTED), default=0)
+    least_words = min(too_short + 1, ANCHOR_WORDS, window)
+
+    def fullest(level: int) -> np.ndarray:
+        ranked = full.where(F.col("level") == level).orderBy(F.desc("n"), "counter")
+        return np.sort(ranked.limit(min(totals[level], _MOST_LISTED)).toArrow()["counter"])
+
+    crowded = {level: fullest(level) for level in totals if level + 1 >= least_words}
+    return _PrefixPartition(window, groups, counters, least_words, crowded)
 
 
 def _leaves(words: Words, keys: np.ndarray, partition: _PrefixPartition) -> np.ndarray:
@@ -209,7 +220,8 @@ def _subtree_search(window: int, held_bytes: int) -> Callable[[Batches], Batches
     """The function that turns the parcels of one group into spans of repeated words.
 
     Whenever it holds `held_bytes`, it settles the leaves that are mere repeats and lets them go, so
-    a window that arrives from every input partition takes no more memory than any other.
+    a window that arrives from every input partition, or from a row that is repeated any number of
+    times, takes no more memory than any other.
     """
 
     def search(batches: Batches) -> Batches:
@@ -221,7 +233,8 @@ def _subtree_search(window: int, held_bytes: int) -> Callable[[Batches], Batches
                     leaves = np.frombuffer(heads, LEAF)
                     repeated = repeated_windows(leaves, text, window)
                     yield _spans(leaves, repeated, window)
-                    live = repeated.sum(axis=1) <= leaves["size"] - window
+                    _, distinct = np.unique(leaves.view(f"S{LEAF.itemsize}"), return_index=True)
+                    live = distinct[(repeated.sum(axis=1) <= leaves["size"] - window)[distinct]]
                     bounds = offsets(leaves["size"])
                     phrases = Words([bytes(text)]).phrases(bounds[:-1][live], bounds[1:][live])
                     heads, text = bytearray(leaves[live].tobytes()), bytearray(_spaced(phrases))

@@ -77,6 +77,27 @@ def test_prefixes_grow_until_their_groups_are_small(spark):
     assert max(map(groups.count, range(20))) < 1.3 * len(groups) / 20
 
 
+@pytest.mark.parametrize("most_listed", [2, 40])
+def test_a_full_list_of_crowded_prefixes_loses_no_repeat(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(substring_dedup, "_MOST_LISTED", most_listed)
+    docs = tangled_docs(seed=most_listed)
+
+    partition = substring_dedup._partition_prefixes(documents(spark, docs), window=20, groups=100)
+    trimmed = remove_repeats(documents(spark, docs), window=20, group_bytes=1000)
+
+    assert all(len(counters) <= most_listed for counters in partition.crowded.values())
+    assert_same_rows(outcome(trimmed), brute_force(docs, 20))
+
+
+def test_rows_that_are_repeated_many_times_are_one_document(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    docs = [(1, prose(1, 50))] * 500 + [(None, f"{prose(2, 30)} {prose(1, 25)}")] * 500
+
+    trimmed = remove_repeats(documents(spark, docs), window=20, group_bytes=2000)
+
+    assert_same_rows(outcome(trimmed), brute_force(docs, 20))
+
+
 def test_the_first_occurrence_and_the_layout_of_the_rest_stay(spark):
     docs = [(2, "  Head\n\na b\tc d\n\nMiddle,  a b c  "), (1, "a b c d")]
 
