@@ -23,11 +23,13 @@ from ordermill.operators.joins import lookup
 from ordermill.storage.scratch import materialize
 
 SEED = 42
-BLOCK_SIZE = 256
+BLOCK_SIZE = 8192
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 _SHARD = ["positions", "bytes"]
 _TILE = [*_SHARD, "low", "high"]
+_ENTRY = [*_TILE, "block", "fingerprint"]
+_SPARSE_TILE = 256  # Up to so many entries, a tile's meetings are few enough to list.
 _ENTRIES_AT_ONCE = 1024
 
 
@@ -124,66 +126,97 @@ def near_links(
     """Edges `(a, b)` that connect the same `fingerprint` values as all near pairs would.
 
     A single byte's list holds a 256th of the corpus, so the index is sharded by the first
-    `key_bytes` bytes in which a pair agrees: by default, enough for a shard to be expected to fit
-    one block. A fuller shard is cut into blocks of about `block_size`, and each pair of blocks is
-    a tile of its own. Neither setting changes the result. Copies enter the index only once.
+    `key_bytes` bytes in which a pair agrees; by default, as many as `_sharded_index` finds useful.
+    A shard that is still crowded is cut into blocks of about `block_size`, and each pair of blocks
+    is a tile of its own. Neither setting changes the result. Copies enter the index only once.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("A shared byte is only guaranteed for distances from 0 to 7.")
     distinct = materialize(prints.select("fingerprint").distinct())
-    key_bytes = key_bytes or max(2, math.ceil(math.log(1 + 2 * distinct.count() / block_size, 256)))
-    key_bytes = min(key_bytes, 8 - max_distance)
-    masks = [
-        int.from_bytes(bytes(255 * (n in chosen) for n in range(8)), "little", signed=True)
-        for chosen in combinations(range(max_distance + key_bytes), key_bytes)
-    ]
-    entries = distinct.select(
-        "fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("positions")
-    ).withColumn("bytes", F.expr("fingerprint & positions"))
-    shards = aggregate(entries, _SHARD, f"ceil(count(*) / {block_size}) AS blocks")
     tiles = (
-        lookup(entries, materialize(shards.where("blocks > 1")), _SHARD)
-        .withColumn("block", F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0, coalesce(blocks, 1) - 1))"))
+        _sharded_index(distinct, max_distance, block_size, key_bytes)
+        .withColumn("block", F.expr("pmod(xxhash64(fingerprint), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "fingerprint")
+        .select(*_ENTRY)
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            yield pa.record_batch(_links_within(rows, max_distance, key_bytes), ["a", "b"])
+            crowded = len(rows) > _SPARSE_TILE and len(_tile_starts(rows)) == 1
+            roots = (_link_crowded if crowded else _link_sparse)(rows, max_distance)
+            linked = roots != np.arange(len(rows))
+            yield pa.record_batch([rows[roots[linked], -1], rows[linked, -1]], ["a", "b"])
 
-    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "fingerprint")
+    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_ENTRY)
     return in_order.mapInArrow(search, "a long, b long").distinct()
 
 
+def _sharded_index(
+    prints: DataFrame, max_distance: int, block_size: int, key_bytes: int | None
+) -> DataFrame:
+    """Each fingerprint in each of its shards, with the number of `blocks` that the shard needs.
+
+    Unless given, the key starts out long enough to make the shards of evenly spread fingerprints
+    sparse. It then grows while clusters of near copies would more than double the entries by tiles.
+    """
+    count, longest = prints.count(), 8 - max_distance
+    shortest = key_bytes or max(2, math.ceil(math.log(1 + 2 * count / _SPARSE_TILE, 256)))
+    for size in range(min(shortest, longest), longest + 1):
+        masks = [
+            int.from_bytes(bytes(255 * (n in chosen) for n in range(8)), "little", signed=True)
+            for chosen in combinations(range(max_distance + size), size)
+        ]
+        entries = prints.select(
+            "fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("positions")
+        ).withColumn("bytes", F.expr("fingerprint & positions"))
+        blocks = f"ceil(count(*) / {block_size}) AS blocks"
+        split = materialize(aggregate(entries, _SHARD, "count(*) AS n", blocks).where("blocks > 1"))
+        added = split.selectExpr("coalesce(sum(double(n) * (blocks - 1)), 0)").first()[0]
+        if key_bytes or added <= count * len(masks):
+            break
+    return lookup(entries, split, _SHARD).fillna({"blocks": 1})
+
+
 def _tile_starts(rows: np.ndarray) -> np.ndarray:
     changes = (rows[1:, : len(_TILE)] != rows[:-1, : len(_TILE)]).any(axis=1)
     return np.flatnonzero(np.concatenate([[True], changes]))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Regroup sorted index entries into arrays of a few whole tiles, as most tiles are tiny."""
-    held = np.empty((0, len(_TILE) + 1), np.int64)
+    """Regroup sorted index entries into arrays of one crowded tile, or of a few sparse ones."""
+    held = np.empty((0, len(_ENTRY)), np.int64)
     for batch in batches:
         held = np.vstack([held, np.column_stack([column.to_numpy() for column in batch.columns])])
         starts = _tile_starts(held)
-        *ready, held = np.split(held, starts[1:][np.diff(starts // _ENTRIES_AT_ONCE) > 0])
+        crowded = np.diff(starts, append=len(held)) > _SPARSE_TILE
+        apart = crowded[:-1] | crowded[1:] | (np.diff(starts // _ENTRIES_AT_ONCE) > 0)
+        *ready, held = np.split(held, starts[1:][apart])
         yield from ready
     if len(held):
         yield held
 
 
-def _links_within(rows: np.ndarray, max_distance: int, key_bytes: int) -> list[np.ndarray]:
-    """Tally the pairs of each tile over the positions after its key, filter them and verify."""
-    starts, prints = _tile_starts(rows), rows[:, -1]
-    tiles = np.repeat(starts, np.diff(starts, append=len(rows)))
-    key, values = (rows[:, n].astype("<i8").view(np.uint8).reshape(-1, 8) for n in (0, -1))
+def _bytes_of(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8)
+
+
+def _left_to_tally(rows: np.ndarray, max_distance: int) -> tuple[np.ndarray, int]:
+    """Each entry's positions after its key, and how many of them a near pair must share."""
+    in_key = _bytes_of(rows[:, 0]) > 0
     # The key's bytes are given matches, but for the last if a pair needs no further one.
-    given = min(key_bytes, 7 - max_distance)
-    entries, positions = np.nonzero(np.cumsum(key > 0, axis=1) - (key > 0) >= given)
+    given = min(int(in_key[0].sum()), 7 - max_distance)
+    return np.cumsum(in_key, axis=1) - in_key >= given, 8 - max_distance - given
 
-    terms = (tiles[entries] * 8 + positions) * 256 + values[entries, positions]
+
+def _link_sparse(rows: np.ndarray, max_distance: int) -> np.ndarray:
+    """The root of each entry in some small tiles, from all their posting lists at once."""
+    starts, prints = _tile_starts(rows), rows[:, -1].astype(np.uint64)
+    tiles = np.repeat(starts, np.diff(starts, append=len(rows)))
+    tallied, needed = _left_to_tally(rows, max_distance)
+    entries, positions = np.nonzero(tallied)
+
+    terms = (tiles[entries] * 8 + positions) * 256 + _bytes_of(prints)[entries, positions]
     postings = entries[np.argsort(terms, kind="stable")]
     _, list_sizes = np.unique(terms, return_counts=True)
     following = np.arange(1, len(postings) + 1)
@@ -191,11 +224,35 @@ def _links_within(rows: np.ndarray, max_distance: int, key_bytes: int) -> list[n
     meetings = np.repeat(postings, partners) * len(rows) + postings[ranges(following, partners)]
     pairs, tallies = np.unique(meetings, return_counts=True)
 
-    first, second = np.divmod(pairs[given + tallies >= 8 - max_distance], len(rows))
-    near = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance
-    roots = _roots(len(rows), first[near], second[near])
-    linked = roots != np.arange(len(rows))
-    return [prints[roots[linked]], prints[linked]]
+    first, second = np.divmod(pairs[tallies >= needed], len(rows))
+    near = np.bitwise_count(prints[first] ^ prints[second]) <= max_distance
+    return _roots(len(rows), first[near], second[near])
+
+
+def _link_crowded(rows: np.ndarray, max_distance: int) -> np.ndarray:
+    """The root of each entry in one large tile, in memory that is linear in its size.
+
+    The low block's posting lists are rows of flags, and each entry of the high block adds up those
+    of its own bytes, so no list of pairs is ever made.
+    """
+    low, high, block = rows[:, len(_SHARD) : -1].T
+    prints, indexed = rows[:, -1].astype(np.uint64), np.count_nonzero(block == low)
+    tallied, needed = _left_to_tally(rows[:1], max_distance)
+    terms = (256 * np.arange(8) + _bytes_of(prints))[:, tallied[0]]
+    postings = np.zeros((8 * 256, indexed), np.uint8)
+    postings[terms[:indexed], np.arange(indexed)[:, None]] = 1
+
+    roots = np.arange(len(rows), dtype=np.int32)
+    for entry in np.flatnonzero(block == high).tolist():
+        end = min(entry, indexed)
+        tallies = postings[terms[entry], :end].sum(axis=0, dtype=np.uint8)
+        retained = np.flatnonzero(tallies >= needed)
+        met = roots[retained[np.bitwise_count(prints[retained] ^ prints[entry]) <= max_distance]]
+        if len(met):
+            roots[entry] = root = met.min()
+            for other in set(met[met != root].tolist()):
+                roots[roots == other] = root
+    return roots
 
 
 def _roots(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

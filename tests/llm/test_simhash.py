@@ -67,6 +67,23 @@ def test_the_index_loses_no_link(spark, distance, block_size, key_bytes):
     assert groups(prints, unsigned) == near_groups(prints, distance)
 
 
+@pytest.mark.parametrize(("block_size", "key_bytes"), [(8192, None), (300, None), (300, 2)])
+def test_a_dense_cluster_is_linked_exactly(spark, block_size, key_bytes):
+    rng = random.Random(0)
+    centre, unsteady = rng.getrandbits(64), [*range(8, 16), *range(36, 64)]
+    prints = {centre ^ sum(1 << bit for bit in rng.sample(unsteady, 5)) for _ in range(700)}
+    prints |= {centre ^ sum(1 << bit for bit in rng.sample(unsteady, 8)) for _ in range(700)}
+    column = pa.array(np.array([*prints], np.uint64).view(np.int64))
+
+    links = near_links(
+        spark.createDataFrame(pa.table({"fingerprint": column})), 4, block_size, key_bytes
+    )
+
+    expected = near_groups(prints, 4)
+    assert len(expected) > 100 and max(map(len, expected)) > 600
+    assert groups(prints, [(a % 2**64, b % 2**64) for a, b in rows(links, "a", "b")]) == expected
+
+
 def odd_and_similar_docs():
     near = [(20 + n, f"{prose(9, 3000)} edit{n}") for n in range(4)]
     return [*odd_docs(), *near, (30, prose(9, 3000).upper()), (None, prose(5, 30))]
