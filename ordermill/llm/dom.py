@@ -54,12 +54,15 @@ class Node:
 
 
 class Block(NamedTuple):
-    """A run of text. `region` is 2 within an article element, 1 within the main one, else 0."""
+    """A run of text. `region` is 2 within an article element, 1 within the main one, else 0.
+
+    `furniture` counts the elements around it that are marked up as something other than content.
+    """
 
     node: Node
     text: str
     linked_chars: int
-    furniture: bool
+    furniture: int
     region: int
 
 
@@ -67,7 +70,7 @@ class _Open(NamedTuple):
     tag: str
     node: Node
     unseen: bool
-    furniture: bool
+    furniture: int
     region: int
 
 
@@ -94,7 +97,7 @@ class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root, self.blocks = Node("page"), []
-        self._stack = [_Open("", self.root, False, False, 0)]
+        self._stack = [_Open("", self.root, False, 0, 0)]
         self._open_tags: Counter[str] = Counter()
         self._nodes, self._parts, self._linked_chars = 0, [], 0
 
@@ -145,9 +148,9 @@ class _Builder(HTMLParser):
         unseen = unseen or hidden or tag in _UNSEEN
         if tag not in _BLOCKS or unseen:
             return _Open(tag, node, unseen or marked, furniture, region)
-        furniture = furniture or marked
+        furniture += marked
         if tag == "main" or attrs.get("role") == "main":
-            furniture, region = False, max(region, 1)
+            furniture, region = 0, max(region, 1)
         node = self._child(node, tag, ".".join(names[:2]))
         return _Open(tag, node, False, furniture, 2 if tag == "article" else region)
 

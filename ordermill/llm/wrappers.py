@@ -10,6 +10,7 @@ _CONSTANT_SHARE = 0.8
 _LINKED_SHARE = 0.6
 _NOVEL_SHARE = 0.25
 _CONTAINER_SHARE = 2 / 3
+_STORY_SHARE = 0.2  # More than a byline or a summary takes of the varying text.
 
 
 def match_trees(first: Node, second: Node) -> list[tuple[Node, Node]]:
@@ -31,7 +32,7 @@ def extract_site(pages: Iterable[str]) -> list[str]:
 
     Every page is aligned with a wrapper tree, which gains the nodes that it lacks. Text that is
     constant in its slot is template. The varying slots are content, unless they are mostly links,
-    are marked up as something else, or lie outside the article.
+    are marked up as something else, are records listed after the article, or lie outside it.
     """
     wrapper = Node("page")
     aligned = [_align(wrapper, *parse(html)) for html in pages]
@@ -40,6 +41,8 @@ def extract_site(pages: Iterable[str]) -> list[str]:
         [b for b in blocks if (b.node, b.text) not in template and b.node not in menus]
         for blocks in aligned
     ]
+    comments = _trailing_records(wrapper, varying)
+    varying = [[b for b in page if b.region == 2 or b.node not in comments] for page in varying]
     content = _content_slots(wrapper, varying)
     return [
         "\n\n".join(b.text for b in _declared_article(blocks) if b.region or b.node in content)
@@ -62,9 +65,19 @@ def _align(wrapper: Node, root: Node, blocks: list[Block]) -> list[Block]:
 
 
 def _declared_article(blocks: list[Block]) -> list[Block]:
-    """The blocks in the narrowest region that the page declares as its content, less furniture."""
-    region = max((block.region for block in blocks if not block.furniture), default=0)
-    return [block for block in blocks if block.region == region and not block.furniture]
+    """The blocks in the narrowest region that the page declares as its content, less furniture.
+
+    Marks around the page's only headlined article, such as a page-wide form, are mere layout.
+    """
+    unmarked = [block for block in blocks if not block.furniture]
+    if region := max((block.region for block in unmarked), default=0):
+        return [block for block in unmarked if block.region == region]
+    in_articles = [block for block in blocks if block.region == 2]
+    layout = min((block.furniture for block in in_articles if _is_headline(block.node)), default=0)
+    enclosed = [block for block in in_articles if block.furniture == layout]
+    if sum(_is_headline(block.node) for block in enclosed) != 1:
+        return unmarked
+    return max(unmarked, enclosed, key=lambda chosen: sum(len(block.text) for block in chosen))
 
 
 def _witnesses(pages: list[list[Block]]) -> list[list[Block]]:
@@ -105,14 +118,42 @@ def _menus(pages: list[list[Block]]) -> set[Node]:
     return {slot for slot, links in surplus.items() if links > 0 and not _is_headline(slot)}
 
 
-def _content_slots(wrapper: Node, pages: list[list[Block]]) -> set[Node]:
-    """The headlines, and all slots of the smallest container that has most of the varying text."""
+def _chars_below(slots: list[Node], pages: list[list[Block]], max_region: int) -> Counter[Node]:
+    """The length of the text in each slot's subtree, leaving out regions beyond `max_region`."""
     chars: Counter[Node] = Counter()
     for block in (block for blocks in pages for block in _declared_article(blocks)):
-        chars[block.node] += 0 if block.region else len(block.text)
-    slots = _subtree(wrapper)
+        chars[block.node] += len(block.text) if block.region <= max_region else 0
     for slot in reversed(slots):
         chars[slot] += sum(chars[child] for child in slot.children)
+    return chars
+
+
+def _trailing_records(wrapper: Node, pages: list[list[Block]]) -> set[Node]:
+    """The slots of equally built siblings, such as reader comments, that follow the story.
+
+    The story is the smallest container of the main headline that has a body of text as well.
+    """
+    slots = _subtree(wrapper)
+    chars = _chars_below(slots, pages, max_region=1)
+    headline = max(filter(_is_headline, slots), key=chars.__getitem__, default=None)
+    if headline is None or not chars[headline]:
+        return set()
+    bodies = (s for s in slots[::-1] if chars[s] - chars[headline] > _STORY_SHARE * chars[wrapper])
+    story = next((found for found in map(_subtree, bodies) if headline in found), slots)
+    later = set(slots[slots.index(story[-1]) + 1 :])
+    alike: dict[tuple, list[Node]] = defaultdict(list)
+    for parent in slots:
+        for slot in parent.children:
+            if slot in later and len(slot.children) > 1:
+                alike[(parent, slot.label, *(field.label for field in slot.children))].append(slot)
+    records = (record for siblings in alike.values() if len(siblings) > 1 for record in siblings)
+    return {slot for record in records for slot in _subtree(record)}
+
+
+def _content_slots(wrapper: Node, pages: list[list[Block]]) -> set[Node]:
+    """The headlines, and all slots of the smallest container that has most of the varying text."""
+    slots = _subtree(wrapper)
+    chars = _chars_below(slots, pages, max_region=0)
     most = [s for s in slots if s.children and chars[s] > _CONTAINER_SHARE * chars[wrapper]]
     return {*_subtree(most[-1] if most else wrapper), *filter(_is_headline, slots)}
 

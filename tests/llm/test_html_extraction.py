@@ -14,6 +14,8 @@ from tests.llm.corpus import CLASHING, prose
 from tests.support.datasets import read_rows
 from tests.support.results import assert_same_rows
 
+SITE = range(12)
+
 
 def article(n: int) -> list[str]:
     return [f"Story {n}", *(prose(10 * n + part, 30) for part in range(1 + n % 3))]
@@ -44,12 +46,33 @@ def test_matching_keeps_order_and_ancestry():
 
 
 def test_constant_and_rotating_text_is_template_and_varying_slots_are_content():
-    texts = extract_site(unmarked_page(n) for n in range(12))
+    texts = extract_site(unmarked_page(n) for n in SITE)
 
-    assert texts == ["\n\n".join(article(n)) for n in range(12)]
+    assert texts == ["\n\n".join(article(n)) for n in SITE]
     assert "Thank you" in extract_site([unmarked_page(0)])[0]
 
 
+def records(n: int, count: int, title: str) -> list[list[str]]:
+    return [[f"{title} {n}.{k}", prose(1000 + 10 * n + k, 60)] for k in range(count)]
+
+
+def listed(items: list[list[str]]) -> str:
+    return "".join(f"<div><h4>{title}</h4><p>{text}</div>" for title, text in items)
+
+
+@pytest.mark.parametrize("layout", ["{}<div>{}</div>", "{}{}", "<main>{}<div>{}</div></main>"])
+def test_unmarked_comments_go_even_where_they_outweigh_the_article(layout):
+    stories = [f"<div><h1>{article(n)[0]}</h1><p>{'<p>'.join(article(n)[1:])}</div>" for n in SITE]
+    pages = [layout.format(stories[n], listed(records(n, n % 5, "Reader"))) for n in SITE]
+    assert extract_site(pages) == ["\n\n".join(article(n)) for n in SITE]
+
+
+def test_sections_below_a_headline_and_byline_are_no_comments():
+    heads = [f"<div><h1>Story {n}</h1><p>By writer {n}</div>" for n in SITE]
+    texts = extract_site(f"{heads[n]}<div>{listed(records(n, 3, 'Part'))}</div>" for n in SITE)
+    assert all(texts[n].endswith("\n\n".join(sum(records(n, 3, "Part"), []))) for n in SITE)
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     stories = [0, 1, 2, *[5] * 30]
     pages = [f"<article><p>{'<p>'.join(article(n))}<p>Share this</article>" for n in stories]
@@ -67,6 +90,8 @@ def test_copies_of_an_article_do_not_make_it_template():
         ("<article><h2 id=related-work>text</h2><div id=comment-7>first!</div>", "text"),
         ("<main>text</main><div id=comments><article>first!</article></div>", "text"),
         ("<form><div class='has-sidebar'><main><p>text<span class=ad>a</span></main>", "text"),
+        ("<form><article><h1>head</h1>text</article><div id=replies><article>no", "head\n\ntext"),
+        ("<p>the text</p><aside><article><h1>teaser</h1></article></aside>", "the text"),
         ("<p hidden>h</p><p style='display: none'>h</p><p>text <button>b</button>", "text"),
         ("<p>text</i></div><![odd]><?xml?><p", "text"),
         ("<div>" * 5000 + "deep", "deep"),
