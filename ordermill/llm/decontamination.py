@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ordermill.llm.columns import count_shards, keyed, text_of, text_udf, unkeyed
 from ordermill.llm.spans import SPANS, merged, span_lists, without
 from ordermill.llm.suffix_automaton import SuffixAutomaton
-from ordermill.llm.words import as_bytes
+from ordermill.llm.window_screen import window_screen
+from ordermill.llm.words import Words, as_bytes
 from ordermill.operators.frames import aggregate, union_all
 from ordermill.operators.joins import lookup
-from ordermill.storage.scratch import materialize
+from ordermill.storage.scratch import materialize, scratch_tables
 
 AUTOMATON_BYTES = 2 << 20  # Of benchmark text; its automaton takes about a hundred times as much.
 
@@ -59,7 +60,8 @@ def find_benchmark_overlap(
     - `cut_text`: the text without the hit words, otherwise as written; null if none is hit.
 
     A benchmark of up to `automaton_bytes` takes one pass and no shuffle. A larger one is split into
-    parts of about that size, with a pass each.
+    parts of about that size. The corpus is then read twice, however many parts there are: the
+    further automata see only the texts that a `window_screen` cannot clear. The result is the same.
 
     Null and empty texts have no words, and such items match nothing. An item with a null id hits
     words but is not listed. Repeated rows all stay, and ids do not affect the result. Columns of
@@ -72,33 +74,40 @@ def find_benchmark_overlap(
     coverage = Fraction(max_coverage).limit_denominator(10**6)
     rows, text = keyed(docs, id_col, text_col), text_of(F.col("doc")[text_col])
 
-    def overlap(part: int, *earlier: str) -> Column:
+    def overlap(part: int, text: Column, *earlier: str) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
         texts = [(item.item_id, _words(item.text.encode())) for item in chosen.collect()]
         match = partial(_match, SuffixAutomaton(texts, window), coverage)
         return text_udf(match, _OVERLAP)(text, *earlier)
 
-    def hits(part: int) -> DataFrame:
-        found = rows.select("id", "variant", F.inline(F.array(overlap(part))))
-        return materialize(found.where("n_hit > 0").drop("cut_text").distinct())
+    def hits(part: int, suspects: DataFrame) -> DataFrame:
+        found = suspects.select("id", "variant", F.inline(F.array(overlap(part, F.col("text")))))
+        return found.where("n_hit > 0").drop("cut_text").distinct()
 
     if parts == 1:
-        return unkeyed(rows, overlap(0))
-    earlier = aggregate(
-        union_all(map(hits, range(1, parts))),
-        ["id", "variant"],
-        "max(longest_match) AS longest",
-        "flatten(collect_list(hit_spans)) AS spans",
-        "flatten(collect_list(item_ids)) AS items",
-    )
-    joined = lookup(rows, earlier, ["id", "variant"])
-    return unkeyed(joined, overlap(0, "longest", "spans", "items"))
+        return unkeyed(rows, overlap(0, text))
+    may_be_hit = window_screen(items, _split, window, parts * automaton_bytes)
+    with scratch_tables() as store:
+        suspects = store(rows.where(may_be_hit(text)).select("id", "variant", text.alias("text")))
+        per_document = aggregate(
+            union_all(store(hits(part, suspects)) for part in range(1, parts)),
+            ["id", "variant"],
+            "max(longest_match) AS longest",
+            "flatten(collect_list(hit_spans)) AS spans",
+            "flatten(collect_list(item_ids)) AS items",
+        )
+        joined = lookup(rows, materialize(per_document), ["id", "variant"])
+    return unkeyed(joined, overlap(0, text, "longest", "spans", "items"))
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()
 
 
+def _split(texts: pa.Array) -> Words:
+    return Words([text.translate(_NORMALISED) for text in as_bytes(texts)])
+
+
 def _match(
     automaton: SuffixAutomaton, coverage: Fraction, texts: pa.Array, *earlier: pa.Array
 ) -> pa.Array:

@@ -7,9 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermill.crosscheck import crosscheck_sql
+from ordermill.llm.columns import text_of
 from ordermill.llm.decontamination import find_benchmark_overlap
 from ordermill.llm.queries import CONTAMINATION, benchmark_overlap
 from ordermill.llm.suffix_automaton import SuffixAutomaton
+from ordermill.llm.window_screen import window_screen
+from ordermill.llm.words import Words, as_bytes
 from tests.llm.corpus import assert_columns_pass_through, documents, odd_docs, prose, rows
 from tests.support.results import assert_same_rows, duckdb_result
 
@@ -75,6 +78,49 @@ def test_odd_rows_with_a_benchmark_in_one_part_or_several(spark, automaton_bytes
     assert (1, 60, 30, True, ("10", "9")) in expected
 
 
+@pytest.mark.parametrize(("filter_bytes", "is_sharp"), [(20_000, True), (1, False)])
+def test_the_screen_misses_no_window_however_small_it_is(spark, filter_bytes, is_sharp):
+    items = [prose(size, size) for size in range(40)]
+    windows = [" ".join(item.split()[-13:]) for item in items[1:]]
+    planted = [text for window in windows for text in (window, f"a {window} b")]
+    clean = [None, "", *(" ".join(["a", *window.split()[1:], "b"]) for window in windows[1:])]
+    holding = [(n, item.split()) for n, item in enumerate(items)]
+    expected = {text for text in planted + clean if occurrences((text or "").split(), holding, 13)}
+
+    screen = window_screen(
+        benchmark_of(spark, list(enumerate(items))),
+        lambda texts: Words(as_bytes(texts)),
+        13,
+        filter_bytes,
+    )
+
+    docs = documents(spark, list(enumerate(planted + clean)))
+    flagged = {text for (text,) in rows(docs.where(screen(text_of("text"))), "text")}
+    assert flagged >= expected >= set(planted)
+    assert (flagged == expected) == is_sharp
+
+
+def test_a_benchmark_in_many_parts_takes_two_passes_over_the_corpus(spark):
+    items = [(n, prose(n, 15)) for n in range(12)]
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(50)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    overlap = find_benchmark_overlap(
+        docs.mapInArrow(counted, docs.schema),
+        benchmark_of(spark, items),
+        automaton_bytes=250,
+        **CONTAMINATION,
+    )
+
+    assert sorted(rows(overlap, "doc_id", "n_hit")) == [(n, 15 * (n < 12)) for n in range(50)]
+    assert read.value == 2 * 50
+
+
 def test_hits_are_cut_out_and_the_limit_itself_contaminates(spark):
     docs = [(1, "Before: RED, fox!\nAfter " + "w " * 36), (2, "w " * 39 + "red fox"), (3, "red ox")]
 
