@@ -38,6 +38,7 @@ _FURNITURE = set(
 )
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME = re.compile("[a-z]+")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
 # Elements beyond these bounds keep their text but share their parent's node, which bounds the cost
 # of matching two trees.
@@ -85,14 +86,18 @@ def parse(html: str) -> tuple[Node, list[Block]]:
 
 def _names(attrs: dict[str, str], in_article: bool) -> list[str]:
     """The words by which an element's attributes say what it is."""
-    classes, ids, roles = (
-        _NAME.findall(_DESCRIPTIVE_CLASS.sub("", attrs.get(name, "").lower()))
-        for name in ("class", "id", "role")
-    )
+    classes, ids, roles = (_words_in(attrs.get(name, "")) for name in ("class", "id", "role"))
     # Within an article, an id such as "related-work" mostly just repeats a heading.
     return classes + roles + ([] if in_article and not _FURNITURE.issuperset(ids) else ids)
 
 
+def _words_in(value: str) -> list[str]:
+    """The words of an attribute. Camel case counts both ways, as in `sideBar` and `commentList`."""
+    if _CAMEL_HUMP.search(value):
+        value = f"{value} {_CAMEL_HUMP.sub('-', value)}"
+    return _NAME.findall(_DESCRIPTIVE_CLASS.sub("", value.lower()))
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -147,7 +152,9 @@ class _Builder(HTMLParser):
         hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
         unseen = unseen or hidden or tag in _UNSEEN
         if tag not in _BLOCKS or unseen:
-            return _Open(tag, node, unseen or marked, furniture, region)
+            # In a listing, a class such as "comment" only colours the syntax.
+            in_listing = self._open_tags["pre"] or self._open_tags["code"]
+            return _Open(tag, node, unseen or (marked and not in_listing), furniture, region)
         furniture += marked
         if tag == "main" or attrs.get("role") == "main":
             furniture, region = 0, max(region, 1)

@@ -17,8 +17,12 @@ def match_trees(first: Node, second: Node) -> list[tuple[Node, Node]]:
     """The most pairs of equally labelled nodes that keep both ancestry and sibling order."""
     if first.label != second.label:
         return []
+    # A wrapper gathers the nodes of many pages, most of which may have no like in this one.
+    labels = {other.label for other in second.children}
     best: list[list[tuple[Node, Node]]] = [[]] * (len(second.children) + 1)
     for child in first.children:
+        if child.label not in labels:
+            continue
         above, best = best, [[]]
         for n, other in enumerate(second.children):
             pairs = match_trees(child, other)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,16 @@ def test_matching_keeps_order_and_ancestry():
     assert match_trees(first, tree("other", first)) == []
 
 
+def test_nodes_that_a_page_lacks_are_not_compared_with_its_own(monkeypatch):
+    page = Node("r", [Node("a"), Node("b")])
+    wrapper = Node("r", [Node("a"), *(Node(f"once{n}") for n in range(1000)), Node("b")])
+    compare = Mock(wraps=match_trees)
+    monkeypatch.setattr("ordermill.llm.wrappers.match_trees", compare)
+
+    assert [slot.label for slot, _ in match_trees(wrapper, page)] == ["r", "a", "b"]
+    assert compare.call_count == 4
+
+
 def test_constant_and_rotating_text_is_template_and_varying_slots_are_content():
     texts = extract_site(unmarked_page(n) for n in SITE)
 
@@ -93,6 +104,8 @@ def test_copies_of_an_article_do_not_make_it_template():
         ("<form><article><h1>head</h1>text</article><div id=replies><article>no", "head\n\ntext"),
         ("<p>the text</p><aside><article><h1>teaser</h1></article></aside>", "the text"),
         ("<p hidden>h</p><p style='display: none'>h</p><p>text <button>b</button>", "text"),
+        ("<div class=hasSidebar>text<div id=sideBar>s</div><p class=commentList>c</div>", "text"),
+        ("<pre>x = 1 <span class=comment># one</span></pre><span class=ad>a</span>", "x = 1 # one"),
         ("<p>text</i></div><![odd]><?xml?><p", "text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
