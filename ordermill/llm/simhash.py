@@ -20,7 +20,7 @@ from ordermill.llm.words import Words, as_bytes, offsets, ranges
 from ordermill.operators.components import connected_components
 from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
-from ordermill.storage.scratch import materialize
+from ordermill.storage.scratch import materialize, materialized
 
 SEED = 42
 BLOCK_SIZE = 8192
@@ -107,17 +107,16 @@ def _members(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> DataFrame:
     """Each row's keys and `fingerprint`, with one fingerprint of its group as `component`."""
-    prints = materialize(
-        docs.select(
-            named(id_col).cast("long").alias("doc_id"),
-            *document_key(id_col, text_col),
-            simhash(text_col, shingle_words).alias("fingerprint"),
-        )
+    fingerprinted = docs.select(
+        named(id_col).cast("long").alias("doc_id"),
+        *document_key(id_col, text_col),
+        simhash(text_col, shingle_words).alias("fingerprint"),
     )
-    components = connected_components(near_links(prints, max_distance))
-    labels = components.selectExpr("node AS fingerprint", "component")
-    labelled = lookup(prints, labels, ["fingerprint"])
-    return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    with materialized(fingerprinted) as prints:
+        components = connected_components(near_links(prints, max_distance))
+        labels = components.selectExpr("node AS fingerprint", "component")
+        labelled = lookup(prints, labels, ["fingerprint"])
+        return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
 def near_links(

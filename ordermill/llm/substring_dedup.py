@@ -32,7 +32,7 @@ from ordermill.llm.spans import SPANS, merged, span_lists, without
 from ordermill.llm.suffix_trees import ANCHOR_WORDS, LEAF, Anchors, find_anchors, repeated_windows
 from ordermill.llm.words import Words, as_bytes, offsets, ranges
 from ordermill.operators.joins import lookup
-from ordermill.storage.scratch import materialize
+from ordermill.storage.scratch import materialize, materialized
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -125,12 +125,7 @@ def _counters_of(prefixes: np.ndarray, counters: int) -> np.ndarray:
 
 
 def _partition_prefixes(corpus: DataFrame, window: int, groups: int) -> _PrefixPartition:
-    """Count the prefixes of every length in one pass.
-
-    The outcome lists at most `_MOST_LISTED` counters per length, however large the corpus. Where
-    more are crowded, all prefixes of that length grow; of the longest ones, the fullest are listed
-    and the others stay whole in their groups. Either way, equal windows still meet.
-    """
+    """Count the prefixes of every length in one pass, and partition the suffixes by them."""
     counters = max(_LEAST_COUNTERS, _COUNTERS_PER_GROUP * groups)
 
     def count(batches: Batches) -> Batches:
@@ -142,12 +137,22 @@ def _partition_prefixes(corpus: DataFrame, window: int, groups: int) -> _PrefixP
                     levels = np.full(len(used), level)
                     yield pa.record_batch([levels, used, sizes], ["level", "counter", "n"])
 
-    counts = materialize(
+    counts = (
         corpus.select("text")
         .mapInArrow(count, "level long, counter long, n long")
         .groupBy("level", "counter")
         .agg(F.sum("n").alias("n"))
     )
+    with materialized(counts) as stored:
+        return _list_crowded(stored, window, groups, counters)
+
+
+def _list_crowded(counts: DataFrame, window: int, groups: int, counters: int) -> _PrefixPartition:
+    """List at most `_MOST_LISTED` counters per prefix length, however large the corpus.
+
+    Where more are crowded, all prefixes of that length grow; of the longest ones, the fullest are
+    listed and the others stay whole in their groups. Either way, equal windows still meet.
+    """
     suffixes = counts.where("level = 0").agg(F.sum("n")).first()[0] or 0
     full = counts.where(F.col("n") > _CROWDED_SHARE * suffixes / groups)
     totals = dict(full.groupBy("level").count().collect())
