@@ -1,4 +1,4 @@
-"""The command line: `python -m ordermill {load,show,audit,lint,compact,mirror,query} ...`."""
+"""The command line: `python -m ordermill <command> ...`."""
 
 import argparse
 import logging
@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 
 from ordermill.catalog import all_queries
 from ordermill.plans.from_files import run_from_files
+from ordermill.plans.pipeline import Pipeline
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import create_tables, create_views
 from ordermill.plans.tolerant import TolerantPipeline
+from ordermill.plans.withdrawal import MissingFeeds, withdraw_delivery
 from ordermill.quality.integrity import audit_tables
 from ordermill.session import build_session
+from ordermill.sources.dataset import Dataset
 from ordermill.sources.feed_files import ReadOptions
 from ordermill.sources.jsonl_files import malformed_lines
 from ordermill.sources.lines import number_lines, read_lines, with_real_names
@@ -34,15 +37,28 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database, args.buckets)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+def _pipeline(spark: SparkSession, args: argparse.Namespace) -> Pipeline:
     policy = TolerantPipeline if args.quarantine else StrictPipeline
-    pipeline = policy(_open(spark, args))
+    return policy(_open(spark, args))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     options = ReadOptions(args.null_word, args.multiline, args.time_format)
     paths = (args.customers, args.orders, args.order_items)
-    run = run_from_files(*paths, pipeline, args.batch_date, options)
+    run = run_from_files(*paths, _pipeline(spark, args), args.batch_date, options)
     return 0 if run.loaded else 1
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> int:
+    feeds = Dataset(spark, args.dataset).feeds() if args.dataset else {}
+    try:
+        runs = withdraw_delivery(_pipeline(spark, args), feeds, args.batch_date)
+    except MissingFeeds as refusal:
+        log.error("Nothing was changed. %s", refusal)
+        return 1
+    return 0 if all(run.loaded for run in runs) else 1
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = _open(spark, args)
     create_tables(warehouse)
@@ -105,11 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     target.add_argument("--database", default="shop", help="its name in the catalog")
     target.add_argument("--buckets", type=int, help="per table, if it is new; default: one a core")
+    loading = argparse.ArgumentParser(add_help=False, parents=[target])
+    loading.add_argument(
+        "--quarantine", action="store_true", help="set bad rows aside instead of refusing them all"
+    )
 
     parser = argparse.ArgumentParser(prog="ordermill")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    load = commands.add_parser("load", parents=[target], help="clean and load one delivery")
+    load = commands.add_parser("load", parents=[loading], help="clean and load one delivery")
     load.add_argument("--customers", help="a CSV file, folder or glob")
     load.add_argument("--orders", help="a JSON Lines file, folder or glob")
     load.add_argument("--order-items", help="a CSV file, folder or glob")
@@ -119,9 +139,6 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(timezone.utc).date(),
         help="the delivery's date; today by default",
     )
-    load.add_argument(
-        "--quarantine", action="store_true", help="set bad rows aside instead of refusing them all"
-    )
     load.add_argument(
         "--null-word", action="append", default=[], help="CSV text that means a missing value"
     )
@@ -131,6 +148,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--multiline", action="store_true", help="allow line breaks in CSV fields")
     load.set_defaults(command=_load)
 
+    withdraw = commands.add_parser("withdraw", parents=[loading], help="take a delivery back")
+    withdraw.add_argument("batch_date", type=date.fromisoformat)
+    withdraw.add_argument("--dataset", help="a folder whose raw feeds hold any later deliveries")
+    withdraw.set_defaults(command=_withdraw)
+
     show = commands.add_parser("show", parents=[target], help="print a table or view")
     show.add_argument("name")
     show.add_argument("--rows", type=int, default=50)

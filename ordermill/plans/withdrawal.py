@@ -13,12 +13,17 @@ from ordermill.storage.layouts import EMAILS, QUARANTINE, TRACED
 from ordermill.storage.maintenance import delete_partitions, delete_rows
 
 
+class MissingFeeds(ValueError):
+    """A withdrawal would take out rows of later deliveries that it could not load again."""
+
+
 def withdraw_delivery(pipeline: Pipeline, feeds: Feeds, batch_date: date) -> list[Run]:
     """Leave the warehouse as the pipeline would have, had this delivery never been sent.
 
     Its rows and those of all later deliveries are taken out, children first, and the later ones
-    are loaded again from `feeds`, which must still hold them: a skipped version may now be
-    inserted, an email be free or a parent be gone. Returns those runs.
+    are loaded again from `feeds`: a skipped version may now be inserted, an email be free or a
+    parent be gone. Returns those runs. If `feeds` lacks any of them, `MissingFeeds` is raised
+    before anything has changed. The latest delivery needs no feeds.
 
     An unknown or already withdrawn delivery changes nothing. After a stop, call it again before
     loading anything else. Only `run_delivery` loads a withdrawn delivery again.
@@ -26,28 +31,45 @@ def withdraw_delivery(pipeline: Pipeline, feeds: Feeds, batch_date: date) -> lis
     warehouse = pipeline.warehouse
     warehouse.recover()
     book = Book(warehouse)
-    if book.refusals.get(batch_date, WITHDRAWN) != WITHDRAWN:
-        for layout in [*(TRACED[table] for table in reversed(feeds)), EMAILS]:
+    standing = book.refusals.get(batch_date, WITHDRAWN) != WITHDRAWN
+    needed = {
+        (day, name)
+        for day, name in book.feeds_read()
+        if book.refusals[day] == REOPENED or (standing and day > batch_date)
+    }
+    later = sorted({day for day, _ in needed})
+    again = {table: raw.where(F.col("batch_date").isin(later)) for table, raw in feeds.items()}
+    _require(again, needed)
+
+    if standing:
+        for layout in [*(TRACED[table] for table in reversed(book.tables)), EMAILS]:
             delete_rows(warehouse, layout, f"batch_date >= '{batch_date}'")
-        delete_partitions(warehouse, QUARANTINE, batch_date)
-        ledger.record(warehouse, _reversals(book, list(feeds), batch_date))
+        delete_partitions(warehouse, QUARANTINE, [batch_date, *later])
+        ledger.record(warehouse, _reversals(book, batch_date, later))
+    return pipeline.run_pending(again) if later else []
+
 
-    reopened = [day for day, refusal in Book(warehouse).refusals.items() if refusal == REOPENED]
-    again = {table: raw.where(F.col("batch_date").isin(reopened)) for table, raw in feeds.items()}
-    return pipeline.run_pending(again) if reopened else []
+def _require(feeds: Feeds, needed: set[tuple[date, str]]) -> None:
+    held = {
+        (day, table.name)
+        for table, raw in feeds.items()
+        for (day,) in raw.select("batch_date").distinct().collect()
+    }
+    if missing := sorted(needed - held):
+        listed = ", ".join(f"{name} of {day}" for day, name in missing)
+        raise MissingFeeds(f"Later deliveries must be loaded again, but the feeds lack {listed}.")
 
 
-def _reversals(book: Book, tables: list[Table], first: date) -> list[Run]:
+def _reversals(book: Book, first: date, later: list[date]) -> list[Run]:
     """The entries that undo the deliveries from `first` on, latest first."""
-    sizes, runs = {table: book.size(table) for table in tables}, []
-    for day, refusal in sorted(book.refusals.items(), reverse=True):
-        if day >= first and refusal != WITHDRAWN:
-            tallies = {}
-            for table in tables:
-                removed = book.inserted(table, day)
-                sizes[table] -= removed
-                tallies[table] = Tally(rows_inserted=-removed, rows_stored=sizes[table])
-            runs.append(Run(day, tallies, WITHDRAWN if day == first else REOPENED))
+    sizes, runs = {table: book.size(table) for table in book.tables}, []
+    for day in reversed([first, *later]):
+        tallies = {}
+        for table in book.tables:
+            removed = book.inserted(table, day)
+            sizes[table] -= removed
+            tallies[table] = Tally(rows_inserted=-removed, rows_stored=sizes[table])
+        runs.append(Run(day, tallies, WITHDRAWN if day == first else REOPENED))
     return runs
 
 

@@ -56,11 +56,11 @@ def delete_rows(warehouse: Warehouse, layout: Layout, condition: str) -> None:
     rewrite(warehouse, layout, groups, lambda rows: rows.where(f"({condition}) IS NOT TRUE"))
 
 
-def delete_partitions(warehouse: Warehouse, layout: Layout, first: date) -> None:
-    """Take the partitions of `first` and all later days out of a table."""
+def delete_partitions(warehouse: Warehouse, layout: Layout, days: Sequence[date]) -> None:
+    """Take the partitions of some days out of a table."""
     folders = warehouse.folder.find(f"{layout.folder_name}/{layout.partition_by}=*")
-    later = [folder for folder in folders if date.fromisoformat(folder.split("=")[-1]) >= first]
-    warehouse.commit(layout, Swap(warehouse.folder), later, {})
+    chosen = [folder for folder in folders if date.fromisoformat(folder.split("=")[-1]) in days]
+    warehouse.commit(layout, Swap(warehouse.folder), chosen, {})
 
 
 def by_bucket(names: Sequence[str]) -> list[list[str]]:

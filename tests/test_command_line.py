@@ -159,6 +159,19 @@ def test_compacting_changes_no_row(loaded):
     assert (loaded.run("compact", "--target-mb=1"), loaded.sizes()) == (0, SIZES)
 
 
+def test_a_withdrawal_changes_nothing_unless_later_deliveries_can_be_loaded_again(spark, tmp_path):
+    shell = Shell(spark, tmp_path)
+    (tmp_path / "empty").write_text("")
+    assert shell.run("load", f"--customers={tmp_path}/customers", "--batch-date=2024-07-01") == 0
+    assert shell.load("--batch-date=2024-08-01") == 0
+    assert shell.run("load", f"--customers={tmp_path}/empty", "--batch-date=2024-09-01") == 1
+
+    assert (shell.run("withdraw", "2024-07-01"), shell.sizes()) == (1, SIZES)
+    assert (shell.run("withdraw", "2024-08-01"), shell.sizes()) == (0, [12, 0, 0])
+    days = shell.table("quarantine").select("batch_date").distinct()
+    assert_same_rows(days, [(date(2024, 7, 1),), (date(2024, 9, 1),)])
+
+
 def test_one_bad_value_refuses_a_delivery_unless_it_is_quarantined(spark, tmp_path):
     shell = Shell(spark, tmp_path)
     (tmp_path / "order-items").write_text("\n".join([*ITEMS, "VALVE-CAP,Parts,702,2,0.004,1"]))
