@@ -40,11 +40,6 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME = re.compile("[a-z]+")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
-# Elements beyond these bounds keep their text but share their parent's node, which bounds the cost
-# of matching two trees.
-_MOST_NODES = 512
-_DEEPEST_NODE = 100
-
 
 @dataclass(eq=False)
 class Node:
@@ -104,7 +99,8 @@ class _Builder(HTMLParser):
         self.root, self.blocks = Node("page"), []
         self._stack = [_Open("", self.root, False, 0, 0)]
         self._open_tags: Counter[str] = Counter()
-        self._nodes, self._parts, self._linked_chars = 0, [], 0
+        self._prose: dict[tuple[Node, str], Node] = {}
+        self._parts, self._linked_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -162,12 +158,9 @@ class _Builder(HTMLParser):
         return _Open(tag, node, False, furniture, 2 if tag == "article" else region)
 
     def _child(self, parent: Node, tag: str, label: str) -> Node:
-        if tag in _PROSE:
-            for sibling in parent.children:
-                if sibling.label == label:
-                    return sibling
-        if self._nodes >= _MOST_NODES or len(self._stack) > _DEEPEST_NODE:
-            return parent
-        self._nodes += 1
+        if (parent, label) in self._prose:
+            return self._prose[parent, label]
         parent.children.append(Node(label))
+        if tag in _PROSE:
+            self._prose[parent, label] = parent.children[-1]
         return parent.children[-1]

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from ordermill.llm.dom import Block, Node, parse
+from ordermill.llm.tree_matching import match_trees
 
 _LEAST_PAGES = 3  # Fewer pages than this may agree by chance.
 _CONSTANT_SHARE = 0.8
@@ -13,24 +14,6 @@ _CONTAINER_SHARE = 2 / 3
 _STORY_SHARE = 0.2  # More than a byline or a summary takes of the varying text.
 
 
-def match_trees(first: Node, second: Node) -> list[tuple[Node, Node]]:
-    """The most pairs of equally labelled nodes that keep both ancestry and sibling order."""
-    if first.label != second.label:
-        return []
-    # A wrapper gathers the nodes of many pages, most of which may have no like in this one.
-    labels = {other.label for other in second.children}
-    best: list[list[tuple[Node, Node]]] = [[]] * (len(second.children) + 1)
-    for child in first.children:
-        if child.label not in labels:
-            continue
-        above, best = best, [[]]
-        for n, other in enumerate(second.children):
-            pairs = match_trees(child, other)
-            skipped = max(best[n], above[n + 1], key=len)
-            best.append(above[n] + pairs if len(above[n]) + len(pairs) > len(skipped) else skipped)
-    return [(first, second), *best[-1]]
-
-
 def extract_site(pages: Iterable[str]) -> list[str]:
     """The main text of each of some pages of one site.
 
@@ -143,15 +126,22 @@ def _trailing_records(wrapper: Node, pages: list[list[Block]]) -> set[Node]:
     if headline is None or not chars[headline]:
         return set()
     bodies = (s for s in slots[::-1] if chars[s] - chars[headline] > _STORY_SHARE * chars[wrapper])
-    story = next((found for found in map(_subtree, bodies) if headline in found), slots)
+    around = {headline}
+    for slot in reversed(slots):
+        if not around.isdisjoint(slot.children):
+            around.add(slot)
+    story = _subtree(next((slot for slot in bodies if slot in around), wrapper))
     later = set(slots[slots.index(story[-1]) + 1 :])
     alike: dict[tuple, list[Node]] = defaultdict(list)
     for parent in slots:
         for slot in parent.children:
             if slot in later and len(slot.children) > 1:
                 alike[(parent, slot.label, *(field.label for field in slot.children))].append(slot)
-    records = (record for siblings in alike.values() if len(siblings) > 1 for record in siblings)
-    return {slot for record in records for slot in _subtree(record)}
+    records = {record for siblings in alike.values() if len(siblings) > 1 for record in siblings}
+    for slot in slots:
+        if slot in records:
+            records.update(slot.children)
+    return records
 
 
 def _content_slots(wrapper: Node, pages: list[list[Block]]) -> set[Node]:
@@ -163,7 +153,11 @@ def _content_slots(wrapper: Node, pages: list[list[Block]]) -> set[Node]:
 
 
 def _subtree(node: Node) -> list[Node]:
-    return [node, *(below for child in node.children for below in _subtree(child))]
+    nodes, pending = [], [node]
+    while pending:
+        nodes.append(pending.pop())
+        pending.extend(reversed(nodes[-1].children))
+    return nodes
 
 
 def _is_headline(slot: Node) -> bool:

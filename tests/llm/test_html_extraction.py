@@ -1,12 +1,14 @@
 """Wrapper induction on made-up sites, and on the dataset against its article elements."""
 
 import html
+import random
 import re
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
+from ordermill.llm import tree_matching
 from ordermill.llm.dom import Node
 from ordermill.llm.html_extraction import extract_main_text
 from ordermill.llm.queries import page_texts
@@ -49,11 +51,57 @@ def test_matching_keeps_order_and_ancestry():
 def test_nodes_that_a_page_lacks_are_not_compared_with_its_own(monkeypatch):
     page = Node("r", [Node("a"), Node("b")])
     wrapper = Node("r", [Node("a"), *(Node(f"once{n}") for n in range(1000)), Node("b")])
-    compare = Mock(wraps=match_trees)
-    monkeypatch.setattr("ordermill.llm.wrappers.match_trees", compare)
+    compare = Mock(wraps=tree_matching._pair_children)
+    monkeypatch.setattr(tree_matching, "_pair_children", compare)
 
     assert [slot.label for slot, _ in match_trees(wrapper, page)] == ["r", "a", "b"]
-    assert compare.call_count == 4
+    assert compare.call_count == 1
+    assert [child.label for child in compare.call_args.args[0].children] == ["a", "b"]
+
+
+def plainly_matched(first: Node, second: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching without any shortcut."""
+    if first.label != second.label:
+        return []
+    best = [[]] * (len(second.children) + 1)
+    for child in first.children:
+        above, best = best, [[]]
+        for n, other in enumerate(second.children):
+            paired = above[n] + plainly_matched(child, other)
+            best.append(max(best[n], above[n + 1], paired, key=len))
+    return [(first, second), *best[-1]]
+
+
+@pytest.mark.parametrize("labels", ["a", "ab", "abcdef"])
+def test_shortcuts_change_no_pair(labels):
+    chance = random.Random(labels)
+
+    def tree():
+        nodes, parents = [Node("r")], chance.choice([1, 3, 20, 200])
+        for _ in range(chance.choice([5, 30, 120, 150])):
+            chance.choice(nodes[:parents]).children.append(node := Node(chance.choice(labels)))
+            nodes.append(node)
+        return nodes[0]
+
+    for first, second in ((tree(), tree()) for _ in range(300)):
+        assert match_trees(first, second) == plainly_matched(first, second)
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize("links", [3, 300])
+@pytest.mark.parametrize(
+    "opening",
+    ["<nav>" + "<div><a href=/>Topic</a></div>" * 3000 + "</nav>", "<div>" * 3000],
+    ids=["wide", "deep"],
+)
+def test_an_article_after_thousands_of_elements_is_told_from_its_footer(opening, links, container):
+    def page(n):
+        headline, *paragraphs = article(n)
+        story = f"<{container}><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}</{container}>"
+        footer = " ".join(f"<a href=/{k}>Further story {n}.{k}</a>" for k in range(links))
+        return f"{opening}{story}<div>{footer}</div>{'<div></div>' * (n % 3)}"
+
+    assert extract_site(map(page, SITE)) == ["\n\n".join(article(n)) for n in SITE]
 
 
 def test_constant_and_rotating_text_is_template_and_varying_slots_are_content():
