@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.frames import aggregate, union_all
 from ordermill.operators.joins import lookup
 from ordermill.sources.listing import feed_glob, hidden_paths, listed_paths
-from ordermill.sources.task_files import read_files, write_files
+from ordermill.sources.task_files import list_ranges, read_ranges, write_files
 from ordermill.storage.files import Folder
 from ordermill.storage.scratch import materialize
 
@@ -76,11 +76,9 @@ def read_lines(spark: SparkSession, path: str, batch_date: date | None = None) -
             "value AS line_text",
         ),
         listed_paths(source).coalesce(1),
-        *(
-            paths.mapInArrow(read_files, "path string, file_line long, line_text string")
-            for paths in hidden_paths(spark, glob)
-        ),
     ]
+    if hidden := list(hidden_paths(spark, glob)):
+        parts.append(_hidden_lines(union_all(hidden)))
     folder_date = "substring_index(substring_index(path, '/batch_date=', -1), '/', 1)"
     part = "coalesce(try_cast(substring_index(path, '@part=', -1) AS bigint), 0)"
     return union_all(parts, fill=True).selectExpr(
@@ -94,6 +92,19 @@ def read_lines(spark: SparkSession, path: str, batch_date: date | None = None) -
     )
 
 
+def _hidden_lines(paths: DataFrame) -> DataFrame:
+    """The lines at or below `hidden_paths`, read in byte ranges that are dealt out among tasks."""
+    spark = paths.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    tasks = max(spark.sparkContext.defaultParallelism, settings.numShufflePartitions())
+    split = partial(list_ranges, settings.filesMaxPartitionBytes())
+    return (
+        paths.mapInArrow(split, "path string, start long, end long")
+        .repartition(tasks)
+        .mapInArrow(read_ranges, "path string, start long, file_line long, line_text string")
+    )
+
+
 def with_real_names(rows: DataFrame) -> DataFrame:
     """`file_name`, which `read_lines` leaves encoded, as the path or the name in the archive."""
     return rows.withColumn("file_name", F.expr(_REAL_NAME))

@@ -1,9 +1,10 @@
 """Text files that tasks open themselves, where Spark's own reader or writer will not do."""
 
+import codecs
 import io
 import sys
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,34 +18,79 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BYTE_ORDER_MARK = "\ufeff"
 _NAME_CHARS = 200  # Of a restored file's name per path element; most file systems allow 255.
 _BATCH_LINES = 10_000
+_COMPRESSED = (".bz2", ".gz", ".lz4", ".zst")  # PyArrow unpacks these, from their start only.
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def read_files(paths: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`path`, `file_line` and `line_text` of the file at each URI `path`, or below it if `descend`.
+def list_ranges(range_bytes: int, paths: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`path`, `start` and `end` of byte ranges that cover the files of each URI `path`.
 
-    Every file also gets a row with a null text, so that an empty one is not overlooked.
+    Those are the file at the URI, or all below it if `descend`. A file that is compressed, or no
+    larger than `range_bytes`, is a single range with a null `end`.
     """
+    schema = pa.schema({"path": pa.string(), "start": pa.int64(), "end": pa.int64()})
     for uri, descend in (row.values() for batch in paths for row in batch.to_pylist()):
         system, top = _locate(uri)
         below = [system.get_file_info(top)]
         if descend and not below[0].is_file:
             below = system.get_file_info(fs.FileSelector(top, recursive=True))
-        for file in (entry.path for entry in below if entry.is_file):
-            name, count, lines = uri + quote(file.removeprefix(top)), 0, [None]
-            with io.TextIOWrapper(system.open_input_stream(file), "utf-8-sig", "replace") as text:
-                while lines:
-                    yield pa.record_batch(
-                        {
-                            "path": [name] * len(lines),
-                            "file_line": range(count, count := count + len(lines)),
-                            "line_text": pa.array(lines, pa.string()),
-                        }
-                    )
-                    lines = [line.removesuffix("\n") for line in islice(text, _BATCH_LINES)]
+        ranges = (
+            {"path": uri + quote(file.path.removeprefix(top)), "start": start, "end": end}
+            for file in below
+            if file.is_file
+            for start, end in _ranges(file, range_bytes)
+        )
+        while rows := list(islice(ranges, _BATCH_LINES)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _ranges(file: fs.FileInfo, range_bytes: int) -> list[tuple[int, int | None]]:
+    if file.size <= range_bytes or file.path.endswith(_COMPRESSED):
+        return [(0, None)]
+    return [(start, start + range_bytes) for start in range(0, file.size, range_bytes)]
+
+
+def read_ranges(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`path`, `start`, `file_line` and `line_text` of the lines that begin in each range.
+
+    `file_line` counts on from `start`, so it orders the lines of a whole file. Every file also gets
+    a row with a null text, so that an empty one is not overlooked.
+    """
+    for uri, start, end in (row.values() for batch in ranges for row in batch.to_pylist()):
+        texts = _all_lines(uri) if end is None else _lines_between(uri, start, end)
+        texts, count = (texts, start + 1) if start else (chain([None], texts), 0)
+        while lines := list(islice(texts, _BATCH_LINES)):
+            yield pa.record_batch(
+                {
+                    "path": [uri] * len(lines),
+                    "start": [start] * len(lines),
+                    "file_line": range(count, count := count + len(lines)),
+                    "line_text": pa.array(lines, pa.string()),
+                }
+            )
+
+
+def _all_lines(uri: str) -> Iterator[str]:
+    system, path = _locate(uri)
+    with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace") as text:
+        yield from (line.removesuffix("\n") for line in text)
+
+
+def _lines_between(uri: str, start: int, end: int) -> Iterator[str]:
+    """The whole of each line whose first byte lies from `start` up to `end`."""
+    system, path = _locate(uri)
+    with system.open_input_file(path) as file:
+        file.seek(max(start - 1, 0))
+        # Latin-1 has one character per byte, so the lengths of the lines give their positions.
+        text = io.TextIOWrapper(file, "latin-1", newline="")
+        position = start - 1 + len(text.readline(end - start + 1)) if start else 0
+        while position < end and (line := text.readline().encode("latin-1")):
+            if content := line if position else line.removeprefix(codecs.BOM_UTF8):
+                yield content.rstrip(b"\r\n").decode(errors="replace")
+            position += len(line)
 
 
 def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

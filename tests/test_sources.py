@@ -258,6 +258,43 @@ def test_no_file_is_skipped_for_its_name_or_depth(spark, tmp_path, path, found):
         assert f"file:{tmp_path}/{names[-1]}" in {file.file_name for file in scan.files.collect()}
 
 
+@pytest.mark.parametrize(
+    ("names", "count"), [(["_late.csv"], 3000), ([f"_incoming/{n}.csv" for n in range(30)], 100)]
+)
+def test_hidden_input_is_read_by_many_tasks(spark, tmp_path, configure, names, count):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "_incoming").mkdir()
+    ids = list(range(count))
+    for name in names:
+        (tmp_path / name).write_text("\n".join([HEADER, *map(str, ids)]))
+
+    tasks = read_lines(spark, tmp_path).selectExpr("spark_partition_id() AS task")
+    shares = [share for _, share in tasks.groupBy("task").count().collect()]
+
+    assert max(shares) < sum(shares) / 3
+    found = customers(spark, tmp_path).records.select("customer_id")
+    assert_same_rows(found, zip(ids * len(names)))
+
+
+@pytest.mark.parametrize("range_bytes", [1, 2, 7])
+def test_hidden_files_keep_their_lines_wherever_they_split(spark, tmp_path, configure, range_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(range_bytes)})
+    # Made up for the test: every kind of line end, and a byte that is not UTF-8.
+    data = f"\ufeffa\r\n\r\n\ufeffé€\r{'long' * 9}\n\n\rÅ\x0c".encode() + b"\xff"
+    lines = ["a", "", "\ufeffé€", "long" * 9, "", "", "Å\x0c\ufffd"]
+    files = {"é 5%+.csv": data, "b.gz": gzip.compress(data), "mark": data[:3], "empty": b""}
+    (tmp_path / "_in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "_in" / name).write_bytes(content)
+
+    found = with_real_names(number_lines(read_lines(spark, tmp_path))).drop("batch_date")
+
+    paths = [f"file:{tmp_path}/_in/{name}" for name in files]
+    expected = [(path, n, line) for path in paths[:2] for n, line in enumerate(lines, 1)]
+    assert_same_rows(found.dropna(), expected)
+    assert_same_rows(found.where("line_text IS NULL").select("file_name"), zip(paths))
+
+
 def test_archived_files_come_back_under_their_names_with_their_exact_text(spark, tmp_path):
     names = ["a/../_b.csv", ".c+%41 [1].gz", "x@part=1/name=y", "ü" * 150]
     lines = [(name, n, f"\ufeff{n}", DAY) for name in names for n in range(1, 6)]
