@@ -2,23 +2,26 @@
 
 import re
 import string
+from collections.abc import Iterable
 from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.columns import count_shards, keyed, text_of, text_udf, unkeyed
 from ordermill.llm.spans import SPANS, merged, span_lists, without
 from ordermill.llm.suffix_automaton import SuffixAutomaton
 from ordermill.llm.window_screen import window_screen
 from ordermill.llm.words import Words, as_bytes
-from ordermill.operators.frames import aggregate, union_all
+from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import lookup
-from ordermill.storage.scratch import materialize, scratch_tables
+from ordermill.storage.scratch import materialize, materialized
 
 AUTOMATON_BYTES = 2 << 20  # Of benchmark text; its automaton takes about a hundred times as much.
+_BLOCK_RATIO = 8  # An automaton scans this many times its own text, which repays building it.
 
 # Words consist of ASCII letters and digits and of all non-ASCII characters.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -36,6 +39,15 @@ _OVERLAP = pa.struct(
         "cut_text": pa.string(),
     }
 )
+_HITS = pa.schema(
+    {
+        "id": pa.int64(),
+        "variant": pa.int64(),
+        "longest": pa.int64(),
+        "spans": SPANS,
+        "items": pa.list_(pa.string()),
+    }
+)
 
 
 def find_benchmark_overlap(
@@ -60,8 +72,9 @@ def find_benchmark_overlap(
     - `cut_text`: the text without the hit words, otherwise as written; null if none is hit.
 
     A benchmark of up to `automaton_bytes` takes one pass and no shuffle. A larger one is split into
-    parts of about that size. The corpus is then read twice, however many parts there are: the
-    further automata see only the texts that a `window_screen` cannot clear. The result is the same.
+    parts of about that size. The corpus is then read twice, however many parts there are. Tasks
+    build the automata, each for one part and one block of the texts that a `window_screen` cannot
+    clear, so those texts are shuffled once per part. The result is the same.
 
     Null and empty texts have no words, and such items match nothing. An item with a null id hits
     words but is not listed. Repeated rows all stay, and ids do not affect the result. Columns of
@@ -74,30 +87,56 @@ def find_benchmark_overlap(
     coverage = Fraction(max_coverage).limit_denominator(10**6)
     rows, text = keyed(docs, id_col, text_col), text_of(F.col("doc")[text_col])
 
-    def overlap(part: int, text: Column, *earlier: str) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
-        texts = [(item.item_id, _words(item.text.encode())) for item in chosen.collect()]
-        match = partial(_match, SuffixAutomaton(texts, window), coverage)
-        return text_udf(match, _OVERLAP)(text, *earlier)
-
-    def hits(part: int, suspects: DataFrame) -> DataFrame:
-        found = suspects.select("id", "variant", F.inline(F.array(overlap(part, F.col("text")))))
-        return found.where("n_hit > 0").drop("cut_text").distinct()
+    def overlap(automaton: SuffixAutomaton, *earlier: str) -> Column:
+        return text_udf(partial(_match, automaton, coverage), _OVERLAP)(text, *earlier)
 
     if parts == 1:
-        return unkeyed(rows, overlap(0, text))
+        return unkeyed(rows, overlap(_automaton(items.distinct().collect(), window)))
     may_be_hit = window_screen(items, _split, window, parts * automaton_bytes)
-    with scratch_tables() as store:
-        suspects = store(rows.where(may_be_hit(text)).select("id", "variant", text.alias("text")))
+    flagged = rows.where(may_be_hit(text)).select("id", "variant", text.alias("text"))
+    with materialized(flagged.distinct()) as suspects:
+        blocks = count_shards(suspects, "text", _BLOCK_RATIO * automaton_bytes)
         per_document = aggregate(
-            union_all(store(hits(part, suspects)) for part in range(1, parts)),
+            _hits_by_part(items.distinct(), parts, suspects, blocks, window),
             ["id", "variant"],
-            "max(longest_match) AS longest",
-            "flatten(collect_list(hit_spans)) AS spans",
-            "flatten(collect_list(item_ids)) AS items",
+            "max(longest) AS longest",
+            "flatten(collect_list(spans)) AS spans",
+            "flatten(collect_list(items)) AS items",
         )
-        joined = lookup(rows, materialize(per_document), ["id", "variant"])
-    return unkeyed(joined, overlap(0, text, "longest", "spans", "items"))
+        joined = lookup(rows, materialize(per_document, free_shuffles=True), ["id", "variant"])
+    return unkeyed(joined, overlap(_automaton([], window), "longest", "spans", "items"))
+
+
+def _hits_by_part(
+    items: DataFrame, parts: int, suspects: DataFrame, blocks: int, window: int
+) -> DataFrame:
+    """A row for each suspect and each part that hits it. Every part meets every block in a task."""
+
+    def one_of(count: int, *key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(count))
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+
+    def scan(part: pa.Table, block: pa.Table) -> pa.Table:
+        if not (part.num_rows and block.num_rows):
+            return _HITS.empty_table()
+        automaton = _automaton(zip(part["item_id"].to_pylist(), part["text"].to_pylist()), window)
+        hits = []
+        for doc in block.select(["id", "variant", "text"]).to_pylist():
+            longest, spans, found = automaton.scan(_words(doc.pop("text").encode()))
+            if spans:
+                hits.append({**doc, "longest": longest, "spans": merged(spans), "items": [*found]})
+        return pa.Table.from_pylist(hits, _HITS)
+
+    items = items.withColumns({"part": one_of(parts, "item_id", "text"), "block": each_of(blocks)})
+    texts = suspects.withColumns({"part": each_of(parts), "block": one_of(blocks, "id", "variant")})
+    meetings = items.groupBy("part", "block").cogroup(texts.groupBy("part", "block"))
+    return meetings.applyInArrow(scan, from_arrow_schema(_HITS))
+
+
+def _automaton(items: Iterable[tuple[str | None, str]], window: int) -> SuffixAutomaton:
+    return SuffixAutomaton([(item_id, _words(text.encode())) for item_id, text in items], window)
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -111,7 +150,7 @@ def _split(texts: pa.Array) -> Words:
 def _match(
     automaton: SuffixAutomaton, coverage: Fraction, texts: pa.Array, *earlier: pa.Array
 ) -> pa.Array:
-    """The overlap of each text, including any that other parts of the benchmark found earlier."""
+    """The overlap of each text, including any that the parts of a benchmark found earlier."""
     known = [(0, [], [])] * len(texts)
     if earlier:
         known = zip(earlier[0].to_pylist(), span_lists(earlier[1]), earlier[2].to_pylist())

@@ -1,5 +1,6 @@
 """The suffix automaton against a search for every window."""
 
+import os
 import re
 
 import pytest
@@ -121,6 +122,23 @@ def test_a_benchmark_in_many_parts_takes_two_passes_over_the_corpus(spark):
     assert read.value == 2 * 50
 
 
+def test_the_automata_of_many_parts_are_built_in_tasks(spark, monkeypatch):
+    benchmark = benchmark_of(spark, [(n, prose(n % 20, 15 + n // 2)) for n in range(40)])
+    docs = documents(spark, [(n, prose(n % 25, 40)) for n in [*range(50), 7, 7]])
+    expected = sorted(rows(find_benchmark_overlap(docs, benchmark, **CONTAMINATION), *ADDED))
+    caller = os.getpid()
+
+    def built_elsewhere(items, window):
+        assert not items or os.getpid() != caller
+        return SuffixAutomaton(items, window)
+
+    monkeypatch.setattr("ordermill.llm.decontamination.SuffixAutomaton", built_elsewhere)
+    overlap = find_benchmark_overlap(docs, benchmark, automaton_bytes=250, **CONTAMINATION)
+
+    assert sorted(rows(overlap, *ADDED)) == expected
+    assert sum(n_hit > 0 for _, n_hit, *_ in expected) == 42
+
+
 def test_hits_are_cut_out_and_the_limit_itself_contaminates(spark):
     docs = [(1, "Before: RED, fox!\nAfter " + "w " * 36), (2, "w " * 39 + "red fox"), (3, "red ox")]
 
