@@ -18,6 +18,11 @@ def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, fill), frames)
 
 
+def total_rows(frames: Iterable[DataFrame]) -> int:
+    """The number of rows in all the frames together, whatever their columns."""
+    return union_all(frame.select() for frame in frames).count()
+
+
 def all_present(columns: Iterable[str]) -> str:
     """SQL for: none of the columns is null."""
     return f"({' AND '.join(f'{column} IS NOT NULL' for column in columns)})"

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -9,12 +10,15 @@ from ordermill.analytics.views import VIEWS
 from ordermill.concurrency import concurrently
 from ordermill.functions.money import LINE_REVENUE
 from ordermill.functions.text import quoted
-from ordermill.operators.frames import union_all
+from ordermill.operators.frames import total_rows, union_all
 from ordermill.schema import TABLES, Feeds, Table
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.layouts import CURATED
 from ordermill.storage.warehouse import Warehouse
 
+# One task sorts a bucket's keys in every load, and should be able to do so in memory.
+BUCKET_ROWS = 4_000_000
+
 # The measure that sums up each table and view.
 MEASURES = {
     "customers": "CASE WHEN is_active THEN 1 ELSE 0 END",
@@ -48,9 +52,15 @@ def fill_tables(warehouse: Warehouse, rows: Feeds) -> None:
 
 
 def working_copy(data: Dataset, tables: Sequence[Table] = TABLES) -> Warehouse:
-    """A temporary warehouse that starts as a copy of a dataset's stored tables."""
-    warehouse = Warehouse.temporary(data.spark)
-    fill_tables(warehouse, {table: data.stored(table) for table in tables})
+    """A temporary warehouse that starts as a copy of a dataset's stored tables.
+
+    It has as many buckets per core as it takes to keep each within `BUCKET_ROWS`.
+    """
+    stored = {table: data.stored(table) for table in tables}
+    cores = data.spark.sparkContext.defaultParallelism
+    per_core = ceil(total_rows(stored.values()) / (cores * BUCKET_ROWS))
+    warehouse = Warehouse.temporary(data.spark, cores * max(per_core, 1))
+    fill_tables(warehouse, stored)
     return warehouse
 
 

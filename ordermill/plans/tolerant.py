@@ -62,13 +62,7 @@ class TolerantPipeline(Pipeline):
         exactly if it is held back and not stored: these few stand in for all stored parents.
         """
         key, link = list(table.key), _conflict_columns(table)
-        keys = aggregate(
-            delivery.rows[table].where(KEPT),
-            key,
-            "count(*) AS copies",
-            f"any({has_fault(table)}) AS faulty",
-            *(f"any_value({column}) AS {column}" for column in link if column not in key),
-        )
+        keys = _kept_keys(table, delivery)
         outcome = """CASE WHEN faulty OR copies > 1 THEN 'invalid' WHEN is_stored THEN 'skipped'
             WHEN conflict THEN 'conflicting' END AS outcome"""
         stored = self._stored(table).selectExpr(*key, "true AS is_stored")
@@ -93,6 +87,24 @@ def _conflict_columns(table: Table) -> list[str]:
     return list(table.parent.key) if table.parent else [table.unique]
 
 
+def _kept_keys(table: Table, delivery: Delivery) -> DataFrame:
+    """Each kept key once, with its `copies`, whether any is `faulty`, and what may conflict.
+
+    Where validation has found no key repeated or missing, there is nothing to group.
+    """
+    rows, counts = delivery.rows[table].where(KEPT), delivery.counts[table]
+    link = [column for column in _conflict_columns(table) if column not in table.key]
+    if not (counts.repeated_keys or counts.bad_values):
+        return rows.selectExpr(*table.key, "1L AS copies", f"{has_fault(table)} AS faulty", *link)
+    return aggregate(
+        rows,
+        table.key,
+        "count(*) AS copies",
+        f"any({has_fault(table)}) AS faulty",
+        *(f"any_value({column}) AS {column}" for column in link),
+    )
+
+
 def _count_outcomes(held: Feeds) -> Counter[tuple[str, str]]:
     """The rows held back, by table name and outcome."""
     keys = union_all(

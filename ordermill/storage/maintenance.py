@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ordermill.operators.frames import literal_rows
+from ordermill.operators.frames import aggregate, literal_rows
 from ordermill.storage.files import literal_glob
 from ordermill.storage.swaps import Swap
 from ordermill.storage.warehouse import Layout, Warehouse
@@ -49,11 +49,16 @@ def compact(warehouse: Warehouse, layout: Layout, target_bytes: int = TARGET_BYT
 def delete_rows(warehouse: Warehouse, layout: Layout, condition: str) -> None:
     """Take the rows that meet a SQL condition out of an unpartitioned table.
 
-    Only the files that hold such rows are rewritten.
+    A file of nothing but such rows is just retired. Only one that holds others too is rewritten.
     """
-    holders = warehouse.read(layout).where(condition).selectExpr("_metadata.file_name").distinct()
-    groups = [list(holder) for holder in holders.collect()]
-    rewrite(warehouse, layout, groups, lambda rows: rows.where(f"({condition}) IS NOT TRUE"))
+    stays = f"({condition}) IS NOT TRUE"
+    marked = warehouse.read(layout).selectExpr("_metadata.file_name AS name", f"{stays} AS stays")
+    files = aggregate(marked, ["name"], "any(stays) AS mixed", "every(stays) AS untouched")
+    holders = files.where("NOT untouched").collect()
+    if emptied := [f"{layout.folder_name}/{file.name}" for file in holders if not file.mixed]:
+        warehouse.commit(layout, Swap(warehouse.folder), emptied, {})
+    groups = [[file.name] for file in holders if file.mixed]
+    rewrite(warehouse, layout, groups, lambda rows: rows.where(stays))
 
 
 def delete_partitions(warehouse: Warehouse, layout: Layout, days: Sequence[date]) -> None:

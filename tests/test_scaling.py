@@ -14,16 +14,20 @@ from ordermill.operators.joins import mark_matched, matched, unmatched
 from ordermill.operators.ranking import mark_first_per_key
 from ordermill.operators.sequences import with_previous
 from ordermill.plans.strict import StrictPipeline
-from ordermill.plans.tables import fill_tables
+from ordermill.plans.tables import fill_tables, working_copy
 from ordermill.plans.tolerant import TolerantPipeline
 from ordermill.schema import CUSTOMERS, ORDERS, TABLES
 from ordermill.sources.dataset import Dataset
+from ordermill.storage import maintenance
+from ordermill.storage.warehouse import Layout
 from ordermill.streaming.totals import CustomerSpendStream
 from tests.support.datasets import DELIVERIES
-from tests.support.results import executed_plan
+from tests.support.results import assert_same_rows, executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+NUMBERS = Layout("numbers", "id bigint", bucket_by=("id",))
+
 
 @pytest.fixture
 def skewed(spark):
@@ -130,3 +134,30 @@ def test_a_one_row_batch_neither_shuffles_nor_rewrites_a_table(spark, awkward, w
     # The only rows shuffled are the batch's own, read back from their partition.
     assert shuffled_scans(totals) == {"live_customer_spend_orders.customer_id"}
     assert re.search(r"PartitionFilters: .*batch_no#\d+L = 1", totals)
+
+
+def test_deleting_all_rows_of_a_file_rewrites_nothing(spark, warehouse, plans):
+    for start in (0, 100):
+        warehouse.append(NUMBERS, spark.range(start, start + 100))
+    plans.clear()
+
+    maintenance.delete_rows(warehouse, NUMBERS, "id >= 100")
+    assert not plans
+    maintenance.delete_rows(warehouse, NUMBERS, "nullif(id, 99) >= 50")
+
+    assert_same_rows(warehouse.read(NUMBERS), [(n,) for n in (*range(50), 99)])
+
+
+def test_keys_that_are_known_to_differ_are_not_grouped_again(spark, awkward, warehouse, plans):
+    TolerantPipeline(warehouse).run_delivery(Dataset(spark, awkward).feeds(), DELIVERIES[1])
+
+    lookups = [plan for plan in plans if "AS is_stored" in plan]
+    assert len(lookups) == 3 and not any("Aggregate" in plan for plan in lookups)
+
+
+def test_more_stored_rows_make_more_buckets(spark, small, monkeypatch):
+    data = Dataset(spark, small)
+    monkeypatch.setattr("ordermill.plans.tables.BUCKET_ROWS", 500)
+
+    stored = sum(data.stored(table).count() for table in TABLES)
+    assert 250 < stored / working_copy(data).buckets <= 500
