@@ -13,6 +13,7 @@ from ordermill.operators.frames import aggregate
 from ordermill.operators.joins import mark_matched, matched, unmatched
 from ordermill.operators.ranking import mark_first_per_key
 from ordermill.operators.sequences import with_previous
+from ordermill.plans import deliveries
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import fill_tables, working_copy
 from ordermill.plans.tolerant import TolerantPipeline
@@ -161,3 +162,26 @@ def test_more_stored_rows_make_more_buckets(spark, small, monkeypatch):
 
     stored = sum(data.stored(table).count() for table in TABLES)
     assert 250 < stored / working_copy(data).buckets <= 500
+
+
+def test_a_stop_throws_away_the_cleaning_of_one_batch_only(spark, warehouse, monkeypatch):
+    days, cleaned, delivery = DELIVERIES[:3], [], deliveries.Delivery
+    # Customers made up for the test, one per delivery.
+    rows = [(n, f"{n}@b.test", "Ann", "2024-01-01", "DE", "y", day) for n, day in enumerate(days)]
+    feeds = {CUSTOMERS: spark.createDataFrame(rows, CUSTOMERS.feed_schema)}
+
+    def record(day, *content):
+        cleaned.append(day)
+        return delivery(day, *content)
+
+    def fail(table, delivery):
+        raise OSError("a made-up outage")
+
+    monkeypatch.setattr(deliveries, "BATCH_ROWS", 2)
+    monkeypatch.setattr(deliveries, "Delivery", record)
+    with pytest.raises(OSError, match="outage"):
+        StrictPipeline(warehouse, after_write=fail).run_pending(feeds)
+    runs = StrictPipeline(warehouse.reopened()).run_pending(feeds)
+
+    assert cleaned == days[:2] + days
+    assert [run.tallies[CUSTOMERS].rows_stored for run in runs] == [1, 2, 3]
