@@ -3,29 +3,32 @@
 from pyspark.sql import DataFrame
 
 from ordermill.functions.parsing import as_text
-from ordermill.operators.frames import aggregate, union_all
+from ordermill.functions.text import text_array
+from ordermill.operators.frames import aggregate, total_rows, union_all
 from ordermill.schema import Feeds, Table
+from ordermill.session import sized_for
+from ordermill.storage.scratch import materialize
 
 
-def _cells(table: Table, raw: DataFrame) -> DataFrame:
-    cells = ", ".join(
-        f"struct('{column}' AS column_name, {as_text(f'string({column})')} AS value)"
-        for column in table.columns
-    )
-    return raw.selectExpr(f"'{table.name}' AS table_name", "batch_date", f"inline(array({cells}))")
+def _cells(table: Table, raw: DataFrame, first_no: int) -> DataFrame:
+    texts = ", ".join(as_text(f"string({column})") for column in table.columns)
+    cells = raw.selectExpr("batch_date", f"posexplode(array({texts})) AS (place, value)")
+    return cells.selectExpr(f"{first_no} + place AS column_no", "batch_date", "value")
 
 
 def column_profile(feeds: Feeds) -> DataFrame:
     """Per table, delivery and column: missing and different values, the longest and the commonest.
 
     Values are counted first, so neither a hot value nor a column of unique ones loads one task.
+    Until the end they carry their column's number, which is much smaller than its two names.
     """
-    column = ["table_name", "batch_date", "column_name"]
-    cells = union_all(_cells(table, raw) for table, raw in feeds.items())
-    values = aggregate(cells, [*column, "value"], "count(*) AS n")
-    return aggregate(
+    tables = [table.name for table in feeds for _ in table.columns]
+    columns = [column for table in feeds for column in table.columns]
+    cells = union_all(_cells(table, raw, tables.index(table.name)) for table, raw in feeds.items())
+    values = aggregate(cells, ["column_no", "batch_date", "value"], "count(*) AS n")
+    profile = aggregate(
         values,
-        column,
+        ["column_no", "batch_date"],
         "sum(n) AS row_count",
         "sum(IF(value IS NULL, n, 0)) AS missing_count",
         "count(value) AS distinct_count",
@@ -33,3 +36,12 @@ def column_profile(feeds: Feeds) -> DataFrame:
         "(min(struct(-n, value)) FILTER (WHERE value IS NOT NULL)).value AS top_value",
         "max(IF(value IS NULL, 0, n)) AS top_count",
     )
+    named = profile.selectExpr(
+        f"{text_array(tables)}[column_no] AS table_name",
+        "batch_date",
+        f"{text_array(columns)}[column_no] AS column_name",
+        *profile.columns[2:],
+    )
+    widest = max(len(table.columns) for table in feeds)
+    with sized_for(cells.sparkSession, widest * total_rows(feeds.values())):
+        return materialize(named)

@@ -1,6 +1,7 @@
 """The plans have the shapes that large and skewed data needs."""
 
 import re
+from math import ceil
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -17,6 +18,7 @@ from ordermill.plans import deliveries
 from ordermill.plans.strict import StrictPipeline
 from ordermill.plans.tables import fill_tables, working_copy
 from ordermill.plans.tolerant import TolerantPipeline
+from ordermill.quality.queries import feed_column_profile
 from ordermill.schema import CUSTOMERS, ORDERS, TABLES
 from ordermill.sources.dataset import Dataset
 from ordermill.storage import maintenance
@@ -185,3 +187,20 @@ def test_a_stop_throws_away_the_cleaning_of_one_batch_only(spark, warehouse, mon
 
     assert cleaned == days[:2] + days
     assert [run.tallies[CUSTOMERS].rows_stored for run in runs] == [1, 2, 3]
+
+
+def shuffle_widths(plans: list[str]) -> set[int]:
+    """The numbers of partitions that the plans shuffle into."""
+    return {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "".join(plans))}
+
+
+def test_a_profile_of_more_values_takes_more_tasks(spark, small, plans, monkeypatch):
+    expected = feed_column_profile(spark, small).collect()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr("ordermill.session.TASK_ROWS", 1000)
+    plans.clear()
+
+    assert_same_rows(feed_column_profile(spark, small), expected)
+
+    assert shuffle_widths(plans) == {ceil(sum(row.row_count for row in expected) / 1000)}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
