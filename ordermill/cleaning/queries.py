@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.cleaning import recovery
 from ordermill.cleaning.clean import clean
 from ordermill.cleaning.screening import rejects, screen, screen_feeds
+from ordermill.operators.frames import total_rows
 from ordermill.operators.sampling import sample_per_key
 from ordermill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
+from ordermill.session import sized_for
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.layouts import ORPHAN_ORDERS, QUARANTINE
-from ordermill.storage.scratch import scratch_tables
+from ordermill.storage.scratch import materialize, scratch_tables
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -34,7 +36,7 @@ def rejected_rows(
     """Quarantine every row that cleaning drops, with the first test it fails, and list them."""
     warehouse = warehouse or Warehouse.temporary(spark)
     data = Dataset(spark, data_dir)
-    with scratch_tables() as store:
+    with sized_for(spark, total_rows(data.feeds().values())), scratch_tables() as store:
         screened = screen_feeds(data.feeds(CUSTOMERS, ORDERS), store)
         screened[ORDER_ITEMS] = screen(ORDER_ITEMS, data.raw(ORDER_ITEMS), screened[ORDERS])
         warehouse.append_missing(QUARANTINE, rejects(screened))
@@ -48,9 +50,11 @@ def sample_rejected_rows(
 ) -> DataFrame:
     """A repeatable random sample of the rejected rows per delivery and reason, to read by hand."""
     group = ["batch_date", "table_name", "reject_reason"]
-    rejected = rejects(screen_feeds(Dataset(spark, data_dir).feeds()))
-    drawn = sample_per_key(rejected.selectExpr(*group, "row_key"), group, size, seed)
-    return drawn.selectExpr(*group, "sample_no", "group_size", "row_key")
+    feeds = Dataset(spark, data_dir).feeds()
+    with sized_for(spark, total_rows(feeds.values())):
+        rejected = rejects(screen_feeds(feeds))
+        drawn = sample_per_key(rejected.selectExpr(*group, "row_key"), group, size, seed)
+        return materialize(drawn.selectExpr(*group, "sample_no", "group_size", "row_key"))
 
 
 def replay_orphan_orders(

@@ -204,3 +204,15 @@ def test_a_profile_of_more_values_takes_more_tasks(spark, small, plans, monkeypa
 
     assert shuffle_widths(plans) == {ceil(sum(row.row_count for row in expected) / 1000)}
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+@pytest.mark.parametrize("job", [cleaning.sample_rejected_rows, cleaning.rejected_rows])
+def test_finding_rejects_among_more_rows_takes_more_tasks(spark, small, plans, monkeypatch, job):
+    expected = job(spark, small).collect()
+    rows = sum(raw.count() for raw in Dataset(spark, small).feeds().values())
+    monkeypatch.setattr("ordermill.session.TASK_ROWS", 200)
+    plans.clear()
+
+    assert_same_rows(job(spark, small), expected)
+
+    assert shuffle_widths(plans) == {ceil(rows / 200)}
