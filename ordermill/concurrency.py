@@ -8,8 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Return the actions' results in order. All have ended before any failure is raised."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+    with ThreadPoolExecutor(at_once or len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -76,7 +76,7 @@ class TolerantPipeline(Pipeline):
 
     def _insert_others(self, table: Table, delivery: Delivery, held: DataFrame) -> None:
         rows = delivery.rows[table].where(f"{KEPT} AND {all_present(table.key)}")
-        self._insert(table, rows.join(held, list(table.key), "left_anti"), delivery)
+        self._insert(table, self.warehouse.other_keys(CURATED[table], rows, held), delivery)
 
     def _set_aside(self, delivery: Delivery, held: Feeds) -> None:
         rows = (_bad_rows(table, delivery.rows[table], keys) for table, keys in held.items())

@@ -4,10 +4,12 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ordermill.operators.frames import aggregate, literal_rows
+from ordermill.concurrency import concurrently
+from ordermill.operators.frames import aggregate
 from ordermill.storage.files import literal_glob
 from ordermill.storage.swaps import Swap
 from ordermill.storage.warehouse import Layout, Warehouse
@@ -82,30 +84,27 @@ def rewrite(
     groups: Sequence[Sequence[str]],
     keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Replace each group of files of one bucket by one sorted file of the rows to `keep`."""
+    """Replace each group of files of one bucket by one sorted file of the rows to `keep`.
+
+    The rows of a group already belong together, so each is rewritten by a task without a shuffle.
+    """
     if not groups:
         return
     spark, folder, swap = warehouse.spark, layout.folder_name, Swap(warehouse.folder)
-    members = [{"file": name, "target": n} for n, group in enumerate(groups) for name in group]
-    old = [f"{folder}/{member['file']}" for member in members]
-    rows = (
-        spark.read.schema(layout.columns)
-        .parquet(*(literal_glob(f"{warehouse.folder.path}/{path}") for path in old))
-        .selectExpr("*", "_metadata.file_name AS file")
-    )
-    (
-        keep(rows)
-        .join(literal_rows(spark, members, "file string, target int"), "file")
-        .drop("file")
-        .repartition("target")
-        .sortWithinPartitions("target", *layout.bucket_by)
-        .write.parquet(swap.staged.path, partitionBy="target")
-    )
+
+    def merge(target: int, group: Sequence[str]) -> None:
+        paths = (literal_glob(f"{warehouse.folder.path}/{folder}/{name}") for name in group)
+        rows = keep(spark.read.schema(layout.columns).parquet(*paths).coalesce(1))
+        ordered = rows.sortWithinPartitions(*layout.bucket_by) if layout.bucket_by else rows
+        ordered.write.parquet(f"{swap.staged.path}/target={target}")
+
+    merges = (partial(merge, target, group) for target, group in enumerate(groups))
+    concurrently(spark, *merges, at_once=spark.sparkContext.defaultParallelism)
     new = {}
     for n, staged in enumerate(swap.staged.find("target=*/*.parquet")):
         group = groups[int(re.search(r"\d+", staged)[0])]
         new[staged] = f"{folder}/part-{n}-{swap.id}{_bucket_of(group[0])}.parquet"
-    warehouse.commit(layout, swap, old, new)
+    warehouse.commit(layout, swap, [f"{folder}/{name}" for group in groups for name in group], new)
 
 
 def _bucket_of(name: str) -> str:

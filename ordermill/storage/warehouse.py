@@ -126,11 +126,15 @@ class Warehouse:
 
     def new_keys(self, layout: Layout, rows: DataFrame) -> DataFrame:
         """Those of `rows`, which differ in their key, whose key the table lacks."""
+        return self.other_keys(layout, rows, self.read(layout))
+
+    def other_keys(self, layout: Layout, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not `known`, so aligned that appending moves none again."""
         key = list(layout.bucket_by)
-        stored = self.read(layout).selectExpr(*key, "true AS _stored")
+        marked = known.selectExpr(*key, "true AS _known")
         # Spark would move an anti join below the alignment, and might then shuffle the table.
-        joined = self.aligned(layout, rows).join(stored, key, "left")
-        return joined.where("_stored IS NULL").drop("_stored")
+        joined = self.aligned(layout, rows).join(marked, key, "left")
+        return joined.where("_known IS NULL").drop("_known")
 
     def append(self, layout: Layout, rows: DataFrame) -> None:
         """Add rows, binding their columns by name."""

@@ -216,3 +216,16 @@ def test_finding_rejects_among_more_rows_takes_more_tasks(spark, small, plans, m
     assert_same_rows(job(spark, small), expected)
 
     assert shuffle_widths(plans) == {ceil(rows / 200)}
+
+
+def test_compaction_sorts_each_bucket_without_a_shuffle(spark, warehouse, plans):
+    for start in range(3):
+        warehouse.append(NUMBERS, spark.range(start, 300, 3))
+    plans.clear()
+
+    maintenance.compact(warehouse, NUMBERS)
+
+    assert plans and not any("Exchange" in plan for plan in plans)
+    files = [spark.read.parquet(file).collect() for file in warehouse.read(NUMBERS).inputFiles()]
+    assert len(files) == 2 and all(rows == sorted(rows) for rows in files)
+    assert_same_rows(warehouse.read(NUMBERS), spark.range(300))
